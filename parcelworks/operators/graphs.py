@@ -1,0 +1,101 @@
+"""Graph algorithms as repeated joins. Every pass is written out, so a lost executor costs one pass at most."""
+
+import itertools
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from parcelworks.functions.columns import sort_key
+from parcelworks.operators.joins import join_skewed
+from parcelworks.operators.lineage import materialize, materialize_measured
+from parcelworks.operators.sets import union_all
+
+
+def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    stored, measured = materialize_measured(rows, rows=F.count("*"))
+    return stored, measured["rows"]
+
+
+def _relabel(rows: DataFrame, name: str, leaders: DataFrame) -> DataFrame:
+    """Replace the nodes in column ``name`` by their leaders, where they have one."""
+    led = join_skewed(rows, leaders.toDF(name, "_leader"), [name], "left")
+    return led.withColumn(name, F.coalesce("_leader", name)).select(*rows.columns)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` for every node of the undirected ``edges`` (two columns) that has a neighbour.
+
+    A component is named after one of its nodes. This is randomised contraction (Bögeholz, Brand and Todor, 2020): in
+    each pass every node merges into whichever of itself and its neighbours has the lowest hash. The graph shrinks by
+    a constant factor per pass whatever its shape, and a node's neighbours are only ever aggregated, never gathered.
+    """
+    edges = edges.toDF("node", "neighbour")
+    merges = []
+    for number in itertools.count():
+        undirected = edges.where("node != neighbour").select(F.least(*edges.columns), F.greatest(*edges.columns))
+        edges, remaining = _counted(undirected.toDF(*edges.columns).distinct())
+        if not remaining:
+            break
+        ranked = (sort_key(F.xxhash64(F.lit(number), end), end) for end in edges.columns)
+        offers = edges.select(F.explode(F.array(*edges.columns)).alias("node"), F.least(*ranked).alias("offer"))
+        leaders = materialize(offers.groupBy("node").agg(F.min("offer")["part_1"].alias("component")))
+        merges.append(leaders)
+        edges = _relabel(_relabel(edges, "node", leaders), "neighbour", leaders)
+
+    components = merges.pop() if merges else edges.toDF("node", "component")
+    for leaders in reversed(merges):
+        components = _relabel(leaders, "component", components)
+    return components
+
+
+def trace_to_roots(links: DataFrame) -> DataFrame:
+    """``node``, ``root`` and ``depth`` for every node of ``links`` (node, parent).
+
+    A root is a parent that has no link of its own. Nodes on or leading into a cycle get nulls. Each pass doubles
+    the distance covered. If an open chain could still end, one of its ancestors would have ended in the last pass, so
+    a pass in which none does leaves only cycles.
+    """
+    open_chains = materialize(links.toDF("node", "root").withColumn("depth", F.lit(1).cast("long")))
+    open_chains = open_chains.withColumn("ended", F.lit(False))
+    ended = []
+    while True:
+        ancestors = union_all([open_chains, *ended]).select(
+            F.col("node").alias("root"), F.struct("root", "depth", "ended").alias("above")
+        )
+        extended = join_skewed(open_chains, ancestors, ["root"], "left").select(
+            "node",
+            F.coalesce("above.root", "root").alias("root"),
+            (F.col("depth") + F.zeroifnull("above.depth")).alias("depth"),
+            F.coalesce("above.ended", F.lit(True)).alias("ended"),
+        )
+        chains, counts = materialize_measured(extended, all=F.count("*"), ended=F.count_if("ended"))
+        ended.append(chains.where("ended"))
+        open_chains = chains.where("not ended")
+        if counts["ended"] in (0, counts["all"]):
+            return union_all([*ended, open_chains.select("node")]).drop("ended")
+
+
+def cheapest_paths(edges: DataFrame) -> DataFrame:
+    """``origin``, ``destination``, least ``cost`` and fewest ``hops`` at that cost, for every connected pair of nodes.
+
+    ``edges`` are directed (origin, destination, cost), one per pair, with costs that are not negative. Each pass
+    extends only the paths that improved in the pass before.
+    """
+    edges = materialize(edges.toDF("origin", "destination", "cost"))
+    onward = edges.toDF("destination", "next_stop", "next_cost")
+    paths = edges.withColumns({"hops": F.lit(1)})
+    for hops in itertools.count(2):
+        longer = (
+            join_skewed(paths.where(F.col("hops") == hops - 1), onward, ["destination"])
+            .where("origin != next_stop")
+            .select("origin", "next_stop", F.col("cost") + F.col("next_cost"), F.lit(hops))
+        )
+        # Known paths have fewer hops than the new ones, so they win ties.
+        known = F.col("hops") < hops
+        still_best = F.min(F.when(known, F.col("cost"))) == F.min("cost")
+        best = paths.union(longer).groupBy("origin", "destination").agg(
+            F.min("cost").alias("cost"), F.when(still_best, F.min("hops")).otherwise(hops).alias("hops")
+        )
+        paths, counts = materialize_measured(best, improved=F.count_if(~known))
+        if not counts["improved"]:
+            return paths
