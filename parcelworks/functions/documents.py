@@ -20,15 +20,38 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 # Parsed after the document as the second element of an array: it arrives only if nothing trails the document.
 _END_MARK = "end-3f9c1b7e"
 # The kinds of JSON value, as ``schema_of_variant`` names them, that a declared number, text or flag accepts.
-_NUMBER_KINDS = ["BIGINT", "DECIMAL", "DOUBLE"]
-_ACCEPTED_KINDS = {"string": ["STRING", *_NUMBER_KINDS], "boolean": ["BOOLEAN"]}
+_NUMBER_KINDS = "'BIGINT', 'DECIMAL', 'DOUBLE'"
+_ACCEPTED_KINDS = {"string": f"'STRING', {_NUMBER_KINDS}", "boolean": "'BOOLEAN'"}
 
 
-@dataclass(frozen=True, eq=False)
+def _skeleton(declared: DataType) -> str:
+    """The declared objects and arrays, with every value inside them left a variant."""
+    if isinstance(declared, StructType):
+        return f"struct<{', '.join(f'{field.name}: {_skeleton(field.dataType)}' for field in declared)}>"
+    return f"array<{_skeleton(declared.elementType)}>" if isinstance(declared, ArrayType) else "variant"
+
+
+def _typed(skeleton: str, declared: DataType) -> str:
+    """A skeleton with each variant as its declared type. A plain cast would turn an object into text and true into 1."""
+    if isinstance(declared, StructType):
+        fields = ", ".join(f"'{field.name}', {_typed(f'{skeleton}.{field.name}', field.dataType)}" for field in declared)
+        return f"if({skeleton} is null, null, named_struct({fields}))"
+    if isinstance(declared, ArrayType):
+        return f"transform({skeleton}, _element -> {_typed('_element', declared.elementType)})"
+    ddl = declared.simpleString()
+    kind = f"substring_index(schema_of_variant({skeleton}), '(', 1)"
+    return f"if({kind} in ({_ACCEPTED_KINDS.get(ddl, _NUMBER_KINDS)}), try_cast({skeleton} as {ddl}), null)"
+
+
+@dataclass(frozen=True)
 class Json:
-    """A place inside a variant column, together with the type that the schema declares for it."""
+    """A place inside a variant column, together with the type that the schema declares for it.
 
-    variant: Column
+    Expressions are put together as SQL text, because a document has dozens of fields and building each from column
+    objects would cost more than running a small job.
+    """
+
+    variant: str
     declared: DataType
     path: str = "$"
 
@@ -41,46 +64,39 @@ class Json:
             declared = declared[name].dataType
         return replace(self, declared=declared, path=f"{self.path}.{step}")
 
-    def _as(self, ddl: str) -> Column:
-        return F.try_variant_get(self.variant, self.path, ddl)
+    def _as(self, ddl: str) -> str:
+        return f"try_variant_get({self.variant}, '{self.path}', '{ddl}')"
+
+    def _typed(self) -> str:
+        return _typed(self._as(_skeleton(self.declared)), self.declared)
 
     def read(self) -> Column:
         """The value as its declared type."""
-        if isinstance(self.declared, StructType):
-            fields = (self[name].read().alias(name) for name in self.declared.names)
-            return F.when(self.is_object(), F.struct(*fields))
-        if isinstance(self.declared, ArrayType):
-            return F.transform(self.elements(), lambda value: self.element(value).read())
-        ddl = self.declared.simpleString()
-        kind = F.substring_index(F.schema_of_variant(self._as("variant")), "(", 1)
-        return F.when(kind.isin(_ACCEPTED_KINDS.get(ddl, _NUMBER_KINDS)), self._as(ddl))
+        return F.expr(self._typed())
+
+    def each(self, field: str) -> Column:
+        """The given field of every element of an array, in order."""
+        value = self.element("_element")[field]._typed()
+        return F.expr(f"transform({self._as('array<variant>')}, _element -> {value})")
 
     def exists(self) -> Column:
         """Whether the key is there, even if it holds null."""
-        return self._as("variant").isNotNull()
+        return F.expr(f"{self._as('variant')} is not null")
 
     def is_object(self) -> Column:
-        return self._as("struct<>").isNotNull()
+        return F.expr(f"{self._as('struct< >')} is not null")
 
     def has_keys(self) -> Column:
         """Whether this is an object with at least one key, declared or not."""
-        return F.coalesce(F.size(self._as("map<string, struct<>>")) > 0, F.lit(False))
-
-    def size(self) -> Column:
-        """The length of an array; null for anything else."""
-        return F.array_size(self._as("array<struct<>>"))
+        return F.expr(f"(size({self._as('map<string, struct< > >')}) > 0) is true")
 
     def elements(self) -> Column:
         """An array's elements, still as variants; null for anything else."""
-        return self._as("array<variant>")
+        return F.expr(self._as("array<variant>"))
 
-    def element(self, value: Column) -> Json:
-        """One of ``elements()``, seen through the declared element type."""
-        return Json(value, self.declared.elementType)
-
-    def each(self, field: str) -> Column:
-        """The given field of every element, in order."""
-        return F.transform(self.elements(), lambda value: self.element(value)[field].read())
+    def element(self, variant: str) -> Json:
+        """One of ``elements()``, held in the named column, seen through the declared element type."""
+        return Json(variant, self.declared.elementType)
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -95,7 +111,12 @@ def parse_documents(rows: DataFrame, text: str, schema: StructType) -> tuple[Dat
     """Parse the column ``text``. Gives the rows to select from and the root of each row's document."""
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = rows.withColumn("_wrapped", F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))))
-    root = Json(F.col("_wrapped"), schema, "$[0]")
-    readable = root.is_object() & (F.try_variant_get("_wrapped", "$[1]", "string") == _END_MARK)
-    parsed = computed_once(wrapped, "_document", F.when(readable, F.col("_wrapped"))).drop("_wrapped")
-    return parsed, replace(root, variant=F.col("_document"))
+    complete = F.try_variant_get("_wrapped", "$[1]", "string") == _END_MARK
+    readable = F.when(complete & Json("_wrapped", schema, "$[0]").is_object(), F.col("_wrapped"))
+    return computed_once(wrapped, "_document", readable), Json("_document", schema, "$[0]")
+
+
+def with_whole(parsed: DataFrame, name: str, value: Json) -> DataFrame:
+    """Add a whole nested value as its declared type. Unlike ``read``, this walks the document only once."""
+    skeleton = F.try_variant_get(value.variant, value.path, _skeleton(value.declared))
+    return parsed.withColumn(name, skeleton).withColumn(name, F.expr(_typed(name, value.declared)))

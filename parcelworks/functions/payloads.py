@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def _value(template: Any) -> Column:
     if isinstance(template, Mapping):
-        return F.struct(*(_value(member).alias(name) for name, member in template.items()))
+        return F.named_struct(*(_value(part) for member in template.items() for part in member))
     if isinstance(template, list):
         return F.array(*map(_value, template))
     return F.lit(template)

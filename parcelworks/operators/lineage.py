@@ -1,6 +1,7 @@
 """Computing an intermediate result once, in a way that survives the loss of executors."""
 
 from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from parcelworks.storage import scratch_folder
 
@@ -21,3 +22,9 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     observation = Observation()
     stored = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
     return stored, observation.get
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize`` that also gives the number of rows."""
+    stored, measured = materialize_measured(rows, count=F.count("*"))
+    return stored, measured["count"]

@@ -28,6 +28,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnO
     return _pick(rows, keys, order, F.max_by)
 
 
+def distinct_ignoring_case(rows: DataFrame) -> DataFrame:
+    """Of rows that differ only in the case of their texts, the one that sorts first."""
+    folded = [F.lower(name) if kind == "string" else F.col(name) for name, kind in rows.dtypes]
+    return rows.groupBy(*folded).agg(F.min(F.struct(*rows.columns)).alias("_chosen")).select("_chosen.*")
+
+
 def latest_where(condition: Column, order: Sequence[ColumnOrName], *fields: ColumnOrName) -> Column:
     """Aggregate: a struct of ``fields`` from the latest row that meets ``condition``, null if none does.
 

@@ -3,27 +3,32 @@
 A plain window sorts all rows of a key in a single task, and one label on reusable bags can own a third of all
 scans. ``in_sequence`` gives the same answers in three steps:
 
-1. A repeatable sample of the rows, of bounded size, becomes cut points. A key gets cuts in proportion to its rows,
-   so large groups fall into many slices of similar size and nearly all small ones stay whole.
-2. The window runs inside each slice.
+1. A sample of bounded size finds the groups that would weigh on their shuffle partition, and gives cut points
+   that divide each of them into slices of similar size. All other groups stay whole.
+2. The window runs inside each slice. If no group was cut, that is all.
 3. Each slice of a group that was cut is summarized in one row. A window over those summaries tells every slice what
    the others contribute, and that carry is merged into its rows.
 """
 
+import math
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from parcelworks.functions.columns import ColumnOrName, column, sort_key
 from parcelworks.operators.joins import join_null_safe
-from parcelworks.operators.lineage import materialize
+from parcelworks.operators.lineage import materialize_counted
 
-# Cuts and carries are broadcast. There are fewer than 2 ** MAX_CUT_BITS cuts, and at most two carries for each.
-MAX_CUT_BITS = 18
-CUTS_PER_PARTITION = 16
+# A slice's size is the table's size divided by at most MAX_SLICES. So the sample (DRAWS_PER_SLICE rows per slice) and
+# the broadcast cuts and carries (one each per slice) are bounded however large the table is.
+MAX_SLICES = 50_000
+SLICES_PER_PARTITION = 16
+DRAWS_PER_SLICE = 8
+MIN_SLICE_ROWS = 4_000
 
 
 @dataclass(frozen=True)
@@ -117,61 +122,70 @@ def next_row(*fields: str) -> Measure:
     )
 
 
-def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], slice_rows: int) -> DataFrame:
-    """Add ``_slice``, which never falls along a group's order and is null in groups that were not cut.
+def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], slice_rows: int) -> pa.Table:
+    """The sorted ``_cuts`` of every group that is larger than a slice, from a sample drawn by hash."""
+    drawn = rows.where(F.pmod(F.xxhash64(*keys, *order), F.lit(math.ceil(slice_rows / DRAWS_PER_SLICE))) == 0)
+    draws = drawn.groupBy(*keys).agg(F.sort_array(F.collect_list(sort_key(*order))).alias("_draws"))
+    cuts = f"filter(_draws, (draw, number) -> number > 0 and number % {DRAWS_PER_SLICE} = 0) as _cuts"
+    return draws.where(F.size("_draws") > DRAWS_PER_SLICE).selectExpr(*keys, cuts).toArrow()
 
-    One row in ``slice_rows`` is drawn by its hash, and the draws compete for a fixed number of places, so the cuts
-    are bounded in number and are the same whenever a task is run again.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = min((partitions * CUTS_PER_PARTITION - 1).bit_length(), MAX_CUT_BITS)
-    draw = F.xxhash64(*keys, *order)
-    cuts = (
-        rows.where(F.pmod(draw, F.lit(slice_rows)) == 0)
-        .groupBy(F.pmod(F.hash(draw), F.lit(2**bits - 1)))
-        .agg(F.min(F.struct(draw.alias("_draw"), *keys, sort_key(*order).alias("_cut"))).alias("winner"))
-        .select("winner.*")
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-    )
-    sliced = join_null_safe(rows, F.broadcast(cuts), keys, "left").withColumns(
-        {"_place": sort_key(*order), "_slice": F.when(F.col("_cuts").isNotNull(), 0)}
+
+def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], cuts: pa.Table) -> DataFrame:
+    """Add ``_slice``: the number of the group's cuts at or before the row, and whether the group ``_is_cut`` at all."""
+    known = F.broadcast(rows.sparkSession.createDataFrame(cuts))
+    sliced = join_null_safe(rows, known, keys, "left").withColumns(
+        {"_place": sort_key(*order), "_is_cut": F.isnotnull("_cuts"), "_slice": F.lit(0)}
     )
-    # Count the cuts at or before the row one bit at a time, so that a hot group's rows don't scan all its cuts.
-    for step in (2**bit for bit in reversed(range(bits))):
-        sliced = sliced.withColumn("_slice", F.expr(f"_slice + if(get(_cuts, _slice + {step - 1}) <= _place, {step}, 0)"))
+    # The cuts are counted one bit at a time, so that a hot group's rows don't each scan all of them.
+    most_cuts = max(map(len, cuts["_cuts"]))
+    for step in (2**bit for bit in reversed(range(most_cuts.bit_length()))):
+        passed = f"get(_cuts, _slice + {step - 1}) <= _place"
+        sliced = sliced.withColumn("_slice", F.expr(f"_slice + if({passed}, {step}, 0)"))
     return sliced.drop("_cuts", "_place")
 
 
+def _windowed(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], measures: Mapping[str, Measure]
+) -> DataFrame:
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns({name: measure.in_slice(window) for name, measure in measures.items()})
+
+
+def _stitched(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], measures: Mapping[str, Measure]
+) -> DataFrame:
+    slice_keys = [*keys, "_slice"]
+    along_slices = Window.partitionBy(*keys).orderBy("_slice")
+    summaries, carries, merged = [], [], {}
+    for name, measure in measures.items():
+        own, carry = F.col(name), F.col(f"_carry_{name}")
+        summaries.append(measure.summary(sort_key(*order)).alias(name))
+        carries.append(measure.carry(own, along_slices).alias(f"_carry_{name}"))
+        merged[name] = F.when(carry.isNull(), own).otherwise(measure.merge(own, carry))
+    per_slice = sliced.where("_is_cut").groupBy(*slice_keys).agg(*summaries).select(*slice_keys, *carries)
+    partial = _windowed(sliced, slice_keys, order, measures)
+    return join_null_safe(partial, F.broadcast(per_slice), slice_keys, "left").withColumns(merged)
+
+
 def in_sequence(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], *, slice_rows: int = 1024, **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    *,
+    min_slice_rows: int = MIN_SLICE_ROWS,
+    **measures: Measure,
 ) -> DataFrame:
     """Add a column per measure, computed along ``order`` (ascending, nulls first) within each group of ``keys``.
 
-    ``order`` must tell a group's rows apart. Without keys the whole table is one group. ``slice_rows`` is the least
-    average size of a slice; on large tables the number of shuffle partitions decides the size instead.
+    ``order`` must tell a group's rows apart. Without keys the whole table is one group. The input is computed when
+    this is called, and stored, since it is read more than once.
     """
-    columns = rows.columns
+    columns = [*rows.columns, *measures]
     if not keys:
         rows, keys = rows.withColumn("_table", F.lit(0)), ["_table"]
-    sliced = with_slices(materialize(rows), keys, order, slice_rows)
-    slice_keys = [*keys, "_slice"]
-
-    along_slices = Window.partitionBy(*keys).orderBy("_slice")
-    carries = (
-        sliced.where(F.col("_slice").isNotNull())
-        .groupBy(*slice_keys)
-        .agg(*(measure.summary(sort_key(*order)).alias(name) for name, measure in measures.items()))
-        .select(
-            *slice_keys,
-            *(measure.carry(F.col(name), along_slices).alias(f"_carry_{name}") for name, measure in measures.items()),
-        )
-    )
-
-    along_rows = Window.partitionBy(*slice_keys).orderBy(*order)
-    partial = sliced.withColumns({name: measure.in_slice(along_rows) for name, measure in measures.items()})
-    merged = []
-    for name, measure in measures.items():
-        own, carry = F.col(name), F.col(f"_carry_{name}")
-        merged.append(F.when(carry.isNull(), own).otherwise(measure.merge(own, carry)).alias(name))
-    return join_null_safe(partial, F.broadcast(carries), slice_keys, "left").select(*columns, *merged)
+    rows, count = materialize_counted(rows)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_rows = max(min_slice_rows, math.ceil(count / min(partitions * SLICES_PER_PARTITION, MAX_SLICES)))
+    if count > slice_rows and (cuts := _choose_cuts(rows, keys, order, slice_rows)).num_rows:
+        return _stitched(_with_slices(rows, keys, order, cuts), keys, order, measures).select(*columns)
+    return _windowed(rows, keys, order, measures).select(*columns)

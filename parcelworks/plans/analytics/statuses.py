@@ -13,21 +13,23 @@ from parcelworks.sources.schemas import STORED_ORDER
 from parcelworks.sources.tables import read_table
 
 
+def _distinct_statuses(events: DataFrame) -> DataFrame:
+    return events.select("sr_id", *STORED_ORDER, "status").distinct()
+
+
 def last_two_statuses(events: DataFrame) -> DataFrame:
-    """Each request's last and second-last stored event, and its number of distinct events.
+    """The status and time of each request's last and second-last stored event.
 
     Spark applies a limit on ``row_number`` inside every task before the shuffle, so a hot request costs two rows per task.
     """
-    distinct = events.select("sr_id", *STORED_ORDER, "status").distinct()
     newest_first = Window.partitionBy("sr_id").orderBy(*map(F.desc, STORED_ORDER))
-    last_two = distinct.withColumn("age", F.row_number().over(newest_first)).where("age <= 2")
+    last_two = _distinct_statuses(events).withColumn("age", F.row_number().over(newest_first)).where("age <= 2")
     fields = [
         F.max(F.when(F.col("age") == age, F.col(source))).alias(f"{role}_{suffix}")
         for age, role in ((1, "current"), (2, "previous"))
         for source, suffix in (("status", "status"), ("created_at", "at"))
     ]
-    counts = distinct.groupBy("sr_id").agg(F.count("*").alias("event_count"))
-    return last_two.groupBy("sr_id").agg(*fields).join(counts, "sr_id")
+    return last_two.groupBy("sr_id").agg(*fields)
 
 
 def state_periods(history: DataFrame) -> DataFrame:
@@ -88,8 +90,10 @@ def normalized_status(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def previous_status(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give every request's current and previous status from its event history."""
-    return last_two_statuses(read_table(spark, input_dir, "tracking_events"))
+    """Give every request's current and previous status from its event history, and its number of distinct events."""
+    events = read_table(spark, input_dir, "tracking_events")
+    counts = _distinct_statuses(events).groupBy("sr_id").agg(F.count("*").alias("event_count"))
+    return last_two_statuses(events).join(counts, "sr_id")
 
 
 def status_intervals(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.functions.columns import first_label
-from parcelworks.functions.documents import parse_documents
+from parcelworks.functions.documents import parse_documents, with_whole
 from parcelworks.functions.text import text_or
 from parcelworks.sinks.snapshots import new_version
 from parcelworks.sinks.tables import read_stored
@@ -18,10 +18,10 @@ def judge_documents(landed: DataFrame) -> DataFrame:
     parsed, document = parse_documents(landed, "body", TRACK_DOCUMENT)
     usable = document["payload.serviceRequest"].is_object()
     problems = {"missing": text_or("body", "") == "", "corrupt": ~document.is_object(), "wrong_shape": ~usable}
-    return parsed.select(
+    return with_whole(parsed, "document", document).select(
         "tracking_id",
         first_label(problems, "ok").alias("verdict"),
-        F.when(usable, document.read()).alias("document"),
+        F.when(usable, F.col("document")).alias("document"),
         F.when(~usable, F.col("body")).alias("raw_text"),
     )
 

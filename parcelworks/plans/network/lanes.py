@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.functions.times import hours_between, seconds_between
-from parcelworks.operators.graphs import cheapest_paths
 from parcelworks.operators.lineage import materialize
+from parcelworks.operators.paths import cheapest_paths
 from parcelworks.operators.quantiles import distribution, quantile
 from parcelworks.operators.sets import union_all
 from parcelworks.operators.walks import total_flow, with_shares

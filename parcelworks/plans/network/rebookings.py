@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.operators.graphs import connected_components, trace_to_roots
+from parcelworks.operators.components import connected_components, trace_to_roots
 from parcelworks.operators.joins import join_skewed
-from parcelworks.operators.lineage import materialize
 from parcelworks.sources.tables import read_table
 
 LINKING_COLUMNS = ["tracking_id", "merchant_reference_id"]
@@ -19,7 +18,7 @@ def cluster_shipments(shipments: DataFrame) -> DataFrame:
     """
     labels = shipments.unpivot("id", LINKING_COLUMNS, "field", "value").where(F.col("value") != "")
     shared = labels.groupBy("field", "value").agg(F.min("id").alias("lowest"), F.count("*").alias("uses")).where("uses > 1")
-    members = materialize(connected_components(join_skewed(labels, shared, ["field", "value"]).select("id", "lowest")))
+    members = connected_components(join_skewed(labels, shared, ["field", "value"]).select("id", "lowest"))
     clusters = members.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
     clustered = join_skewed(members, clusters, ["component"]).withColumnRenamed("node", "id")
     return shipments.join(clustered, "id", "left").select(

@@ -11,10 +11,13 @@ from parcelworks.functions.times import later_by_more_than, moment
 from parcelworks.operators.asof import join_as_of
 from parcelworks.operators.joins import join_skewed
 from parcelworks.sources.documents import with_pushed_status
-from parcelworks.sources.tables import read_tables
+from parcelworks.sources.tables import read_for_parsing, read_tables
 from parcelworks.vocabulary import PUSH_FOR_STATE
 
-INPUTS = ("shipments", "status_history", "outbound_messages")
+
+def _inputs(spark: SparkSession, input_dir: str) -> list[DataFrame]:
+    messages = read_for_parsing(spark, input_dir, "outbound_messages")
+    return [*read_tables(spark, input_dir, "shipments", "status_history"), messages]
 
 
 def _pushes(messages: DataFrame) -> DataFrame:
@@ -68,9 +71,9 @@ def push_gaps(
     spark: SparkSession, input_dir: str, *, run_time: datetime | None = None, grace: timedelta = timedelta(hours=1)
 ) -> DataFrame:
     """Find the pickups, cancellations, dispatches and deliveries that the client was told about late or never."""
-    return find_gaps(*read_tables(spark, input_dir, *INPUTS), run_time or clock.now(), grace)
+    return find_gaps(*_inputs(spark, input_dir), run_time or clock.now(), grace)
 
 
 def stale_pushes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the status messages that went out when the shipment was already, or still, in another state."""
-    return find_stale(*read_tables(spark, input_dir, *INPUTS))
+    return find_stale(*_inputs(spark, input_dir))

@@ -37,16 +37,16 @@ def find_drift(requests: DataFrame, events: DataFrame, histories: DataFrame) ->
 def diff_histories(histories: DataFrame, events: DataFrame) -> DataFrame:
     """Per request with a status list, the statuses that the list and the distinct scans hold in different numbers."""
     lists = materialize(with_track_history(histories).select("sr_id", "statuses")).dropna(subset="statuses")
-    entries = lists.select("sr_id", F.explode("statuses").alias("status"), F.lit(1).alias("history_count"))
-    scans = events.select("sr_id", "status", "location", "event_time").distinct()
-    scan_counts = scans.groupBy("sr_id", "status").agg(F.count("*").alias("event_count"))
-    return (
-        union_all([entries, join_skewed(scan_counts, lists, ["sr_id"], "left_semi")])
+    entries = lists.select("sr_id", F.explode("statuses").alias("status"), F.lit(True).alias("listed"))
+    scans = events.select("sr_id", "status", "location", "event_time").distinct().withColumn("listed", F.lit(False))
+    differing = (
+        union_all([entries, scans])
         .dropna(subset="status")
         .groupBy("sr_id", "status")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("history_count", "event_count")))
-        .where(F.col("history_count") != F.col("event_count"))
+        .agg(F.count_if("listed").alias("history_count"), F.count_if(~F.col("listed")).alias("event_count"))
+        .where("history_count != event_count")
     )
+    return join_skewed(differing, lists, ["sr_id"], "left_semi")
 
 
 def status_drift(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from parcelworks.functions.columns import nulls_last
 from parcelworks.functions.statuses import direction
 from parcelworks.functions.times import moment
 from parcelworks.operators.joins import join_skewed
-from parcelworks.operators.picks import first_per_key
+from parcelworks.operators.picks import distinct_ignoring_case, first_per_key
 from parcelworks.plans.events import MILESTONES, pivot_milestones
 from parcelworks.sinks.reports import CsvFormat, publish_report
 from parcelworks.sources.documents import with_booking_labels, with_track_document
@@ -150,11 +150,8 @@ def delivery_rows(
         .select("tracking_id", "delivered_time")
         .distinct()
     )
-    rows = with_track_document(join_skewed(deliveries, documents, ["tracking_id"], "left")).select(
-        _report_columns(DELIVERY_HEADER, cohort, shipment_value="total_amount")
-    )
-    folded = {f"_{name}": F.lower(name) if kind == "string" else F.col(name) for name, kind in rows.dtypes}
-    return first_per_key(rows.withColumns(folded), list(folded), ["tracking_id"]).drop(*folded)
+    tracked = with_track_document(join_skewed(deliveries, documents, ["tracking_id"], "left"))
+    return distinct_ignoring_case(tracked.select(_report_columns(DELIVERY_HEADER, cohort, shipment_value="total_amount")))
 
 
 def billing_report(

@@ -69,6 +69,12 @@ class PickupPolicy:
 STANDARD_POLICY = PickupPolicy()
 
 
+def count_attempts(history: DataFrame) -> DataFrame:
+    """The failed pickup ``attempts`` of every shipment that has any."""
+    reattempts = history.where(F.col("new_status") == PICKUP_REATTEMPT)
+    return reattempts.groupBy("shipment_id").agg(F.count("*").alias("attempts"))
+
+
 def find_exhausted(shipments: DataFrame, history: DataFrame, run_date: date, policy: PickupPolicy) -> DataFrame:
     """The shipments still waiting for pickup whose attempts, counted over all time, have reached their limit."""
     waiting = policy.classify(shipments).where(
@@ -76,11 +82,9 @@ def find_exhausted(shipments: DataFrame, history: DataFrame, run_date: date, pol
         & F.col("flags").isin(*RETURNABLE_FLAGS)
         & policy.is_recent(run_date)
     )
-    reattempts = history.where(F.col("new_status") == PICKUP_REATTEMPT)
-    attempts = reattempts.groupBy("shipment_id").agg(F.count("*").alias("attempts"))
     return (
         waiting.withColumnRenamed("id", "shipment_id")
-        .join(attempts, "shipment_id")
+        .join(count_attempts(history), "shipment_id")
         .where(F.col("attempts") >= F.col("attempt_limit"))
         .select("shipment_id", "merchant_reference_id", "tracking_id", "merchant_code", "policy_class", "attempts")
     )

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from parcelworks import clock
 from parcelworks.functions.columns import ColumnOrName
 from parcelworks.functions.times import moment
-from parcelworks.operators.lineage import materialize_measured
+from parcelworks.operators.lineage import materialize_counted
 from parcelworks.plans.services import client
 from parcelworks.session import send_with_tasks
 from parcelworks.sinks.tables import read_stored, write_table
@@ -42,8 +42,8 @@ def make_calls(calls: DataFrame, service: client.Service, log_path: str) -> Data
     """
     spark = calls.sparkSession
     send_with_tasks(client.__name__)
-    calls, measured = materialize_measured(calls, count=F.count("*"))
-    waves = math.ceil(measured["count"] / max(service.calls_per_second * SECONDS_PER_WAVE, 1))
+    calls, count = materialize_counted(calls)
+    waves = math.ceil(count / max(service.calls_per_second * SECONDS_PER_WAVE, 1))
     calls = calls.withColumn("wave", F.pmod(F.xxhash64("call_id"), F.lit(waves)))
     if waves > 1:
         calls = write_table(calls, scratch_folder(spark, "calls"), partition_by=["wave"])

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelworks import clock
 from parcelworks.plans.analytics import service_levels
 from parcelworks.plans.ingest import events, extract
+from parcelworks.plans.lookups import handouts, selections
 from parcelworks.plans.models import bookings, volumes
 from parcelworks.plans.reconcile import downstream
 from parcelworks.plans.reconcile import pushes as push_checks
@@ -135,3 +136,39 @@ def stream_promise_watch(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def stream_missing_downstream(spark: SparkSession, input_dir: str) -> DataFrame:
     return shipments.stream_missing_downstream(spark, input_dir, run_time=RUN_TIME)
+
+
+def failures_of_day(spark: SparkSession, input_dir: str) -> DataFrame:
+    return selections.failures_of_day(spark, input_dir, day=YESTERDAY)
+
+
+def requests_booked_between(spark: SparkSession, input_dir: str) -> DataFrame:
+    return selections.requests_booked_between(spark, input_dir, first=MONTH_START, last=RUN_DATE)
+
+
+def requests_due(spark: SparkSession, input_dir: str) -> DataFrame:
+    return selections.requests_due(spark, input_dir, day=RUN_DATE)
+
+
+def recent_requests(spark: SparkSession, input_dir: str) -> DataFrame:
+    return selections.recent_requests(spark, input_dir, run_date=RUN_DATE)
+
+
+def active_shipments(spark: SparkSession, input_dir: str) -> DataFrame:
+    return selections.active_shipments(spark, input_dir, run_date=RUN_DATE)
+
+
+def client_messages(spark: SparkSession, input_dir: str) -> DataFrame:
+    return selections.client_messages(spark, input_dir, prefix=SETTINGS.tracking_prefix)
+
+
+def client_failures(spark: SparkSession, input_dir: str) -> DataFrame:
+    return selections.client_failures(spark, input_dir, client=SETTINGS.client)
+
+
+def status_census(spark: SparkSession, input_dir: str) -> DataFrame:
+    return handouts.status_census(spark, input_dir, run_date=RUN_DATE)
+
+
+def queue_safe_deliveries(spark: SparkSession, input_dir: str) -> DataFrame:
+    return handouts.queue_safe_deliveries(spark, input_dir, responsible="OPS", run_time=RUN_TIME)

@@ -1,12 +1,14 @@
 """Append-only records of what happened to each id and each input line of a run."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.sinks.tables import append_new
+from parcelworks.sinks.tables import append_new, read_stored
+from parcelworks.sources.schemas import TEXT, record
 
 # Jobs that record a run use this id unless told otherwise. A new id makes the same input count as new work.
 DEFAULT_RUN_ID = "initial"
+LEDGER = record(run_id=TEXT, tracking_id=TEXT, reason=TEXT, outcome=TEXT)
 
 
 def append_ledger(entries: DataFrame, folder: str, run_id: str) -> None:
@@ -14,10 +16,14 @@ def append_ledger(entries: DataFrame, folder: str, run_id: str) -> None:
 
     An id is entered once per run, so a rerun adds nothing and no id is ever both processed and failed.
     """
-    rows = entries.select(F.lit(run_id).alias("run_id"), "tracking_id", "reason", "outcome")
+    rows = entries.withColumn("run_id", F.lit(run_id)).select(*LEDGER.names)
     append_new(rows, f"{folder}/ledger", ["tracking_id"], partition_by=["outcome"], among=F.col("run_id") == run_id)
 
 
+def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return read_stored(spark, f"{folder}/ledger", LEDGER)
+
+
 def quarantine_lines(lines: DataFrame, folder: str) -> None:
     """Set bad input lines aside in the job's quarantine, once each, with their file, raw text and ``reason``."""
     identity = ["kind", "file_name", "line_id", "line"]

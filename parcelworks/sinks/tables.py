@@ -3,12 +3,13 @@
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelworks import storage
 from parcelworks.operators.joins import join_null_safe
+from parcelworks.operators.partitioning import clustered_by
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -22,10 +23,8 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str]):
-    # Rebalancing gathers a small partition into few files, yet spreads a large one over many tasks.
-    clustered = rows.hint("rebalance", *partition_by) if partition_by else rows
-    return clustered.write.partitionBy(*partition_by)
+def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    return clustered_by(rows, partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -67,6 +66,8 @@ def append_new(
     ``rows`` must be unique by key, and the table must have one writer at a time. ``among`` narrows the stored rows
     that can share a key with ``rows``, so that the others need not be read.
     """
-    stored = read_stored(rows.sparkSession, path, rows.schema)
-    known = stored if among is None else stored.where(among)
-    _writer(join_null_safe(rows, known.select(*keys), keys, "left_anti"), partition_by).mode("append").parquet(path)
+    if storage.exists(rows.sparkSession, path):
+        stored = read_stored(rows.sparkSession, path, rows.schema)
+        known = stored if among is None else stored.where(among)
+        rows = join_null_safe(rows, known.select(*keys), keys, "left_anti")
+    _writer(rows, partition_by).mode("append").parquet(path)

@@ -15,7 +15,7 @@ from parcelworks.sources import schemas
 
 def _view(rows: DataFrame, parsed: DataFrame, **fields: Json | Column) -> DataFrame:
     values = {name: field.read() if isinstance(field, Json) else field for name, field in fields.items()}
-    return parsed.select(*rows.columns, *(value.alias(name) for name, value in values.items()))
+    return parsed.withColumns(values).selectExpr(*rows.columns, *values)
 
 
 def with_booking_labels(blobs: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def with_track_history(histories: DataFrame) -> DataFrame:
     """Add the fields of the track history in ``body``, taken from its newest payload element."""
     parsed, history = parse_documents(histories, "body", schemas.TRACK_HISTORY)
     parsed = computed_once(parsed, "_newest", F.try_element_at(history["payload"].elements(), F.lit(-1)))
-    newest = history["payload"].element(F.col("_newest"))
+    newest = history["payload"].element("_newest")
     data = newest["serviceRequest.serviceRequestData"]
     vendor = data["vendors"][0]
     return _view(
@@ -120,10 +120,10 @@ def with_service_details(failures: DataFrame) -> DataFrame:
     parsed, request = parse_documents(failures, "client_request", schemas.CLIENT_REQUEST)
     parsed = parsed.withColumn("_client_name", request["client_name"].read())
     parsed = parsed.withColumn("_service", F.explode_outer(request["services"].elements()))
-    service = request["services"].element(F.col("_service"))
+    service = request["services"].element("_service")
     parsed = parsed.withColumn("_service_code", service["service_code"].read())
     parsed = parsed.withColumn("_detail", F.explode_outer(service["service_details"].elements()))
-    detail = service["service_details"].element(F.col("_detail"))
+    detail = service["service_details"].element("_detail")
     route = detail["service_data"]
 
     def either(condition: Column, if_so: str, if_not: str) -> Column:

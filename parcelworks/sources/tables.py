@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from parcelworks.errors import InputError
+from parcelworks.operators.partitioning import on_all_cores
 from parcelworks.sources.schemas import TABLES
 
 # What Spark raises when a source cannot be opened.
@@ -34,14 +35,8 @@ def read_tables(spark: SparkSession, input_dir: str, *names: str) -> list[DataFr
 
 
 def read_for_parsing(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """A document table whose rows will all be parsed, in at least as many partitions as there are cores.
-
-    JSON compresses so well that a table too small to be split can still be a lot of parsing. Larger tables are
-    returned as they are.
-    """
-    rows = read_table(spark, input_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, rows.columns[0])
+    """A table whose documents will all be parsed, in enough partitions to keep every core busy."""
+    return on_all_cores(read_table(spark, input_dir, name))
 
 
 def local_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType) -> DataFrame:
