@@ -23,7 +23,7 @@ DELETED = "deleted"
 class KeyedTable:
     """Each update publishes only its changed rows, and a read lays those over the latest full copy.
 
-    After ``max_layers`` updates the next one writes a full copy, which bounds the work of reading. Keys are never null,
+    Beyond ``max_layers`` layers a new full copy is written, which bounds the work of reading. Keys are never null,
     and there is one writer.
     """
 
@@ -42,24 +42,24 @@ class KeyedTable:
                 break
         return layers
 
-    def _read_layers(self) -> list[DataFrame]:
-        schema = StructType(list(self.schema)).add(DELETED, BooleanType())
-        return [read_stored(self.spark, folder, schema) for folder, _ in self._layers()]
-
-    def _flatten(self, layers: list[DataFrame]) -> DataFrame:
-        *updates, rows = layers
-        if updates:
-            changes = union_all(update.withColumn("_age", F.lit(age)) for age, update in enumerate(updates))
-            untouched = rows.join(changes, list(self.keys), "left_anti")
-            rows = untouched.unionByName(first_per_key(changes, self.keys, ["_age"]).drop("_age"))
-        return rows.where(~F.col(DELETED)).select(*self.schema.names, DELETED)
+    def _publish(self, rows: DataFrame, *, full: bool, batch_id: int | None) -> None:
+        if DELETED not in rows.columns:
+            rows = rows.withColumn(DELETED, F.lit(False))
+        with new_version(self.spark, self.path, full=full, batch_id=batch_id) as version:
+            rows.select(*self.schema.names, DELETED).write.parquet(version)
 
     def exists(self) -> bool:
         return bool(self._layers())
 
     def read(self) -> DataFrame:
-        layers = self._read_layers()
-        return self._flatten(layers).drop(DELETED) if layers else no_rows(self.spark, self.schema)
+        schema = StructType(list(self.schema)).add(DELETED, BooleanType())
+        layers = [read_stored(self.spark, folder, schema) for folder, _ in self._layers()]
+        *updates, rows = layers or [no_rows(self.spark, schema)]
+        if updates:
+            changes = union_all(update.withColumn("_age", F.lit(age)) for age, update in enumerate(updates))
+            untouched = rows.join(changes, list(self.keys), "left_anti")
+            rows = untouched.unionByName(first_per_key(changes, self.keys, ["_age"]).drop("_age"))
+        return rows.where(~F.col(DELETED)).select(*self.schema.names)
 
     def rows_for(self, touched: DataFrame) -> DataFrame:
         """The stored rows that agree with some row of ``touched`` in all of its columns."""
@@ -76,15 +76,12 @@ class KeyedTable:
             if batch_id < last_batch:
                 raise JobError(f"{self.path} holds batch {last_batch}, but the stream's checkpoint is at {batch_id}")
             if batch_id == last_batch:
+                # A streaming aggregate saves its state only when its rows are consumed.
+                changes.write.format("noop").mode("append").save()
                 return
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        rows = changes.select(*self.schema.names, DELETED)
-        full = not layers or len(layers) >= self.max_layers
-        if full:
-            rows = self._flatten([rows, *self._read_layers()])
-        with new_version(self.spark, self.path, full=full, batch_id=batch_id) as version:
-            rows.write.parquet(version)
+        self._publish(changes, full=not layers, batch_id=batch_id)
+        if len(layers) >= self.max_layers:
+            self._publish(self.read(), full=True, batch_id=batch_id)
 
     def replace(self, old: DataFrame, new: DataFrame, batch_id: int | None = None) -> None:
         """Put the rows ``new`` in place of the stored rows ``old``, writing only what differs."""

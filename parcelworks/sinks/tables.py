@@ -33,9 +33,12 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions that ``rows`` has rows for, and leave the others alone."""
-    _writer(rows, partition_by).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> list:
+    """Replace the partitions that ``rows`` has rows for, and give the values written of the first partition column."""
+    written = Observation()
+    observed = clustered_by(rows, partition_by).observe(written, F.collect_set(partition_by[0]).alias("values"))
+    observed.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", list(partition_by))
+    return written.get["values"]
 
 
 def replace_day(rows: DataFrame, path: str, day: date, day_column: str = "day") -> None:
@@ -50,9 +53,7 @@ def replace_days(rows: DataFrame, path: str, days: Iterable[date], day_column: s
     """
     spark = rows.sparkSession
     stored = set(storage.child_names(spark, path))
-    written = Observation()
-    replace_partitions(rows.observe(written, F.collect_set(day_column).alias("days")), path, [day_column])
-    for day in set(days) - set(written.get["days"]):
+    for day in set(days) - set(replace_partitions(rows, path, [day_column])):
         if f"{day_column}={day}" in stored:
             replace_day(rows.limit(0), path, day, day_column)
     return read_stored(spark, path, rows.schema)

@@ -35,6 +35,7 @@ def read_quoted_csv(spark: SparkSession, path: str, schema: StructType, header:
         **CSV_DIALECT,
         header=header,
         multiLine=True,
+        charToEscapeQuoteEscaping='"',
         mode="FAILFAST",
         nullValue=uuid.uuid4().hex,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]",

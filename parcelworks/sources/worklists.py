@@ -72,11 +72,16 @@ DUMP = Layout("dump", record(id=ID, tracking_id=TEXT, state=TEXT, updated_at=TIM
 WORK_LISTS = {layout.kind: layout for layout in (IDS, BACKFILL, REPLAY)}
 
 
+def _text_lines(spark: SparkSession, files: Sequence[str], layout: Layout) -> DataFrame:
+    """Spark's CSV reader would drop blank lines and confuse empty fields with missing ones, so files are read as text."""
+    return spark.read.text(list(files)).select(F.lit(layout.kind).alias("kind"), F.col("value").alias("line"), "_metadata")
+
+
 def read_line_files(spark: SparkSession, files: Sequence[str], layout: Layout) -> DataFrame:
     """The lines of text files, numbered from 1 in reading order, taking the files in order of their paths."""
-    lines = spark.read.text(list(files)).select(
-        F.lit(layout.kind).alias("kind"),
-        F.col("value").alias("line"),
+    lines = _text_lines(spark, files, layout).select(
+        "kind",
+        "line",
         "_metadata.file_name",
         "_metadata.file_path",
         "_metadata.file_block_start",
@@ -111,7 +116,7 @@ def read_listed_ids(
     if ids is not None:
         listed = local_table(spark, ({"tracking_id": tracking_id} for tracking_id in ids), IDS.schema)
     elif files is not None:
-        listed = spark.read.csv(list(files), IDS.schema, quote="")
+        listed = IDS.split(_text_lines(spark, files, IDS))
     else:
         listed = IDS.split(read_table(spark, input_dir, "input_lines"))
     return _real_ids(listed).select("tracking_id").distinct()

@@ -12,7 +12,7 @@ from parcelworks.sinks.tables import append_new, read_stored, replace_partitions
 from parcelworks.sources.schemas import DAY, ID, TEXT, TIME, record
 from parcelworks.sources.worklists import WORK_LISTS
 from parcelworks.storage import job_folder
-from parcelworks.streaming.runner import CATCH_UP, Pace, on_days_of, read_stream, run_stream
+from parcelworks.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 from parcelworks.vocabulary import PUSH_WORDS
 
 PUSH_COUNTS = record(day=DAY, prefix=TEXT, status_word=TEXT, messages=ID, tracking_ids=ID, last_sent_at=TIME)
@@ -66,8 +66,8 @@ def stream_push_audit(
     counts = KeyedTable(spark, f"{folder}/counts", PUSH_COUNTS, ["day", "prefix", "status_word"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        replace_partitions(batch.withColumn("batch", F.lit(batch_id)), f"{folder}/audit", ["day", "batch"])
-        touched = read_stored(spark, f"{folder}/audit", matches.schema).where(on_days_of(batch))
+        days = replace_partitions(batch.withColumn("batch", F.lit(batch_id)), f"{folder}/audit", ["day", "batch"])
+        touched = read_stored(spark, f"{folder}/audit", matches.schema).where(F.col("day").isin(days))
         counts.apply(count_pushes(touched), batch_id)
 
     run_stream(matches, folder, pace, update)

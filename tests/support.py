@@ -3,6 +3,8 @@
 import csv
 import gzip
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -10,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.dataset as ds
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
 from parcelworks.sources.schemas import TABLES
@@ -70,6 +72,18 @@ def csv_files(folder: Path) -> list[list[list[str]]]:
     return contents
 
 
+@contextmanager
+def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def executed_plan(result: DataFrame) -> str:
     """The physical plan as it finally ran."""
     result.collect()
@@ -92,8 +106,8 @@ def _same(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
-    """The result has the columns, types and rows that DuckDB computes, in any row order."""
+def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> int:
+    """The result has the columns, types and rows that DuckDB computes, in any row order. Gives the number of rows."""
     expected = connection.sql(sql).to_arrow_table()
     types = [(field.name, from_arrow_type(field.type, prefer_timestamp_ntz=True).simpleString()) for field in expected.schema]
     assert result.dtypes == types, f"{result.dtypes} != {types}"
@@ -102,3 +116,4 @@ def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection,
     for actual, wanted in zip(actual_rows, expected_rows):
         assert all(map(_same, actual, wanted)), f"{actual} != {wanted}"
     assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows, expected {len(expected_rows)}"
+    return len(actual_rows)
