@@ -32,9 +32,11 @@ def _skeleton(declared: DataType) -> str:
 
 
 def _typed(skeleton: str, declared: DataType) -> str:
-    """A skeleton with each variant as its declared type. A plain cast would turn an object into text and true into 1."""
+    """A skeleton with each variant as its declared type. A plain cast would make an object text, and true a 1."""
     if isinstance(declared, StructType):
-        fields = ", ".join(f"'{field.name}', {_typed(f'{skeleton}.{field.name}', field.dataType)}" for field in declared)
+        fields = ", ".join(
+            f"'{field.name}', {_typed(f'{skeleton}.{field.name}', field.dataType)}" for field in declared
+        )
         return f"if({skeleton} is null, null, named_struct({fields}))"
     if isinstance(declared, ArrayType):
         return f"transform({skeleton}, _element -> {_typed('_element', declared.elementType)})"
@@ -67,17 +69,16 @@ class Json:
     def _as(self, ddl: str) -> str:
         return f"try_variant_get({self.variant}, '{self.path}', '{ddl}')"
 
-    def _typed(self) -> str:
-        return _typed(self._as(_skeleton(self.declared)), self.declared)
-
     def read(self) -> Column:
         """The value as its declared type."""
-        return F.expr(self._typed())
+        return F.expr(_typed(self._as(_skeleton(self.declared)), self.declared))
 
     def each(self, field: str) -> Column:
         """The given field of every element of an array, in order."""
-        value = self.element("_element")[field]._typed()
-        return F.expr(f"transform({self._as('array<variant>')}, _element -> {value})")
+        declared = element = self[0][field].declared
+        for name in reversed(field.split(".")):
+            element = StructType().add(name, element)
+        return F.expr(_typed(f"{self._as(_skeleton(ArrayType(element)))}.{field}", ArrayType(declared)))
 
     def exists(self) -> Column:
         """Whether the key is there, even if it holds null."""

@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes. This is randomised contraction (Bögeholz, Brand and Todor, 2020): in
     each pass every node merges into a connected node with a low hash, which shrinks the graph by a constant factor
-    whatever its shape. A node's edges may lie in any number of tasks, and each task looks as far as its own edges reach.
+    whatever its shape. A node's edges may lie in any number of tasks, each of which looks as far as its edges reach.
     """
     send_with_tasks(__name__)
     edges = edges.toDF("one", "other")

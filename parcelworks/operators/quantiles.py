@@ -10,7 +10,7 @@ from parcelworks.operators.sequences import group_sum, in_sequence, running_sum
 
 
 def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's distinct non-null values with their ``frequency``, the rows ``at_most`` that large and the ``total``."""
+    """Each group's distinct values with their ``frequency``, the rows ``at_most`` that large, and the ``total``."""
     counted = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("frequency"))
     return in_sequence(counted, keys, [value], at_most=running_sum("frequency"), total=group_sum("frequency"))
 

@@ -53,7 +53,9 @@ def _solve_by_joins(links: DataFrame, seeds: DataFrame, tolerance: float) -> Dat
             .groupBy("node", "kind")
             .agg(F.sum("amount").alias("amount"), F.sum("moving").alias("moving"))
         )
-        flow, measured = materialize_measured(summed, changing=F.count_if(F.col("moving") > F.col("amount") * tolerance))
+        flow, measured = materialize_measured(
+            summed, changing=F.count_if(F.col("moving") > F.col("amount") * tolerance)
+        )
         if not measured["changing"]:
             return flow.drop("moving")
     raise JobError(f"the flow has not died out after {MAX_PASSES} passes")

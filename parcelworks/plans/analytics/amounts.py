@@ -49,7 +49,9 @@ def roll_up_billing(documents: DataFrame) -> DataFrame:
 def find_cash_differences(documents: DataFrame) -> DataFrame:
     """The documents whose amount to collect is not exactly the sum over their items."""
     zero = F.lit(0).cast(MONEY_SUM)
-    items_amount = F.aggregate(F.array_compact("amounts_to_collect"), zero, lambda total, item: (total + item).cast(MONEY_SUM))
+    items_amount = F.aggregate(
+        F.array_compact("amounts_to_collect"), zero, lambda total, item: (total + item).cast(MONEY_SUM)
+    )
     amounts = with_track_document(documents).select(
         "tracking_id",
         "client_id",

@@ -4,7 +4,7 @@ WITH nodes AS (
     WHERE starts_with(node.fullkey, '$.')
 )
 SELECT path,
-    CASE WHEN type = 'VARCHAR' THEN 'string' WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(type) END
+    CASE WHEN type = 'VARCHAR' THEN 'string' WHEN type SIMILAR TO 'U?BIGINT|DOUBLE' THEN 'number' ELSE lower(type) END
         AS json_type,
     count(DISTINCT tracking_id) AS document_count, count(*) AS value_count
 FROM nodes

@@ -1,7 +1,7 @@
 WITH templated AS (
     SELECT tracking_id, day, sr_id,
-        trim(regexp_replace(regexp_replace(lower(coalesce(reason, '')), '[0-9]+', '#', 'g'), '[ \t\r\n]+', ' ', 'g'), ' ')
-            AS template
+        regexp_replace(lower(coalesce(reason, '')), '[0-9]+', '#', 'g') AS without_numbers,
+        trim(regexp_replace(without_numbers, '[ \t\r\n]+', ' ', 'g'), ' ') AS template
     FROM creation_failures LEFT JOIN tracking_index USING (tracking_id)
 )
 SELECT template, count(*) AS attempts, count(DISTINCT tracking_id) AS failed_ids,

@@ -42,7 +42,10 @@ def rank_pincodes(failures: DataFrame, index: DataFrame, top: int) -> DataFrame:
         .where(F.col("service_leg") == FORWARD)
         .dropna(subset=["client_name", "destination_pincode"])
         .groupBy("client_name", F.col("destination_pincode").alias("pincode"))
-        .agg(F.count_distinct("tracking_id").alias("lost_ids"), F.count_distinct("source_pincode").alias("source_pincodes"))
+        .agg(
+            F.count_distinct("tracking_id").alias("lost_ids"),
+            F.count_distinct("source_pincode").alias("source_pincodes"),
+        )
     )
     place = F.row_number().over(Window.partitionBy("client_name").orderBy(F.desc("lost_ids"), "pincode"))
     ranked = losses.select("client_name", place.alias("place"), "pincode", "lost_ids", "source_pincodes")

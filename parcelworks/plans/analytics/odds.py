@@ -18,7 +18,9 @@ def outcome_odds(events: DataFrame, outcomes: Sequence[str] = FINAL_STATUSES) ->
     The observed steps are read as an absorbing Markov chain. A request counts once per kind of step, so one that is
     scanned endlessly does not outweigh the others. Certainty starts at each outcome and flows back along the steps.
     """
-    moves = status_steps(events).where((F.col("from_status") != F.col("to_status")) & ~F.col("from_status").isin(*outcomes))
+    moves = status_steps(events).where(
+        (F.col("from_status") != F.col("to_status")) & ~F.col("from_status").isin(*outcomes)
+    )
     counts = materialize(moves.groupBy("from_status", "to_status").agg(F.count_distinct("sr_id").alias("requests")))
     backwards = with_shares(counts, "from_status", "requests").select("to_status", "from_status", "share")
     reached = counts.where(F.col("to_status").isin(*outcomes)).select("to_status").distinct()

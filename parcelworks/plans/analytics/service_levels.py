@@ -38,7 +38,9 @@ def measure_aging(requests: DataFrame, events: DataFrame, run_time: datetime) ->
     """Per client and unfinished status, the requests by how long they have been idle, and the one idle longest."""
     last_events = events.groupBy("sr_id").agg(F.max("created_at").alias("last_event_at"))
     active_at = F.greatest("created_at", "last_event_at")
-    idle_class = first_label({name: active_at > moment(run_time - idle) for name, idle in IDLE_CLASSES.items()}, "older")
+    idle_class = first_label(
+        {name: active_at > moment(run_time - idle) for name, idle in IDLE_CLASSES.items()}, "older"
+    )
     return (
         requests.where(~is_true(in_any_case("status", FINAL_STATUSES)))
         .join(last_events, "sr_id", "left")

@@ -61,7 +61,9 @@ def profile_paths(rows: DataFrame, text: str) -> DataFrame:
     No built-in walks JSON of unknown depth, so that is done in Python. Each batch leaves its task as one row per path.
     """
     send_with_tasks(__name__)
-    tallies = rows.select(text).dropna().mapInArrow(_tally, "path string, json_type string, documents long, occurrences long")
+    tallies = rows.select(text).dropna().mapInArrow(
+        _tally, "path string, json_type string, documents long, occurrences long"
+    )
     return tallies.groupBy("path", "json_type").agg(
         F.sum("documents").alias("document_count"), F.sum("occurrences").alias("value_count")
     )

@@ -4,7 +4,8 @@ WITH numbered AS (
     FROM status_history
     WHERE new_status IS NOT NULL
 ), periods AS (
-    SELECT shipment_id, new_status AS state, min(row_no) AS first_row, min(created_at) AS valid_from, count(*) AS log_rows
+    SELECT shipment_id, new_status AS state, min(row_no) AS first_row, min(created_at) AS valid_from,
+        count(*) AS log_rows
     FROM numbered
     GROUP BY shipment_id, new_status, row_no - state_row_no
 )

@@ -20,7 +20,7 @@ def _distinct_statuses(events: DataFrame) -> DataFrame:
 def last_two_statuses(events: DataFrame) -> DataFrame:
     """The status and time of each request's last and second-last stored event.
 
-    Spark applies a limit on ``row_number`` inside every task before the shuffle, so a hot request costs two rows per task.
+    Spark applies a limit on ``row_number`` before the shuffle too, so a hot request costs two rows per task.
     """
     newest_first = Window.partitionBy("sr_id").orderBy(*map(F.desc, STORED_ORDER))
     last_two = _distinct_statuses(events).withColumn("age", F.row_number().over(newest_first)).where("age <= 2")
@@ -43,7 +43,9 @@ def state_periods(history: DataFrame) -> DataFrame:
         row_count=group_sum(F.lit(1)),
     )
     starts = log.where(~F.col("before.new_status").eqNullSafe(F.col("new_status"))).drop("before", "history_id")
-    periods = in_sequence(starts, ["shipment_id"], ["row_no"], period_no=position(), after=next_row("created_at", "row_no"))
+    periods = in_sequence(
+        starts, ["shipment_id"], ["row_no"], period_no=position(), after=next_row("created_at", "row_no")
+    )
     return periods.select(
         "shipment_id",
         "period_no",
@@ -85,7 +87,9 @@ def profile_lateness(events: DataFrame) -> DataFrame:
 
 def normalized_status(spark: SparkSession, input_dir: str) -> DataFrame:
     """Translate every request's raw status into the client-facing vocabulary, which depends on its direction."""
-    requests = read_table(spark, input_dir, "requests").select("sr_id", "status", direction("sr_type").alias("direction"))
+    requests = read_table(spark, input_dir, "requests").select(
+        "sr_id", "status", direction("sr_type").alias("direction")
+    )
     return requests.withColumn("normalized_status", client_status("status", "direction"))
 
 

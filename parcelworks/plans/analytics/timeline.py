@@ -39,7 +39,9 @@ def build_timelines(
         return join_skewed(rows, ids, ["tracking_id"], "left_semi")
 
     def entries(store: str, rows: DataFrame, time: str, detail: str) -> DataFrame:
-        return rows.select("tracking_id", F.lit(store), time, detail).toDF("tracking_id", "store", "happened_at", "detail")
+        return rows.select("tracking_id", F.lit(store), time, detail).toDF(
+            "tracking_id", "store", "happened_at", "detail"
+        )
 
     labels = listed(shipments.select("tracking_id", F.col("id").alias("shipment_id")))
     gathered = union_all(

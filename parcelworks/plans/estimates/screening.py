@@ -29,7 +29,12 @@ def screen_shipments(shipments: DataFrame, root: str) -> DataFrame:
 
 
 def approx_missing_downstream(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, summary: str | None = None, bits_per_id: int = 16
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    summary: str | None = None,
+    bits_per_id: int = 16,
 ) -> DataFrame:
     """Screen all shipments against a compact summary of the route store's ids.
 

@@ -45,9 +45,11 @@ def weekly_parcels(summaries: DataFrame) -> DataFrame:
 
 
 def delivery_quantiles(requests: DataFrame, events: DataFrame) -> DataFrame:
-    """Per client and tier, the delivered requests and the estimated quantiles of their hours from booking to delivery."""
+    """Per client and tier, the delivered requests and estimated quantiles of their hours since booking."""
     delivered = requests.join(completions(events, [DELIVERED]), "sr_id").where("completed_at >= created_at")
-    hours = F.percentile_approx(hours_between("created_at", "completed_at"), list(QUANTILES.values()), QUANTILE_ACCURACY)
+    hours = F.percentile_approx(
+        hours_between("created_at", "completed_at"), list(QUANTILES.values()), QUANTILE_ACCURACY
+    )
     return delivered.groupBy("client_id", "tier").agg(
         F.count("*").alias("delivered"), *(hours[place].alias(name) for place, name in enumerate(QUANTILES))
     )

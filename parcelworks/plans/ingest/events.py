@@ -28,7 +28,7 @@ def compact_events(events: DataFrame) -> DataFrame:
 
 
 def merge_milestones(stored: DataFrame, new_events: DataFrame) -> DataFrame:
-    """The stored milestones lowered by those of new events, with the ``action`` taken. Merging twice changes nothing."""
+    """The stored milestones lowered by those of new events, and the ``action`` taken. Merging twice is harmless."""
     old, new = (
         rows.select("sr_id", F.struct(*MILESTONES).alias(name))
         for name, rows in (("old", stored), ("new", pivot_milestones(new_events)))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from parcelworks.functions.columns import first_label
 from parcelworks.functions.documents import parse_documents, with_whole
 from parcelworks.functions.text import text_or
+from parcelworks.operators.sets import union_all
 from parcelworks.sinks.snapshots import new_version
 from parcelworks.sinks.tables import read_stored
 from parcelworks.sources.files import read_document_files, read_document_lines
@@ -14,7 +15,7 @@ from parcelworks.storage import job_folder
 
 
 def judge_documents(landed: DataFrame) -> DataFrame:
-    """Each landed ``body`` with its ``verdict``, as a typed ``document`` if that is ``ok`` and as ``raw_text`` if not."""
+    """Each landed ``body`` with its ``verdict``: as a typed ``document`` if that is ``ok``, else as ``raw_text``."""
     parsed, document = parse_documents(landed, "body", TRACK_DOCUMENT)
     usable = document["payload.serviceRequest"].is_object()
     problems = {"missing": text_or("body", "") == "", "corrupt": ~document.is_object(), "wrong_shape": ~usable}
@@ -52,15 +53,15 @@ def document_landing(
     """Publish the JSON answers landed in ``input_dir`` as a typed nested table and a quarantine of unusable ones.
 
     ``expected_ids`` is the path of a table with the ``tracking_id`` values that were asked for; those for which
-    nothing landed are reported as ``missing``.
+    nothing landed are quarantined as ``missing``.
     """
     landed = read_document_files(spark, input_dir) if one_per_file else read_document_lines(spark, input_dir, line_end)
-    judged = judge_documents(landed).withColumn("part", first_label({"accepted": F.col("verdict") == "ok"}, "quarantine"))
+    if expected_ids is not None:
+        expected = spark.read.schema("tracking_id string").parquet(expected_ids).dropna()
+        landed = union_all([landed, expected.distinct().subtract(landed.select("tracking_id").distinct())])
+    part = first_label({"accepted": F.col("verdict") == "ok"}, "quarantine")
+    judged = judge_documents(landed).withColumn("part", part)
     with new_version(spark, job_folder(spark, output_dir, "document_landing")) as version:
-        # One write routes every document to its part, so each is parsed once and nothing is shuffled.
+        # One write routes every document to its part, so each is parsed once and none is shuffled.
         judged.write.partitionBy("part").parquet(version)
-    summary = summarize_documents(read_stored(spark, version, judged.schema))
-    if expected_ids is None:
-        return summary
-    expected = spark.read.schema("tracking_id string").parquet(expected_ids).dropna().distinct()
-    return expected.join(summary, "tracking_id", "full").fillna({"verdict": "missing"})
+    return summarize_documents(read_stored(spark, version, judged.schema))

@@ -11,7 +11,13 @@ from parcelworks.functions.text import text_or
 from parcelworks.functions.times import clock_text, epoch_millis, offset_text, span
 from parcelworks.operators.joins import join_skewed
 from parcelworks.sinks.ledgers import DEFAULT_RUN_ID
-from parcelworks.sources.documents import with_booking, with_booking_labels, with_service_details, with_track_document, with_track_history
+from parcelworks.sources.documents import (
+    with_booking,
+    with_booking_labels,
+    with_service_details,
+    with_track_document,
+    with_track_history,
+)
 from parcelworks.sources.tables import read_for_parsing, read_table, read_tables
 from parcelworks.sources.worklists import BACKFILL
 
@@ -81,7 +87,9 @@ FROM requests
 def direction_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each client's forward and reverse requests."""
     requests = read_table(spark, input_dir, "requests")
-    return requests.groupBy("client_id", direction("sr_type").alias("direction")).agg(F.count("*").alias("request_count"))
+    return requests.groupBy("client_id", direction("sr_type").alias("direction")).agg(
+        F.count("*").alias("request_count")
+    )
 
 
 DIRECTION_MIX_SQL = """
@@ -180,7 +188,9 @@ def promise_deadlines(spark: SparkSession, input_dir: str, *, last_mile: timedel
     """For every request, when its promised day begins and by when it must be at its delivery hub."""
     promise = F.col("service_completion_date")
     return read_table(spark, input_dir, "requests").select(
-        "sr_id", F.to_date(promise).cast("timestamp_ntz").alias("day_starts_at"), (promise - span(last_mile)).alias("at_hub_by")
+        "sr_id",
+        F.to_date(promise).cast("timestamp_ntz").alias("day_starts_at"),
+        (promise - span(last_mile)).alias("at_hub_by"),
     )
 
 
@@ -212,7 +222,9 @@ FROM creation_failures
 
 def local_promises(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every request's promise in local time, as the services write it."""
-    return read_table(spark, input_dir, "requests").select("sr_id", offset_text("service_completion_date").alias("promise"))
+    return read_table(spark, input_dir, "requests").select(
+        "sr_id", offset_text("service_completion_date").alias("promise")
+    )
 
 
 LOCAL_PROMISES_SQL = """
@@ -248,7 +260,9 @@ def history_ends(spark: SparkSession, input_dir: str) -> DataFrame:
     """The first, second-last and last status in every request's history at the tracking service."""
     places = {"first_status": 1, "previous_status": -2, "last_status": -1}
     histories = with_track_history(read_for_parsing(spark, input_dir, "track_histories"))
-    return histories.select("sr_id", *(F.try_element_at("statuses", F.lit(place)).alias(name) for name, place in places.items()))
+    return histories.select(
+        "sr_id", *(F.try_element_at("statuses", F.lit(place)).alias(name) for name, place in places.items())
+    )
 
 
 HISTORY_ENDS_SQL = """

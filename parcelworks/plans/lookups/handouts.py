@@ -43,7 +43,9 @@ def tracking_index_csv(spark: SparkSession, input_dir: str, output_dir: str | No
 TRACKING_INDEX_CSV_SQL = "SELECT tracking_id, sr_id FROM tracking_index"
 
 
-def state_log_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rows_per_file: int = 200_000) -> DataFrame:
+def state_log_csv(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rows_per_file: int = 200_000
+) -> DataFrame:
     """Write the shipping store's change log in compressed chunks that each fit a spreadsheet."""
     header = {"history_id": "Change", "shipment_id": "Shipment", "new_status": "State"}
     csv_format = CsvFormat(header, gzip=True, max_rows=rows_per_file)
@@ -53,7 +55,9 @@ def state_log_csv(spark: SparkSession, input_dir: str, output_dir: str | None =
 STATE_LOG_CSV_SQL = "SELECT history_id, shipment_id, new_status FROM status_history"
 
 
-def lost_booking_ledger(spark: SparkSession, input_dir: str, output_dir: str | None = None, *, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+def lost_booking_ledger(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, run_id: str = DEFAULT_RUN_ID
+) -> DataFrame:
     """Enter every tracking id that was never created in a ledger, with its last reason."""
     failures, index = read_tables(spark, input_dir, "creation_failures", "tracking_index")
     lost = lost_bookings(failures.select("tracking_id", "id", "reason"), index)
@@ -70,7 +74,9 @@ GROUP BY tracking_id
 """
 
 
-def status_census(spark: SparkSession, input_dir: str, output_dir: str | None = None, *, run_date: date | None = None) -> DataFrame:
+def status_census(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, run_date: date | None = None
+) -> DataFrame:
     """Store the number of requests per client and status under the run date, building up a daily series."""
     run_date = run_date or clock.today()
     requests = read_table(spark, input_dir, "requests").withColumn("day", F.lit(run_date))
@@ -85,10 +91,19 @@ SELECT DATE '2023-08-21' AS day, client_id, status, count(*) AS request_count FR
 """
 
 
-def queue_safe_deliveries(spark: SparkSession, input_dir: str, output_dir: str | None = None, *, responsible: str, run_time: datetime | None = None) -> DataFrame:
+def queue_safe_deliveries(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    responsible: str,
+    run_time: datetime | None = None,
+) -> DataFrame:
     """Queue mark-as-delivered commands for just those listed ids that pass the precheck."""
     verdicts = judge_readiness(read_listed_ids(spark, input_dir), read_table(spark, input_dir, "shipments"))
-    commands = build_deliveries(verdicts.where("verdict = 'ready'"), responsible, run_time or clock.now(), DEFAULT_RUN_ID)
+    commands = build_deliveries(
+        verdicts.where("verdict = 'ready'"), responsible, run_time or clock.now(), DEFAULT_RUN_ID
+    )
     output_dir = output_dir or scratch_folder(spark, "repairs")
     queue_commands(commands, output_dir, MARK_DELIVERED)
     return read_outbox(spark, output_dir).select("kind", "method", "entity_key")

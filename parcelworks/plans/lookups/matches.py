@@ -138,7 +138,9 @@ def first_shipments(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every request with the tracking id and state of the first shipment made for its merchant reference."""
     requests, shipments = read_tables(spark, input_dir, "requests", "shipments")
     key = "client_request_id"
-    firsts = first_per_key(shipments.select(F.col("merchant_reference_id").alias(key), "id", "tracking_id", "state"), [key], ["id"])
+    firsts = first_per_key(
+        shipments.select(F.col("merchant_reference_id").alias(key), "id", "tracking_id", "state"), [key], ["id"]
+    )
     return join_skewed(requests, firsts, [key], "left").select("sr_id", key, "tracking_id", "state")
 
 
@@ -187,7 +189,9 @@ def booking_log(spark: SparkSession, input_dir: str) -> DataFrame:
     """Failed and successful bookings as one log."""
     failures, shipments = read_tables(spark, input_dir, "creation_failures", "shipments")
     logs = {"failed": failures, "created": shipments}
-    return union_all(rows.select("tracking_id", "created_at", F.lit(result).alias("result")) for result, rows in logs.items())
+    return union_all(
+        rows.select("tracking_id", "created_at", F.lit(result).alias("result")) for result, rows in logs.items()
+    )
 
 
 BOOKING_LOG_SQL = """
@@ -198,7 +202,8 @@ UNION ALL SELECT tracking_id, created_at, 'created' FROM shipments
 
 def attempted_ids(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every tracking id for which a booking was ever tried, successfully or not."""
-    return union_all(read_tracking_ids(spark, input_dir, store) for store in ("creation_failures", "tracking_index")).distinct()
+    failed, created = (read_tracking_ids(spark, input_dir, store) for store in ("creation_failures", "tracking_index"))
+    return failed.union(created).distinct()
 
 
 ATTEMPTED_IDS_SQL = """
@@ -228,7 +233,9 @@ SELECT tracking_id FROM shipments WHERE tracking_id IS NOT NULL EXCEPT SELECT tr
 
 def half_tracked_ids(spark: SparkSession, input_dir: str) -> DataFrame:
     """The tracking ids that have an index entry but no document, or the other way about."""
-    return only_in_one({store: read_tracking_ids(spark, input_dir, store) for store in ("tracking_index", "track_documents")})
+    return only_in_one(
+        {store: read_tracking_ids(spark, input_dir, store) for store in ("tracking_index", "track_documents")}
+    )
 
 
 HALF_TRACKED_IDS_SQL = """

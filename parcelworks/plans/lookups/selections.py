@@ -15,7 +15,14 @@ from parcelworks.sources.documents import with_booking, with_client_name, with_t
 from parcelworks.sources.relational import Source, read_source
 from parcelworks.sources.schemas import columns_of
 from parcelworks.sources.tables import read_for_parsing, read_table, table_path
-from parcelworks.vocabulary import FINAL_STATUSES, IN_HOUSE_CLIENT, OUT_FOR_PICKUP, PICKUP_REATTEMPT, PUSH_WORDS, SORTING_HUB_SCAN
+from parcelworks.vocabulary import (
+    FINAL_STATUSES,
+    IN_HOUSE_CLIENT,
+    OUT_FOR_PICKUP,
+    PICKUP_REATTEMPT,
+    PUSH_WORDS,
+    SORTING_HUB_SCAN,
+)
 
 
 def lost_shipments(spark: SparkSession, input_dir: str, *, source: Source | None = None) -> DataFrame:
@@ -156,7 +163,9 @@ WHERE regexp_matches(message, 'pickup_done|pickup_cancelled|shipment_dispatched|
 
 def lines_without_headers(spark: SparkSession, input_dir: str) -> DataFrame:
     """The operators' lines without the headers that joining files together leaves among them."""
-    return read_table(spark, input_dir, "input_lines").where(~F.col("line").rlike(r"\A(tracking_id|sr_id|id)([,\t]|\z)"))
+    return read_table(spark, input_dir, "input_lines").where(
+        ~F.col("line").rlike(r"\A(tracking_id|sr_id|id)([,\t]|\z)")
+    )
 
 
 LINES_WITHOUT_HEADERS_SQL = """

@@ -35,7 +35,9 @@ HAVING count(*) >= 5
 def attempts_left(spark: SparkSession, input_dir: str, *, policy: PickupPolicy = STANDARD_POLICY) -> DataFrame:
     """For every shipment with a failed pickup, how many more its merchant's limit allows."""
     shipments, history = read_tables(spark, input_dir, "shipments", "status_history")
-    limited = policy.classify(shipments).withColumnRenamed("id", "shipment_id").join(count_attempts(history), "shipment_id")
+    limited = policy.classify(shipments).withColumnRenamed("id", "shipment_id").join(
+        count_attempts(history), "shipment_id"
+    )
     left = F.greatest(F.col("attempt_limit") - F.col("attempts"), F.lit(0))
     return limited.select("shipment_id", "policy_class", left.alias("attempts_left"))
 

@@ -23,7 +23,7 @@ HISTORY_DAYS = 56
 
 
 def daily_volumes(routes: DataFrame, first: date, last: date) -> DataFrame:
-    """The ``actual`` volume, even 0, of every sorting hub active before ``first``, from the start of its history to ``last``."""
+    """The ``actual`` volume, even 0, of each sorting hub active before ``first``, on all days that are needed."""
     departures = routes.where(
         F.col("from_hub").startswith(SORTING_HUB_PREFIX) & (F.col("left_at") < moment(last + clock.ONE_DAY))
     )

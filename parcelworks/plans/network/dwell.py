@@ -28,7 +28,11 @@ def measure_hubs(stays: DataFrame) -> DataFrame:
     instants = (
         stays.select("hub", F.inline(F.array(coming, leaving)))
         .groupBy("hub", "at")
-        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("came"), F.sum("hours").alias("hours"))
+        .agg(
+            F.sum("change").alias("change"),
+            F.count_if(F.col("change") > 0).alias("came"),
+            F.sum("hours").alias("hours"),
+        )
     )
     return (
         in_sequence(instants, ["hub"], ["at"], held=running_sum("change"))

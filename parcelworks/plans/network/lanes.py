@@ -20,7 +20,9 @@ def _lane_rows(routes: DataFrame) -> DataFrame:
 
 def time_lanes(routes: DataFrame) -> DataFrame:
     """Per lane, the finished trips and their exact mean, median and 90th percentile in hours."""
-    trips = _lane_rows(routes).where("arrived_at >= left_at").withColumn("hours", hours_between("left_at", "arrived_at"))
+    trips = _lane_rows(routes).where("arrived_at >= left_at").withColumn(
+        "hours", hours_between("left_at", "arrived_at")
+    )
     return (
         distribution(trips, LANE, "hours")
         .groupBy(LANE)
@@ -48,7 +50,9 @@ def rank_hubs(routes: DataFrame, damping: float) -> DataFrame:
     once from every hub and stop where they would jump.
     """
     lanes = materialize(_lane_rows(routes).where("from_hub != to_hub").groupBy(LANE).agg(F.count("*").alias("trips")))
-    ends = union_all([lanes.select(F.col("from_hub").alias("hub")), lanes.select(F.col("to_hub").alias("hub"), "trips")])
+    ends = union_all(
+        [lanes.select(F.col("from_hub").alias("hub")), lanes.select(F.col("to_hub").alias("hub"), "trips")]
+    )
     hubs = ends.groupBy("hub").agg(F.zeroifnull(F.sum("trips")).alias("inbound_trips"))
     links = with_shares(lanes, "from_hub", "trips").select(*LANE, F.col("share") * damping)
     visits = total_flow(links, hubs.select("hub", F.lit("visits"), F.lit(1.0)))
@@ -62,7 +66,7 @@ def lane_transit_times(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def hub_fastest_routes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the fastest chain of observed lanes from every hub to every hub it can reach, as a yardstick for promises."""
+    """Find the fastest chain of observed lanes between every two connected hubs, as a yardstick for promises."""
     return find_fastest_routes(read_table(spark, input_dir, "route_events"))
 
 

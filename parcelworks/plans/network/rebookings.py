@@ -17,7 +17,8 @@ def cluster_shipments(shipments: DataFrame) -> DataFrame:
     linking all pairs, with one link per row.
     """
     labels = shipments.unpivot("id", LINKING_COLUMNS, "field", "value").where(F.col("value") != "")
-    shared = labels.groupBy("field", "value").agg(F.min("id").alias("lowest"), F.count("*").alias("uses")).where("uses > 1")
+    groups = labels.groupBy("field", "value").agg(F.min("id").alias("lowest"), F.count("*").alias("uses"))
+    shared = groups.where("uses > 1")
     members = connected_components(join_skewed(labels, shared, ["field", "value"]).select("id", "lowest"))
     clusters = members.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
     clustered = join_skewed(members, clusters, ["component"]).withColumnRenamed("node", "id")

@@ -11,7 +11,7 @@ from parcelworks.sinks.ledgers import DEFAULT_RUN_ID, append_ledger
 from parcelworks.sinks.tables import write_table
 from parcelworks.sources.tables import read_tables
 from parcelworks.sources.worklists import read_listed_ids
-from parcelworks.storage import job_folder
+from parcelworks.storage import edition_path, job_folder
 
 
 def compare_addresses(ids: DataFrame, index: DataFrame, histories: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def address_mismatches(
     listed = read_listed_ids(spark, input_dir, id_files, ids)
     findings = compare_addresses(listed, *read_tables(spark, input_dir, "tracking_index", "track_histories"))
     folder = job_folder(spark, output_dir, "address_mismatches")
-    stored = write_table(findings, f"{folder}/table/run={run_id}")
+    stored = write_table(findings, f"{folder}/table/{edition_path(run=run_id)}")
     rejected = stored.where(F.col("outcome") == "rejected").withColumnRenamed("listed_id", "tracking_id")
     append_ledger(rejected, folder, run_id)
     return stored.drop("reason")

@@ -13,7 +13,7 @@ from parcelworks.functions.times import moment
 from parcelworks.operators.sets import key_counts, union_all
 from parcelworks.sinks.reports import CsvFormat, publish_report
 from parcelworks.sources.tables import read_table, read_tables
-from parcelworks.storage import job_folder
+from parcelworks.storage import edition_path, job_folder
 
 MISSING_CSV = CsvFormat({"tracking_id": "tracking_id"}, sort_by=["tracking_id"], gzip=True)
 # The stores that a tracking id passes through, by the column that tells whether each has it.
@@ -86,7 +86,7 @@ def missing_downstream(
     """List the tracking ids of some carriers that are in the shipping store but never reached the route store."""
     missing = find_missing(*read_tables(spark, input_dir, "shipments", "route_events"), carriers, since)
     folder = job_folder(spark, output_dir, "missing_downstream")
-    return publish_report(missing, folder, f"day={run_date or clock.today()}", MISSING_CSV)
+    return publish_report(missing, folder, edition_path(day=run_date or clock.today()), MISSING_CSV)
 
 
 def store_symmetric_difference(spark: SparkSession, input_dir: str) -> DataFrame:

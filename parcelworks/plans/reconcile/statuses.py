@@ -56,6 +56,6 @@ def status_drift(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def history_event_diff(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compare each request's status list at the tracking service with its stored events, to find lost and surplus ones."""
+    """Compare each request's statuses at the tracking service with its events, to find lost and surplus ones."""
     histories = read_for_parsing(spark, input_dir, "track_histories")
     return diff_histories(histories, read_table(spark, input_dir, "tracking_events"))

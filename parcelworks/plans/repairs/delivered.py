@@ -17,7 +17,7 @@ from parcelworks.sinks.reports import write_id_list
 from parcelworks.sinks.tables import write_table
 from parcelworks.sources.tables import read_table
 from parcelworks.sources.worklists import read_listed_ids
-from parcelworks.storage import job_folder
+from parcelworks.storage import edition_path, job_folder
 
 MARK_DELIVERED = "mark_delivered"
 # What a shipment's state means for marking it delivered. In any other state it has not been dispatched.
@@ -72,8 +72,8 @@ def mark_delivered_precheck(
     listed = read_listed_ids(spark, input_dir, id_files, ids)
     folder = job_folder(spark, output_dir, "mark_delivered_precheck")
     verdicts = judge_readiness(listed, read_table(spark, input_dir, "shipments"))
-    verdicts = write_table(verdicts, f"{folder}/table/run={run_id}")
-    write_id_list(verdicts.where(F.col("verdict") == "ready"), f"{folder}/work_list/run={run_id}")
+    verdicts = write_table(verdicts, f"{folder}/table/{edition_path(run=run_id)}")
+    write_id_list(verdicts.where(F.col("verdict") == "ready"), f"{folder}/work_list/{edition_path(run=run_id)}")
     return verdicts
 
 

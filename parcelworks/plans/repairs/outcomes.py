@@ -15,7 +15,7 @@ from parcelworks.sinks.reports import write_id_list
 from parcelworks.sinks.tables import write_table
 from parcelworks.sources.tables import read_table
 from parcelworks.sources.worklists import IDS, REPLY, id_lines, parse_replies, read_lines, read_listed_ids
-from parcelworks.storage import job_folder
+from parcelworks.storage import edition_path, job_folder
 
 OUTCOME_REASONS = {
     NOT_FOUND: PROBLEM_REASONS[NOT_FOUND],
@@ -78,7 +78,7 @@ def repair_outcome_ledger(
         parse_replies(read_lines(spark, input_dir, REPLY, reply_files)),
     )
     folder = job_folder(spark, output_dir, "repair_outcome_ledger")
-    outcomes = write_table(outcomes, f"{folder}/table/run={run_id}")
+    outcomes = write_table(outcomes, f"{folder}/table/{edition_path(run=run_id)}")
     append_ledger(outcomes.withColumn("reason", look_up("outcome", OUTCOME_REASONS)), folder, run_id)
     return outcomes
 
@@ -99,6 +99,6 @@ def repair_resume(
         parse_replies(read_lines(spark, input_dir, REPLY, reply_files)),
     )
     folder = job_folder(spark, output_dir, "repair_resume")
-    queue = write_table(queue, f"{folder}/table/run={run_id}")
-    write_id_list(queue, f"{folder}/work_list/run={run_id}", sort_by="send_order")
+    queue = write_table(queue, f"{folder}/table/{edition_path(run=run_id)}")
+    write_id_list(queue, f"{folder}/work_list/{edition_path(run=run_id)}", sort_by="send_order")
     return queue

@@ -87,7 +87,7 @@ def _screen(fields: DataFrame, defects: Mapping[str, Column]) -> tuple[DataFrame
 def build_backfills(
     lines: DataFrame, client: str, run_time: datetime, run_id: str, offset: str = SERVICE_OFFSET
 ) -> tuple[DataFrame, DataFrame]:
-    """A status update per usable backfill line, and the other lines with their ``reason``. Fields are sent unchanged."""
+    """A status update per usable backfill line, fields unchanged, and the other lines with their ``reason``."""
     defects = BACKFILL.defects(*_FATAL_DEFECTS, required=["tracking_id", "status"])
     usable, rejected = _screen(BACKFILL.split(lines), defects)
     sent_at = offset_text(moment(run_time), offset)
@@ -186,7 +186,7 @@ def status_backfill_commands(
     run_time: datetime | None = None,
     run_id: str = DEFAULT_RUN_ID,
 ) -> DataFrame:
-    """Queue a status update for each line of tracking id, request id, creation date and status; quarantine bad lines."""
+    """Queue a status update per line of tracking id, request id, creation date and status; quarantine bad lines."""
     lines = read_lines(spark, input_dir, BACKFILL, files)
     commands, rejected = build_backfills(lines, client, run_time or clock.now(), run_id)
     run_together(

@@ -23,7 +23,7 @@ from parcelworks.sinks.snapshots import new_version
 from parcelworks.sinks.tables import write_table
 from parcelworks.sources.tables import read_tables, table_path
 from parcelworks.sources.worklists import read_listed_ids
-from parcelworks.storage import job_folder
+from parcelworks.storage import edition_path, job_folder
 from parcelworks.vocabulary import SENT_TO_ASSETS
 
 ROLLBACK = "rollback"
@@ -63,7 +63,7 @@ def _judge(histories: DataFrame, stuck_status: str) -> DataFrame:
 
 
 def decide_rollbacks(ids: DataFrame, index: DataFrame, histories: DataFrame, stuck_status: str) -> DataFrame:
-    """One row per tracking id with its ``outcome`` and, if that is a rollback, the ``previous_status`` to go back to."""
+    """One row per tracking id with its ``outcome`` and, for a rollback, the ``previous_status`` to go back to."""
     judged = _judge(resolve_tracking(ids, index, histories), stuck_status)
     return judged.select("tracking_id", "sr_id", "outcome", "previous_status")
 
@@ -103,12 +103,20 @@ def build_state_events(
         "name": status,
         "smIdToStateIdLookup": dict.fromkeys(workflow_ids, stuck_status),
         "eventMap": {"ShippingSubmitted": {"sr_id": sr_id.cast("string"), **submitted}},
-        "trackingData": {"status": status, "originSystem": origin_system, "uniqueIdHash": fingerprint("scan", *identity)},
+        "trackingData": {
+            "status": status,
+            "originSystem": origin_system,
+            "uniqueIdHash": fingerprint("scan", *identity),
+        },
         "originSystem": origin_system,
         "suppressError": False,
     }
     return changes.select(
-        fingerprint(*identity).alias("command_id"), "sr_id", "previous_status", *submitted, json_body(body).alias("body")
+        fingerprint(*identity).alias("command_id"),
+        "sr_id",
+        "previous_status",
+        *submitted,
+        json_body(body).alias("body"),
     )
 
 
@@ -132,11 +140,11 @@ def status_rollback(
     """Decide which listed ids go back to their previous status; write the change table and a ledger of the rejects."""
     folder = job_folder(spark, output_dir, "status_rollback")
     decisions = decide_rollbacks(*_inputs(spark, input_dir, id_files, ids), stuck_status)
-    decisions = write_table(decisions, f"{folder}/decisions/run={run_id}")
+    decisions = write_table(decisions, f"{folder}/decisions/{edition_path(run=run_id)}")
     accepted = F.col("outcome") == ROLLBACK
     changes = decisions.where(accepted).select("sr_id", "previous_status").distinct()
     rejects = decisions.where(~accepted).withColumn("reason", look_up("outcome", REJECT_REASONS))
-    write_table(changes, f"{folder}/changes/run={run_id}")
+    write_table(changes, f"{folder}/changes/{edition_path(run=run_id)}")
     append_ledger(rejects, folder, run_id)
     return decisions
 
@@ -170,7 +178,11 @@ def status_rollback_apply(
 
     counts = key_counts(
         "sr_id",
-        {"changes": changes.select("sr_id"), "event_rows": kept.select("sr_id"), "removed_rows": removed.select("sr_id")},
+        {
+            "changes": changes.select("sr_id"),
+            "event_rows": kept.select("sr_id"),
+            "removed_rows": removed.select("sr_id"),
+        },
     )
     return updated.join(counts, "sr_id", "left").select(
         "sr_id",
@@ -197,6 +209,8 @@ def status_rollback_commands(
     changes = rollback_changes(*_inputs(spark, input_dir, id_files, ids), stuck_status)
     commands = materialize(build_state_events(changes, stuck_status, workflow_ids, origin_system, run_id))
     queue_commands(
-        commands.withColumns({"method": F.lit("POST"), "entity_key": F.col("sr_id").cast("string")}), output_dir, ROLLBACK
+        commands.withColumns({"method": F.lit("POST"), "entity_key": F.col("sr_id").cast("string")}),
+        output_dir,
+        ROLLBACK,
     )
     return commands

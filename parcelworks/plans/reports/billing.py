@@ -17,7 +17,7 @@ from parcelworks.plans.events import MILESTONES, pivot_milestones
 from parcelworks.sinks.reports import CsvFormat, publish_report
 from parcelworks.sources.documents import with_booking_labels, with_track_document
 from parcelworks.sources.tables import read_tables
-from parcelworks.storage import job_folder
+from parcelworks.storage import edition_path, job_folder
 from parcelworks.vocabulary import DELIVERED, IN_HOUSE_CLIENT, LARGE_FORWARD, LARGE_REVERSE
 
 INPUTS = ("requests", "request_blobs", "tracking_events", "track_documents")
@@ -80,7 +80,7 @@ class Cohort:
 
     @property
     def edition(self) -> str:
-        return f"period={self.first_day}_{self.last_day}"
+        return edition_path(period=f"{self.first_day}_{self.last_day}")
 
     def bookings(self, requests: DataFrame, blobs: DataFrame) -> DataFrame:
         """``sr_id``, ``tracking_id`` and ``zone`` of the cohort's requests that have a tracking id."""
@@ -144,14 +144,16 @@ def delivery_times(events: DataFrame) -> DataFrame:
 def delivery_rows(
     requests: DataFrame, blobs: DataFrame, events: DataFrame, documents: DataFrame, cohort: Cohort
 ) -> DataFrame:
-    """One row per tracking id and delivery time, with shipment-level amounts. Rows that differ only in case collapse."""
+    """One row per tracking id and delivery time, with shipment-level amounts. Rows equal but for case collapse."""
     deliveries = (
         join_skewed(delivery_times(events), cohort.bookings(requests, blobs), ["sr_id"])
         .select("tracking_id", "delivered_time")
         .distinct()
     )
     tracked = with_track_document(join_skewed(deliveries, documents, ["tracking_id"], "left"))
-    return distinct_ignoring_case(tracked.select(_report_columns(DELIVERY_HEADER, cohort, shipment_value="total_amount")))
+    return distinct_ignoring_case(
+        tracked.select(_report_columns(DELIVERY_HEADER, cohort, shipment_value="total_amount"))
+    )
 
 
 def billing_report(

@@ -9,11 +9,16 @@ WITH cohort AS (
         AND sr_id IN (SELECT sr_id FROM tracking_events)
 ), dated AS (
     SELECT tracking_id, zone,
-        (SELECT min(event_time) FROM tracking_events WHERE sr_id = c.sr_id AND status = 'PickupReceived') AS pickup_date,
-        (SELECT min(event_time) FROM tracking_events WHERE sr_id = c.sr_id AND status = 'InscannedAtFacility') AS mh_in_scan_date,
-        (SELECT min(event_time) FROM tracking_events WHERE sr_id = c.sr_id AND status = 'InscannedAtDH') AS dh_in_scan_date,
-        (SELECT min(event_time) FROM tracking_events WHERE sr_id = c.sr_id AND status = 'ShipmentRtoConfirmed') AS rto_request_date,
-        (SELECT min(event_time) FROM tracking_events WHERE sr_id = c.sr_id AND status = 'ShipmentDelivered') AS delivered_date
+        (SELECT min(event_time) FROM tracking_events
+            WHERE sr_id = c.sr_id AND status = 'PickupReceived') AS pickup_date,
+        (SELECT min(event_time) FROM tracking_events
+            WHERE sr_id = c.sr_id AND status = 'InscannedAtFacility') AS mh_in_scan_date,
+        (SELECT min(event_time) FROM tracking_events
+            WHERE sr_id = c.sr_id AND status = 'InscannedAtDH') AS dh_in_scan_date,
+        (SELECT min(event_time) FROM tracking_events
+            WHERE sr_id = c.sr_id AND status = 'ShipmentRtoConfirmed') AS rto_request_date,
+        (SELECT min(event_time) FROM tracking_events
+            WHERE sr_id = c.sr_id AND status = 'ShipmentDelivered') AS delivered_date
     FROM cohort c
     WHERE tracking_id IS NOT NULL
 ), billed AS (

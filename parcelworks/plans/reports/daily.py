@@ -17,6 +17,7 @@ from parcelworks.plans.reports.pickups import STANDARD_POLICY, PickupPolicy, exh
 from parcelworks.plans.reports.promises import WATCHED_TYPES, promise_at_risk
 from parcelworks.plans.reports.pushes import status_push_audit
 from parcelworks.plans.reports.stuck import stuck_requests
+from parcelworks.sinks.tables import write_table
 from parcelworks.sources.schemas import ID, TEXT, record
 from parcelworks.sources.tables import check_tables, local_table
 from parcelworks.vocabulary import PUSH_WORDS
@@ -66,7 +67,7 @@ class DailySettings:
 
 def _finish_report(spark: SparkSession, manifest: str, name: str, job: Callable, run_time: datetime) -> dict:
     """A report's manifest entry, running it first unless the manifest has it. A failed report is not entered."""
-    folder = f"{manifest}/report={name}"
+    folder = f"{manifest}/finished/{name}"
     if storage.is_complete(spark, folder):
         return storage.completion_details(spark, folder)
     entry = {
@@ -96,7 +97,7 @@ def daily_report_run(
     run_time: datetime | None = None,
     raise_if_failed: bool = True,
 ) -> DataFrame:
-    """Run the six daily reports side by side and return their manifest.
+    """Run the six daily reports side by side and store their manifest, as a marker per finished report and as a table.
 
     A restart on the same run date skips the finished reports and tries the failed ones again. A failure does not
     stop the other reports; it is raised once they are done, unless the caller would rather read the manifest.
@@ -112,6 +113,7 @@ def daily_report_run(
 
     entries = run_together(spark, *(partial(finish, report) for report in settings.reports(run_time.date())))
     failed = [entry["report"] for entry in entries if entry["outcome"] == "failed"]
+    summary = write_table(local_table(spark, entries, MANIFEST), f"{manifest}/table")
     if failed and raise_if_failed:
         raise JobError(f"failed reports: {', '.join(failed)}")
-    return local_table(spark, entries, MANIFEST)
+    return summary

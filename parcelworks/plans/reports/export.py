@@ -10,7 +10,7 @@ from parcelworks.sinks.ledgers import DEFAULT_RUN_ID
 from parcelworks.sinks.reports import CsvFormat, publish_report, write_notice
 from parcelworks.sources.tables import read_table
 from parcelworks.sources.worklists import read_listed_ids
-from parcelworks.storage import job_folder
+from parcelworks.storage import edition_path, job_folder
 
 EXPORT_HEADER = {"tracking_id": "tracking_id", "state": "state"}
 
@@ -33,7 +33,7 @@ def state_export(
 ) -> DataFrame:
     """Export the current state of every listed shipment as gzip CSV files that are small enough to hand on."""
     rows = listed_states(read_table(spark, input_dir, "shipments"), read_listed_ids(spark, input_dir, id_files, ids))
-    folder, edition = job_folder(spark, output_dir, "state_export"), f"run={run_id}"
+    folder, edition = job_folder(spark, output_dir, "state_export"), edition_path(run=run_id)
     export = publish_report(rows, folder, edition, CsvFormat(EXPORT_HEADER, gzip=True, max_rows=rows_per_file))
     write_notice(spark, folder, edition, f"{export.count()} rows exported")
     return export

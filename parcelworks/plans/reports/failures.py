@@ -13,7 +13,7 @@ from parcelworks.sinks.reports import CsvFormat, publish_report, write_notice
 from parcelworks.sources.documents import with_service_details
 from parcelworks.sources.tables import read_table, read_tables
 from parcelworks.sources.worklists import read_listed_ids
-from parcelworks.storage import job_folder
+from parcelworks.storage import edition_path, job_folder
 
 ROUTE_COLUMNS = (
     "service_leg",
@@ -91,7 +91,7 @@ def unrecovered_failures(
     """
     day = day or clock.yesterday()
     rows = unrecovered_rows(*read_tables(spark, input_dir, "creation_failures", "tracking_index"), client, day)
-    folder, edition = job_folder(spark, output_dir, "unrecovered_failures"), f"day={day}/client={client}"
+    folder, edition = job_folder(spark, output_dir, "unrecovered_failures"), edition_path(day=day, client=client)
     report = publish_report(rows, folder, edition, CsvFormat(UNRECOVERED_HEADER, sort_by=["tracking_id"]))
     count = report.count()
     notice = f"{'OK' if count else 'FAILED'}: {count} unrecovered failures of client {client} on {day}"
@@ -115,4 +115,4 @@ def failure_details(
     listed = read_listed_ids(spark, input_dir, id_files, ids)
     rows = detail_rows(read_table(spark, input_dir, "creation_failures"), listed, day)
     folder = job_folder(spark, output_dir, "failure_details")
-    return publish_report(rows, folder, f"day={day}", CsvFormat(DETAILS_HEADER))
+    return publish_report(rows, folder, edition_path(day=day), CsvFormat(DETAILS_HEADER))

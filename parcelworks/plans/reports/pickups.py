@@ -13,7 +13,7 @@ from parcelworks.functions.times import moment
 from parcelworks.sinks.reports import CsvFormat, write_csv, write_notice
 from parcelworks.sinks.tables import write_table
 from parcelworks.sources.tables import read_tables
-from parcelworks.storage import job_folder
+from parcelworks.storage import edition_path, job_folder
 from parcelworks.vocabulary import OUT_FOR_PICKUP, PICKUP_REATTEMPT
 
 # The values of shipments.flags, compared whole and not as bits, with which a shipment may be returned.
@@ -131,7 +131,7 @@ def exhausted_pickups(
 ) -> DataFrame:
     """Find the shipments that are due for return; write their merchant references and a notice with the counts."""
     run_date = run_date or clock.today()
-    folder, edition = job_folder(spark, output_dir, "exhausted_pickups"), f"day={run_date}"
+    folder, edition = job_folder(spark, output_dir, "exhausted_pickups"), edition_path(day=run_date)
     exhausted = write_table(read_exhausted(spark, input_dir, run_date, policy), f"{folder}/table/{edition}")
     write_csv(exhausted.select("merchant_reference_id").dropna().distinct(), f"{folder}/csv/{edition}", RETURN_LIST_CSV)
     write_notice(spark, folder, edition, _notice(exhausted))

@@ -17,7 +17,7 @@ from parcelworks.sinks.reports import CsvFormat, publish_report
 from parcelworks.sources.documents import with_booking
 from parcelworks.sources.schemas import STORED_ORDER
 from parcelworks.sources.tables import read_tables
-from parcelworks.storage import job_folder
+from parcelworks.storage import edition_path, job_folder
 
 WATCHED_TYPES = ("FA_FORWARD", "FA_RVP", "NONFA_FORWARD", "NONFA_RVP", "FAST_FORWARD")
 # Request statuses and shipment states in which the hubs can no longer affect the promise.
@@ -52,7 +52,7 @@ AT_RISK_HEADER = {
 
 
 def hub_progress(events: DataFrame, hub_origin: str) -> DataFrame:
-    """Per request, from one scan: its latest ``sorting`` and ``delivery`` hub scans and whether it was ``repromised``."""
+    """Per request, in one pass: its latest ``sorting`` and ``delivery`` hub scans, and if it was ``repromised``."""
     at_sorting_hub = (F.col("status") == vocabulary.SORTING_HUB_SCAN) & (F.col("origin_system") == hub_origin)
     at_delivery_hub = F.col("status") == vocabulary.DELIVERY_HUB_SCAN
     repromise = F.col("notes") == vocabulary.REPROMISE_NOTE
@@ -128,4 +128,4 @@ def promise_at_risk(
     tables = read_tables(spark, input_dir, "requests", "request_blobs", "tracking_events", "shipments")
     rows = at_risk_rows(*tables, run_date=run_date, client=client, request_types=request_types, hub_origin=hub_origin)
     folder = job_folder(spark, output_dir, "promise_at_risk")
-    return publish_report(rows, folder, f"day={run_date}/client={client}", CsvFormat(AT_RISK_HEADER, gzip=True))
+    return publish_report(rows, folder, edition_path(day=run_date, client=client), CsvFormat(AT_RISK_HEADER, gzip=True))

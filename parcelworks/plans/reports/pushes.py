@@ -12,7 +12,7 @@ from parcelworks.functions.text import contains_any
 from parcelworks.sinks.reports import CsvFormat, publish_report, write_csv
 from parcelworks.sinks.tables import read_stored, replace_day, write_table
 from parcelworks.sources.tables import read_table
-from parcelworks.storage import job_folder
+from parcelworks.storage import edition_path, job_folder
 from parcelworks.vocabulary import PUSH_WORDS
 
 AUDIT_CSV = CsvFormat({"tracking_id": "Tracking Id", "payload": "Payload"})
@@ -53,10 +53,10 @@ def status_push_audit(
     day: date | None = None,
     words: Sequence[str] = PUSH_WORDS,
 ) -> DataFrame:
-    """Report the messages pushed to one client on a day, by default today: all of them, and those with a status word."""
+    """Report one client's pushed messages of a day, by default today: all of them, and those with a status word."""
     day = day or clock.today()
     rows = audit_rows(read_table(spark, input_dir, "outbound_messages"), day, prefix, words)
-    folder, edition = job_folder(spark, output_dir, "status_push_audit"), f"day={day}/prefix={prefix}"
+    folder, edition = job_folder(spark, output_dir, "status_push_audit"), edition_path(day=day, prefix=prefix)
     audit = publish_report(rows, folder, edition, AUDIT_CSV)
     write_csv(audit.where("matched"), f"{folder}/matched_csv/{edition}", AUDIT_CSV)
     return audit

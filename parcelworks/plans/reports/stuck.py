@@ -12,7 +12,7 @@ from parcelworks.sinks.reports import CsvFormat, publish_report
 from parcelworks.sinks.tables import replace_days
 from parcelworks.sources.schemas import STORED_ORDER
 from parcelworks.sources.tables import read_table, read_tables
-from parcelworks.storage import job_folder
+from parcelworks.storage import edition_path, job_folder
 from parcelworks.vocabulary import SENT_TO_SHIPPING
 
 STUCK_CSV = CsvFormat(
@@ -74,7 +74,7 @@ def stuck_requests(
     counts = count_stuck(read_table(spark, input_dir, "requests"), run_date, status, days)
     covered = {"first_day": F.lit(run_date - timedelta(days=days)), "last_day": F.lit(run_date - clock.ONE_DAY)}
     folder = job_folder(spark, output_dir, "stuck_requests")
-    return publish_report(counts.withColumns(covered), folder, f"day={run_date}", STUCK_CSV).drop(*covered)
+    return publish_report(counts.withColumns(covered), folder, edition_path(day=run_date), STUCK_CSV).drop(*covered)
 
 
 def stuck_requests_backfill(

@@ -15,7 +15,9 @@ import pyarrow as pa
 # The status that stands for a call that got no answer at all.
 NO_ANSWER = 0
 TIMEOUT_SECONDS = 30
-ANSWERS = pa.schema([("call_id", pa.string()), ("http_status", pa.int32()), ("body", pa.string()), ("tries", pa.int32())])
+ANSWERS = pa.schema(
+    [("call_id", pa.string()), ("http_status", pa.int32()), ("body", pa.string()), ("tries", pa.int32())]
+)
 
 
 def send_http(method: str, url: str, headers: dict[str, str], body: str | None) -> tuple[int, str]:

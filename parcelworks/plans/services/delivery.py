@@ -39,7 +39,9 @@ def judge_answers(answers: DataFrame) -> DataFrame:
     )
 
 
-def deliver(commands: DataFrame, service: Service, paths: Mapping[str, str], log_path: str, resend_rejected: bool) -> DataFrame:
+def deliver(
+    commands: DataFrame, service: Service, paths: Mapping[str, str], log_path: str, resend_rejected: bool
+) -> DataFrame:
     """Send the commands that are not settled yet, and return the state of all.
 
     Each carries its id as ``Idempotency-Key``, by which a service can tell a repeat after a lost task. Commands go out

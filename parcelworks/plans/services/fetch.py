@@ -23,7 +23,7 @@ from parcelworks.sources.documents import with_booking_labels
 from parcelworks.sources.schemas import INDEX_REPLY
 from parcelworks.sources.tables import read_table, table_path
 from parcelworks.sources.worklists import read_listed_ids
-from parcelworks.storage import job_folder
+from parcelworks.storage import edition_path, job_folder
 
 
 @dataclass(frozen=True)
@@ -116,4 +116,6 @@ def document_fetch(
     if id_files is None and ids is None:
         booked = with_booking_labels(read_table(spark, input_dir, "request_blobs")).select("tracking_id")
         wanted = wanted.union(booked.where(F.col("tracking_id") != "")).distinct()
-    return fetch_tracking(wanted, service, paths, f"{job_folder(spark, output_dir, 'document_fetch')}/run={run_id}")
+    return fetch_tracking(
+        wanted, service, paths, f"{job_folder(spark, output_dir, 'document_fetch')}/{edition_path(run=run_id)}"
+    )

@@ -25,7 +25,9 @@ def listed_histories(ids: DataFrame, index: DataFrame, histories: DataFrame) ->
     """
     wanted = ids.join(index, "tracking_id").select("sr_id").distinct()
     parsed = with_track_history(histories.join(wanted, "sr_id", "left_semi")).drop("body")
-    return parsed.withColumn("problem", first_label({BAD_HISTORY: ~F.col("readable"), SKIPPED: ~F.col("has_status_code")}))
+    return parsed.withColumn(
+        "problem", first_label({BAD_HISTORY: ~F.col("readable"), SKIPPED: ~F.col("has_status_code")})
+    )
 
 
 def resolve_tracking(ids: DataFrame, index: DataFrame, histories: DataFrame) -> DataFrame:

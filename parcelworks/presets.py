@@ -23,7 +23,9 @@ RUN_TIME = datetime(2023, 8, 21, 20)
 RUN_DATE = RUN_TIME.date()
 YESTERDAY = RUN_DATE - clock.ONE_DAY
 MONTH_START = RUN_DATE.replace(day=1)
-SETTINGS = daily.DailySettings(client="C1", tracking_prefix="AAA", carriers=(1, 2), shipped_since=datetime(2023, 6, 9, 21))
+SETTINGS = daily.DailySettings(
+    client="C1", tracking_prefix="AAA", carriers=(1, 2), shipped_since=datetime(2023, 6, 9, 21)
+)
 
 
 def stuck_requests(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -23,8 +23,8 @@ DELETED = "deleted"
 class KeyedTable:
     """Each update publishes only its changed rows, and a read lays those over the latest full copy.
 
-    Beyond ``max_layers`` layers a new full copy is written, which bounds the work of reading. Keys are never null,
-    and there is one writer.
+    Beyond ``max_layers`` layers a new full copy is written in key order, which bounds the work of reading.
+    Keys are never null, and there is one writer.
     """
 
     spark: SparkSession
@@ -62,8 +62,15 @@ class KeyedTable:
         return rows.where(~F.col(DELETED)).select(*self.schema.names)
 
     def rows_for(self, touched: DataFrame) -> DataFrame:
-        """The stored rows that agree with some row of ``touched`` in all of its columns."""
-        return join_skewed(self.read(), touched.distinct(), touched.columns, "left_semi")
+        """The stored rows that agree with some row of ``touched`` in all of its columns.
+
+        Ids rise with time, so the range of a batch's ids lets Parquet statistics rule out most of the stored files.
+        """
+        if not self.exists():
+            return self.read()
+        leading = touched.columns[0]
+        in_range = F.col(leading).between(*touched.agg(F.min(leading), F.max(leading)).first())
+        return join_skewed(self.read().where(in_range), touched.distinct(), touched.columns, "left_semi")
 
     def apply(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Insert or replace the rows of ``changes``, one per key, and remove those flagged as ``deleted``.
@@ -81,12 +88,14 @@ class KeyedTable:
                 return
         self._publish(changes, full=not layers, batch_id=batch_id)
         if len(layers) >= self.max_layers:
-            self._publish(self.read(), full=True, batch_id=batch_id)
+            self._publish(self.read().orderBy(*self.keys), full=True, batch_id=batch_id)
 
     def replace(self, old: DataFrame, new: DataFrame, batch_id: int | None = None) -> None:
         """Put the rows ``new`` in place of the stored rows ``old``, writing only what differs."""
         before, after = (
-            rows.select(*self.keys, F.struct(*(name for name in self.schema.names if name not in self.keys)).alias(side))
+            rows.select(
+                *self.keys, F.struct(*(name for name in self.schema.names if name not in self.keys)).alias(side)
+            )
             for side, rows in (("before", old), ("after", new))
         )
         differing = before.join(after, list(self.keys), "full").where(~F.col("before").eqNullSafe(F.col("after")))

@@ -15,7 +15,9 @@ from parcelworks.storage import child_names
 
 def find_daily_tables(spark: SparkSession, folder: str, prefix: str) -> dict[date, str]:
     """The path of every table named ``<prefix>_yyyyMMdd`` in ``folder``, by its day."""
-    named = (re.fullmatch(rf"{re.escape(prefix)}_([0-9]{{8}})(\.parquet)?", name) for name in child_names(spark, folder))
+    named = (
+        re.fullmatch(rf"{re.escape(prefix)}_([0-9]{{8}})(\.parquet)?", name) for name in child_names(spark, folder)
+    )
     return {date.fromisoformat(match[1]): f"{folder}/{match[0]}" for match in named if match}
 
 

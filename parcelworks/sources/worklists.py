@@ -73,8 +73,10 @@ WORK_LISTS = {layout.kind: layout for layout in (IDS, BACKFILL, REPLAY)}
 
 
 def _text_lines(spark: SparkSession, files: Sequence[str], layout: Layout) -> DataFrame:
-    """Spark's CSV reader would drop blank lines and confuse empty fields with missing ones, so files are read as text."""
-    return spark.read.text(list(files)).select(F.lit(layout.kind).alias("kind"), F.col("value").alias("line"), "_metadata")
+    """Read as text, since Spark's CSV reader drops blank lines and confuses empty fields with missing ones."""
+    return spark.read.text(list(files)).select(
+        F.lit(layout.kind).alias("kind"), F.col("value").alias("line"), "_metadata"
+    )
 
 
 def read_line_files(spark: SparkSession, files: Sequence[str], layout: Layout) -> DataFrame:

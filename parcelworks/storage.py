@@ -8,6 +8,7 @@ import threading
 import uuid
 from contextlib import closing
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -105,3 +106,8 @@ def remove_scratch(spark: SparkSession) -> None:
 def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """The folder that ``job`` owns inside ``output_dir``, or a scratch folder if there is none."""
     return f"{output_dir.rstrip('/')}/{job}" if output_dir else scratch_folder(spark, job)
+
+
+def edition_path(**labels: Any) -> str:
+    """A relative path such as ``day=2023-08-21/client=C1``. Values are escaped, so none can lead out of a folder."""
+    return "/".join(f"{name}={quote(str(value), safe='')}" for name, value in labels.items())

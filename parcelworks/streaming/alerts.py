@@ -11,7 +11,6 @@ from parcelworks.functions.times import later_by_more_than, moment, on_day
 from parcelworks.operators.concurrency import run_together
 from parcelworks.operators.joins import join_skewed
 from parcelworks.sinks.keyed import DELETED, KeyedTable
-from parcelworks.sinks.tables import append_new, read_stored
 from parcelworks.sources.schemas import FLAG, ID, STORED_ORDER, TEXT, TIME, columns_of, record
 from parcelworks.sources.tables import read_table
 from parcelworks.storage import job_folder
@@ -35,7 +34,9 @@ def measure_waits(marks: DataFrame) -> DataFrame:
     """Per request that was ``sent`` to shipping: when it first was, and the first other mark at or after that."""
     starts = marks.where("sent").groupBy("sr_id").agg(F.min("created_at").alias("waiting_since"))
     progress = F.when(~F.col("sent") & (F.col("created_at") >= F.col("waiting_since")), F.col("created_at"))
-    return join_skewed(marks, starts, ["sr_id"]).groupBy("sr_id", "waiting_since").agg(F.min(progress).alias("resolved_at"))
+    return join_skewed(marks, starts, ["sr_id"]).groupBy("sr_id", "waiting_since").agg(
+        F.min(progress).alias("resolved_at")
+    )
 
 
 def overdue_waits(waits: DataFrame, now: datetime, patience: timedelta) -> DataFrame:
@@ -74,24 +75,23 @@ def stream_stuck_alerts(
     """
     folder = job_folder(spark, output_dir, "stream_stuck_alerts")
     events = read_stream(spark, input_dir, "tracking_events", pace).dropna(subset="status")
-    marks = events.select("sr_id", "created_at", (F.col("status") == vocabulary.SENT_TO_SHIPPING).alias("sent"))
+    new_marks = events.select("sr_id", "created_at", (F.col("status") == vocabulary.SENT_TO_SHIPPING).alias("sent"))
+    marks = KeyedTable(spark, f"{folder}/marks", new_marks.schema, new_marks.columns)
     waits, alerts = (KeyedTable(spark, f"{folder}/{name}", WAITS, ["sr_id"]) for name in ("waits", "alerts"))
 
     def update_alerts() -> None:
         alerts.replace(alerts.read(), overdue_waits(waits.read(), run_time or clock.now(), patience))
 
-    def remember(batch: DataFrame) -> None:
-        timed = join_skewed(batch, waits.read(), ["sr_id"], "left")
-        relevant = timed.where(~is_true(F.col("created_at") > F.col("resolved_at"))).select(marks.columns)
-        append_new(relevant.distinct(), f"{folder}/marks", marks.columns)
+    def remember(batch: DataFrame, batch_id: int) -> None:
+        timed = join_skewed(batch, waits.rows_for(batch.select("sr_id")), ["sr_id"], "left")
+        relevant = timed.where(~is_true(F.col("created_at") > F.col("resolved_at")))
+        marks.apply(relevant.select(batch.columns).distinct(), batch_id)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        stored = read_stored(spark, f"{folder}/marks", marks.schema)
-        earlier = join_skewed(stored, batch.select("sr_id").distinct(), ["sr_id"], "left_semi")
-        waits.apply(measure_waits(earlier.unionByName(batch)), batch_id)
-        run_together(spark, lambda: remember(batch), update_alerts)
+        waits.apply(measure_waits(marks.rows_for(batch.select("sr_id")).unionByName(batch)), batch_id)
+        run_together(spark, lambda: remember(batch, batch_id), update_alerts)
 
-    if not run_stream(marks, folder, pace, update):
+    if not run_stream(new_marks, folder, pace, update):
         update_alerts()
     return alerts.read()
 

@@ -25,7 +25,7 @@ HUB_HOURS = record(location=TEXT, hour_start=TIME, scans=ID, parcels=ID)
 
 
 def route_events(events: DataFrame) -> DataFrame:
-    """Add each event's ``route``, which is ``accepted`` or says what is wrong with it, and the ``day`` it was stored."""
+    """Add each event's ``route``, which is ``accepted`` or says what is wrong, and the ``day`` it was stored."""
     problems = {
         "invalid": F.col("status").isNull() | F.col("event_time").isNull(),
         "clock_ahead": later_by_more_than("event_time", "created_at", CLOCK_TOLERANCE),

@@ -51,7 +51,11 @@ def extend_bursts(bursts: DataFrame, attempts: DataFrame) -> DataFrame:
         .withColumn("opens", later_by_more_than("started_at", quiet_since, BURST_GAP))
         .withColumn("burst", F.count_if("opens").over(by_start))
         .groupBy("tracking_id", "burst")
-        .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("attempts").alias("attempts"))
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("attempts").alias("attempts"),
+        )
         .drop("burst")
     )
 
@@ -61,7 +65,9 @@ def stream_open_failures(
 ) -> DataFrame:
     """Keep a table of the failed bookings that are still not created, removing each as soon as its creation is seen."""
     folder = job_folder(spark, output_dir, "stream_open_failures")
-    changes = failure_states(*(read_stream(spark, input_dir, name, pace) for name in ("creation_failures", "tracking_index")))
+    changes = failure_states(
+        *(read_stream(spark, input_dir, name, pace) for name in ("creation_failures", "tracking_index"))
+    )
     still_open = KeyedTable(spark, f"{folder}/open", changes.drop(DELETED).schema, ["tracking_id"])
     run_stream(changes, folder, pace, still_open.apply)
     return still_open.read()

@@ -24,7 +24,9 @@ CLIENT_LETTERS = 3
 def matching_messages(messages: DataFrame) -> DataFrame:
     """The messages in whose id or text a status word occurs, with all such ``status_words``."""
     found = (F.when(F.col("group_id").contains(word) | F.col("message").contains(word), word) for word in PUSH_WORDS)
-    marked = messages.dropna(subset=["group_id", "message"]).withColumn("status_words", F.array_compact(F.array(*found)))
+    marked = messages.dropna(subset=["group_id", "message"]).withColumn(
+        "status_words", F.array_compact(F.array(*found))
+    )
     return marked.where(F.size("status_words") > 0)
 
 

@@ -1,7 +1,8 @@
 """Opening the store tables as streams and running a stream through a batch handler."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -38,23 +39,34 @@ def read_stream(spark: SparkSession, input_dir: str, name: str, pace: Pace) -> D
     return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", pace.max_files).parquet(path)
 
 
+@contextmanager
+def _state_off_heap(spark: SparkSession) -> Iterator[None]:
+    """Let queries started here keep state in RocksDB, unless the session chose a store. It outgrows any heap."""
+    if spark.conf.get(_STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE_SETTING)
+
+
 def run_stream(rows: DataFrame, folder: str, pace: Pace, handle: Callable[[DataFrame, int], None]) -> bool:
     """Pass each micro-batch of ``rows`` and its number to ``handle``; of an aggregate, only the changed keys.
 
-    Returns whether there was any batch. After a stop the last one may be passed again. State without a watermark
-    outgrows the heap, so it is kept in RocksDB unless the session has chosen a store.
+    Returns whether there was any batch. After a stop the last one may be passed again.
     """
-    settings = rows.sparkSession.conf
-    settings.set(_STATE_STORE_SETTING, settings.get(_STATE_STORE_SETTING, _ROCKSDB))
-    trigger = {"processingTime": f"{pace.every.total_seconds()} seconds"} if pace.every else {"availableNow": True}
     handled = threading.Event()
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         handle(batch, batch_id)
         handled.set()
 
+    trigger = {"processingTime": f"{pace.every.total_seconds()} seconds"} if pace.every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
-    query = writer.start(checkpointLocation=f"{folder}/checkpoint")
+    with _state_off_heap(rows.sparkSession):
+        query = writer.start(checkpointLocation=f"{folder}/checkpoint")
     try:
         query.awaitTermination()
     finally:

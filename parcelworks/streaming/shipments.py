@@ -13,7 +13,6 @@ from parcelworks.operators.joins import join_skewed
 from parcelworks.operators.sets import union_all
 from parcelworks.plans.reports.pickups import STANDARD_POLICY, PickupPolicy
 from parcelworks.sinks.keyed import KeyedTable
-from parcelworks.sinks.tables import append_new, read_stored
 from parcelworks.sources.schemas import ID, TEXT, TIME, record
 from parcelworks.sources.tables import read_table
 from parcelworks.storage import job_folder
@@ -76,16 +75,16 @@ def stream_pickup_exhaustion(
     """Flag each shipment as soon as its pickup attempts reach its merchant's limit."""
     folder = job_folder(spark, output_dir, "stream_pickup_exhaustion")
     history = read_stream(spark, input_dir, "status_history", pace)
-    attempts = history.where(F.col("new_status") == PICKUP_REATTEMPT).drop("new_status")
+    new_attempts = history.where(F.col("new_status") == PICKUP_REATTEMPT).drop("new_status")
+    attempts = KeyedTable(spark, f"{folder}/attempts", new_attempts.schema, ["shipment_id", "history_id"])
     exhausted = KeyedTable(spark, f"{folder}/exhausted", EXHAUSTED, ["shipment_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        append_new(batch, f"{folder}/attempts", ["history_id"])
-        stored = read_stored(spark, f"{folder}/attempts", attempts.schema)
-        touched = join_skewed(stored, batch.select("shipment_id").distinct(), ["shipment_id"], "left_semi")
+        attempts.apply(batch.distinct(), batch_id)
+        touched = attempts.rows_for(batch.select("shipment_id"))
         exhausted.apply(reached_limits(touched, read_table(spark, input_dir, "shipments"), policy), batch_id)
 
-    run_stream(attempts, folder, pace, update)
+    run_stream(new_attempts, folder, pace, update)
     return exhausted.read()
 
 
@@ -101,7 +100,8 @@ def stream_missing_downstream(
     folder = job_folder(spark, output_dir, "stream_missing_downstream")
     shipments = read_stream(spark, input_dir, "shipments", pace).withColumnRenamed("id", "shipment_id")
     routes = read_stream(spark, input_dir, "route_events", pace).dropna(subset="left_at")
-    trips = routes.select("tracking_id", time_cell("left_at", HANDOVER_TIME), "left_at", "left_at").toDF(*SIGHTINGS.names)
+    cell = time_cell("left_at", HANDOVER_TIME)
+    trips = routes.select("tracking_id", cell, "left_at", "left_at").toDF(*SIGHTINGS.names)
     sightings = KeyedTable(spark, f"{folder}/sightings", SIGHTINGS, ["tracking_id", "cell"])
     unmatched = KeyedTable(spark, f"{folder}/unmatched", UNMATCHED, ["shipment_id"])
 
@@ -110,7 +110,11 @@ def stream_missing_downstream(
         created = batch.where(F.col("shipment_id").isNotNull()).select(*UNMATCHED.names)
         sightings.apply(merge_sightings(sightings.rows_for(seen.select(*sightings.keys)).unionByName(seen)), batch_id)
         waiting = unmatched.read()
-        unmatched.replace(waiting, never_sighted(waiting.unionByName(created), sightings.read()), batch_id)
+        candidates = waiting.unionByName(created)
+        still_unmatched = never_sighted(candidates, sightings.rows_for(candidates.select("tracking_id")))
+        unmatched.replace(waiting, still_unmatched, batch_id)
 
-    run_stream(union_all([shipments.select(*UNMATCHED.names), trips]).dropna(subset="tracking_id"), folder, pace, update)
+    run_stream(
+        union_all([shipments.select(*UNMATCHED.names), trips]).dropna(subset="tracking_id"), folder, pace, update
+    )
     return unmatched.read().where(F.col("created_at") <= moment((run_time or clock.now()) - HANDOVER_TIME))

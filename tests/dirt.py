@@ -39,7 +39,7 @@ def _damaged(table: str, column: str) -> str:
     if TABLES[table][column].dataType == TIME:
         value = f"{value} + to_microseconds(if(hash(t, '{column}') % 5 = 0, (hash(t) % 1000000)::BIGINT, 0))"
     if HOT_COLUMNS.get(table) == column:
-        commonest = f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1"
+        commonest = f"SELECT {column} FROM {table} GROUP BY 1 ORDER BY count({column}) DESC, 1 LIMIT 1"
         value = f"if(hash(t) % 3 = 0, ({commonest}), {value})"
     if column not in REQUIRED[table]:
         value = f"if(hash(t, '{column}') % 23 = 0, NULL, {value})"

@@ -109,7 +109,9 @@ def _same(left: object, right: object) -> bool:
 def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> int:
     """The result has the columns, types and rows that DuckDB computes, in any row order. Gives the number of rows."""
     expected = connection.sql(sql).to_arrow_table()
-    types = [(field.name, from_arrow_type(field.type, prefer_timestamp_ntz=True).simpleString()) for field in expected.schema]
+    types = [
+        (field.name, from_arrow_type(field.type, prefer_timestamp_ntz=True).simpleString()) for field in expected.schema
+    ]
     assert result.dtypes == types, f"{result.dtypes} != {types}"
     actual_rows = sorted(map(tuple, result.collect()), key=_order)
     expected_rows = sorted(zip(*(column.to_pylist() for column in expected.columns)), key=_order)

@@ -20,7 +20,9 @@ def parse(job: str, *options: str):
 @pytest.fixture
 def run(spark, out, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda *arguments: spark)
-    return lambda job, input_dir, *options: cli.main([job, "--input-dir", input_dir, "--output-dir", str(out), *options])
+    return lambda job, input_dir, *options: cli.main(
+        [job, "--input-dir", input_dir, "--output-dir", str(out), *options]
+    )
 
 
 def test_every_job_explains_itself(capsys):
@@ -31,7 +33,9 @@ def test_every_job_explains_itself(capsys):
 
 
 def test_options_take_their_parameters_types():
-    options = parse("missing_downstream", "--carriers", "1", "2", "--since", "2023-06-09 21:00", "--run-date", "2023-08-21")
+    options = parse(
+        "missing_downstream", "--carriers", "1", "2", "--since", "2023-06-09 21:00", "--run-date", "2023-08-21"
+    )
     assert (options.carriers, options.since, options.run_date) == ([1, 2], datetime(2023, 6, 9, 21), date(2023, 8, 21))
     assert parse("stream_latest_status", "--pace", '{"every": 30}').pace == Pace(every=timedelta(seconds=30))
     assert parse("work_list_validation", "--files", '{"ids": ["a.csv"]}').files == {"ids": ("a.csv",)}

@@ -54,7 +54,11 @@ def test_unreadable_documents_have_no_fields(read):
         ("name", '{"name":%s}', {'"a"': "a", '""': "", '"true"': "true", "560001": "560001", '"a","name":"b"': "b"}),
         ("name", '{"name":%s}', dict.fromkeys(["null", "true", '{"a":1}', '["a"]'])),
         ("ok", '{"ok":%s}', {"true": True, "false": False, '"true"': None, "1": None}),
-        ("box.cost", '{"box":{"cost":%s}}', {"9007199254740993.01": Decimal("9007199254740993.01"), "1e2": Decimal(100)}),
+        (
+            "box.cost",
+            '{"box":{"cost":%s}}',
+            {"9007199254740993.01": Decimal("9007199254740993.01"), "1e2": Decimal(100)},
+        ),
         ("box.cost", '{"box":%s}', dict.fromkeys(['{"cost":"1"}', '{"cost":true}', '{"cost":1e30}', "[]", "5"])),
     ],
 )

@@ -18,7 +18,9 @@ def test_weekly_parcels(spark, dirty_dir):
         GROUP BY ALL
         ORDER BY ALL
     """)
-    for estimate, truth in zip(rows_of(sketches.approx_weekly_hub_parcels(spark, dirty_dir)), exact.fetchall(), strict=True):
+    for estimate, truth in zip(
+        rows_of(sketches.approx_weekly_hub_parcels(spark, dirty_dir)), exact.fetchall(), strict=True
+    ):
         assert estimate == (*truth[:2], pytest.approx(truth[2], rel=0.05, abs=2))
 
 
@@ -35,7 +37,10 @@ def test_delivery_quantiles(spark, dirty_dir):
     exact = open_tables(dirty_dir).sql("""
         SELECT client_id, tier, list_sort(list(epoch(delivered_at - created_at) / 3600))
         FROM requests JOIN (
-            SELECT sr_id, min(event_time) AS delivered_at FROM tracking_events WHERE status = 'ShipmentDelivered' GROUP BY 1
+            SELECT sr_id, min(event_time) AS delivered_at
+            FROM tracking_events
+            WHERE status = 'ShipmentDelivered'
+            GROUP BY sr_id
         ) USING (sr_id)
         WHERE delivered_at >= created_at
         GROUP BY ALL
@@ -56,7 +61,10 @@ def test_heavy_scan_sources(spark, dirty_dir):
     """)
     counts = {(dimension, item): count for dimension, item, count in exact.fetchall()}
     total = sum(count for (dimension, _), count in counts.items() if dimension == "sr_id")
-    found = {(dimension, item): rows for dimension, item, rows in sketches.approx_heavy_scan_sources(spark, dirty_dir).collect()}
+    found = {
+        (dimension, item): rows
+        for dimension, item, rows in sketches.approx_heavy_scan_sources(spark, dirty_dir).collect()
+    }
     assert found.keys() >= {item for item, count in counts.items() if count >= total * 0.01} != set()
     assert all(counts[item] >= total * 0.005 >= abs(rows - counts[item]) for item, rows in found.items())
 
@@ -71,10 +79,11 @@ def test_screening_needs_only_a_small_stored_summary(spark, data_dir, tmp_path,
     sample = data_dir / "sf0.1"
     tables = open_tables(sample)
     screening.publish_route_summary(spark.read.parquet(str(sample / "route_events.parquet")), str(out), bits_per_id=16)
-    ((id_bytes,),) = tables.sql("SELECT sum(strlen(tracking_id)) FROM (SELECT DISTINCT tracking_id FROM route_events)").fetchall()
+    routed = set(tables.sql("SELECT tracking_id FROM route_events WHERE tracking_id IS NOT NULL").fetchall())
+    id_bytes = sum(len(tracking_id) for (tracking_id,) in routed)
     assert sum(path.stat().st_size for path in out.rglob("part-*")) < id_bytes / 5
 
     tables.sql("FROM shipments").write_parquet(str(tmp_path / "shipments.parquet"))
     reported = set(rows_of(screening.approx_missing_downstream(spark, str(tmp_path), summary=str(out))))
-    gaps = set(tables.sql("SELECT tracking_id FROM shipments EXCEPT SELECT tracking_id FROM route_events").fetchall()) - {(None,)}
+    gaps = set(tables.sql("SELECT tracking_id FROM shipments WHERE tracking_id IS NOT NULL").fetchall()) - routed
     assert reported <= gaps and len(reported) >= 0.98 * len(gaps)

@@ -41,7 +41,13 @@ def test_clock_text_must_be_exact_and_real(apply):
 
 def test_blob_attribute_is_the_last_one_even_in_a_cut_blob(apply):
     marker = '"name":"zone","type":"string","value":"'
-    cases = {f'{marker}A"}},{{{marker}B"}}': "B", f"{marker}CU": "CU", f'{marker}"': "", '{"zone":"A"}': None, None: None}
+    cases = {
+        f'{marker}A"}},{{{marker}B"}}': "B",
+        f"{marker}CU": "CU",
+        f'{marker}"': "",
+        '{"zone":"A"}': None,
+        None: None,
+    }
     assert apply(lambda body: text.blob_attribute(body, "zone"), cases) == cases
 
 
@@ -56,13 +62,22 @@ def test_message_template(apply):
 
 
 def test_request_type_classes(apply):
-    assert apply(statuses.seller_type, ["FA_RVP", "FAST_FORWARD", None]) == {"FA_RVP": "FBF", "FAST_FORWARD": "NFBF", None: "NFBF"}
-    assert apply(statuses.direction, ["GROCERY", "grocery", None]) == {"GROCERY": "FORWARD", "grocery": "REVERSE", None: "REVERSE"}
+    assert apply(statuses.seller_type, ["FA_RVP", "FAST_FORWARD", None]) == {
+        "FA_RVP": "FBF",
+        "FAST_FORWARD": "NFBF",
+        None: "NFBF",
+    }
+    assert apply(statuses.direction, ["GROCERY", "grocery", None]) == {
+        "GROCERY": "FORWARD",
+        "grocery": "REVERSE",
+        None: "REVERSE",
+    }
 
 
 def test_times_for_services(evaluate):
     run_time = times.moment(datetime(2024, 1, 1, 20, 0, 0, 987000))
-    assert evaluate(times.offset_text(run_time), times.offset_text(run_time, "-03:00"), times.epoch_millis(run_time)) == [
+    forms = times.offset_text(run_time), times.offset_text(run_time, "-03:00"), times.epoch_millis(run_time)
+    assert evaluate(*forms) == [
         "2024-01-02T01:30:00+05:30",
         "2024-01-01T17:00:00-03:00",
         1704139200000,

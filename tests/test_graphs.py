@@ -70,10 +70,17 @@ def test_cheapest_paths_with_ties_and_free_edges(spark, max_broadcast_edges):
 
 @pytest.mark.parametrize("max_matrix_side", [1000, 0])
 def test_total_flow_through_a_loop(spark, max_matrix_side):
-    links = spark.createDataFrame([("a", "b", 0.1), ("b", "a", 0.01), ("b", "c", 0.5), ("d", "e", 1.0), ("e", "d", 1.0)])
+    links = spark.createDataFrame(
+        [("a", "b", 0.1), ("b", "a", 0.01), ("b", "c", 0.5), ("d", "e", 1.0), ("e", "d", 1.0)]
+    )
     seeds = spark.createDataFrame([("a", "first", 1.0), ("c", "second", 2.0)])
     flow = total_flow(links, seeds, tolerance=1e-7, max_matrix_side=max_matrix_side)
-    expected = {("a", "first"): 1 / 0.999, ("b", "first"): 0.1 / 0.999, ("c", "first"): 0.05 / 0.999, ("c", "second"): 2}
+    expected = {
+        ("a", "first"): 1 / 0.999,
+        ("b", "first"): 0.1 / 0.999,
+        ("c", "first"): 0.05 / 0.999,
+        ("c", "second"): 2,
+    }
     assert {(node, kind): amount for node, kind, amount in flow.collect()} == pytest.approx(expected, rel=1e-7)
 
 
@@ -100,7 +107,9 @@ def test_hub_importance_is_the_walks_stationary_distribution(spark, dirty_dir):
     follow = np.where(weights.any(axis=1, keepdims=True), weights, 1)
     step = 0.85 * follow / follow.sum(axis=1, keepdims=True) + 0.15 / len(hubs)
     ranks = hub_importance(spark, dirty_dir)
-    assert by_key(ranks, "hub", "score") == pytest.approx(dict(zip(hubs, np.linalg.matrix_power(step, 256)[0])), rel=1e-9)
+    assert by_key(ranks, "hub", "score") == pytest.approx(
+        dict(zip(hubs, np.linalg.matrix_power(step, 256)[0])), rel=1e-9
+    )
     assert by_key(ranks, "hub", "inbound_trips") == dict(zip(hubs, weights.sum(axis=0)))
 
 
@@ -111,7 +120,9 @@ def test_outcome_odds_are_the_chains_absorption_probabilities(spark, dirty_dir):
         WHERE event_time IS NOT NULL AND status IS NOT NULL
         GROUP BY sr_id
     """)
-    steps = Counter(step for (statuses,) in histories.fetchall() for step in set(pairwise(statuses)) if step[0] != step[1])
+    steps = Counter(
+        step for (statuses,) in histories.fetchall() for step in set(pairwise(statuses)) if step[0] != step[1]
+    )
     names = sorted({status for step in steps for status in step})
     counts = np.array([[0 if a in FINAL_STATUSES else steps[a, b] for b in names] for a in names], float)
     counts += np.diag(~counts.any(axis=1))

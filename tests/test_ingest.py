@@ -21,7 +21,9 @@ from tests.support import add_file, arrow_table, at, by_key, rows_of, stored_row
 
 def test_extracts_adjoin_and_only_a_finished_one_moves_the_start(spark, store, out, monkeypatch):
     changes = [(1, "08-01", None), (2, "07-01", at("08-02")), (3, "08-01", at("08-03")), (4, "07-01", None)]
-    folder = store(shipments=[dict(id=n, created_at=at(created), updated_at=updated) for n, created, updated in changes])
+    folder = store(
+        shipments=[dict(id=n, created_at=at(created), updated_at=updated) for n, created, updated in changes]
+    )
 
     def extracted(until: str) -> list[tuple]:
         return rows_of(extract.source_extract(spark, folder, str(out), until=at(until), first_start=at("08-01")), "id")
@@ -52,7 +54,9 @@ def test_database_is_read_in_ranges_with_credentials_from_the_environment(monkey
     load.return_value.first.return_value = (10, 99)
     source.read(session)
     assert connect.call_args.kwargs.items() >= dict(user="reader", password="not-a-password").items()
-    assert load.call_args.kwargs == dict(dbtable="shipments", partitionColumn="id", lowerBound=10, upperBound=100, numPartitions=4)
+    assert load.call_args.kwargs == dict(
+        dbtable="shipments", partitionColumn="id", lowerBound=10, upperBound=100, numPartitions=4
+    )
 
 
 def test_shards_are_matched_by_column_name_and_a_bad_one_is_named(spark, tmp_path):
@@ -70,7 +74,10 @@ def test_shards_are_matched_by_column_name_and_a_bad_one_is_named(spark, tmp_pat
     def union(*shards: str) -> list[tuple]:
         return rows_of(extract.shard_union(spark, str(tmp_path), shards=shards, run_date=RUN_DATE))
 
-    assert union("plain", "empty", "older") == [(1, 0, "C1", "FA_RVP", "Lost", "Express"), (1, 2, "C1", "FA_RVP", "Lost", None)]
+    assert union("plain", "empty", "older") == [
+        (1, 0, "C1", "FA_RVP", "Lost", "Express"),
+        (1, 2, "C1", "FA_RVP", "Lost", None),
+    ]
     with pytest.raises(InputError, match="shard 1 .*absent.* cannot be read"):
         union("plain", "absent")
     with pytest.raises(InputError, match="shard 0 .* status is missing"):
@@ -82,7 +89,9 @@ def test_daily_tables_are_found_by_name_and_reloaded_by_day(spark, tmp_path, out
     logs.mkdir()
 
     def write_log(name: str, *ids: int) -> None:
-        rows = arrow_table("creation_failures", [dict(id=n, tracking_id="T", created_at=at("08-01 23:00")) for n in ids])
+        rows = arrow_table(
+            "creation_failures", [dict(id=n, tracking_id="T", created_at=at("08-01 23:00")) for n in ids]
+        )
         pq.write_table(rows.drop_columns("day"), logs / name)
 
     write_log("creation_failures_20230801", 1, 2)
@@ -93,7 +102,8 @@ def test_daily_tables_are_found_by_name_and_reloaded_by_day(spark, tmp_path, out
     assert rows_of(loaded) == [first_day, (date(2023, 8, 2), "20230802", 1, 1, 1, 3)]
 
     write_log("creation_failures_20230802.parquet")
-    assert rows_of(extract.daily_tables_consolidation(spark, str(logs), str(out), days=[date(2023, 8, 2)])) == [first_day]
+    reloaded = extract.daily_tables_consolidation(spark, str(logs), str(out), days=[date(2023, 8, 2)])
+    assert rows_of(reloaded) == [first_day]
     assert read_table(spark, str(out / "daily_tables_consolidation"), "creation_failures").count() == 2
     with pytest.raises(InputError, match="2023-08-03"):
         extract.daily_tables_consolidation(spark, str(logs), str(out), days=[date(2023, 8, 3)])
@@ -110,7 +120,9 @@ def test_merging_the_same_dump_again_changes_nothing(spark, store, tmp_path, out
     ]
     (tmp_path / "dump.tsv").write_text("\n".join(lines))
     files = [str(tmp_path / "dump.tsv")]
-    folder = store(shipments=[dict(id=n, tracking_id="old", state="old", vendor_id=7, updated_at=at("08-02")) for n in (1, 2)])
+    folder = store(
+        shipments=[dict(id=n, tracking_id="old", state="old", vendor_id=7, updated_at=at("08-02")) for n in (1, 2)]
+    )
     merged = dumps.state_dump_merge(spark, folder, str(out), files=files)
     assert rows_of(merged, "id", "tracking_id", "state", "action") == [
         (1, None, "later line", "updated"),
@@ -119,7 +131,9 @@ def test_merging_the_same_dump_again_changes_nothing(spark, store, tmp_path, out
     ]
     version = current_version(spark, str(out / "state_dump_merge"))
     assert by_key(read_table(spark, version, "shipments"), "id", "vendor_id") == {1: 7, 2: 7, 3: None}
-    assert stored_rows(Path(version) / "quarantine.parquet") == [dict(line_id=6, file_name="dump.tsv", raw_line=lines[-1])]
+    assert stored_rows(Path(version) / "quarantine.parquet") == [
+        dict(line_id=6, file_name="dump.tsv", raw_line=lines[-1])
+    ]
     again = dumps.state_dump_merge(spark, version, str(out), files=files)
     assert rows_of(again) == [(*row[:-1], "kept") for row in rows_of(merged)]
 
@@ -137,7 +151,8 @@ def test_landed_documents_are_typed_or_quarantined(spark, store, tmp_path, out,
             (landed / f"{name}.json").write_text(body)
     else:
         (landed / "answers.txt").write_text("".join(f"{name}\t{body}\n" for name, body in bodies.items()))
-    expected = store(tracking_index=[dict(tracking_id=label) for label in ("cut", "silent")]) + "/tracking_index.parquet"
+    asked = store(tracking_index=[dict(tracking_id=label) for label in ("cut", "silent")])
+    expected = f"{asked}/tracking_index.parquet"
 
     summary = landing.document_landing(spark, str(landed), str(out), one_per_file=one_per_file, expected_ids=expected)
     assert rows_of(summary, "tracking_id", "verdict", "status", "item_count", "total_amount") == [
@@ -147,12 +162,20 @@ def test_landed_documents_are_typed_or_quarantined(spark, store, tmp_path, out,
         ("silent", "missing", None, None, None),
     ]
     quarantine = Path(current_version(spark, str(out / "document_landing"))) / "part=quarantine"
-    assert {row["raw_text"] for row in stored_rows(quarantine)} == {bodies["cut"], bodies["array"]}
+    raw_texts = {row["tracking_id"]: row["raw_text"] for row in stored_rows(quarantine)}
+    assert raw_texts == {"cut": bodies["cut"], "array": bodies["array"], "silent": None}
 
 
 def test_compacting_twice_removes_nothing_more(spark, store, out):
-    scans = [(2, at("08-01"), "08-01 10:00"), (1, at("08-01"), "08-02 10:00"), *[(3, None, "08-03")] * 2, (4, None, "08-03")]
-    folder = store(tracking_events=[dict(event_id=n, sr_id=1, event_time=time, created_at=at(day)) for n, time, day in scans])
+    scans = [
+        (2, at("08-01"), "08-01 10:00"),
+        (1, at("08-01"), "08-02 10:00"),
+        *[(3, None, "08-03")] * 2,
+        (4, None, "08-03"),
+    ]
+    folder = store(
+        tracking_events=[dict(event_id=n, sr_id=1, event_time=time, created_at=at(day)) for n, time, day in scans]
+    )
     assert by_key(events.event_compaction(spark, folder, str(out)), "event_id", "copies") == {2: 2, 3: 2, 4: 1}
     version = current_version(spark, str(out / "event_compaction"))
     assert sorted(path.name for path in Path(version).glob("*/day=*")) == ["day=2023-08-01", "day=2023-08-03"]
@@ -161,7 +184,9 @@ def test_compacting_twice_removes_nothing_more(spark, store, out):
 
 def test_milestones_survive_late_events_reruns_and_a_skipped_day(spark, tmp_path, out):
     def deliveries(*rows: tuple) -> None:
-        delivered = [dict(sr_id=n, status="ShipmentDelivered", event_time=at(time), created_at=at(day)) for n, time, day in rows]
+        delivered = [
+            dict(sr_id=n, status="ShipmentDelivered", event_time=at(time), created_at=at(day)) for n, time, day in rows
+        ]
         add_file(tmp_path, "tracking_events", delivered)
 
     def merge(day: int):

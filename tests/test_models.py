@@ -51,18 +51,20 @@ def test_risk_models_rank_held_out_requests(spark, sample, out, job, label, prob
     hits = labelled[label].astype(bool)
     auc = (labelled[probability].rank()[hits].mean() - (hits.sum() + 1) / 2) / (~hits).sum()
     assert auc >= least_auc
-    assert json.loads((out / job.__name__ / "quality.json").read_text())["area_under_roc"] == pytest.approx(auc, abs=1e-3)
+    reported = json.loads((out / job.__name__ / "quality.json").read_text())
+    assert reported["area_under_roc"] == pytest.approx(auc, abs=1e-3)
 
 
 def test_transit_time_beats_the_median(spark, sample, out):
     result = bookings.transit_time_model(spark, sample, str(out), split=MONTH_START)
     tables = open_tables(sample)
     assert_matches_sql(result.drop("predicted_hours"), tables, held_out("actual_hours"))
-    ((median,),) = tables.sql(f"SELECT median(actual_hours) FROM ({LABELS} WHERE created_at < '{MONTH_START}')").fetchall()
+    median = tables.sql(f"{LABELS} WHERE created_at < '{MONTH_START}'").df().actual_hours.median()
     scores = result.toPandas()
     error = (scores.actual_hours - scores.predicted_hours).abs().mean()
     assert (scores.predicted_hours > 0).all() and error <= 0.85 * (scores.actual_hours - median).abs().mean()
-    assert json.loads((out / "transit_time_model/quality.json").read_text())["mean_absolute_error"] == pytest.approx(error)
+    reported = json.loads((out / "transit_time_model/quality.json").read_text())
+    assert reported["mean_absolute_error"] == pytest.approx(error)
 
 
 def test_features_use_only_what_is_known_at_booking(spark, dirty_dir):
@@ -115,7 +117,9 @@ def test_volume_forecast_beats_the_recent_mean(spark, sample, out):
 
 
 def test_forecast_does_not_see_its_own_day(spark):
-    series = spark.range(120).selectExpr("string(id % 2) AS hub", "DATE '2023-06-01' + int(id / 2) AS day", "id % 13 AS actual")
+    series = spark.range(120).selectExpr(
+        "string(id % 2) AS hub", "DATE '2023-06-01' + int(id / 2) AS day", "id % 13 AS actual"
+    )
     changed_from = date(2023, 7, 25)
     changed = series.withColumn("actual", F.when(F.col("day") >= changed_from, 999).otherwise(F.col("actual")))
     before, after = (

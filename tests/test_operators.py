@@ -23,7 +23,12 @@ def skewed(spark):
     """A third of the rows share one key, another third have none, and the order is full of ties and nulls."""
     rng = random.Random(1)
     rows = [
-        (rng.choice(["hot", None, f"key{n % 150}"]), rng.choice([None, "a", "B", "é"]), n, rng.choice([None] * 9 + [n % 997]))
+        (
+            rng.choice(["hot", None, f"key{n % 150}"]),
+            rng.choice([None, "a", "B", "é"]),
+            n,
+            rng.choice([None] * 9 + [n % 997]),
+        )
         for n in range(3000)
     ]
     return spark.createDataFrame(rows, "key string, label string, n long, value long")
@@ -61,14 +66,18 @@ def test_measures_equal_plain_windows_when_groups_are_cut(skewed, keys):
 
 def test_one_group_is_windowed_by_all_tasks(spark):
     with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = sequences.in_sequence(spark.range(40_000), [], ["id"], min_slice_rows=100, place=sequences.position())
+        numbered = sequences.in_sequence(
+            spark.range(40_000), [], ["id"], min_slice_rows=100, place=sequences.position()
+        )
         tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("place") == F.col("id") + 1)).collect()
     assert sum(right for _, right in tasks) == 40_000
     assert max(right for _, right in tasks) < 10_000
 
 
 def test_hot_join_key_is_split_even_between_two_aggregates(spark):
-    events = spark.range(0, 60_000, 1, 8).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key"), F.sha1(F.hex("id")).alias("text"))
+    events = spark.range(0, 60_000, 1, 8).select(
+        F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key"), F.sha1(F.hex("id")).alias("text")
+    )
     totals = events.groupBy("key").agg(F.count("*").alias("total"))
     small_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -101,7 +110,9 @@ def test_large_partitioned_writes_are_rebalanced(spark):
 
 
 def test_picks_keep_whole_rows(spark):
-    rows = spark.createDataFrame([(1, None, "a"), (1, 2, None), (1, 1, "c"), (None, 5, "d")], "key int, rank int, text string")
+    rows = spark.createDataFrame(
+        [(1, None, "a"), (1, 2, None), (1, 1, "c"), (None, 5, "d")], "key int, rank int, text string"
+    )
     assert rows_of(first_per_key(rows, ["key"], ["rank"])) == [(1, None, "a"), (None, 5, "d")]
     assert rows_of(first_per_key(rows, ["key"], nulls_last("rank"))) == [(1, 1, "c"), (None, 5, "d")]
     assert rows_of(latest_per_key(rows, ["key"], ["rank"])) == [(1, 2, None), (None, 5, "d")]
@@ -116,7 +127,9 @@ def test_first_position(spark):
 
 def test_as_of_join_takes_the_latest_version_at_or_before(spark):
     rows = spark.createDataFrame([("a", 0), ("a", 5), ("a", 9), ("b", 9)], "key string, asked int")
-    versions = spark.createDataFrame([("a", 5, 2), ("a", 5, 1), ("a", 7, 0), ("a", None, 9)], "key string, since int, id int")
+    versions = spark.createDataFrame(
+        [("a", 5, 2), ("a", 5, 1), ("a", 7, 0), ("a", None, 9)], "key string, since int, id int"
+    )
     assert rows_of(join_as_of(rows, versions, ["key"], at="asked", since="since", tie_break="id")) == [
         ("a", 0, None, None),
         ("a", 5, 5, 2),

@@ -31,7 +31,10 @@ def test_stuck_count_reads_three_columns_and_pushes_its_filters(spark, dirty_dir
     plan = executed_plan(stuck.count_stuck(read_table(spark, dirty_dir, "requests"), RUN_DATE, "SentToShipping", 7))
     (scan,) = scans_of(plan, "requests")
     assert "ReadSchema: struct<client_id:string,status:string,created_at:timestamp_ntz>" in scan
-    assert all(test in pushed_filters(scan) for test in ("EqualTo(status", "GreaterThanOrEqual(created_at", "LessThan(created_at"))
+    assert all(
+        test in pushed_filters(scan)
+        for test in ("EqualTo(status", "GreaterThanOrEqual(created_at", "LessThan(created_at")
+    )
 
 
 def test_extract_period_reaches_the_source(spark, dirty_dir):

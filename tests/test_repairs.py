@@ -89,21 +89,41 @@ def test_snapshots_that_lose_rows_are_not_published(spark, stuck_store, out, mon
 def test_rollback_command(spark, stuck_store, out):
     for _ in range(2):
         (command,) = rollback.status_rollback_commands(spark, stuck_store, str(out)).collect()
-    facts = dict(merchant_reference_id="R1", vendor_id="8", vendor_code="V08", vendor_name=VENDOR["name"], vendor_tracking_id="V1")
+    facts = dict(
+        merchant_reference_id="R1",
+        vendor_id="8",
+        vendor_code="V08",
+        vendor_name=VENDOR["name"],
+        vendor_tracking_id="V1",
+    )
     assert command.asDict().items() >= dict(sr_id=1, previous_status="Picked", **facts).items()
     body = json.loads(command.body)
-    assert (body["srId"], body["status"], body["name"], body["trackingData"]["status"]) == (1, "Picked", "Picked", "Picked")
-    assert (body["originSystem"], body["trackingData"]["originSystem"], body["suppressError"]) == ("shipping", "shipping", False)
+    assert (body["srId"], body["status"], body["name"], body["trackingData"]["status"]) == (
+        1,
+        "Picked",
+        "Picked",
+        "Picked",
+    )
+    assert (body["originSystem"], body["trackingData"]["originSystem"], body["suppressError"]) == (
+        "shipping",
+        "shipping",
+        False,
+    )
     assert list(body["smIdToStateIdLookup"].values()) == [STUCK] * 9
     assert list(body["eventMap"].values()) == [dict(sr_id="1", **facts)]
     assert re.search(r"[A-Za-z]{5}$", body["requestId"]) and body["trackingData"]["uniqueIdHash"]
     assert body["requestId"] == by_key(rollback_request_ids(spark, stuck_store), "sr_id", "request_id")[1]
-    assert rows_of(read_outbox(spark, str(out)), "kind", "method", "entity_key", "body") == [("rollback", "POST", "1", command.body)]
+    assert rows_of(read_outbox(spark, str(out)), "kind", "method", "entity_key", "body") == [
+        ("rollback", "POST", "1", command.body)
+    ]
 
 
 def test_address_mismatches_and_their_ledger(spark, store, out):
     def addresses(source: str | None, back: str | None, **more) -> str:
-        return history(data={"source": {"address": {"addressId": source}}, "returnLocation": {"address": {"addressId": back}}}, **more)
+        return history(
+            data={"source": {"address": {"addressId": source}}, "returnLocation": {"address": {"addressId": back}}},
+            **more,
+        )
 
     bodies = {
         "same": addresses("A", "A"),
@@ -127,7 +147,9 @@ def test_replay_commands_from_a_file(spark, tmp_path, out):
         commands = resend.dispatch_replay_commands(spark, "", str(out), files=[str(file)], run_time=RUN_TIME)
     assert rows_of(commands, "line_id", "sr_id", "merchant_reference_id") == [(2, 7, 'R"1'), (3, 7, 'R"1')]
     queued = read_outbox(spark, str(out)).collect()
-    assert sorted((row.command_id, row.headers["X-Message-Id"]) for row in queued) == rows_of(commands, "command_id", "message_id")
+    assert sorted((row.command_id, row.headers["X-Message-Id"]) for row in queued) == rows_of(
+        commands, "command_id", "message_id"
+    )
     assert {"RtdFromFc", "GROCERY", "HANDOVER_GROUP", "1.0.0"} < set(queued[0].headers.values())
     assert re.search(r"[A-Za-z]{5}$", queued[0].headers["X-Message-Id"])
 
@@ -135,14 +157,19 @@ def test_replay_commands_from_a_file(spark, tmp_path, out):
     assert re.search(r"[A-Za-z]{10}$", body.pop("requestId"))
     data = body.pop("eventData")
     assert body == dict(
-        eventName="RtdFromFc", eventSource="booking", clientId="C0", entityId="7", entityIdType="SR", eventContext={"mode": "1.0.0"}
+        eventName="RtdFromFc", eventSource="booking", clientId="C0", entityId="7", entityIdType="SR", eventContext={
+            "mode": "1.0.0"
+        }
     )
     constants = dict(serviceRequestType="GROCERY", dataVersion=0, tier="Regular", shipmentType="IncomingShipment")
     blanks = dict(bookingId=None, serviceRequestData={}, oldEntities={}, identityMappings=[])
     assert data.items() >= dict(serviceRequestId=7, clientServiceRequestId='R"1', **constants, **blanks).items()
-    assert data["trackingData"].items() >= dict(status="RtdFromFc", serviceRequestId=7, time="2023-08-22T01:30:00+05:30").items()
+    scan = dict(status="RtdFromFc", serviceRequestId=7, time="2023-08-22T01:30:00+05:30")
+    assert data["trackingData"].items() >= scan.items()
 
-    rejected = sorted((row["line_id"], row["reason"]) for row in stored_rows(out / "dispatch_replay_commands/quarantine"))
+    rejected = sorted(
+        (row["line_id"], row["reason"]) for row in stored_rows(out / "dispatch_replay_commands/quarantine")
+    )
     assert rejected == [(1, "bad_request_id"), (4, "bad_request_id"), (5, "empty_field"), (6, "too_few_fields")]
 
 
@@ -171,7 +198,9 @@ def test_precheck_feeds_mark_delivered(spark, store, out):
 
     work_list = str(out / "mark_delivered_precheck/work_list/run=initial")
     for run_time in (at("08-21 20:00:00.987"), at("08-21 20:05")):
-        delivered.mark_delivered_commands(spark, folder, str(out), responsible="OPS", id_files=[work_list], run_time=run_time)
+        delivered.mark_delivered_commands(
+            spark, folder, str(out), responsible="OPS", id_files=[work_list], run_time=run_time
+        )
     (command,) = stored_rows(out / "outbox")
     assert (command["entity_key"], json.loads(command["body"])["update_time"]) == ("ready", 1692648000000)
 

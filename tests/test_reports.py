@@ -48,13 +48,19 @@ def test_backfill_rerun_replaces_only_its_dates(spark, store, out):
 
 @pytest.fixture
 def large_shipments(store) -> str:
-    """Request 1 is delivered twice, 2 has no event, 3 no milestone and no document, 4 shares the id of 1, 5 is 3 in lower case."""
+    """Request 1 is delivered twice, 2 has no event, 3 no milestone or document; 4 and 5 reuse the ids of 1 and 3."""
     items = [{"item": {"payment": {"totalAmount": {"value": value}}}} for value in (10, 20)]
     shipment = {"payment": {"totalAmount": {"value": 30}}, "shipmentItems": items}
     request = {"serviceRequestType": "NONFA_FORWARD_LARGE", "serviceRequestData": {"shipment": shipment}}
-    events = [(1, "ShipmentDelivered", "08-05"), (1, "ShipmentDelivered", "08-04"), *((n, "Other", "08-03") for n in (3, 4, 5))]
+    events = [
+        (1, "ShipmentDelivered", "08-05"),
+        (1, "ShipmentDelivered", "08-04"),
+        *((n, "Other", "08-03") for n in (3, 4, 5)),
+    ]
     return store(
-        requests=[dict(sr_id=n, client_id="C2", sr_type="NONFA_RVP_LARGE", created_at=at("08-02")) for n in range(1, 6)],
+        requests=[
+            dict(sr_id=n, client_id="C2", sr_type="NONFA_RVP_LARGE", created_at=at("08-02")) for n in range(1, 6)
+        ],
         request_blobs=[labelled_blob(n, label) for n, label in enumerate(["A", "B", "C", "A", "c"], 1)],
         tracking_events=[dict(sr_id=n, status=status, event_time=at(time)) for n, status, time in events],
         track_documents=[dict(tracking_id="A", body=json.dumps({"payload": {"serviceRequest": request}}))],
@@ -96,7 +102,9 @@ def test_promise_at_risk_judges_the_latest_scan_and_the_first_shipment(spark, st
             dict(sr_id=n, event_id=number, location=hub, status="InscannedAtDH", created_at=at("08-20"))
             for n, number, hub in scans
         ],
-        shipments=[dict(id=n, tracking_id=f"T{n}", merchant_reference_id=order, state=state) for n, order, state in shipped],
+        shipments=[
+            dict(id=n, tracking_id=f"T{n}", merchant_reference_id=order, state=state) for n, order, state in shipped
+        ],
     )
     report = promises.promise_at_risk(spark, folder, str(out), client="C1", run_date=RUN_DATE)
     assert rows_of(report, "sr_id", "tracking_id", "facility", "repromised") == [(1, "T1", "NA", "NO_PROMISE_CHANGE")]
@@ -128,8 +136,14 @@ def test_empty_failure_report_is_a_failed_run(spark, store, out):
 
 def test_failure_details_keep_ids_without_details(spark, store):
     # The cut document is made up for the test.
-    attempts = [failure(1, "A", "C1", []), failure(2, "A", "C1", ["A"]), dict(failure(3, "B", "C1", []), client_request="{")]
-    details = failures.failure_details(spark, store(creation_failures=attempts), day=YESTERDAY, ids=["A", "B", "B", "Z"])
+    attempts = [
+        failure(1, "A", "C1", []),
+        failure(2, "A", "C1", ["A"]),
+        dict(failure(3, "B", "C1", []), client_request="{"),
+    ]
+    details = failures.failure_details(
+        spark, store(creation_failures=attempts), day=YESTERDAY, ids=["A", "B", "B", "Z"]
+    )
     assert rows_of(details, "listed_id", "service_code", "tracking_id") == [("A", "S", None), ("B", None, None)]
 
 
@@ -152,7 +166,9 @@ def test_pickup_limits_per_merchant(spark, store, out):
             dict(id=n, merchant_code=merchant, flags=flags, updated_at=at(time), **waiting)
             for n, (merchant, _, flags, time) in enumerate(cases)
         ],
-        status_history=[dict(shipment_id=n, new_status="pickup_reattempt") for n, case in enumerate(cases) for _ in range(case[1])],
+        status_history=[
+            dict(shipment_id=n, new_status="pickup_reattempt") for n, case in enumerate(cases) for _ in range(case[1])
+        ],
     )
     exhausted = pickups.exhausted_pickups(spark, folder, str(out), run_date=RUN_DATE)
     assert by_key(exhausted, "shipment_id", "policy_class") == {0: "default", 1: "detailed", 2: "lenient"}
@@ -191,7 +207,9 @@ def test_state_export_from_id_files(spark, store, tmp_path, out):
 
 def test_missing_downstream_is_the_same_on_a_rerun(spark, store, out):
     folder = store(
-        shipments=[dict(tracking_id=label, vendor_id=1, created_at=at("08-01")) for label in ("B", "A", "A", "C", None)],
+        shipments=[
+            dict(tracking_id=label, vendor_id=1, created_at=at("08-01")) for label in ("B", "A", "A", "C", None)
+        ],
         route_events=[dict(tracking_id=label) for label in ("a", " B", "C", None)],
     )
     for _ in range(2):
@@ -206,7 +224,10 @@ def test_daily_run_goes_on_after_a_failure_and_resumes(spark, dirty_dir, out, mo
     finished = set(out.rglob("part-*"))
 
     manifest = rows_of(daily.daily_report_run(spark, dirty_dir, str(out), settings=SETTINGS, run_time=RUN_TIME))
-    assert {path.relative_to(out).parts[0] for path in set(out.rglob("part-*")) ^ finished} == {"stuck_requests"}
+    assert {path.relative_to(out).parts[0] for path in set(out.rglob("part-*")) ^ finished} == {
+        "stuck_requests",
+        "manifest",
+    }
     assert len(manifest) == 6
     for report, row_count, *rest in manifest:
         assert row_count == len(open_tables(dirty_dir).sql(plain_sql(report)).fetchall())

@@ -91,7 +91,10 @@ def test_http_failures_become_answers(monkeypatch):
         assert (request.method, request.data, request.get_header("Accept")) == ("PUT", "é".encode(), "text/plain")
         raise failures.pop(0)
 
-    failures = [urllib.error.HTTPError(HOST, 409, "Conflict", {}, io.BytesIO(b"already done")), TimeoutError("too slow")]
+    failures = [
+        urllib.error.HTTPError(HOST, 409, "Conflict", {}, io.BytesIO(b"already done")),
+        TimeoutError("too slow"),
+    ]
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     answers = [client.send_http("PUT", HOST, {"Accept": "text/plain"}, "é") for _ in range(2)]
     assert answers == [(409, "already done"), (client.NO_ANSWER, "too slow")]
@@ -120,7 +123,12 @@ def test_fetch_lands_tables_and_resumes_with_what_is_unanswered(spark, tmp_path,
 
 def test_delivery_in_waves_never_resends_what_is_settled(spark, tmp_path, out, monkeypatch):
     monkeypatch.setattr(calls, "SECONDS_PER_WAVE", 0.002)
-    answers = {"A": (200, '{"isSuccessful":true}'), "B": (200, '{"isSuccessful":false}'), "C": (500, ""), "D": (422, "")}
+    answers = {
+        "A": (200, '{"isSuccessful":true}'),
+        "B": (200, '{"isSuccessful":false}'),
+        "C": (500, ""),
+        "D": (422, ""),
+    }
     commands = mark_delivered_commands(spark, "", str(out), responsible="OPS", ids=list(answers))
     script = {f"/shipments/{label}/status": answer for label, answer in answers.items()}
     first = command_delivery(spark, str(out), service=scripted(script, tmp_path / "first"))

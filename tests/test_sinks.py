@@ -5,7 +5,6 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from parcelworks import storage
 from parcelworks.errors import JobError
@@ -19,7 +18,20 @@ from parcelworks.sources.files import read_quoted_csv
 from parcelworks.sources.schemas import ID, TEXT, record
 from tests.support import at, csv_files, rows_of
 
-AWKWARD = ["a,b", 'say "hi"', '"', '""', "line\nbreak", "cr\r\nlf\r", " padded ", "back\\slash\\", '\\"', "#x", "箱 😀", "NULL"]
+AWKWARD = [
+    "a,b",
+    'say "hi"',
+    '"',
+    '""',
+    "line\nbreak",
+    "cr\r\nlf\r",
+    " padded ",
+    "back\\slash\\",
+    '\\"',
+    "#x",
+    "箱 😀",
+    "NULL",
+]
 
 
 def test_report_is_sorted_standard_csv(table, out):
@@ -44,7 +56,10 @@ def test_quoted_csv_comes_back_unchanged(spark, table, out):
     rng = random.Random(3)
     noise = ["".join(rng.choices(',"\\\n\r \t\'a\0é', k=rng.randrange(1, 9))) for _ in range(2000)]
     texts = [None, "", *AWKWARD, *noise, '{"k":"v"}\n' * 400_000]
-    rows = (dict(id=n, reason=text, client_request=text, created_at=at("03-12 02:30:00.000007")) for n, text in enumerate(texts))
+    rows = (
+        dict(id=n, reason=text, client_request=text, created_at=at("03-12 02:30:00.000007"))
+        for n, text in enumerate(texts)
+    )
     failures = table("creation_failures", *rows)
     write_quoted_csv(failures, str(out))
     assert set(read_quoted_csv(spark, str(out), failures.schema).collect()) ^ set(failures.collect()) == set()
@@ -66,7 +81,9 @@ def test_replacing_days_clears_empty_ones_and_spares_the_rest(table, out):
 
 def test_append_new_adds_each_key_once_even_a_null_one(spark, table, out):
     for body, keys in (("first", ["a", None]), ("second", ["a", "b", None])):
-        append_new(table("track_documents", *(dict(tracking_id=key, body=body) for key in keys)), str(out), ["tracking_id"])
+        append_new(
+            table("track_documents", *(dict(tracking_id=key, body=body) for key in keys)), str(out), ["tracking_id"]
+        )
     assert rows_of(spark.read.parquet(str(out))) == [("a", "first"), ("b", "second"), (None, "first")]
 
 
@@ -112,6 +129,10 @@ def test_keyed_table_behaves_like_a_dict_across_full_copies(spark, out):
         keyed.apply(other, batch_id=0)
 
 
+def test_a_setting_cannot_lead_out_of_a_jobs_folder():
+    assert storage.edition_path(day=date(2023, 8, 21), run="a/../../*") == "day=2023-08-21/run=a%2F..%2F..%2F%2A"
+
+
 def test_scratch_lies_in_the_shared_folder(spark):
     assert storage.scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 

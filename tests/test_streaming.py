@@ -102,12 +102,20 @@ def test_late_attempt_joins_two_bursts(spark, tmp_path, out):
 
 
 def test_handover_time_includes_both_ends(spark, store):
-    trips = {"early": "08-01 09:59:59.999999", "first": "08-01 10:00", "last": "08-04 10:00", "late": "08-04 10:00:00.000001"}
+    trips = {
+        "early": "08-01 09:59:59.999999",
+        "first": "08-01 10:00",
+        "last": "08-04 10:00",
+        "late": "08-04 10:00:00.000001",
+    }
     folder = store(
-        shipments=[dict(id=number, tracking_id=name, created_at=at("08-01 10:00")) for number, name in enumerate(trips)],
+        shipments=[
+            dict(id=number, tracking_id=name, created_at=at("08-01 10:00")) for number, name in enumerate(trips)
+        ],
         route_events=[dict(tracking_id=name, left_at=at(time)) for name, time in trips.items()],
     )
-    assert rows_of(stream_missing_downstream(spark, folder, run_time=RUN_TIME), "tracking_id") == [("early",), ("late",)]
+    unmatched = stream_missing_downstream(spark, folder, run_time=RUN_TIME)
+    assert rows_of(unmatched, "tracking_id") == [("early",), ("late",)]
 
 
 def test_work_list_that_arrives_twice_is_queued_and_quarantined_once(spark, tmp_path, out):
@@ -125,6 +133,7 @@ def test_continuous_run_can_be_resumed_by_a_catch_up_run(spark, tmp_path, out, m
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
         patch.setattr("parcelworks.streaming.events.run_stream", stop_after_writing(last_batch=1))
         stream_latest_status(spark, str(tmp_path), str(out), pace=Pace(every=timedelta(seconds=0.1), max_files=1))
+    assert "RocksDB" in (out / "stream_latest_status/checkpoint/offsets/0").read_text()
     assert rows_of(stream_latest_status(spark, str(tmp_path), str(out))) == [
         (1, "ShipmentDelivered", at("08-03 10:00"), 2, "DH001")
     ]
