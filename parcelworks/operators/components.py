@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelworks.operators.joins import join_skewed
+from parcelworks.operators.joins import join_salted
 from parcelworks.operators.lineage import materialize, materialize_counted, materialize_measured
 from parcelworks.operators.sets import union_all
 from parcelworks.session import send_with_tasks
@@ -38,7 +38,7 @@ def _offer_leaders(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 def _relabel(rows: DataFrame, name: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in column ``name`` by their leaders, where they have one."""
-    led = join_skewed(rows, leaders.toDF(name, "_leader"), [name], "left")
+    led = join_salted(rows, leaders.toDF(name, "_leader"), [name], "left")
     return led.withColumn(name, F.coalesce("_leader", name)).select(*rows.columns)
 
 
@@ -79,7 +79,7 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
     ended = []
     while True:
         ancestors = union_all([open_chains, *ended]).selectExpr("node as root", "struct(root, depth, ended) as above")
-        extended = join_skewed(open_chains, ancestors, ["root"], "left").selectExpr(
+        extended = join_salted(open_chains, ancestors, ["root"], "left").selectExpr(
             "node",
             "coalesce(above.root, root) as root",
             "depth + coalesce(above.depth, 0) as depth",

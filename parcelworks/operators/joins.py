@@ -5,6 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelworks.operators.frequent import heavy_items
+from parcelworks.operators.partitioning import fits_broadcast
+
+# A key is salted from half a shuffle partition's share of the rows on, but not below this share. That leaves at most a
+# few hundred keys, each copied at most MAX_SALTS times. Adaptive execution splits whatever skew remains.
+MIN_HOT_SHARE = 0.005
+MAX_SALTS = 1024
+SALTS_PER_PARTITION = 8
+# The share of the rows that is looked at to find the hot keys.
+PROBE_FRACTION = 0.05
+
 
 def join_skewed(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which adaptive execution can always split the hot keys of ``rows`` over many tasks.
@@ -21,6 +32,30 @@ def join_skewed(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def join_salted(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """``join_skewed`` for an inner or left join of any kind, in which the hottest keys are also spread beforehand.
+
+    Adaptive execution acts only on partitions of hundreds of megabytes and several times the median. Here the rows of
+    a hot key get a salt from their own values, and its rows in ``other`` are copied for every salt. Finding those keys
+    costs a scan of the key columns when this is called. So it suits stored tables; for computed rows, pass a stored
+    table that is skewed ``like`` them.
+    """
+    if fits_broadcast(other):
+        return join_skewed(rows, other, keys, how)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_hash = F.xxhash64(*keys)
+    probe = (rows if like is None else like).select(key_hash.alias("key_hash")).sample(PROBE_FRACTION, seed=0)
+    hot = [int(key.item) for key in heavy_items(probe, ["key_hash"], max(0.5 / partitions, MIN_HOT_SHARE)).collect()]
+    if not hot:
+        return join_skewed(rows, other, keys, how)
+    salts = F.when(key_hash.isin(hot), min(partitions * SALTS_PER_PARTITION, MAX_SALTS)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null matches null. The key columns of the result are those of ``rows``."""
     renamed = {key: f"_other_{key}" for key in keys}

@@ -1,4 +1,4 @@
-"""Spreading rows over tasks when their number of bytes understates the work that they cause."""
+"""Choices that depend on how much data lies behind a DataFrame."""
 
 from collections.abc import Sequence
 
@@ -8,10 +8,18 @@ from pyspark.sql import DataFrame
 BYTES_PER_TASK = 4 * 2**20
 
 
-def _leaves_cores_idle(rows: DataFrame) -> bool:
+def _input_bytes(rows: DataFrame) -> int:
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    input_bytes = sum(int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
-    return input_bytes < BYTES_PER_TASK * rows.sparkSession.sparkContext.defaultParallelism
+    return sum(int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
+
+
+def _leaves_cores_idle(rows: DataFrame) -> bool:
+    return _input_bytes(rows) < BYTES_PER_TASK * rows.sparkSession.sparkContext.defaultParallelism
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether everything that ``rows`` reads is within the size up to which the session broadcasts by itself."""
+    return _input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:

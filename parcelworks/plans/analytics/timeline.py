@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.functions.columns import nulls_last
-from parcelworks.operators.joins import join_skewed
+from parcelworks.operators.joins import join_salted
 from parcelworks.operators.sequences import in_sequence, position
 from parcelworks.operators.sets import union_all
 from parcelworks.sources.tables import read_tables
@@ -35,25 +35,24 @@ def build_timelines(
 ) -> DataFrame:
     """The distinct timed entries of each tracking id in all stores, numbered in time order."""
 
-    def listed(rows: DataFrame) -> DataFrame:
-        return join_skewed(rows, ids, ["tracking_id"], "left_semi")
+    def entries(store: str, rows: DataFrame, time: str, detail: str, owners: DataFrame = ids) -> DataFrame:
+        """A store's entries for the listed ids. ``owners`` leads to them from its first column, the store's key."""
+        key = owners.columns[0]
+        timed = rows.select(key, time, detail).toDF(key, "happened_at", "detail").dropna(subset="happened_at")
+        listed = join_salted(timed, owners, [key])
+        return listed.select("tracking_id", F.lit(store).alias("store"), "happened_at", "detail")
 
-    def entries(store: str, rows: DataFrame, time: str, detail: str) -> DataFrame:
-        return rows.select("tracking_id", F.lit(store), time, detail).toDF(
-            "tracking_id", "store", "happened_at", "detail"
-        )
-
-    labels = listed(shipments.select("tracking_id", F.col("id").alias("shipment_id")))
-    gathered = union_all(
+    requests = index.join(ids, "tracking_id", "left_semi").select("sr_id", "tracking_id")
+    labels = join_salted(shipments.selectExpr("tracking_id", "id as shipment_id"), ids, ["tracking_id"], "left_semi")
+    steps = union_all(
         [
-            entries("failure", listed(failures), "created_at", "reason"),
-            entries("event", join_skewed(events, listed(index), ["sr_id"]), "event_time", "status"),
-            entries("shipping", join_skewed(history, labels, ["shipment_id"]), "created_at", "new_status"),
-            entries("route", listed(routes), "left_at", "from_hub"),
-            entries("push", listed(messages.withColumnRenamed("group_id", "tracking_id")), "created_at", "message"),
+            entries("failure", failures, "created_at", "reason"),
+            entries("event", events, "event_time", "status", requests),
+            entries("shipping", history, "created_at", "new_status", labels.select("shipment_id", "tracking_id")),
+            entries("route", routes, "left_at", "from_hub"),
+            entries("push", messages.withColumnRenamed("group_id", "tracking_id"), "created_at", "message"),
         ]
-    )
-    steps = gathered.dropna(subset="happened_at").distinct()
+    ).distinct()
     numbered = in_sequence(steps, ["tracking_id"], ["happened_at", "store", *nulls_last("detail")], step_no=position())
     return numbered.select("tracking_id", "step_no", "store", "happened_at", "detail")
 

@@ -9,7 +9,7 @@ from parcelworks.functions.payloads import json_body, request_token
 from parcelworks.functions.statuses import CLIENT_STATUSES, client_status, direction, seller_type
 from parcelworks.functions.text import text_or
 from parcelworks.functions.times import clock_text, epoch_millis, offset_text, span
-from parcelworks.operators.joins import join_skewed
+from parcelworks.operators.joins import join_salted
 from parcelworks.sinks.ledgers import DEFAULT_RUN_ID
 from parcelworks.sources.documents import (
     with_booking,
@@ -118,7 +118,8 @@ GROUP BY ALL
 def client_facing_events(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every event of a known request under the status name that its client sees."""
     events, requests = read_tables(spark, input_dir, "tracking_events", "requests")
-    typed = join_skewed(events, requests.select("sr_id", direction("sr_type").alias("direction")), ["sr_id"])
+    directions = requests.select("sr_id", direction("sr_type").alias("direction"))
+    typed = join_salted(events.select("event_id", "sr_id", "status"), directions, ["sr_id"])
     return typed.select("event_id", "sr_id", client_status("status", "direction").alias("status"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from parcelworks.functions.columns import is_true
 from parcelworks.functions.statuses import CLIENT_STATUSES
 from parcelworks.functions.text import text_or
-from parcelworks.operators.joins import join_skewed
+from parcelworks.operators.joins import join_salted, join_skewed
 from parcelworks.operators.picks import first_per_key
 from parcelworks.operators.sets import union_all
 from parcelworks.plans.reconcile.downstream import only_in_one, read_tracking_ids
@@ -43,7 +43,7 @@ def labelled_state_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     """The shipping store's change log with each known shipment's tracking id and merchant."""
     history, shipments = read_tables(spark, input_dir, "status_history", "shipments")
     labels = shipments.select(F.col("id").alias("shipment_id"), "tracking_id", "merchant_code")
-    return join_skewed(history, labels, ["shipment_id"]).select(*history.columns, "tracking_id", "merchant_code")
+    return join_salted(history, labels, ["shipment_id"]).select(*history.columns, "tracking_id", "merchant_code")
 
 
 LABELLED_STATE_CHANGES_SQL = """
@@ -74,7 +74,7 @@ def status_times(spark: SparkSession, input_dir: str, *, status: str = DELIVERED
     times = events.where(F.col("status") == status).select("sr_id", "event_time")
     # A left join could not split a request with very many events, since they would be on its right side.
     never = clients.join(times.select("sr_id").distinct(), "sr_id", "left_anti")
-    return union_all([never, join_skewed(times, clients, ["sr_id"])])
+    return union_all([never, join_salted(times, clients, ["sr_id"])])
 
 
 STATUS_TIMES_SQL = """
@@ -86,7 +86,7 @@ FROM requests r LEFT JOIN tracking_events e ON e.sr_id = r.sr_id AND e.status =
 def listed_trips(spark: SparkSession, input_dir: str) -> DataFrame:
     """The route store's trips of the listed tracking ids."""
     routes = read_table(spark, input_dir, "route_events")
-    return join_skewed(routes, read_listed_ids(spark, input_dir), ["tracking_id"], "left_semi")
+    return join_salted(routes, read_listed_ids(spark, input_dir), ["tracking_id"], "left_semi")
 
 
 LISTED_TRIPS_SQL = f"SELECT * FROM route_events WHERE tracking_id IN {_LISTED_SQL}"
@@ -104,7 +104,7 @@ REQUESTS_WITH_EVENTS_SQL = "SELECT * FROM requests WHERE sr_id IN (SELECT sr_id
 def attempts_never_created(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every failed attempt, of any day, whose tracking id was never created."""
     failures, index = read_tables(spark, input_dir, "creation_failures", "tracking_index")
-    return join_skewed(failures.select("tracking_id", "id", "reason", "day"), index, ["tracking_id"], "left_anti")
+    return join_salted(failures.select("tracking_id", "id", "reason", "day"), index, ["tracking_id"], "left_anti")
 
 
 ATTEMPTS_NEVER_CREATED_SQL = """
@@ -141,7 +141,9 @@ def first_shipments(spark: SparkSession, input_dir: str) -> DataFrame:
     firsts = first_per_key(
         shipments.select(F.col("merchant_reference_id").alias(key), "id", "tracking_id", "state"), [key], ["id"]
     )
-    return join_skewed(requests, firsts, [key], "left").select("sr_id", key, "tracking_id", "state")
+    return join_salted(requests.select("sr_id", key), firsts, [key], "left").select(
+        "sr_id", key, "tracking_id", "state"
+    )
 
 
 FIRST_SHIPMENTS_SQL = """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.operators.components import connected_components, trace_to_roots
-from parcelworks.operators.joins import join_skewed
+from parcelworks.operators.joins import join_salted
 from parcelworks.sources.tables import read_table
 
 LINKING_COLUMNS = ["tracking_id", "merchant_reference_id"]
@@ -19,9 +19,9 @@ def cluster_shipments(shipments: DataFrame) -> DataFrame:
     labels = shipments.unpivot("id", LINKING_COLUMNS, "field", "value").where(F.col("value") != "")
     groups = labels.groupBy("field", "value").agg(F.min("id").alias("lowest"), F.count("*").alias("uses"))
     shared = groups.where("uses > 1")
-    members = connected_components(join_skewed(labels, shared, ["field", "value"]).select("id", "lowest"))
+    members = connected_components(join_salted(labels, shared, ["field", "value"]).select("id", "lowest"))
     clusters = members.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    clustered = join_skewed(members, clusters, ["component"]).withColumnRenamed("node", "id")
+    clustered = join_salted(members, clusters, ["component"]).withColumnRenamed("node", "id")
     return shipments.join(clustered, "id", "left").select(
         F.col("id").alias("shipment_id"),
         F.coalesce("cluster_id", "id").alias("cluster_id"),
@@ -34,11 +34,11 @@ def trace_rebookings(requests: DataFrame) -> DataFrame:
 
     A request is an original if it names no parent, itself, or a request that does not exist.
     """
-    named = requests.where("parent_sr_id != sr_id")
-    links = join_skewed(named, requests.select(F.col("sr_id").alias("parent_sr_id")), ["parent_sr_id"], "left_semi")
+    named = requests.select("sr_id", "parent_sr_id").where("parent_sr_id != sr_id")
+    links = join_salted(named, requests.select(F.col("sr_id").alias("parent_sr_id")), ["parent_sr_id"], "left_semi")
     traced = trace_to_roots(links.select("sr_id", "parent_sr_id"))
     bookings = requests.select(F.col("sr_id").alias("root"), F.col("created_at").alias("booked_at"))
-    chains = join_skewed(traced, bookings, ["root"], "left").select(
+    chains = join_salted(traced, bookings, ["root"], "left").select(
         F.col("node").alias("sr_id"), F.struct("root", "depth", "booked_at").alias("chain")
     )
     original = F.struct(F.col("sr_id").alias("root"), F.lit(0).alias("depth"), F.col("created_at").alias("booked_at"))

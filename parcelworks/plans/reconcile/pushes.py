@@ -9,7 +9,7 @@ from parcelworks import clock
 from parcelworks.functions.columns import first_label, look_up
 from parcelworks.functions.times import later_by_more_than, moment
 from parcelworks.operators.asof import join_as_of
-from parcelworks.operators.joins import join_skewed
+from parcelworks.operators.joins import join_salted
 from parcelworks.sources.documents import with_pushed_status
 from parcelworks.sources.tables import read_for_parsing, read_tables
 from parcelworks.vocabulary import PUSH_FOR_STATE
@@ -58,7 +58,7 @@ def find_gaps(
 
 def find_stale(shipments: DataFrame, history: DataFrame, messages: DataFrame) -> DataFrame:
     """The distinct pushes that claim another state than the one their tracking id had when they were sent."""
-    changes = join_skewed(history.dropna(subset="new_status"), _labels(shipments), ["shipment_id"]).select(
+    changes = join_salted(history.dropna(subset="new_status"), _labels(shipments), ["shipment_id"]).select(
         "tracking_id", F.col("new_status").alias("actual_state"), F.col("created_at").alias("state_since"), "history_id"
     )
     pushes = _pushes(messages).distinct()

@@ -13,7 +13,7 @@ from parcelworks.errors import check_count
 from parcelworks.functions.columns import first_label, is_true, look_up
 from parcelworks.functions.payloads import fingerprint, json_body, request_token
 from parcelworks.operators.concurrency import run_together
-from parcelworks.operators.joins import join_skewed
+from parcelworks.operators.joins import join_salted
 from parcelworks.operators.lineage import materialize
 from parcelworks.operators.sets import key_counts
 from parcelworks.plans.tracking import PROBLEM_REASONS, listed_histories, resolve_tracking
@@ -83,7 +83,7 @@ def split_events(events: DataFrame, changes: DataFrame, status: str) -> tuple[Da
     """The events to keep, and those with ``status`` of the changed requests. Other statuses are never shuffled."""
     has_status = F.col("status").eqNullSafe(status)
     spared, removed = (
-        join_skewed(events.where(has_status), changes, ["sr_id"], how).select(*events.columns)
+        join_salted(events.where(has_status), changes, ["sr_id"], how).select(*events.columns)
         for how in ("left_anti", "left_semi")
     )
     return events.where(~has_status).unionByName(spared), removed

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from parcelworks.errors import check_count
 from parcelworks.functions.columns import first_label
 from parcelworks.operators.concurrency import run_together
-from parcelworks.operators.joins import join_skewed
+from parcelworks.operators.joins import join_salted
 from parcelworks.operators.sets import union_all
 from parcelworks.sinks.snapshots import new_version
 from parcelworks.sinks.tables import write_table
@@ -37,7 +37,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     inspected = inspect_lines(lines)
     firsts = inspected.groupBy("kind", "arguments").agg(F.min("line_id").alias("first_line_id"))
     novelty = first_label({"repeated": F.col("first_line_id") < F.col("line_id")}, "ok")
-    judged = join_skewed(inspected, firsts, ["kind", "arguments"])
+    judged = join_salted(inspected, firsts, ["kind", "arguments"])
     return judged.select(*LINE_COLUMNS, F.coalesce("defect", novelty).alias("verdict"))
 
 

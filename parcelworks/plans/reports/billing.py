@@ -11,7 +11,7 @@ from parcelworks import clock
 from parcelworks.functions.columns import nulls_last
 from parcelworks.functions.statuses import direction
 from parcelworks.functions.times import moment
-from parcelworks.operators.joins import join_skewed
+from parcelworks.operators.joins import join_salted, join_skewed
 from parcelworks.operators.picks import distinct_ignoring_case, first_per_key
 from parcelworks.plans.events import MILESTONES, pivot_milestones
 from parcelworks.sinks.reports import CsvFormat, publish_report
@@ -145,15 +145,9 @@ def delivery_rows(
     requests: DataFrame, blobs: DataFrame, events: DataFrame, documents: DataFrame, cohort: Cohort
 ) -> DataFrame:
     """One row per tracking id and delivery time, with shipment-level amounts. Rows equal but for case collapse."""
-    deliveries = (
-        join_skewed(delivery_times(events), cohort.bookings(requests, blobs), ["sr_id"])
-        .select("tracking_id", "delivered_time")
-        .distinct()
-    )
-    tracked = with_track_document(join_skewed(deliveries, documents, ["tracking_id"], "left"))
-    return distinct_ignoring_case(
-        tracked.select(_report_columns(DELIVERY_HEADER, cohort, shipment_value="total_amount"))
-    )
+    tracked = with_track_document(join_skewed(cohort.bookings(requests, blobs), documents, ["tracking_id"], "left"))
+    timed = join_salted(delivery_times(events), tracked, ["sr_id"], like=events.where(F.col("status") == DELIVERED))
+    return distinct_ignoring_case(timed.select(_report_columns(DELIVERY_HEADER, cohort, shipment_value="total_amount")))
 
 
 def billing_report(

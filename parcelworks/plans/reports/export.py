@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelworks.functions.text import text_or
-from parcelworks.operators.joins import join_skewed
+from parcelworks.operators.joins import join_salted
 from parcelworks.sinks.ledgers import DEFAULT_RUN_ID
 from parcelworks.sinks.reports import CsvFormat, publish_report, write_notice
 from parcelworks.sources.tables import read_table
@@ -17,7 +17,7 @@ EXPORT_HEADER = {"tracking_id": "tracking_id", "state": "state"}
 
 def listed_states(shipments: DataFrame, ids: DataFrame) -> DataFrame:
     """The state of every shipment whose tracking id is listed, with ``N/A`` for an unknown state."""
-    listed = join_skewed(shipments, ids, ["tracking_id"], "left_semi")
+    listed = join_salted(shipments.select("id", "tracking_id", "state"), ids, ["tracking_id"], "left_semi")
     return listed.select("tracking_id", text_or("state", "N/A").alias("state"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from parcelworks.errors import JobError
-from parcelworks.operators.joins import join_skewed
+from parcelworks.operators.joins import join_salted
 from parcelworks.operators.picks import first_per_key
 from parcelworks.operators.sets import union_all
 from parcelworks.sinks.snapshots import new_version, published_versions
@@ -70,7 +70,7 @@ class KeyedTable:
             return self.read()
         leading = touched.columns[0]
         in_range = F.col(leading).between(*touched.agg(F.min(leading), F.max(leading)).first())
-        return join_skewed(self.read().where(in_range), touched.distinct(), touched.columns, "left_semi")
+        return join_salted(self.read().where(in_range), touched.distinct(), touched.columns, "left_semi")
 
     def apply(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Insert or replace the rows of ``changes``, one per key, and remove those flagged as ``deleted``.

@@ -9,7 +9,7 @@ from parcelworks import clock, vocabulary
 from parcelworks.functions.columns import is_true
 from parcelworks.functions.times import later_by_more_than, moment, on_day
 from parcelworks.operators.concurrency import run_together
-from parcelworks.operators.joins import join_skewed
+from parcelworks.operators.joins import join_salted
 from parcelworks.sinks.keyed import DELETED, KeyedTable
 from parcelworks.sources.schemas import FLAG, ID, STORED_ORDER, TEXT, TIME, columns_of, record
 from parcelworks.sources.tables import read_table
@@ -34,7 +34,7 @@ def measure_waits(marks: DataFrame) -> DataFrame:
     """Per request that was ``sent`` to shipping: when it first was, and the first other mark at or after that."""
     starts = marks.where("sent").groupBy("sr_id").agg(F.min("created_at").alias("waiting_since"))
     progress = F.when(~F.col("sent") & (F.col("created_at") >= F.col("waiting_since")), F.col("created_at"))
-    return join_skewed(marks, starts, ["sr_id"]).groupBy("sr_id", "waiting_since").agg(
+    return join_salted(marks, starts, ["sr_id"]).groupBy("sr_id", "waiting_since").agg(
         F.min(progress).alias("resolved_at")
     )
 
@@ -83,7 +83,7 @@ def stream_stuck_alerts(
         alerts.replace(alerts.read(), overdue_waits(waits.read(), run_time or clock.now(), patience))
 
     def remember(batch: DataFrame, batch_id: int) -> None:
-        timed = join_skewed(batch, waits.rows_for(batch.select("sr_id")), ["sr_id"], "left")
+        timed = join_salted(batch, waits.rows_for(batch.select("sr_id")), ["sr_id"], "left")
         relevant = timed.where(~is_true(F.col("created_at") > F.col("resolved_at")))
         marks.apply(relevant.select(batch.columns).distinct(), batch_id)
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType
 from parcelworks import clock
 from parcelworks.functions.columns import is_true
 from parcelworks.functions.times import moment, span, time_cell
-from parcelworks.operators.joins import join_skewed
+from parcelworks.operators.joins import join_salted
 from parcelworks.operators.sets import union_all
 from parcelworks.plans.reports.pickups import STANDARD_POLICY, PickupPolicy
 from parcelworks.sinks.keyed import KeyedTable
@@ -60,7 +60,7 @@ def never_sighted(shipments: DataFrame, sightings: DataFrame) -> DataFrame:
     probes = shipments.withColumn("cell", time_cell("created_at", HANDOVER_TIME))
     created_at = F.col("created_at")
     sighted = (F.col("last_seen") >= created_at) | (F.col("first_seen") <= created_at + span(HANDOVER_TIME))
-    compared = join_skewed(join_skewed(probes, own_cell, key, "left"), next_cell, key, "left")
+    compared = join_salted(probes, own_cell.join(next_cell, key, "full"), key, "left")
     return compared.where(~is_true(sighted)).select(*shipments.columns)
 
 

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from parcelworks.operators.frequent import heavy_items
 from parcelworks.plans.estimates import screening, sketches
 from tests.support import at, open_tables, rows_of
 
@@ -71,7 +72,7 @@ def test_heavy_scan_sources(spark, dirty_dir):
 
 def test_heavy_items_among_far_more_values_than_a_sketch_holds(spark):
     item = "CASE WHEN id % 3 = 1 THEN -1 WHEN id % 99 = 0 THEN -2 WHEN id % 201 = 2 THEN -3 ELSE id END AS item"
-    heavy = rows_of(sketches.heavy_items(spark.range(0, 600_000, 1, 20).selectExpr(item), ["item"], share=0.01))
+    heavy = rows_of(heavy_items(spark.range(0, 600_000, 1, 20).selectExpr(item), ["item"], share=0.01))
     assert heavy == [("item", "-1", pytest.approx(200_000, abs=750)), ("item", "-2", pytest.approx(6061, abs=750))]
 
 

@@ -11,7 +11,7 @@ from parcelworks.functions.columns import nulls_last
 from parcelworks.operators import sequences
 from parcelworks.operators.asof import join_as_of
 from parcelworks.operators.bloom import blocks_for, build_filter, certainly_absent
-from parcelworks.operators.joins import join_skewed
+from parcelworks.operators.joins import join_salted, join_skewed
 from parcelworks.operators.partitioning import clustered_by
 from parcelworks.operators.picks import first_per_key, latest_per_key
 from parcelworks.operators.quantiles import with_first_position
@@ -95,6 +95,16 @@ def test_hot_join_key_is_split_even_between_two_aggregates(spark):
         assert rows_of(split) == rows_of(plain)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_spreads_hot_and_null_keys_without_adaptive_execution(spark, how):
+    rows = spark.range(12_000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id")
+    other = spark.range(0, 6000).selectExpr("id - id % 2 AS key", "id AS match")
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = rows_of(join_salted(rows, other, ["key"], how).withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in joined] == rows_of(rows.join(other, "key", how))
+    assert max(Counter(row[-1] for row in joined).values()) < len(joined) / 4
+
+
 def test_join_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError):
         join_skewed(spark.range(1), spark.range(1).selectExpr("cast(id as int) as id"), ["id"])
