@@ -6,6 +6,7 @@ A job's options are its keyword parameters, so the two can never disagree.
 import argparse
 import dataclasses
 import inspect
+import itertools
 import json
 import logging
 import types
@@ -13,6 +14,8 @@ from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
 from typing import Any, get_args, get_origin
 
+from pyspark.errors import AnalysisException
+
 from parcelworks import storage
 from parcelworks.catalog import Job, all_jobs
 from parcelworks.errors import JobError
@@ -71,11 +74,13 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     def parse(text: str) -> Any:
         try:
             return convert(text, get_args(first_choice)[0] if many else hint)
-        except (TypeError, ValueError) as error:
+        except (TypeError, ValueError, JobError) as error:
             raise argparse.ArgumentTypeError(str(error)) from error
 
     if dataclasses.is_dataclass(first_choice):
         note = f"JSON object with {', '.join(field.name for field in dataclasses.fields(first_choice))}"
+    elif hint is timedelta:
+        note = f"seconds; default: {parameter.default.total_seconds():g}"
     else:
         note = "" if required or parameter.default is None else "default: %(default)s"
     parser.add_argument(
@@ -83,12 +88,24 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     )
 
 
+def _overview(jobs: Mapping[str, Job]) -> str:
+    """Every job's name and purpose, under the name of its package."""
+    lines = []
+    for package, members in itertools.groupby(jobs.values(), lambda job: job.__module__.split(".")[-2]):
+        lines += ["", f"{package}:", *(f"  {job.__name__:<30} {job.__doc__.splitlines()[0]}" for job in members)]
+    return "\n".join(lines)
+
+
 def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="parcelworks", description="Run one job over a parcel carrier's stores.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in sorted(jobs.items()):
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+    parser = argparse.ArgumentParser(
+        prog="parcelworks",
+        description="Run one job over a parcel carrier's stores.",
+        epilog=_overview(jobs),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB", help="one of the jobs below")
+    for name, job in jobs.items():
+        command = commands.add_parser(name, description=inspect.getdoc(job))
         command.add_argument("--input-dir", required=True, help="folder that holds the input tables")
         command.add_argument("--output-dir", required=True, help="folder in which the job keeps a folder of its own")
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
@@ -111,7 +128,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             jobs[name](spark, input_dir, output_dir, **settings)
         else:
             write_table(jobs[name](spark, input_dir, **settings), storage.job_folder(spark, output_dir, name))
-    except JobError as error:
+    except (JobError, AnalysisException) as error:
         log.error("%s failed: %s", name, error)
         return 1
     finally:

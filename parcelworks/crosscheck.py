@@ -4,12 +4,22 @@ Each file states what a job returns at its preset settings, in the most direct w
 to scale. The tests compare the Spark results with it.
 """
 
-from pathlib import Path
+from collections.abc import Iterator
+from functools import cache
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 
-_PACKAGE = Path(__file__).parent
+
+def _files_below(folder: Traversable) -> Iterator[Traversable]:
+    for entry in folder.iterdir():
+        yield from _files_below(entry) if entry.is_dir() else [entry]
+
+
+@cache
+def _sql_files() -> dict[str, Traversable]:
+    return {file.name: file for file in _files_below(files(__package__)) if file.name.endswith(".sql")}
 
 
 def plain_sql(result: str) -> str:
     """The statement that computes the named result."""
-    (path,) = _PACKAGE.rglob(f"{result}.sql")
-    return path.read_text(encoding="utf-8")
+    return _sql_files()[f"{result}.sql"].read_text(encoding="utf-8")

@@ -1,12 +1,14 @@
 """The ways in which a job refuses to go on."""
 
+from datetime import date
+
 
 class JobError(RuntimeError):
     """A job could not produce a result that can be trusted."""
 
 
 class InputError(JobError):
-    """An input is missing or unreadable, or lacks the declared columns and types."""
+    """An input is missing, unreadable or not as declared, or the settings contradict each other."""
 
 
 class CountMismatch(JobError):
@@ -17,6 +19,12 @@ class EmptyReport(JobError):
     """A report that always has rows on a normal day came out empty."""
 
 
+def check_period(first: date, last: date) -> None:
+    """Stop the job if a period ends before it begins, which would look like a period without data."""
+    if last < first:
+        raise InputError(f"the period from {first} through {last} ends before it begins")
+
+
 def check_count(what: str, expected: int, actual: int) -> None:
     """Stop the job unless two row counts agree."""
     if expected != actual:

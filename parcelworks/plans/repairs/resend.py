@@ -21,9 +21,10 @@ from parcelworks.vocabulary import IN_HOUSE_CLIENT
 _FATAL_DEFECTS = ("too_few_fields", "empty_field", "bad_request_id")
 
 # Fields that the event service expects to be present, and that a replayed event leaves null.
-UNUSED_ENTITY_FIELDS = ("active", "referenceIdVersion", "externalEntityIdentifier")
 UNUSED_EVENT_FIELDS = (
-    *UNUSED_ENTITY_FIELDS,
+    "active",
+    "referenceIdVersion",
+    "externalEntityIdentifier",
     "bookingId",
     "bundleId",
     "requestId",
@@ -36,7 +37,9 @@ UNUSED_EVENT_FIELDS = (
     "enterprise",
 )
 UNUSED_TRACKING_FIELDS = (
-    *UNUSED_ENTITY_FIELDS,
+    "active",
+    "referenceIdVersion",
+    "externalEntityIdentifier",
     "orchestratorTaskId",
     "location",
     "trackingAttributes",

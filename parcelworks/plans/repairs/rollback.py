@@ -82,10 +82,9 @@ def apply_status_changes(requests: DataFrame, changes: DataFrame) -> DataFrame:
 def split_events(events: DataFrame, changes: DataFrame, status: str) -> tuple[DataFrame, DataFrame]:
     """The events to keep, and those with ``status`` of the changed requests. Other statuses are never shuffled."""
     has_status = F.col("status").eqNullSafe(status)
-    spared, removed = (
-        join_salted(events.where(has_status), changes, ["sr_id"], how).select(*events.columns)
-        for how in ("left_anti", "left_semi")
-    )
+    changed = changes.select("sr_id", F.lit(True).alias("remove"))
+    judged = materialize(join_salted(events.where(has_status), changed, ["sr_id"], "left"))
+    spared, removed = (judged.where(fate).select(*events.columns) for fate in ("remove is null", "remove"))
     return events.where(~has_status).unionByName(spared), removed
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks import clock
+from parcelworks.errors import check_period
 from parcelworks.functions.columns import nulls_last
 from parcelworks.functions.statuses import direction
 from parcelworks.functions.times import moment
@@ -78,6 +79,9 @@ class Cohort:
     forward_types: Sequence[str] = (LARGE_FORWARD,)
     reverse_types: Sequence[str] = (LARGE_REVERSE,)
 
+    def __post_init__(self) -> None:
+        check_period(self.first_day, self.last_day)
+
     @property
     def edition(self) -> str:
         return edition_path(period=f"{self.first_day}_{self.last_day}")

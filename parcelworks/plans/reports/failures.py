@@ -40,7 +40,17 @@ UNRECOVERED_HEADER = {
     "return_location_code": "Return_location_code",
     "return_pincode": "Return_pincode",
 }
-DETAILS_HEADER = {"tracking_id": "TrackingId", "service_code": "ServiceCode", **{name: name for name in ROUTE_COLUMNS}}
+DETAILS_HEADER = {
+    "tracking_id": "TrackingId",
+    "service_code": "ServiceCode",
+    "service_leg": "service_leg",
+    "client_reference_id": "client_reference_id",
+    "source_location_code": "source_location_code",
+    "source_pincode": "source_pincode",
+    "destination_pincode": "destination_pincode",
+    "return_location_code": "return_location_code",
+    "return_pincode": "return_pincode",
+}
 
 
 def lost_bookings(failures: DataFrame, index: DataFrame) -> DataFrame:

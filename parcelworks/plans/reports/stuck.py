@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelworks import clock
+from parcelworks.errors import check_period
 from parcelworks.functions.times import in_days_before, in_period, moment
 from parcelworks.operators.picks import latest_per_key
 from parcelworks.sinks.reports import CsvFormat, publish_report
@@ -88,6 +89,7 @@ def stuck_requests_backfill(
     days: int = 7,
 ) -> DataFrame:
     """Rebuild the stuck counts of a range of past mornings from the event history, replacing only those dates."""
+    check_period(first, last)
     requests, events = read_tables(spark, input_dir, "requests", "tracking_events")
     counts = count_stuck_by_morning(requests, events, first, last, status, days)
     folder = job_folder(spark, output_dir, "stuck_requests_backfill")

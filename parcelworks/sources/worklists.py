@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from parcelworks.errors import InputError
 from parcelworks.functions.columns import is_true
 from parcelworks.functions.text import parse_id
 from parcelworks.functions.times import parse_clock_text
@@ -114,7 +115,7 @@ def read_listed_ids(
 ) -> DataFrame:
     """The distinct tracking ids to work on: the literal ``ids``, those in ``files``, or the landed id lists."""
     if ids is not None and files is not None:
-        raise ValueError("give the ids either as files or as a list")
+        raise InputError("give the ids either as files or as a list")
     if ids is not None:
         listed = local_table(spark, ({"tracking_id": tracking_id} for tracking_id in ids), IDS.schema)
     elif files is not None:

@@ -59,7 +59,7 @@ def stream_event_ingest(
     accepted = F.col("route") == "accepted"
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        distinct, days = batch.distinct(), on_days_of(batch)
+        distinct, days = batch.distinct(), on_days_of(batch, batch_id)
         run_together(
             spark,
             lambda: append_new(distinct.where(accepted), f"{folder}/accepted", ["event_id"], ["day"], among=days),
@@ -97,7 +97,7 @@ def stream_hub_hourly_scans(
     hours = KeyedTable(spark, f"{folder}/hours", HUB_HOURS, hour_key)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        days = on_days_of(batch)
+        days = on_days_of(batch, batch_id)
         append_new(batch.distinct(), f"{folder}/scans", scan_key, ["day"], among=days)
         stored = read_stored(spark, f"{folder}/scans", scans.schema).where(days)
         touched = join_skewed(stored, batch.select(hour_key).distinct(), hour_key, "left_semi")

@@ -74,6 +74,6 @@ def run_stream(rows: DataFrame, folder: str, pace: Pace, handle: Callable[[DataF
     return handled.is_set()
 
 
-def on_days_of(batch: DataFrame) -> Column:
-    """A filter for the days that occur in a batch, which lets a table kept by day skip all others."""
-    return F.col("day").isin(batch.agg(F.collect_set("day")).first()[0])
+def on_days_of(batch: DataFrame, batch_id: int) -> Column:
+    """A filter that lets a table kept by day skip the days that a batch lacks. For the first batch there are none."""
+    return F.col("day").isin(batch.agg(F.collect_set("day")).first()[0]) if batch_id else F.lit(True)

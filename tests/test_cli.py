@@ -1,5 +1,10 @@
 import json
+import os
+import shutil
+import subprocess
+import sys
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -32,6 +37,13 @@ def test_every_job_explains_itself(capsys):
         assert job.__doc__.split()[0] in capsys.readouterr().out
 
 
+def test_the_package_starts_from_a_zip_file(tmp_path):
+    archive = shutil.make_archive(str(tmp_path / "package"), "zip", Path(cli.__file__).parents[1], "parcelworks")
+    command = [sys.executable, "-m", "parcelworks", "--help"]
+    listing = subprocess.check_output(command, cwd=tmp_path, env=os.environ | {"PYTHONPATH": archive}, text=True)
+    assert all(name in listing for name in all_jobs())
+
+
 def test_options_take_their_parameters_types():
     options = parse(
         "missing_downstream", "--carriers", "1", "2", "--since", "2023-06-09 21:00", "--run-date", "2023-08-21"
@@ -53,6 +65,7 @@ def test_options_take_their_parameters_types():
         ["exhausted_pickups", "--policy", '{"exempt": []}'],
         ["exhausted_pickups", "--policy", '{"exempt_merchants": "M1"}'],
         ["billing_report", "--cohort", '{"first_day": "2023-08-01"}'],
+        ["billing_report", "--cohort", '{"first_day": "2023-08-15", "last_day": "2023-08-01"}'],
     ],
 )
 def test_bad_options_are_refused(arguments):
@@ -75,3 +88,4 @@ def test_a_plain_result_is_stored_and_scratch_is_removed(spark, run, dirty_dir,
 
 def test_a_failed_job_gives_an_exit_code(run, store):
     assert run("unrecovered_failures", store(), "--client", "C1") == 1
+    assert run("stuck_requests", f"{store()}/nowhere") == 1
