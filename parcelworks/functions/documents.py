@@ -85,11 +85,11 @@ class Json:
         return F.expr(f"{self._as('variant')} is not null")
 
     def is_object(self) -> Column:
-        return F.expr(f"{self._as('struct< >')} is not null")
+        return F.expr(f"{self._as('struct<>')} is not null")
 
     def has_keys(self) -> Column:
         """Whether this is an object with at least one key, declared or not."""
-        return F.expr(f"(size({self._as('map<string, struct< > >')}) > 0) is true")
+        return F.expr(f"(size({self._as('map<string, struct<>>')}) > 0) is true")
 
     def elements(self) -> Column:
         """An array's elements, still as variants; null for anything else."""

@@ -15,13 +15,12 @@ import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from parcelworks.functions.columns import ColumnOrName, column, sort_key
 from parcelworks.operators.joins import join_null_safe
-from parcelworks.operators.lineage import materialize_counted
+from parcelworks.operators.lineage import materialize_counted, materialize_measured
 
 # A slice's size is the table's size divided by at most MAX_SLICES. So the sample (DRAWS_PER_SLICE rows per slice) and
 # the broadcast cuts and carries (one each per slice) are bounded however large the table is.
@@ -122,22 +121,22 @@ def next_row(*fields: str) -> Measure:
     )
 
 
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], slice_rows: int) -> pa.Table:
+def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], slice_rows: int) -> DataFrame:
     """The sorted ``_cuts`` of every group that is larger than a slice, from a sample drawn by hash."""
     drawn = rows.where(F.pmod(F.xxhash64(*keys, *order), F.lit(math.ceil(slice_rows / DRAWS_PER_SLICE))) == 0)
-    draws = drawn.groupBy(*keys).agg(F.sort_array(F.collect_list(sort_key(*order))).alias("_draws"))
+    draws = drawn.groupBy(*keys).agg(F.sort_array(F.collect_set(sort_key(*order))).alias("_draws"))
     cuts = f"filter(_draws, (draw, number) -> number > 0 and number % {DRAWS_PER_SLICE} = 0) as _cuts"
-    return draws.where(F.size("_draws") > DRAWS_PER_SLICE).selectExpr(*keys, cuts).toArrow()
+    return draws.where(F.size("_draws") > DRAWS_PER_SLICE).selectExpr(*keys, cuts)
 
 
-def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], cuts: pa.Table) -> DataFrame:
+def _with_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], cuts: DataFrame, most_cuts: int
+) -> DataFrame:
     """Add ``_slice``: the number of the group's cuts at or before the row, and whether the group ``_is_cut`` at all."""
-    known = F.broadcast(rows.sparkSession.createDataFrame(cuts))
-    sliced = join_null_safe(rows, known, keys, "left").withColumns(
+    sliced = join_null_safe(rows, F.broadcast(cuts), keys, "left").withColumns(
         {"_place": sort_key(*order), "_is_cut": F.isnotnull("_cuts"), "_slice": F.lit(0)}
     )
     # The cuts are counted one bit at a time, so that a hot group's rows don't each scan all of them.
-    most_cuts = max(map(len, cuts["_cuts"]))
     for step in (2**bit for bit in reversed(range(most_cuts.bit_length()))):
         passed = f"get(_cuts, _slice + {step - 1}) <= _place"
         sliced = sliced.withColumn("_slice", F.expr(f"_slice + if({passed}, {step}, 0)"))
@@ -186,6 +185,9 @@ def in_sequence(
     rows, count = materialize_counted(rows)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slice_rows = max(min_slice_rows, math.ceil(count / min(partitions * SLICES_PER_PARTITION, MAX_SLICES)))
-    if count > slice_rows and (cuts := _choose_cuts(rows, keys, order, slice_rows)).num_rows:
-        return _stitched(_with_slices(rows, keys, order, cuts), keys, order, measures).select(*columns)
+    if count > slice_rows:
+        cuts, found = materialize_measured(_choose_cuts(rows, keys, order, slice_rows), most=F.max(F.size("_cuts")))
+        if found["most"]:
+            sliced = _with_slices(rows, keys, order, cuts, found["most"])
+            return _stitched(sliced, keys, order, measures).select(*columns)
     return _windowed(rows, keys, order, measures).select(*columns)

@@ -18,6 +18,8 @@ from parcelworks.sources.worklists import BACKFILL, LINE_COLUMNS, REPLAY, read_l
 from parcelworks.storage import job_folder
 from parcelworks.vocabulary import IN_HOUSE_CLIENT
 
+# The client name under which the on-call team sends statuses.
+ON_CALL = "oncall"
 _FATAL_DEFECTS = ("too_few_fields", "empty_field", "bad_request_id")
 
 # Fields that the event service expects to be present, and that a replayed event leaves null.
@@ -179,13 +181,22 @@ def build_replays(
     return commands, rejected
 
 
+def queue_backfills(commands: DataFrame, output_dir: str | None, client: str = ON_CALL) -> None:
+    queue_commands(commands, output_dir, BACKFILL.kind, {"X-Client-Id": client})
+
+
+def queue_replays(commands: DataFrame, output_dir: str | None, event: DispatchEvent = READY_TO_DISPATCH) -> None:
+    addressed = commands.withColumn("entity_key", F.col("sr_id").cast("string"))
+    queue_commands(addressed, output_dir, REPLAY.kind, event.headers(F.col("message_id")))
+
+
 def status_backfill_commands(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
     *,
     files: Sequence[str] | None = None,
-    client: str = "oncall",
+    client: str = ON_CALL,
     run_time: datetime | None = None,
     run_id: str = DEFAULT_RUN_ID,
 ) -> DataFrame:
@@ -194,7 +205,7 @@ def status_backfill_commands(
     commands, rejected = build_backfills(lines, client, run_time or clock.now(), run_id)
     run_together(
         spark,
-        lambda: queue_commands(commands, output_dir, BACKFILL.kind, {"X-Client-Id": client}),
+        lambda: queue_backfills(commands, output_dir, client),
         lambda: quarantine_lines(rejected, job_folder(spark, output_dir, "status_backfill_commands")),
     )
     return commands
@@ -213,10 +224,9 @@ def dispatch_replay_commands(
     """Queue a ready-to-dispatch event for each line of request id and merchant reference; quarantine bad lines."""
     lines = read_lines(spark, input_dir, REPLAY, files)
     commands, rejected = build_replays(lines, event, run_time or clock.now(), run_id)
-    addressed = commands.withColumn("entity_key", F.col("sr_id").cast("string"))
     run_together(
         spark,
-        lambda: queue_commands(addressed, output_dir, REPLAY.kind, event.headers(F.col("message_id"))),
+        lambda: queue_replays(commands, output_dir, event),
         lambda: quarantine_lines(rejected, job_folder(spark, output_dir, "dispatch_replay_commands")),
     )
     return commands

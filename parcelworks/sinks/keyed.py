@@ -64,7 +64,7 @@ class KeyedTable:
     def rows_for(self, touched: DataFrame) -> DataFrame:
         """The stored rows that agree with some row of ``touched`` in all of its columns.
 
-        Ids rise with time, so the range of a batch's ids lets Parquet statistics rule out most of the stored files.
+        Where ids rise with time, the range of a batch's ids lets Parquet statistics rule out most stored files.
         """
         if not self.exists():
             return self.read()
@@ -92,11 +92,7 @@ class KeyedTable:
 
     def replace(self, old: DataFrame, new: DataFrame, batch_id: int | None = None) -> None:
         """Put the rows ``new`` in place of the stored rows ``old``, writing only what differs."""
-        before, after = (
-            rows.select(
-                *self.keys, F.struct(*(name for name in self.schema.names if name not in self.keys)).alias(side)
-            )
-            for side, rows in (("before", old), ("after", new))
-        )
+        values = F.struct(*(name for name in self.schema.names if name not in self.keys))
+        before, after = old.select(*self.keys, values.alias("before")), new.select(*self.keys, values.alias("after"))
         differing = before.join(after, list(self.keys), "full").where(~F.col("before").eqNullSafe(F.col("after")))
         self.apply(differing.select(*self.keys, "after.*", F.col("after").isNull().alias(DELETED)), batch_id)

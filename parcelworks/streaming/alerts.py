@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from parcelworks import clock, vocabulary
 from parcelworks.functions.columns import is_true
 from parcelworks.functions.times import later_by_more_than, moment, on_day
-from parcelworks.operators.concurrency import run_together
 from parcelworks.operators.joins import join_salted
 from parcelworks.sinks.keyed import DELETED, KeyedTable
 from parcelworks.sources.schemas import FLAG, ID, STORED_ORDER, TEXT, TIME, columns_of, record
@@ -30,13 +29,27 @@ OFF_WATCH_STATUSES = (
 )
 
 
+def _with_wait_start(marks: DataFrame) -> DataFrame:
+    starts = marks.where("sent").groupBy("sr_id").agg(F.min("created_at").alias("waiting_since"))
+    return join_salted(marks, starts, ["sr_id"], "left")
+
+
+def lasting_marks(marks: DataFrame) -> DataFrame:
+    """Of the times at which requests were ``sent`` to shipping or made other progress, those that can ever matter.
+
+    A late event can only move a wait's start and end back. So everything before the start is kept, and of the rest just
+    the first mark of each kind.
+    """
+    own_group = F.when(~is_true(F.col("created_at") >= F.col("waiting_since")), F.col("created_at"))
+    firsts = _with_wait_start(marks).groupBy("sr_id", "sent", own_group).agg(F.min("created_at").alias("created_at"))
+    return firsts.select(*marks.columns)
+
+
 def measure_waits(marks: DataFrame) -> DataFrame:
     """Per request that was ``sent`` to shipping: when it first was, and the first other mark at or after that."""
-    starts = marks.where("sent").groupBy("sr_id").agg(F.min("created_at").alias("waiting_since"))
-    progress = F.when(~F.col("sent") & (F.col("created_at") >= F.col("waiting_since")), F.col("created_at"))
-    return join_salted(marks, starts, ["sr_id"]).groupBy("sr_id", "waiting_since").agg(
-        F.min(progress).alias("resolved_at")
-    )
+    since_start = _with_wait_start(marks).where("created_at >= waiting_since")
+    progress = F.when(~F.col("sent"), F.col("created_at"))
+    return since_start.groupBy("sr_id", "waiting_since").agg(F.min(progress).alias("resolved_at"))
 
 
 def overdue_waits(waits: DataFrame, now: datetime, patience: timedelta) -> DataFrame:
@@ -69,9 +82,8 @@ def stream_stuck_alerts(
 ) -> DataFrame:
     """Keep an alert for each request without progress within ``patience`` of being sent to shipping.
 
-    The waits are held against the clock, or ``run_time``, after every batch and in a run without any, so a request
-    that falls silent is still noticed. A late event can only move a wait's start and end back, so of a request's
-    events only those up to the end of its wait are remembered.
+    The waits are held against the clock, or ``run_time``, after every batch and when none arrives, so a request
+    that falls silent is still noticed.
     """
     folder = job_folder(spark, output_dir, "stream_stuck_alerts")
     events = read_stream(spark, input_dir, "tracking_events", pace).dropna(subset="status")
@@ -82,17 +94,16 @@ def stream_stuck_alerts(
     def update_alerts() -> None:
         alerts.replace(alerts.read(), overdue_waits(waits.read(), run_time or clock.now(), patience))
 
-    def remember(batch: DataFrame, batch_id: int) -> None:
-        timed = join_salted(batch, waits.rows_for(batch.select("sr_id")), ["sr_id"], "left")
-        relevant = timed.where(~is_true(F.col("created_at") > F.col("resolved_at")))
-        marks.apply(relevant.select(batch.columns).distinct(), batch_id)
-
     def update(batch: DataFrame, batch_id: int) -> None:
-        waits.apply(measure_waits(marks.rows_for(batch.select("sr_id")).unionByName(batch)), batch_id)
-        run_together(spark, lambda: remember(batch, batch_id), update_alerts)
-
-    if not run_stream(new_marks, folder, pace, update):
+        lasting = lasting_marks(marks.rows_for(batch.select("sr_id")).unionByName(batch)).persist()
+        try:
+            marks.apply(lasting, batch_id)
+            waits.apply(measure_waits(lasting), batch_id)
+        finally:
+            lasting.unpersist()
         update_alerts()
+
+    run_stream(new_marks, folder, pace, update, when_idle=update_alerts)
     return alerts.read()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parcelworks.functions.columns import first_label
 from parcelworks.functions.times import hour_start, later_by_more_than
 from parcelworks.operators.concurrency import run_together
-from parcelworks.operators.joins import join_skewed
+from parcelworks.operators.joins import join_salted
 from parcelworks.operators.picks import latest_where
 from parcelworks.operators.sets import union_all
 from parcelworks.sinks.keyed import KeyedTable
@@ -100,7 +100,7 @@ def stream_hub_hourly_scans(
         days = on_days_of(batch, batch_id)
         append_new(batch.distinct(), f"{folder}/scans", scan_key, ["day"], among=days)
         stored = read_stored(spark, f"{folder}/scans", scans.schema).where(days)
-        touched = join_skewed(stored, batch.select(hour_key).distinct(), hour_key, "left_semi")
+        touched = join_salted(stored, batch.select(hour_key).distinct(), hour_key, "left_semi")
         counts = touched.groupBy(hour_key).agg(F.count("*").alias("scans"), F.count_distinct("sr_id").alias("parcels"))
         hours.apply(counts, batch_id)
 

@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelworks import clock
 from parcelworks.functions.payloads import fingerprint
 from parcelworks.operators.concurrency import run_together
+from parcelworks.plans.repairs import resend
+from parcelworks.plans.repairs.delivered import MARK_DELIVERED, build_deliveries
 from parcelworks.plans.repairs.validation import inspect_lines
 from parcelworks.sinks.keyed import KeyedTable
 from parcelworks.sinks.ledgers import quarantine_lines
+from parcelworks.sinks.outbox import queue_commands
 from parcelworks.sinks.tables import append_new, read_stored, replace_partitions
 from parcelworks.sources.schemas import DAY, ID, TEXT, TIME, record
-from parcelworks.sources.worklists import WORK_LISTS
+from parcelworks.sources.worklists import WORK_LISTS, id_lines
 from parcelworks.storage import job_folder
 from parcelworks.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 from parcelworks.vocabulary import PUSH_WORDS
@@ -76,10 +80,28 @@ def stream_push_audit(
     return counts.read()
 
 
+def _queue_as_commands(repairs: DataFrame, output_dir: str | None, responsible: str) -> None:
+    """A repair's arguments are a clean line of its kind. With no place in a file, they alone decide its id."""
+    lines = repairs.selectExpr("0L as line_id", "kind", "'' as file_name", "arguments as line")
+    now, run_id = clock.now(), "stream"
+    queue_commands(build_deliveries(id_lines(lines), responsible, now, run_id), output_dir, MARK_DELIVERED)
+    resend.queue_backfills(resend.build_backfills(lines, resend.ON_CALL, now, run_id)[0], output_dir)
+    resend.queue_replays(resend.build_replays(lines, resend.READY_TO_DISPATCH, now, run_id)[0], output_dir)
+
+
 def stream_command_outbox(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    responsible: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Queue the repairs in work lists as operators drop them in, never the same one twice even if files overlap."""
+    """Queue the repairs in work lists as operators drop them in, never the same one twice even if files overlap.
+
+    Given the party that is ``responsible``, each repair is also built into a command for ``command_delivery`` to send.
+    An id list then means "mark as delivered".
+    """
     folder = job_folder(spark, output_dir, "stream_command_outbox")
     lines = read_stream(spark, input_dir, "input_lines", pace).where(F.col("kind").isin(*WORK_LISTS))
 
@@ -90,6 +112,8 @@ def stream_command_outbox(
             lambda: append_new(repairs, f"{folder}/outbox", ["command_id"]),
             lambda: quarantine_lines(malformed, folder),
         )
+        if responsible:
+            _queue_as_commands(repairs, output_dir, responsible)
 
     run_stream(lines, folder, pace, queue)
     return read_stored(spark, f"{folder}/outbox", QUEUED_REPAIRS)

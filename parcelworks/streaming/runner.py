@@ -36,7 +36,9 @@ def read_stream(spark: SparkSession, input_dir: str, name: str, pace: Pace) -> D
     if storage.exists(spark, path) and not storage.is_folder(spark, path):
         # A file stream takes folders and patterns, so a table that is one file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", pace.max_files).parquet(path)
+    # By default Spark ignores a file dated a week before the newest one, as a late copy may well be.
+    reader = spark.readStream.options(maxFilesPerTrigger=pace.max_files, maxFileAge="36500d")
+    return reader.schema(TABLES[name]).parquet(path)
 
 
 @contextmanager
@@ -52,26 +54,40 @@ def _state_off_heap(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_STATE_STORE_SETTING)
 
 
-def run_stream(rows: DataFrame, folder: str, pace: Pace, handle: Callable[[DataFrame, int], None]) -> bool:
+def run_stream(
+    rows: DataFrame,
+    folder: str,
+    pace: Pace,
+    handle: Callable[[DataFrame, int], None],
+    when_idle: Callable[[], None] | None = None,
+) -> None:
     """Pass each micro-batch of ``rows`` and its number to ``handle``; of an aggregate, only the changed keys.
 
-    Returns whether there was any batch. After a stop the last one may be passed again.
+    After a stop the last batch may be passed again. ``when_idle`` is for work that time alone can cause. It is called,
+    never during a batch, after a run or an interval of the pace in which nothing arrived.
     """
-    handled = threading.Event()
+    one_at_a_time, handled = threading.Lock(), threading.Event()
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        handle(batch, batch_id)
-        handled.set()
+        with one_at_a_time:
+            handle(batch, batch_id)
+            handled.set()
 
-    trigger = {"processingTime": f"{pace.every.total_seconds()} seconds"} if pace.every else {"availableNow": True}
+    seconds = pace.every.total_seconds() if pace.every else None
+    trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
     with _state_off_heap(rows.sparkSession):
         query = writer.start(checkpointLocation=f"{folder}/checkpoint")
     try:
-        query.awaitTermination()
+        running = True
+        while running:
+            running = query.awaitTermination(seconds) is False
+            with one_at_a_time:
+                if when_idle and not handled.is_set():
+                    when_idle()
+                handled.clear()
     finally:
         query.stop()
-    return handled.is_set()
 
 
 def on_days_of(batch: DataFrame, batch_id: int) -> Column:

@@ -64,6 +64,12 @@ def test_measures_equal_plain_windows_when_groups_are_cut(skewed, keys):
     assert Counter(map(tuple, sliced.collect())) == Counter(map(tuple, plain.collect()))
 
 
+def test_cuts_keep_their_order_across_a_daylight_saving_gap(spark):
+    seconds = spark.range(10_800).selectExpr("id", "TIMESTAMP_NTZ '2023-03-12 01:00' + id * INTERVAL 1 SECOND AS time")
+    numbered = sequences.in_sequence(seconds, [], ["time"], min_slice_rows=100, place=sequences.position())
+    assert numbered.where("place != id + 1").isEmpty()
+
+
 def test_one_group_is_windowed_by_all_tasks(spark):
     with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = sequences.in_sequence(

@@ -1,6 +1,7 @@
 """Every job that has plain SQL beside it returns what that SQL returns."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -42,10 +43,23 @@ def sql_of(job: Job) -> str:
     return getattr(inspect.getmodule(job), f"{job.__name__.upper()}_SQL", None) or plain_sql(job.__name__)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, dirty_dir):
+    """The selected jobs' comparisons, running a few at a time since one small job keeps only one core busy."""
+
+    def compare(name: str) -> int:
+        result = getattr(presets, name, JOBS[name])(spark, dirty_dir)
+        return assert_matches_sql(result, open_tables(dirty_dir), sql_of(JOBS[name]))
+
+    selected = [test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_job_matches_its_sql(spark, dirty_dir, name):
-    result = getattr(presets, name, JOBS[name])(spark, dirty_dir)
-    assert assert_matches_sql(result, open_tables(dirty_dir), sql_of(JOBS[name])) > 0
+def test_job_matches_its_sql(comparisons, name):
+    assert comparisons[name].result() > 0
 
 
 def test_every_sql_file_lies_beside_its_job():

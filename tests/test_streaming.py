@@ -1,5 +1,6 @@
 """The streaming jobs give the batch answer for any arrival order, and survive being stopped."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from parcelworks.catalog import all_jobs
 from parcelworks.crosscheck import plain_sql
 from parcelworks.presets import RUN_DATE, RUN_TIME
+from parcelworks.sinks.outbox import read_outbox
 from parcelworks.sources.schemas import TABLES
 from parcelworks.streaming import runner
 from parcelworks.streaming.alerts import stream_stuck_alerts
@@ -40,13 +42,13 @@ STREAMS = {
 def stop_after_writing(last_batch: int):
     """A ``run_stream`` that dies after a batch's writes but before Spark records the batch as done."""
 
-    def run_stream(rows, folder, pace, handle):
+    def run_stream(rows, folder, pace, handle, **more):
         def handle_then_die(batch, batch_id):
             handle(batch, batch_id)
             if batch_id == last_batch:
                 raise RuntimeError("stopped by the test")
 
-        return runner.run_stream(rows, folder, pace, handle_then_die)
+        return runner.run_stream(rows, folder, pace, handle_then_die, **more)
 
     return run_stream
 
@@ -127,6 +129,36 @@ def test_work_list_that_arrives_twice_is_queued_and_quarantined_once(spark, tmp_
     assert [(row["line"], row["reason"]) for row in quarantined] == [("5.00E+09,R", "bad_request_id")]
 
 
+def test_streamed_repairs_become_commands_once_whatever_file_they_are_in(spark, tmp_path, out):
+    lines = {"ids": "T", "backfill": "T,7,2023-08-01,delivered", "replay": "7,R"}
+    for first_id in (1, 50):
+        add_file(tmp_path, "input_lines", [lines_of(kind, line, first_id=first_id)[0] for kind, line in lines.items()])
+    stream_command_outbox(spark, str(tmp_path), str(out), responsible="OPS", pace=Pace(max_files=1))
+    queued = rows_of(read_outbox(spark, str(out)), "kind", "entity_key")
+    assert queued == [("backfill", "T"), ("mark_delivered", "T"), ("replay", "7")]
+
+
+def test_file_with_an_old_date_is_not_ignored(spark, tmp_path, out):
+    add_file(tmp_path, "creation_failures", [dict(tracking_id="A", created_at=at("08-20"))])
+    stream_retry_bursts(spark, str(tmp_path), str(out))
+    add_file(tmp_path, "creation_failures", [dict(tracking_id="B", created_at=at("08-01"))])
+    os.utime(max((tmp_path / "creation_failures.parquet").iterdir()), (86_400, 86_400))
+    assert rows_of(stream_retry_bursts(spark, str(tmp_path), str(out)), "tracking_id") == [("A",), ("B",)]
+
+
+def test_a_continuous_run_does_its_idle_work_when_nothing_arrives(spark, store, out):
+    pace, batches = Pace(every=timedelta(seconds=0.1)), []
+
+    def stop_once_caught_up():
+        if batches:
+            raise InterruptedError
+
+    events = runner.read_stream(spark, store(), "tracking_events", pace)
+    with pytest.raises(InterruptedError):
+        runner.run_stream(events, str(out), pace, lambda batch, number: batches.append(number), stop_once_caught_up)
+    assert batches == [0] and not spark.streams.active
+
+
 def test_continuous_run_can_be_resumed_by_a_catch_up_run(spark, tmp_path, out, monkeypatch):
     add_file(tmp_path, "tracking_events", [event(2, "ShipmentDelivered", "08-03 10:00")])
     add_file(tmp_path, "tracking_events", [event(1, "InscannedAtDH", "08-02 10:00", location="DH001")])
