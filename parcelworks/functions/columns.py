@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -28,6 +28,11 @@ def nulls_last(*order: ColumnOrName) -> list[Column]:
     return [part for value in order for part in (column(value).isNull(), column(value))]
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns that Spark can hash, for dealing rows out in a repeatable way."""
+    return F.hash(*(name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind))
+
+
 def first_label(rules: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first rule whose condition holds."""
     (label, condition), *later = rules.items()

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelworks.functions.columns import row_hash
 from parcelworks.operators.frequent import heavy_items
 from parcelworks.operators.partitioning import fits_broadcast
 
@@ -38,9 +39,11 @@ def join_salted(
     """``join_skewed`` for an inner or left join of any kind, in which the hottest keys are also spread beforehand.
 
     Adaptive execution acts only on partitions of hundreds of megabytes and several times the median. Here the rows of
-    a hot key get a salt from their own values, and its rows in ``other`` are copied for every salt. Finding those keys
-    costs a scan of the key columns when this is called. So it suits stored tables; for computed rows, pass a stored
-    table that is skewed ``like`` them.
+    a hot key get a salt, and its rows in ``other`` are copied for every salt. The salt comes from a row's values and
+    its input partition, so exact copies are spread too, and a task that is run again sends each row the same way.
+
+    Finding the keys costs a scan of their columns when this is called. So it suits stored tables; for computed rows,
+    pass a stored table that is skewed ``like`` them.
     """
     if fits_broadcast(other):
         return join_skewed(rows, other, keys, how)
@@ -51,7 +54,7 @@ def join_salted(
     if not hot:
         return join_skewed(rows, other, keys, how)
     salts = F.when(key_hash.isin(hot), min(partitions * SALTS_PER_PARTITION, MAX_SALTS)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), row_hash(rows)), salts))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 

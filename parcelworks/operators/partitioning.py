@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from parcelworks.functions.columns import row_hash
+
 # Spark makes no scan task for less input than this.
 BYTES_PER_TASK = 4 * 2**20
 
@@ -33,8 +35,10 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 def clustered_by(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Arrange rows for a partitioned write, so that a small partition is one file and a large one many tasks.
 
-    A small input would end up in a single task that creates the files one after the other, so it is kept spread.
+    Rebalancing does that, but would leave a small input to a single task that creates the files one after the other.
+    Such an input is cut into ranges instead, as the extra pass for sampling it costs little.
     """
     if _leaves_cores_idle(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartitionByRange(cores, *partition_by, row_hash(rows))
     return rows.hint("rebalance", *partition_by)

@@ -67,11 +67,13 @@ def total_flow(
     """``node``, ``kind`` and the total ``amount`` of that kind that ever reaches the node, its seed included.
 
     ``seeds`` are (node, kind, amount). ``links`` are (node, target, share), one per pair: whatever reaches the node is
-    passed on to the target times the share. Hubs and statuses are few however many rows their links were counted from,
-    and hundreds of Spark passes would be wasted on them, so a graph that is checked to be small is solved as a matrix.
-    A larger one is iterated by joins until no amount changes by more than the relative ``tolerance``.
+    passed on to the target times the share. Both are read more than once, so they should come from a stored table.
+
+    Hubs and statuses are few however many rows their links were counted from, and hundreds of Spark passes would be
+    wasted on them, so a graph that is checked to be small is solved as a matrix. A larger one is iterated by joins
+    until no amount changes by more than the relative ``tolerance``.
     """
-    links, seeds = materialize(links.toDF("node", "target", "share")), materialize(seeds.toDF("node", "kind", "amount"))
+    links, seeds = links.toDF("node", "target", "share"), seeds.toDF("node", "kind", "amount")
     all_nodes = links.select(F.explode(F.array("node", "target"))).union(seeds.select("node"))
     nodes, kinds = (
         pd.Index([row[0] for row in values.distinct().take(max_matrix_side + 1)])
@@ -79,4 +81,4 @@ def total_flow(
     )
     if max(len(nodes), len(kinds)) <= max_matrix_side:
         return _solve_directly(links, seeds, nodes, kinds)
-    return _solve_by_joins(links, seeds, tolerance)
+    return _solve_by_joins(materialize(links), seeds, tolerance)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelworks.functions.documents import computed_once
 from parcelworks.operators.quantiles import with_first_position
 from parcelworks.sources.documents import with_booking, with_track_document
 from parcelworks.sources.tables import read_for_parsing, read_table
@@ -60,7 +61,7 @@ def find_cash_differences(documents: DataFrame) -> DataFrame:
         F.coalesce(items_amount, zero).alias("items_amount"),
     )
     difference = (F.col("shipment_amount") - F.col("items_amount")).cast(MONEY_SUM)
-    return amounts.withColumn("difference", difference).where("difference != 0")
+    return computed_once(amounts, "difference", difference).where("difference != 0")
 
 
 def rank_tracked_values(requests: DataFrame, blobs: DataFrame, documents: DataFrame) -> DataFrame:

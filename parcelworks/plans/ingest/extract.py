@@ -1,4 +1,4 @@
-"""Copying rows out of the operational stores: changed shipments, due requests and daily failure logs."""
+"""Copying rows out of the operational stores: whole tables, changed shipments, due requests and daily logs."""
 
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -12,7 +12,7 @@ from parcelworks.functions.times import in_period, on_day
 from parcelworks.sinks.tables import replace_days, write_table
 from parcelworks.sources.files import find_daily_tables, read_daily_tables
 from parcelworks.sources.relational import Source, read_shards, read_source
-from parcelworks.sources.schemas import columns_of
+from parcelworks.sources.schemas import TABLES, columns_of
 from parcelworks.sources.tables import table_path
 
 EXTRACTED_COLUMNS = ("id", "tracking_id", "merchant_reference_id", "vendor_id", "state")
@@ -47,6 +47,33 @@ def _extracted_ends(spark: SparkSession, progress: str) -> list[datetime]:
     return [datetime.strptime(name, _PERIOD_NAME) for name in storage.child_names(spark, progress)]
 
 
+def _in_folder(input_dir: str, shards: Sequence[Source]) -> list[Source]:
+    return [f"{input_dir}/{shard}" if isinstance(shard, str) else shard for shard in shards]
+
+
+def table_snapshot(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    table: str,
+    shards: Sequence[Source] | None = None,
+) -> DataFrame:
+    """Copy any store table, whole, from its database or shards into the folder that the other jobs read.
+
+    A shard is a database table or the name of a snapshot inside ``input_dir``, by default the table's own. A table
+    with a ``day`` is kept by it, so that the daily reports read only their day.
+    """
+    if table not in TABLES:
+        raise InputError(f"{table} is none of the store tables: {', '.join(TABLES)}")
+    sources = _in_folder(input_dir, shards) if shards else [table_path(input_dir, table)]
+    path = table_path(storage.job_folder(spark, output_dir, "table_snapshot"), table)
+    if any(isinstance(source, str) and storage.same_path(spark, source, path) for source in sources):
+        raise InputError(f"{path} cannot be copied onto itself")
+    rows = read_shards(spark, sources, TABLES[table]).drop("shard")
+    return write_table(rows, path, partition_by=["day"] if "day" in rows.columns else [])
+
+
 def source_extract(
     spark: SparkSession,
     input_dir: str,
@@ -89,7 +116,7 @@ def shard_union(
     A shard is a database table or the name of a snapshot inside ``input_dir``. Older shards may lack ``tier``.
     """
     run_date = run_date or clock.today()
-    sources = [f"{input_dir}/{shard}" if isinstance(shard, str) else shard for shard in shards]
+    sources = _in_folder(input_dir, shards)
     needed = columns_of("requests", "sr_id", *DUE_COLUMNS, "service_completion_date")
     due = read_shards(spark, sources, needed, optional=["tier"]).where(on_day("service_completion_date", run_date))
     folder = storage.job_folder(spark, output_dir, "shard_union")

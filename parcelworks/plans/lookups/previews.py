@@ -1,4 +1,4 @@
-"""What a repair would change, and how one went, without writing anything."""
+"""What a repair would change, and how one went, without changing anything."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

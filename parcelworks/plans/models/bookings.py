@@ -1,16 +1,17 @@
 """Predictions made at booking time: a missed promise, the hours to completion, and a return to origin.
 
 All three are linear models over the same features, which take a few passes to fit at any scale. Each learns from the
-labelled requests created before a split date and scores every request created from then on.
+labelled requests created before a ``split`` date, by default the first of this month, and scores every request created
+from then on. With ``refit`` turned off, the model that an earlier run saved does the scoring.
 """
 
 from datetime import date
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,51 +92,54 @@ def _split(labelled: DataFrame, split: date | None) -> tuple[DataFrame, DataFram
     """The rows to learn from, the rows to score, and the ``rows`` and ``median`` label of the former."""
     earlier = F.col("created_at") < moment(split or clock.today().replace(day=1))
     lesson = F.when(earlier, F.col("label"))
-    stored, figures = materialize_measured(labelled, rows=F.count(lesson), median=F.percentile_approx(lesson, 0.5))
+    stored, figures = materialize_measured(labelled, rows=F.count(lesson), median=F.percentile_approx(lesson, 0.5, 100))
     vectors = vectorize(stored)
     return vectors.where(lesson.isNotNull()), vectors.where(~earlier), figures
 
 
-def _fit(estimator: Estimator, training: DataFrame, rows: int, neutral_labels: list[float], folder: str) -> Model:
-    """Fit, save and reload a model. With nothing to learn from, ``neutral_labels`` give one that knows no better."""
-    spark = training.sparkSession
+def _fit(estimator: Estimator, training: DataFrame, rows: int, neutral_labels: list[float]) -> Model:
+    """With nothing to learn from, ``neutral_labels`` give a model that knows no better."""
     if not rows:
-        blank = spark.range(1).select(F.struct("id").alias("known"), F.explode(F.lit(neutral_labels)).alias("label"))
-        training = vectorize(blank)
+        labels = F.explode(F.lit(neutral_labels)).alias("label")
+        training = vectorize(training.sparkSession.range(1).select(F.struct("id").alias("known"), labels))
     estimator.setParams(regParam=PRIOR_ROWS / max(rows, 1), standardization=False, maxIter=40, tol=1e-4)
-    model = estimator.fit(training)
-    save_model(spark, model, folder)
-    return load_model(spark, type(model), folder)
+    return estimator.fit(training)
 
 
-def score_risk(bookings: DataFrame, label: str, probability: str, split: date | None, folder: str) -> DataFrame:
+def score_risk(
+    bookings: DataFrame, label: str, probability: str, split: date | None, folder: str, refit: bool
+) -> DataFrame:
     """Learn the boolean column ``label``; store and return its ``probability`` for the requests from ``split`` on."""
+    spark = bookings.sparkSession
     training, later, figures = _split(bookings.withColumn("label", F.col(label).cast("double")), split)
-    model = _fit(LogisticRegression(family="binomial"), training, figures["rows"], [0.0, 1.0], folder)
-    scored = model.transform(later).select("sr_id", label, vector_to_array("probability")[1].alias(probability))
-    scored = write_table(scored, f"{folder}/scores")
-    auc = area_under_roc(scored, label, probability)
-    report_quality(bookings.sparkSession, folder, training_rows=figures["rows"], area_under_roc=auc)
-    return scored
+    if refit:
+        save_model(spark, _fit(LogisticRegression(family="binomial"), training, figures["rows"], [0.0, 1.0]), folder)
+    predictions = load_model(spark, LogisticRegressionModel, folder).transform(later)
+    scores = predictions.select("sr_id", label, vector_to_array("probability")[1].alias(probability))
+    scores = write_table(scores, f"{folder}/scores")
+    report_quality(spark, folder, area_under_roc=area_under_roc(scores, label, probability))
+    return scores
 
 
-def score_hours(bookings: DataFrame, split: date | None, folder: str) -> DataFrame:
+def score_hours(bookings: DataFrame, split: date | None, folder: str, refit: bool) -> DataFrame:
     """Learn ``actual_hours``; store and return ``predicted_hours`` for the requests from ``split`` on.
 
     The model works on logarithms, which keeps predictions positive and aims them at the median rather than the mean.
     """
-    actual = F.col("actual_hours")
+    spark, actual = bookings.sparkSession, F.col("actual_hours")
     training, later, figures = _split(bookings.withColumn("label", F.log(actual / TYPICAL_HOURS)), split)
-    model = _fit(LinearRegression(solver="l-bfgs"), training, figures["rows"], [-1.0, 1.0], folder)
-    predicted = (F.exp("prediction") * TYPICAL_HOURS).alias("predicted_hours")
-    scored = write_table(model.transform(later).select("sr_id", actual, predicted), f"{folder}/scores")
+    if refit:
+        save_model(spark, _fit(LinearRegression(solver="l-bfgs"), training, figures["rows"], [-1.0, 1.0]), folder)
+    predictions = load_model(spark, LinearRegressionModel, folder).transform(later)
+    scores = predictions.select("sr_id", actual, (F.exp("prediction") * TYPICAL_HOURS).alias("predicted_hours"))
+    scores = write_table(scores, f"{folder}/scores")
     median_hours = F.exp(F.lit(figures["median"])) * TYPICAL_HOURS
-    errors = scored.agg(
+    errors = scores.agg(
         F.avg(F.abs(actual - F.col("predicted_hours"))).alias("mean_absolute_error"),
         F.avg(F.abs(actual - median_hours)).alias("error_of_median"),
     )
-    report_quality(bookings.sparkSession, folder, training_rows=figures["rows"], **errors.first().asDict())
-    return scored
+    report_quality(spark, folder, **errors.first().asDict())
+    return scores
 
 
 def _read_bookings(spark: SparkSession, input_dir: str, outcomes: DataFrame) -> DataFrame:
@@ -144,29 +148,30 @@ def _read_bookings(spark: SparkSession, input_dir: str, outcomes: DataFrame) ->
 
 
 def late_delivery_model(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, split: date | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, split: date | None = None, refit: bool = True
 ) -> DataFrame:
-    """Predict at booking time which requests will miss their promise. ``split`` defaults to the first of this month."""
+    """Predict at booking time which requests will miss their promise."""
     bookings = _read_bookings(spark, input_dir, completions(read_table(spark, input_dir, "tracking_events")))
     labelled = bookings.withColumn("late", F.col("completed_at") > F.col("service_completion_date"))
-    return score_risk(labelled, "late", "late_probability", split, job_folder(spark, output_dir, "late_delivery_model"))
+    folder = job_folder(spark, output_dir, "late_delivery_model")
+    return score_risk(labelled, "late", "late_probability", split, folder, refit)
 
 
 def transit_time_model(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, split: date | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, split: date | None = None, refit: bool = True
 ) -> DataFrame:
-    """Predict at booking time how many hours a request will take. ``split`` defaults to the first of this month."""
+    """Predict at booking time how many hours a request will take to complete."""
     bookings = _read_bookings(spark, input_dir, completions(read_table(spark, input_dir, "tracking_events")))
     hours = hours_between("created_at", "completed_at")
     labelled = bookings.withColumn("actual_hours", F.when(hours > 0, hours))
-    return score_hours(labelled, split, job_folder(spark, output_dir, "transit_time_model"))
+    return score_hours(labelled, split, job_folder(spark, output_dir, "transit_time_model"), refit)
 
 
 def return_risk_model(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, split: date | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, split: date | None = None, refit: bool = True
 ) -> DataFrame:
-    """Score at booking time the risk of a return to origin. ``split`` defaults to the first of this month."""
+    """Score at booking time the risk that a shipment is refused and returned to origin."""
     endings = read_table(spark, input_dir, "tracking_events").where(F.col("status").isin(RETURN_COMPLETED, DELIVERED))
     fates = endings.groupBy("sr_id").agg(F.bool_or(F.col("status") == RETURN_COMPLETED).alias("returned"))
     folder = job_folder(spark, output_dir, "return_risk_model")
-    return score_risk(_read_bookings(spark, input_dir, fates), "returned", "return_probability", split, folder)
+    return score_risk(_read_bookings(spark, input_dir, fates), "returned", "return_probability", split, folder, refit)

@@ -7,7 +7,8 @@ are what the job looks for, do not drag the expectation towards themselves.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.operators.joins import join_skewed
+from parcelworks.functions.documents import computed_once
+from parcelworks.operators.joins import join_salted
 from parcelworks.operators.lineage import materialize
 from parcelworks.sinks.snapshots import new_version
 from parcelworks.sinks.tables import write_table
@@ -26,9 +27,8 @@ def measured_parcels(documents: DataFrame) -> DataFrame:
     """The parcels whose sizes and weight are all above 0. Each ``size_class`` spans a factor of e in volume."""
     # The logarithm of a size that is missing or not above 0 is null.
     log_volume = F.log("length") + F.log("breadth") + F.log("height")
-    parcels = with_track_document(documents).select(
-        "tracking_id", "request_type", F.col("shipment_weight").alias("weight"), log_volume.alias("log_volume")
-    )
+    sized = computed_once(with_track_document(documents), "log_volume", log_volume)
+    parcels = sized.select("tracking_id", "request_type", F.col("shipment_weight").alias("weight"), "log_volume")
     return parcels.where("weight > 0 and log_volume is not null").withColumn("size_class", F.rint("log_volume"))
 
 
@@ -52,8 +52,8 @@ def score_weights(parcels: DataFrame, model: DataFrame) -> DataFrame:
         return model.where(F.col("level") == level).select(*keys, F.col("log_density").alias(name))
 
     by_size, by_type = ["request_type", "size_class"], ["request_type"]
-    known = join_skewed(parcels, densities(BY_TYPE_AND_SIZE, "of_size", *by_size), by_size, "left")
-    known = join_skewed(known, densities(BY_TYPE, "of_type", *by_type), by_type, "left")
+    known = join_salted(parcels, densities(BY_TYPE_AND_SIZE, "of_size", *by_size), by_size, "left")
+    known = join_salted(known, densities(BY_TYPE, "of_type", *by_type), by_type, "left")
     expected = F.exp(F.col("log_volume") + F.coalesce("of_size", "of_type", densities(OVERALL, "of_all").scalar()))
     weight = F.col("weight")
     suspect = (weight > expected * SUSPECT_FACTOR) | (weight < expected / SUSPECT_FACTOR)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.functions.payloads import fingerprint, json_body
+from parcelworks.operators.concurrency import run_together
 from parcelworks.operators.lineage import materialize
 from parcelworks.plans.reports.pickups import STANDARD_POLICY, PickupPolicy, read_exhausted
 from parcelworks.sinks.outbox import queue_commands
@@ -55,6 +56,9 @@ def return_commands(
 ) -> DataFrame:
     """Queue return-to-origin commands for the shipments with exhausted pickups."""
     plain, detailed = build_returns(materialize(read_exhausted(spark, input_dir, run_date, policy)))
-    queue_commands(plain, output_dir, "return", {"Accept": "application/json"})
-    queue_commands(detailed, output_dir, "detailed_return", {"X-Merchant-Code": F.col("merchant_code")})
+    run_together(
+        spark,
+        lambda: queue_commands(plain, output_dir, "return", {"Accept": "application/json"}),
+        lambda: queue_commands(detailed, output_dir, "detailed_return", {"X-Merchant-Code": F.col("merchant_code")}),
+    )
     return plain.unionByName(detailed).drop("merchant_code")

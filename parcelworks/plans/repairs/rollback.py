@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from parcelworks.errors import check_count
 from parcelworks.functions.columns import first_label, is_true, look_up
+from parcelworks.functions.documents import computed_once
 from parcelworks.functions.payloads import fingerprint, json_body, request_token
 from parcelworks.operators.concurrency import run_together
 from parcelworks.operators.joins import join_salted
@@ -70,7 +71,8 @@ def decide_rollbacks(ids: DataFrame, index: DataFrame, histories: DataFrame, stu
 
 def rollback_changes(ids: DataFrame, index: DataFrame, histories: DataFrame, stuck_status: str) -> DataFrame:
     """One row per request to roll back, with ``previous_status`` and the other fields of its history."""
-    return _judge(listed_histories(ids, index, histories), stuck_status).where(F.col("outcome") == ROLLBACK)
+    listed = computed_once(listed_histories(ids, index, histories), "statuses", F.col("statuses"))
+    return _judge(listed, stuck_status).where(F.col("outcome") == ROLLBACK)
 
 
 def apply_status_changes(requests: DataFrame, changes: DataFrame) -> DataFrame:
@@ -143,8 +145,11 @@ def status_rollback(
     accepted = F.col("outcome") == ROLLBACK
     changes = decisions.where(accepted).select("sr_id", "previous_status").distinct()
     rejects = decisions.where(~accepted).withColumn("reason", look_up("outcome", REJECT_REASONS))
-    write_table(changes, f"{folder}/changes/{edition_path(run=run_id)}")
-    append_ledger(rejects, folder, run_id)
+    run_together(
+        spark,
+        lambda: write_table(changes, f"{folder}/changes/{edition_path(run=run_id)}"),
+        lambda: append_ledger(rejects, folder, run_id),
+    )
     return decisions
 
 
@@ -207,9 +212,6 @@ def status_rollback_commands(
     """Queue the state event that tells the workflow service about each rolled-back request."""
     changes = rollback_changes(*_inputs(spark, input_dir, id_files, ids), stuck_status)
     commands = materialize(build_state_events(changes, stuck_status, workflow_ids, origin_system, run_id))
-    queue_commands(
-        commands.withColumns({"method": F.lit("POST"), "entity_key": F.col("sr_id").cast("string")}),
-        output_dir,
-        ROLLBACK,
-    )
+    addressed = commands.withColumns({"method": F.lit("POST"), "entity_key": F.col("sr_id").cast("string")})
+    queue_commands(addressed, output_dir, ROLLBACK)
     return commands

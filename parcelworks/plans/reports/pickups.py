@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from parcelworks import clock
 from parcelworks.functions.columns import first_label
 from parcelworks.functions.times import moment
+from parcelworks.operators.concurrency import run_together
 from parcelworks.sinks.reports import CsvFormat, write_csv, write_notice
 from parcelworks.sinks.tables import write_table
 from parcelworks.sources.tables import read_tables
@@ -133,8 +134,12 @@ def exhausted_pickups(
     run_date = run_date or clock.today()
     folder, edition = job_folder(spark, output_dir, "exhausted_pickups"), edition_path(day=run_date)
     exhausted = write_table(read_exhausted(spark, input_dir, run_date, policy), f"{folder}/table/{edition}")
-    write_csv(exhausted.select("merchant_reference_id").dropna().distinct(), f"{folder}/csv/{edition}", RETURN_LIST_CSV)
-    write_notice(spark, folder, edition, _notice(exhausted))
+    orders = exhausted.select("merchant_reference_id").dropna().distinct()
+    run_together(
+        spark,
+        lambda: write_csv(orders, f"{folder}/csv/{edition}", RETURN_LIST_CSV),
+        lambda: write_notice(spark, folder, edition, _notice(exhausted)),
+    )
     return exhausted
 
 

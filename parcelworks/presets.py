@@ -100,6 +100,10 @@ def source_extract(spark: SparkSession, input_dir: str) -> DataFrame:
     return extract.source_extract(spark, input_dir, first_start=MONTH_START, until=RUN_DATE)
 
 
+def table_snapshot(spark: SparkSession, input_dir: str) -> DataFrame:
+    return extract.table_snapshot(spark, input_dir, table="outbound_messages")
+
+
 def milestone_upsert(spark: SparkSession, input_dir: str) -> DataFrame:
     return events.milestone_upsert(spark, input_dir, run_date=RUN_DATE)
 

@@ -17,7 +17,7 @@ def append_ledger(entries: DataFrame, folder: str, run_id: str) -> None:
     An id is entered once per run, so a rerun adds nothing and no id is ever both processed and failed.
     """
     rows = entries.withColumn("run_id", F.lit(run_id)).select(*LEDGER.names)
-    append_new(rows, f"{folder}/ledger", ["tracking_id"], partition_by=["outcome"], among=F.col("run_id") == run_id)
+    append_new(rows, f"{folder}/ledger", ["tracking_id"], kept_by="outcome", among=F.col("run_id") == run_id)
 
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,13 +23,10 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    return clustered_by(rows, partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
-
-
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` as the table's whole content and return the stored table."""
-    _writer(rows, partition_by).option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
+    arranged = clustered_by(rows, partition_by) if partition_by else rows
+    arranged.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by) or None)
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
@@ -60,7 +57,7 @@ def replace_days(rows: DataFrame, path: str, days: Iterable[date], day_column: s
 
 
 def append_new(
-    rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = (), among: Column | None = None
+    rows: DataFrame, path: str, keys: Sequence[str], kept_by: str | None = None, among: Column | None = None
 ) -> None:
     """Append the rows whose ``keys`` the table lacks, so that a rerun or a restart adds nothing twice.
 
@@ -71,4 +68,6 @@ def append_new(
         stored = read_stored(rows.sparkSession, path, rows.schema)
         known = stored if among is None else stored.where(among)
         rows = join_null_safe(rows, known.select(*keys), keys, "left_anti")
-    _writer(rows, partition_by).mode("append").parquet(path)
+    # Days are many, so every task would write a small file for each. A label with a few values needs no shuffle.
+    arranged = clustered_by(rows, [kept_by]) if kept_by == "day" else rows
+    arranged.write.parquet(path, "append", kept_by)

@@ -71,6 +71,24 @@ TABLES = {
     "input_lines": record(line_id=ID, kind=TEXT, file_name=TEXT, line=TEXT),
 }
 
+# All that the jobs rely on: these columns are never null, and a key names one row, or exact copies of one row.
+REQUIRED = {
+    "requests": ("sr_id", "created_at"),
+    "request_blobs": ("sr_id",),
+    "tracking_events": ("event_id", "sr_id", "created_at"),
+    "shipments": ("id", "created_at"),
+    "status_history": ("history_id", "shipment_id", "created_at"),
+    "route_events": (),
+    "creation_failures": ("id", "created_at", "day"),
+    "outbound_messages": ("created_at", "day"),
+    "tracking_index": ("tracking_id", "sr_id"),
+    "track_documents": ("tracking_id",),
+    "track_histories": ("sr_id",),
+    "input_lines": ("line_id", "kind", "file_name", "line"),
+}
+KEYS = {name: schema.names[0] for name, schema in TABLES.items() if name not in ("route_events", "outbound_messages")}
+WITH_COPIES = ("tracking_events", "route_events", "outbound_messages")
+
 
 def columns_of(table: str, *names: str) -> StructType:
     """The declared schema of some of a table's columns."""

@@ -34,6 +34,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def same_path(spark: SparkSession, first: str, second: str) -> bool:
+    (system, location), (other_system, other_location) = _locate(spark, first), _locate(spark, second)
+    return system.makeQualified(location).equals(other_system.makeQualified(other_location))
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     file_system, location = _locate(spark, folder)

@@ -62,8 +62,8 @@ def stream_event_ingest(
         distinct, days = batch.distinct(), on_days_of(batch, batch_id)
         run_together(
             spark,
-            lambda: append_new(distinct.where(accepted), f"{folder}/accepted", ["event_id"], ["day"], among=days),
-            lambda: append_new(distinct.where(~accepted), f"{folder}/quarantine", ["event_id"], ["route"], among=days),
+            lambda: append_new(distinct.where(accepted), f"{folder}/accepted", ["event_id"], "day", among=days),
+            lambda: append_new(distinct.where(~accepted), f"{folder}/quarantine", ["event_id"], "route", among=days),
         )
 
     run_stream(events, folder, pace, land)
@@ -98,7 +98,7 @@ def stream_hub_hourly_scans(
 
     def count(batch: DataFrame, batch_id: int) -> None:
         days = on_days_of(batch, batch_id)
-        append_new(batch.distinct(), f"{folder}/scans", scan_key, ["day"], among=days)
+        append_new(batch.distinct(), f"{folder}/scans", scan_key, "day", among=days)
         stored = read_stored(spark, f"{folder}/scans", scans.schema).where(days)
         touched = join_salted(stored, batch.select(hour_key).distinct(), hour_key, "left_semi")
         counts = touched.groupBy(hour_key).agg(F.count("*").alias("scans"), F.count_distinct("sr_id").alias("parcels"))

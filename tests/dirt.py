@@ -6,23 +6,9 @@ stay copies of each other.
 
 from pathlib import Path
 
-from parcelworks.sources.schemas import TABLES, TIME
+from parcelworks.sources.schemas import REQUIRED, TABLES, TIME, WITH_COPIES
 from tests.support import open_tables
 
-REQUIRED = {
-    "requests": {"sr_id", "created_at"},
-    "request_blobs": {"sr_id"},
-    "tracking_events": {"event_id", "sr_id", "created_at"},
-    "shipments": {"id", "created_at"},
-    "status_history": {"history_id", "shipment_id", "created_at"},
-    "route_events": set(),
-    "creation_failures": {"id", "created_at", "day"},
-    "outbound_messages": {"created_at", "day"},
-    "tracking_index": {"tracking_id", "sr_id"},
-    "track_documents": {"tracking_id"},
-    "track_histories": {"sr_id"},
-    "input_lines": {"line_id", "kind", "file_name", "line"},
-}
 # The column in which one value takes over a third of the rows.
 HOT_COLUMNS = {
     "tracking_events": "sr_id",
@@ -31,7 +17,6 @@ HOT_COLUMNS = {
     "creation_failures": "tracking_id",
     "outbound_messages": "group_id",
 }
-WITH_COPIES = {"tracking_events", "route_events", "outbound_messages"}
 
 
 def _damaged(table: str, column: str) -> str:

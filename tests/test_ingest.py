@@ -12,6 +12,7 @@ import pytest
 from parcelworks.errors import InputError
 from parcelworks.plans.ingest import dumps, events, extract, landing
 from parcelworks.plans.lookups.summaries import request_milestones
+from parcelworks.plans.reconcile.health import table_health
 from parcelworks.presets import RUN_DATE
 from parcelworks.sinks.snapshots import current_version
 from parcelworks.sources.relational import DatabaseTable
@@ -84,6 +85,27 @@ def test_shards_are_matched_by_column_name_and_a_bad_one_is_named(spark, tmp_pat
         union("broken")
 
 
+def test_snapshot_of_overlapping_shards_is_kept_by_day_and_found_unhealthy(spark, tmp_path, out):
+    for shard, created_at in (("east", at("08-21")), ("west", None)):
+        pq.write_table(
+            arrow_table("creation_failures", [dict(id=1, created_at=created_at, day=RUN_DATE)]), tmp_path / shard
+        )
+    extract.table_snapshot(spark, str(tmp_path), str(out), table="creation_failures", shards=["east", "west"])
+    stores = out / "table_snapshot"
+    assert (stores / "creation_failures.parquet/day=2023-08-21").is_dir()
+    with pytest.raises(InputError, match="onto itself"):
+        extract.table_snapshot(spark, f"file:{stores}/", str(out), table="creation_failures")
+    health = table_health(read_table(spark, str(stores), "creation_failures"), "creation_failures")
+    assert rows_of(health, "row_count", "incomplete_rows", "clashing_keys") == [(2, 1, 1)]
+
+
+def test_copies_of_an_event_are_healthy_but_two_versions_are_not(table):
+    stored = dict(sr_id=1, created_at=at("08-01"))
+    rows = [dict(event_id=1), dict(event_id=1), dict(event_id=2, status="hub"), dict(event_id=2, location="hub")]
+    health = table_health(table("tracking_events", *(row | stored for row in rows)), "tracking_events")
+    assert rows_of(health) == [("tracking_events", 4, 0, 1)]
+
+
 def test_daily_tables_are_found_by_name_and_reloaded_by_day(spark, tmp_path, out):
     logs = tmp_path / "logs_20200101"
     logs.mkdir()

@@ -2,11 +2,13 @@
 
 import json
 from datetime import date, timedelta
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from parcelworks.errors import InputError
 from parcelworks.plans.models import bookings, volumes, weights
 from parcelworks.presets import MONTH_START, YESTERDAY
 from parcelworks.sinks.snapshots import current_version
@@ -84,6 +86,16 @@ def test_every_request_is_scored_with_next_to_nothing_to_learn_from(spark, store
     assert (risk, hours) == pytest.approx((0, 48) if training_rows else (0.5, bookings.TYPICAL_HOURS))
 
 
+def test_saved_model_scores_new_bookings_without_its_training_data(spark, store, out):
+    score = partial(bookings.transit_time_model, spark, output_dir=str(out), split=MONTH_START)
+    only_new = store(requests=[dict(sr_id=2, created_at=at("08-02"))])
+    with pytest.raises(InputError, match="no model"):
+        score(only_new, refit=False)
+    delivery = dict(sr_id=1, status="ShipmentDelivered", event_time=at("07-03"))
+    score(store(requests=[dict(sr_id=1, created_at=at("07-01"))], tracking_events=[delivery]))
+    assert rows_of(score(only_new, refit=False)) == [(2, None, pytest.approx(48))]
+
+
 def test_weight_model_fits_and_can_be_used_again(spark, dirty_dir, out):
     result = weights.weight_anomalies(spark, dirty_dir, str(out))
     scores = result.toPandas()

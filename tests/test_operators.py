@@ -111,6 +111,13 @@ def test_salted_join_spreads_hot_and_null_keys_without_adaptive_execution(spark,
     assert max(Counter(row[-1] for row in joined).values()) < len(joined) / 4
 
 
+def test_salted_join_spreads_exact_copies(spark):
+    copies = spark.range(0, 6400, 1, 32).selectExpr("id - id AS key")
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        tasks = rows_of(join_salted(copies, spark.range(3).toDF("key"), ["key"]).select(F.spark_partition_id()))
+    assert len(tasks) == 6400 and max(Counter(tasks).values()) < 6400 / 3
+
+
 def test_join_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError):
         join_skewed(spark.range(1), spark.range(1).selectExpr("cast(id as int) as id"), ["id"])
