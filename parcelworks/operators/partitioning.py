@@ -10,18 +10,19 @@ from parcelworks.functions.columns import row_hash
 BYTES_PER_TASK = 4 * 2**20
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all files and tables that ``rows`` reads, before any filter."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
 
 
 def _leaves_cores_idle(rows: DataFrame) -> bool:
-    return _input_bytes(rows) < BYTES_PER_TASK * rows.sparkSession.sparkContext.defaultParallelism
+    return input_bytes(rows) < BYTES_PER_TASK * rows.sparkSession.sparkContext.defaultParallelism
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether everything that ``rows`` reads is within the size up to which the session broadcasts by itself."""
-    return _input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:

@@ -1,64 +1,83 @@
 """A Parquet table whose rows can be updated and deleted by key, for streaming jobs to maintain."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from parcelworks import storage
 from parcelworks.errors import JobError
 from parcelworks.operators.joins import join_salted
+from parcelworks.operators.partitioning import input_bytes
 from parcelworks.operators.picks import first_per_key
 from parcelworks.operators.sets import union_all
-from parcelworks.sinks.snapshots import new_version, published_versions
-from parcelworks.sinks.tables import no_rows, read_stored
-from parcelworks.storage import completion_details
+from parcelworks.sinks.snapshots import current_version, new_version
+from parcelworks.sinks.tables import no_rows
 
 # The flag that makes a row of changes remove its key.
 DELETED = "deleted"
+# The whole table is rewritten only once its changes have grown to this share of its size.
+REWRITE_SHARE = 0.25
 
 
-@dataclass(frozen=True)
 class KeyedTable:
-    """Each update publishes only its changed rows, and a read lays those over the latest full copy.
+    """Each update publishes only its changed rows as a layer, and a read lays those over the latest full copy.
 
-    Beyond ``max_layers`` layers a new full copy is written in key order, which bounds the work of reading.
-    Keys are never null, and there is one writer.
+    Beyond ``max_layers`` the layers are merged, which bounds the work of reading. Keys are never null, and there is
+    one writer.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    keys: Sequence[str]
-    max_layers: int = 16
-
-    def _layers(self) -> list[tuple[str, dict]]:
-        """The folder and details of each version that a read needs, newest first."""
-        layers = []
-        for folder in published_versions(self.spark, self.path):
-            layers.append((folder, completion_details(self.spark, folder)))
-            if layers[-1][1]["full"]:
-                break
-        return layers
-
-    def _publish(self, rows: DataFrame, *, full: bool, batch_id: int | None) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], max_layers: int = 16):
+        self.spark, self.path, self.schema, self.keys, self.max_layers = spark, path, schema, list(keys), max_layers
+        self._made_here: set[str] = set()
+
+    def _state(self) -> tuple[list[str], int | None]:
+        """The names of the versions that a read needs, newest first, and the last micro-batch applied."""
+        version = current_version(self.spark, self.path)
+        if version is None:
+            return [], None
+        details = storage.completion_details(self.spark, version)
+        return [version.rsplit("/", 1)[1], *details["lies_on"]], details["batch_id"]
+
+    def _layer(self, name: str) -> DataFrame:
+        flagged = StructType(list(self.schema)).add(DELETED, BooleanType())
+        return self.spark.read.schema(flagged).parquet(f"{self.path}/{name}")
+
+    def _newest_changes(self, layers: Sequence[str]) -> DataFrame:
+        changes = union_all(self._layer(name).withColumn("_age", F.lit(age)) for age, name in enumerate(layers))
+        return first_per_key(changes, self.keys, ["_age"]).drop("_age")
+
+    def _publish(self, rows: DataFrame, lies_on: list[str], batch_id: int | None) -> None:
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        with new_version(self.spark, self.path, full=full, batch_id=batch_id) as version:
+        with new_version(self.spark, self.path, lies_on=lies_on, batch_id=batch_id) as version:
             rows.select(*self.schema.names, DELETED).write.parquet(version)
+        self._made_here.add(version)
+
+    def _merge_layers(self) -> None:
+        """Merge, and remove what this run made and an earlier merge replaced. Readers get until the next merge."""
+        layers, batch_id = self._state()
+        changes = self._newest_changes(layers[:-1])
+        if input_bytes(changes) < input_bytes(self._layer(layers[-1])) * REWRITE_SHARE:
+            self._publish(changes, layers[-1:], batch_id)
+        else:
+            self._publish(self.read().orderBy(self.keys), [], batch_id)
+        in_use = {f"{self.path}/{name}" for name in (*layers, *self._state()[0])}
+        storage.remove_own(self.spark, self._made_here - in_use)
+        self._made_here &= in_use
 
     def exists(self) -> bool:
-        return bool(self._layers())
+        return current_version(self.spark, self.path) is not None
 
     def read(self) -> DataFrame:
-        schema = StructType(list(self.schema)).add(DELETED, BooleanType())
-        layers = [read_stored(self.spark, folder, schema) for folder, _ in self._layers()]
-        *updates, rows = layers or [no_rows(self.spark, schema)]
-        if updates:
-            changes = union_all(update.withColumn("_age", F.lit(age)) for age, update in enumerate(updates))
-            untouched = rows.join(changes, list(self.keys), "left_anti")
-            rows = untouched.unionByName(first_per_key(changes, self.keys, ["_age"]).drop("_age"))
+        layers, _ = self._state()
+        if not layers:
+            return no_rows(self.spark, self.schema)
+        rows = self._layer(layers[-1])
+        if len(layers) > 1:
+            changes = self._newest_changes(layers[:-1])
+            rows = rows.join(changes, self.keys, "left_anti").unionByName(changes)
         return rows.where(~F.col(DELETED)).select(*self.schema.names)
 
     def rows_for(self, touched: DataFrame) -> DataFrame:
@@ -77,8 +96,7 @@ class KeyedTable:
 
         A micro-batch that was applied before a restart is skipped, so that even counts are updated exactly once.
         """
-        layers = self._layers()
-        last_batch = layers[0][1]["batch_id"] if layers else None
+        layers, last_batch = self._state()
         if batch_id is not None and last_batch is not None:
             if batch_id < last_batch:
                 raise JobError(f"{self.path} holds batch {last_batch}, but the stream's checkpoint is at {batch_id}")
@@ -86,13 +104,13 @@ class KeyedTable:
                 # A streaming aggregate saves its state only when its rows are consumed.
                 changes.write.format("noop").mode("append").save()
                 return
-        self._publish(changes, full=not layers, batch_id=batch_id)
+        self._publish(changes, layers, batch_id)
         if len(layers) >= self.max_layers:
-            self._publish(self.read().orderBy(*self.keys), full=True, batch_id=batch_id)
+            self._merge_layers()
 
     def replace(self, old: DataFrame, new: DataFrame, batch_id: int | None = None) -> None:
         """Put the rows ``new`` in place of the stored rows ``old``, writing only what differs."""
         values = F.struct(*(name for name in self.schema.names if name not in self.keys))
         before, after = old.select(*self.keys, values.alias("before")), new.select(*self.keys, values.alias("after"))
-        differing = before.join(after, list(self.keys), "full").where(~F.col("before").eqNullSafe(F.col("after")))
+        differing = before.join(after, self.keys, "full").where(~F.col("before").eqNullSafe(F.col("after")))
         self.apply(differing.select(*self.keys, "after.*", F.col("after").isNull().alias(DELETED)), batch_id)

@@ -5,7 +5,6 @@ that stops half way is never seen, and earlier versions stay in place for undoin
 """
 
 import re
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -16,7 +15,7 @@ from parcelworks import storage
 
 
 def _versions(spark: SparkSession, root: str) -> list[str]:
-    return [name for name in storage.child_names(spark, root) if re.fullmatch(r"v[0-9]{8}-[0-9a-f]{8}", name)]
+    return [name for name in storage.child_names(spark, root) if re.fullmatch(r"v[0-9]{8}-[0-9a-f]+", name)]
 
 
 def published_versions(spark: SparkSession, root: str) -> Iterator[str]:
@@ -35,7 +34,7 @@ def new_version(spark: SparkSession, root: str, **details: Any) -> Iterator[str]
     """Give a new folder to write into, and publish it, with ``details``, if the block ends without an error."""
     taken = _versions(spark, root)
     number = int(taken[-1][1:9]) + 1 if taken else 1
-    # The random part keeps two runs that start together out of each other's folder.
-    folder = f"{root}/v{number:08d}-{uuid.uuid4().hex[:8]}"
+    # The name's random part keeps two runs that start together out of each other's folder.
+    folder = storage.own_folder(root, f"v{number:08d}")
     yield folder
     storage.mark_complete(spark, folder, **details)

@@ -23,6 +23,15 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def read_days(spark: SparkSession, path: str, schema: StructType, days: Iterable[date]) -> DataFrame:
+    """Some days of a table kept by day. Unlike a filter, this does not even list the files of the other days."""
+    stored = sorted({f"day={day}" for day in days}.intersection(storage.child_names(spark, path)))
+    if not stored:
+        return no_rows(spark, schema)
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*(f"{path}/{name}" for name in stored)).select(*schema.names)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` as the table's whole content and return the stored table."""
     arranged = clustered_by(rows, partition_by) if partition_by else rows
@@ -61,13 +70,23 @@ def append_new(
 ) -> None:
     """Append the rows whose ``keys`` the table lacks, so that a rerun or a restart adds nothing twice.
 
-    ``rows`` must be unique by key, and the table must have one writer at a time. ``among`` narrows the stored rows
-    that can share a key with ``rows``, so that the others need not be read.
+    ``rows`` must be unique by key, and the table must have one writer at a time. ``kept_by`` is a partition column with
+    a handful of values. ``among`` narrows the stored rows that count.
     """
     if storage.exists(rows.sparkSession, path):
         stored = read_stored(rows.sparkSession, path, rows.schema)
         known = stored if among is None else stored.where(among)
         rows = join_null_safe(rows, known.select(*keys), keys, "left_anti")
-    # Days are many, so every task would write a small file for each. A label with a few values needs no shuffle.
-    arranged = clustered_by(rows, [kept_by]) if kept_by == "day" else rows
-    arranged.write.parquet(path, "append", kept_by)
+    rows.write.parquet(path, "append", kept_by)
+
+
+def append_new_by_day(rows: DataFrame, path: str, keys: Sequence[str]) -> list[date]:
+    """``append_new`` for a table kept by ``day`` in which a key decides its day. Copies in ``rows`` are dropped.
+
+    Only the days that ``rows`` has are read, and those are returned.
+    """
+    days = rows.agg(F.collect_set("day")).first()[0]
+    known = read_days(rows.sparkSession, path, rows.schema, days).select(*keys)
+    new = join_null_safe(rows.distinct(), known, keys, "left_anti")
+    clustered_by(new, ["day"]).write.parquet(path, "append", "day")
+    return days

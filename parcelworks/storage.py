@@ -6,6 +6,7 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterable
 from contextlib import closing
 from typing import Any
 from urllib.parse import quote
@@ -15,6 +16,7 @@ from pyspark.sql import SparkSession
 from parcelworks.errors import JobError
 
 _MARKER = "_COMPLETE"
+_own_folders: set[str] = set()
 _scratch_roots: dict[str | None, str] = {}
 _scratch_lock = threading.Lock()
 
@@ -79,12 +81,27 @@ def completion_details(spark: SparkSession, folder: str) -> dict[str, Any]:
     return json.loads(read_text(spark, f"{folder}/{_MARKER}"))
 
 
+def own_folder(parent: str, label: str) -> str:
+    """A path with a random part in its name, so that whatever is in it was put there by this process."""
+    folder = f"{parent}/{label}-{uuid.uuid4().hex[:12]}"
+    _own_folders.add(folder)
+    return folder
+
+
+def remove_own(spark: SparkSession, folders: Iterable[str]) -> None:
+    """Remove those of ``folders`` that this process got from ``own_folder``. Nothing else is ever removed."""
+    for folder in _own_folders.intersection(folders):
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+        _own_folders.discard(folder)
+
+
 def _new_scratch_root(shared: str | None) -> str:
     if shared:
-        return f"{shared.rstrip('/')}/parcelworks-{uuid.uuid4().hex}"
-    root = tempfile.mkdtemp(prefix="parcelworks-")
-    atexit.register(shutil.rmtree, root, ignore_errors=True)
-    return root
+        return own_folder(shared.rstrip("/"), "parcelworks")
+    temporary = tempfile.mkdtemp(prefix="parcelworks-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    return own_folder(temporary, "scratch")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -103,9 +120,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def remove_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders that this process made. DataFrames that read from them stop working."""
-    while _scratch_roots:
-        file_system, root = _locate(spark, _scratch_roots.popitem()[1])
-        file_system.delete(root, True)
+    with _scratch_lock:
+        remove_own(spark, _scratch_roots.values())
+        _scratch_roots.clear()
 
 
 def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:

@@ -12,10 +12,10 @@ from parcelworks.operators.joins import join_salted
 from parcelworks.operators.picks import latest_where
 from parcelworks.operators.sets import union_all
 from parcelworks.sinks.keyed import KeyedTable
-from parcelworks.sinks.tables import append_new, read_stored
+from parcelworks.sinks.tables import append_new, append_new_by_day, read_days, read_stored
 from parcelworks.sources.schemas import ID, TEXT, TIME, record
 from parcelworks.storage import job_folder
-from parcelworks.streaming.runner import CATCH_UP, Pace, on_days_of, read_stream, run_stream
+from parcelworks.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 from parcelworks.vocabulary import DELIVERY_HUB_SCAN, RETURN_HUB_SCAN, SORTING_HUB_SCAN
 
 CLOCK_TOLERANCE = timedelta(minutes=5)
@@ -51,19 +51,18 @@ def stream_event_ingest(
 ) -> DataFrame:
     """Land every tracking event exactly once: accepted ones in a table kept by day, the others in a quarantine.
 
-    The landed tables are themselves the memory of what was seen. Copies of an event share their day, so a batch is
-    checked only against the ids of its own days.
+    The landed tables are themselves the memory of what was seen. Copies of an event share their day, so accepted
+    events are checked only against the ids of their own days.
     """
     folder = job_folder(spark, output_dir, "stream_event_ingest")
     events = route_events(read_stream(spark, input_dir, "tracking_events", pace))
     accepted = F.col("route") == "accepted"
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        distinct, days = batch.distinct(), on_days_of(batch, batch_id)
         run_together(
             spark,
-            lambda: append_new(distinct.where(accepted), f"{folder}/accepted", ["event_id"], "day", among=days),
-            lambda: append_new(distinct.where(~accepted), f"{folder}/quarantine", ["event_id"], "route", among=days),
+            lambda: append_new_by_day(batch.where(accepted), f"{folder}/accepted", ["event_id"]),
+            lambda: append_new(batch.where(~accepted).distinct(), f"{folder}/quarantine", ["event_id"], "route"),
         )
 
     run_stream(events, folder, pace, land)
@@ -97,9 +96,8 @@ def stream_hub_hourly_scans(
     hours = KeyedTable(spark, f"{folder}/hours", HUB_HOURS, hour_key)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        days = on_days_of(batch, batch_id)
-        append_new(batch.distinct(), f"{folder}/scans", scan_key, "day", among=days)
-        stored = read_stored(spark, f"{folder}/scans", scans.schema).where(days)
+        days = append_new_by_day(batch, f"{folder}/scans", scan_key)
+        stored = read_days(spark, f"{folder}/scans", scans.schema, days)
         touched = join_salted(stored, batch.select(hour_key).distinct(), hour_key, "left_semi")
         counts = touched.groupBy(hour_key).agg(F.count("*").alias("scans"), F.count_distinct("sr_id").alias("parcels"))
         hours.apply(counts, batch_id)

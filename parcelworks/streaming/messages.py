@@ -12,7 +12,7 @@ from parcelworks.plans.repairs.validation import inspect_lines
 from parcelworks.sinks.keyed import KeyedTable
 from parcelworks.sinks.ledgers import quarantine_lines
 from parcelworks.sinks.outbox import queue_commands
-from parcelworks.sinks.tables import append_new, read_stored, replace_partitions
+from parcelworks.sinks.tables import append_new, read_days, read_stored, replace_partitions
 from parcelworks.sources.schemas import DAY, ID, TEXT, TIME, record
 from parcelworks.sources.worklists import WORK_LISTS, id_lines
 from parcelworks.storage import job_folder
@@ -73,8 +73,7 @@ def stream_push_audit(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         days = replace_partitions(batch.withColumn("batch", F.lit(batch_id)), f"{folder}/audit", ["day", "batch"])
-        touched = read_stored(spark, f"{folder}/audit", matches.schema).where(F.col("day").isin(days))
-        counts.apply(count_pushes(touched), batch_id)
+        counts.apply(count_pushes(read_days(spark, f"{folder}/audit", matches.schema, days)), batch_id)
 
     run_stream(matches, folder, pace, update)
     return counts.read()

@@ -113,8 +113,10 @@ def test_unfinished_version_is_never_seen(spark, out):
     assert current_version(spark, str(out)) == newest
 
 
-def test_keyed_table_behaves_like_a_dict_across_full_copies(spark, out):
-    keyed, expected = KeyedTable(spark, str(out), record(key=ID, value=TEXT), ["key"], max_layers=3), {}
+@pytest.mark.parametrize("rewrite_share", [0, 1000])
+def test_keyed_table_behaves_like_a_dict_across_merges(spark, out, monkeypatch, rewrite_share):
+    monkeypatch.setattr("parcelworks.sinks.keyed.REWRITE_SHARE", rewrite_share)
+    keyed, expected = KeyedTable(spark, str(out), record(key=ID, value=TEXT), ["key"], max_layers=2), {}
     rng = random.Random(4)
     for batch_id in range(6):
         changes = [(key, f"batch {batch_id}", rng.random() < 0.3) for key in rng.sample(range(12), 6)]
@@ -129,6 +131,21 @@ def test_keyed_table_behaves_like_a_dict_across_full_copies(spark, out):
         keyed.apply(other, batch_id=0)
 
 
+def test_a_run_removes_only_its_own_replaced_layers(spark, out):
+    def run(batches: range) -> set:
+        keyed = KeyedTable(spark, str(out), record(id=ID), ["id"], max_layers=1)
+        for batch_id in batches:
+            keyed.apply(spark.range(batch_id, batch_id + 1), batch_id)
+        assert rows_of(keyed.read()) == [(number,) for number in range(batches.stop)]
+        return set(out.iterdir())
+
+    earlier = run(range(2))
+    later = run(range(2, 6))
+    assert earlier <= later and len(later - earlier) == 3
+    storage.remove_own(spark, [str(out)])
+    assert out.exists()
+
+
 def test_a_setting_cannot_lead_out_of_a_jobs_folder():
     assert storage.edition_path(day=date(2023, 8, 21), run="a/../../*") == "day=2023-08-21/run=a%2F..%2F..%2F%2A"
 
