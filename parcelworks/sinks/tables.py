@@ -13,7 +13,8 @@ from parcelworks.operators.partitioning import clustered_by
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return spark.createDataFrame([], schema).where("false")
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
