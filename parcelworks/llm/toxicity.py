@@ -26,9 +26,15 @@ STEM_LENGTHS = range(3, 11)
 # The features that are fitted: the most telling of those that toxic texts have MIN_LIFT times as often as others.
 MAX_FEATURES = 20_000
 MIN_LIFT = 4
-# The log-odds of a sentence before its evidence, the price of a unit of weight in log-likelihood, and Adam's schedule.
-BIAS = -5.0
-SPARSITY = 0.6
+# A beginning must be shared by this many different words, or it would only spread one word's weight to innocent ones.
+MIN_STEM_WORDS = 3
+# The log-odds of a sentence before its evidence.
+BIAS = -3.0
+# A unit of weight costs this much log-likelihood, divided by how telling its feature is (the adaptive lasso).
+SPARSITY = 30.0
+# How many clean texts one toxic text counts for. Missing one is the costlier mistake.
+TOXIC_WEIGHT = 4.0
+# The schedule of the optimizer.
 STEPS, LEARNING_RATE = 400, 0.15
 
 
@@ -112,23 +118,44 @@ class ToxicityModel:
         return F.arrow_udf(lambda texts: self.locate_in_texts(texts, min_score), kind)(whole_text(text))
 
 
-def _features_by_text(texts: pa.Array) -> pa.Array:
+def _features_by_text(texts: pa.Array) -> np.ndarray:
     """The hashes of all features, once for each text that has them."""
     words = split_words(texts)
     sources, hashes = _features(words)
-    return pa.array(hashes[~pd.Index(hashes + mix(words.owners[sources])).duplicated()])
+    return hashes[~pd.Index(hashes + mix(words.owners[sources])).duplicated()]
 
 
-def _telling_features(sample: Sample) -> np.ndarray:
+def _distinct_words(texts: pa.Array) -> pa.Array:
+    words = split_words(texts)
+    lowered, firsts = words.codes.tobytes().decode("utf-32-le"), np.unique(words.hashes, return_index=True)[1]
+    return pa.array(map(lowered.__getitem__, map(slice, words.starts[firsts], words.ends[firsts])), pa.string())
+
+
+def _candidate_features(texts: pa.Array) -> np.ndarray:
+    """The words of the texts, and the beginnings that several of them share."""
+    words = split_words(map_slices(_distinct_words, texts).unique())
+    whole, stems = np.split(_features(words)[1], [len(words.hashes)])
+    stems, n_words = np.unique(stems, return_counts=True)
+    return np.union1d(whole, stems[n_words >= MIN_STEM_WORDS])
+
+
+def _texts_having(vocabulary: pd.Index, texts: pa.Array) -> np.ndarray:
+    counts = np.zeros(len(vocabulary) + 1)
+    for part in text_slices(texts):
+        np.add.at(counts, vocabulary.get_indexer(_features_by_text(texts[part])), 1.0)
+    return counts[:-1]
+
+
+def _telling_features(sample: Sample) -> tuple[np.ndarray, np.ndarray]:
+    """The features worth fitting, and how telling each is: the toxic texts that have it times the log of its lift."""
     toxic, clean = (sample.texts.filter(sample.labels == value) for value in (1, 0))
-    features, in_toxic = np.unique(map_slices(_features_by_text, toxic).to_numpy(), return_counts=True)
-    vocabulary, in_toxic = pd.Index(features[in_toxic > 1]), in_toxic[in_toxic > 1]
-    in_clean = np.zeros(len(vocabulary) + 1)
-    for part in text_slices(clean):
-        np.add.at(in_clean, vocabulary.get_indexer(_features_by_text(clean[part]).to_numpy()), 1.0)
-    lift = in_toxic / len(toxic) / ((in_clean[:-1] + 0.5) / (len(clean) + 1))
-    best = np.argsort(-in_toxic * np.log(lift) * (lift >= MIN_LIFT), kind="stable")[:MAX_FEATURES]
-    return vocabulary.to_numpy()[best[lift[best] >= MIN_LIFT]]
+    vocabulary = pd.Index(_candidate_features(toxic))
+    in_toxic, in_clean = _texts_having(vocabulary, toxic), _texts_having(vocabulary, clean)
+    lift = in_toxic / len(toxic) / ((in_clean + 0.5) / (len(clean) + 1))
+    eligible = np.flatnonzero((lift >= MIN_LIFT) & (in_toxic > 1))
+    strength = in_toxic[eligible] * np.log(lift[eligible])
+    best = np.argsort(-strength, kind="stable")[:MAX_FEATURES]
+    return vocabulary.to_numpy()[eligible[best]], strength[best]
 
 
 def fit_noisy_or(sample: Sample) -> ToxicityModel:
@@ -136,24 +163,25 @@ def fit_noisy_or(sample: Sample) -> ToxicityModel:
     prior = (sample.weights @ sample.labels + 0.5) / (len(sample.labels) + 1)
     if len(set(sample.labels)) < 2:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), prior)
-    features = _telling_features(sample)
+    features, strength = _telling_features(sample)
     found = _evidence(sample.texts, pd.Index(features))
+    costs, prices = sample.weights * np.where(sample.labels, TOXIC_WEIGHT, 1), SPARSITY / strength
     # The last parameter is the logarithm of the leak's hazard.
     parameters = np.append(np.zeros(len(features)), np.log(prior))
     momentum, scale = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, STEPS + 1):
         logits, leak = found.logits(parameters[:-1]), np.exp(parameters[-1])
         hazards = leak + np.bincount(found.owners, _hazards(logits), len(sample.labels))
-        by_text = sample.weights * (1 + sample.labels / np.expm1(-hazards))
+        by_text = costs * (1 + sample.labels / np.expm1(-hazards))
         by_sentence = by_text[found.owners] / (1 + np.exp(-logits))
         by_feature = np.bincount(found.features, by_sentence[found.sentences], len(features))
         # The penalty comes in gradually, since at zero even a good feature has only a faint gradient.
-        gradient = np.append(by_feature + SPARSITY * min(1, 4 * step / STEPS), leak * by_text.sum())
+        gradient = np.append(by_feature + prices * min(1, 4 * step / STEPS), leak * by_text.sum())
         momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.9 * scale + 0.1 * gradient**2
         parameters -= LEARNING_RATE * min(1, 4 - 4 * step / STEPS) * momentum / (np.sqrt(scale) + 1e-8)
         parameters[:-1] = parameters[:-1].clip(min=0)
-    used = parameters[:-1] > 0
-    return ToxicityModel(features[used], parameters[:-1][used], float(-np.expm1(-np.exp(parameters[-1]))))
+    used, leak_odds = parameters[:-1] > 0, np.expm1(np.exp(parameters[-1])) / TOXIC_WEIGHT
+    return ToxicityModel(features[used], parameters[:-1][used], float(leak_odds / (1 + leak_odds)))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> ToxicityModel:
