@@ -46,7 +46,9 @@ class Overlap:
         if not 0 <= self.substitutions < self.words <= 32:
             raise InputError("an overlap has at most 32 words, and fewer substitutions than words")
         seeds = [
-            {start + place for place in _ones(mask)} for mask in self.masks for start in range(self.words - len(mask) + 1)
+            {start + place for place in _ones(mask)}
+            for mask in self.masks
+            for start in range(self.words - len(mask) + 1)
         ]
         for changed in itertools.combinations(range(self.words), self.substitutions):
             if not any(seed.isdisjoint(changed) for seed in seeds):
@@ -92,7 +94,9 @@ def _with_surroundings(
     return pa.record_batch([*ids.take(owners).columns, *columns], [*ids.column_names, "seed", "place", "around"])
 
 
-def _emit_seeds(overlap: Overlap, bloom: Broadcast | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _emit_seeds(
+    overlap: Overlap, bloom: Broadcast | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
         words = split_words(rows["text"])
         room = words.offsets[1:].repeat(words.counts) - np.arange(len(words.hashes))
@@ -107,7 +111,7 @@ def _emit_seeds(overlap: Overlap, bloom: Broadcast | None, batches: Iterator[pa.
 
 
 def _seeds(texts: DataFrame, overlap: Overlap, bloom: Broadcast | None = None) -> DataFrame:
-    """For each seed its text's other columns, its ``place`` in words and the words ``around`` it, null beyond the text."""
+    """Each seed with its text's other columns, its ``place`` and the words ``around`` it, null beyond the text."""
     schema = f"{', '.join(map(' '.join, texts.drop('text').dtypes))}, seed long, place long, around array<long>"
     return texts.mapInArrow(partial(_emit_seeds, overlap, bloom), schema)
 

@@ -1,4 +1,4 @@
-"""The operators applied to the tables of a corpus folder, with results that are small enough to compare between runs."""
+"""The operators applied to the tables of a corpus folder, with results small enough to compare between runs."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +54,8 @@ def token_digests(
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    labels = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(labels, ",")
 
 
 def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:

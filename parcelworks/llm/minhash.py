@@ -112,7 +112,8 @@ def near_duplicates(
     texts, threshold = keyed_texts(docs), threshold - _ROUNDING
     # A text's similarity to any other is at most the share of its weight that is not its own.
     vectors = tfidf_vectors(texts, shingle_words, min_shared=threshold)
-    banded = vectors.mapInArrow(partial(_with_bands, bands, band_samples), f"{vectors.schema.toDDL()}, bands array<long>")
+    with_bands = partial(_with_bands, bands, band_samples)
+    banded = vectors.mapInArrow(with_bands, f"{vectors.schema.toDDL()}, bands array<long>")
     items = banded.selectExpr("*", "own_weight / size(shingles) as oddness", "16L * (size(shingles) + 4) as bytes")
     groups = verified_groups(materialize(items), partial(_weighted_jaccard_test, threshold), tile_bytes)
     return document_classes(texts.drop("text"), groups)

@@ -169,10 +169,11 @@ def _confirmed_spans(text: Column, recognizer: Recognizer, priority: int) -> Col
 def find_spans(
     text: ColumnOrName = "text", min_score: float = MIN_SCORE, recognizers: Sequence[Recognizer] = RECOGNIZERS
 ) -> Column:
-    """The personal data in the whole text: an array of ``kind``, ``start``, ``end`` (code points, exclusive), ``score``.
+    """The personal data in the whole text, as an array of ``kind``, ``start``, ``end`` and ``score``.
 
-    Spans of different kinds may overlap. They are ordered by start, and on a tie like ``recognizers``. A null or empty
-    text has none. Each row is searched on its own, so repeated rows, other columns and empty tables need no rule.
+    Places are code points, and the end is exclusive. Spans of different kinds may overlap. They are ordered by start,
+    and on a tie like ``recognizers``. A null or empty text has none. Each row is searched on its own, so repeated rows,
+    other columns and empty tables need no rule.
     """
     proposals = _bind(
         whole_text(text),

@@ -72,8 +72,9 @@ def _evidence(texts: pa.Array, vocabulary: pd.Index) -> _Evidence:
         heads = run_heads(words.owners, np.searchsorted(stops, words.starts))
         bounds = np.append(np.flatnonzero(heads), len(heads))
         used, sentences = np.unique(np.searchsorted(bounds, sources[features >= 0], "right") - 1, return_inverse=True)
-        owners = words.owners[bounds[used]]
-        starts, ends = np.array([words.starts[bounds[used]], words.ends[bounds[used + 1] - 1]]) - words.text_offsets[owners]
+        firsts, lasts = bounds[used], bounds[used + 1] - 1
+        owners = words.owners[firsts]
+        starts, ends = np.array([words.starts[firsts], words.ends[lasts]]) - words.text_offsets[owners]
         parts.append((owners + part.start, starts, ends, sentences + sentences_before, features[features >= 0]))
         sentences_before += len(used)
     return _Evidence(*map(np.concatenate, zip(*parts, strict=True)))
@@ -113,7 +114,7 @@ class ToxicityModel:
         return F.arrow_udf(lambda texts: self.score_texts(texts), "double")(whole_text(text))
 
     def offending_sentences(self, text: ColumnOrName = "text", min_score: float = 0.5) -> Column:
-        """An array of the sentences that reach ``min_score``: ``start``, ``end`` (code points, exclusive), ``score``."""
+        """The sentences that reach ``min_score``: an array of code points ``start`` up to ``end``, and ``score``."""
         kind = "array<struct<start: long, end: long, score: double>>"
         return F.arrow_udf(lambda texts: self.locate_in_texts(texts, min_score), kind)(whole_text(text))
 

@@ -36,7 +36,7 @@ def test_held_out_accuracy(spark, data_dir, job, label, hold_out, threshold):
 
 
 @pytest.mark.parametrize(("job", "label", "hold_out", "threshold"), SCORING_JOBS)
-def test_held_out_labels_and_other_columns_change_no_score(spark, corpus_dir, tmp_path, job, label, hold_out, threshold):
+def test_held_out_labels_and_metadata_change_no_score(spark, corpus_dir, tmp_path, job, label, hold_out, threshold):
     labels, docs = (spark.read.parquet(f"{corpus_dir}/{name}.parquet") for name in ("labels", "documents"))
     flipped = F.when(in_fold(*hold_out), 1 - F.col(label)).otherwise(F.col(label))
     labels.withColumn(label, flipped).write.parquet(f"{tmp_path}/labels.parquet")
@@ -64,7 +64,8 @@ def test_stutter_is_recognized_in_words_never_seen(spark, rng):
         return " ".join(word for word in prose(rng, 8).split() for _ in range(9))
 
     texts = [prose(rng, 60) if n % 3 else stutter() for n in range(150)]
-    model = train_quality(documents(spark, enumerate(texts)), labels_of(spark, ((n, min(n % 3, 1)) for n in range(150))))
+    labels = labels_of(spark, ((n, min(n % 3, 1)) for n in range(150)))
+    model = train_quality(documents(spark, enumerate(texts)), labels)
     junk, good, long = model.score_texts(pa.array([stutter(), prose(rng, 60), prose(rng, 150_000)])).tolist()
     assert junk < 0.3 < min(good, long)
 

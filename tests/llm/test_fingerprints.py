@@ -55,7 +55,8 @@ def test_columns_on_odd_and_long_texts(spark, rng):
     printed = docs.withColumn("prints", fingerprints.fingerprints("text", "longer", "text"))
     own, longer, again = (F.col("prints")[n] for n in range(3))
     edits = fingerprints.verified_edits(("text", "longer"), (own, longer))
-    rows = sorted(printed.select("doc_id", fingerprints.as_hex(own), fingerprints.likeness(own, again), edits).collect())
+    compared = printed.select("doc_id", fingerprints.as_hex(own), fingerprints.likeness(own, again), edits)
+    rows = sorted(compared.collect())
     expected = embed(pa.array([text or "" for text in texts])).astype(">i8")
     assert [row[1:3] for row in rows] == [(words.tobytes().hex(), 1.0) for words in expected]
     assert rows[0][1] == rows[1][1] == "0" * 256 and rows[-1][3] == 1

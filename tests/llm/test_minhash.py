@@ -24,7 +24,7 @@ def direct_vectors(texts) -> dict[str, dict[tuple, float]]:
 
 def weighted_jaccard(one: dict, other: dict) -> float:
     common = sum(min(weight, other.get(shingle, 0)) for shingle, weight in one.items())
-    return common / (sum(one.values()) + sum(other.values()) - common)
+    return 1 if one == other else common / (sum(one.values()) + sum(other.values()) - common)
 
 
 def direct_classes(texts: dict[int, str]) -> dict[int, int]:
@@ -34,8 +34,8 @@ def direct_classes(texts: dict[int, str]) -> dict[int, int]:
         for key in [text, *vectors[text]]:
             holders[key].append(doc_id)
     pairs = {pair for ids in holders.values() for pair in itertools.combinations(ids, 2)}
-    links = [(a, b) for a, b in pairs if texts[a] == texts[b] or weighted_jaccard(vectors[texts[a]], vectors[texts[b]]) >= 0.8]
-    return smallest_connected(list(texts), links)
+    alike = [(a, b) for a, b in pairs if weighted_jaccard(vectors[texts[a]], vectors[texts[b]]) >= 0.8]
+    return smallest_connected(list(texts), alike)
 
 
 def test_samples_agree_as_often_as_the_weighted_jaccard_similarity():

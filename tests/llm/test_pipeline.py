@@ -3,7 +3,6 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -21,7 +20,7 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, corpus_dir, rn
     copies = [(4, substituted(original, [9], rng)), (1, original), (5, "")]
     leaked, private, masked = [(6, f"As they say: {item}")], [(7, "Write to a@b.co")], [(7, "Write to [EMAIL]")]
     docs = documents(spark, clean + toxic + copies + leaked + private, clashing=True)
-    docs = docs.withColumns({"lang": F.lit(None).cast("string"), "source": F.lit("s"), "n_chars": F.lit(0).cast("long")})
+    docs = docs.selectExpr("*", "string(null) as lang", "'web' as source", "0L as n_chars")
 
     columns = docs.dtypes
     expected = [clean + copies + leaked + private, clean + leaked + private, clean + private, clean + masked]

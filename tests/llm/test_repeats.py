@@ -1,5 +1,6 @@
 import hashlib
 import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ def assert_like_direct_removal(spark, texts, length=100, **options):
 def test_suffix_array_orders_every_suffix_to_its_depth(texts, depth):
     data, offsets = flat_bytes(pa.array([*texts, *(text[3:] * 2 for text in texts)], pa.string()))
     suffixes, differs = prefix_free.suffix_array(data, offsets, depth)
-    starts = [start for first, end in zip(offsets, offsets[1:], strict=False) for start in range(first, end - depth + 1)]
+    starts = [start for first, end in pairwise(offsets) for start in range(first, end - depth + 1)]
     strings = [data[start : start + depth].tobytes() for start in suffixes]
     assert sorted(suffixes) == starts and strings == sorted(strings)
     assert differs.tolist() == [one != before for one, before in zip(strings, [None, *strings], strict=False)]
