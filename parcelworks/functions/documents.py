@@ -7,6 +7,8 @@ that, which gives simple rules:
 - Text that is not exactly one valid JSON object is unreadable and has no fields.
 - An absent or wrongly shaped value reads as null and leaves its neighbours alone.
 - A number where text is declared reads as its digits. Of a repeated key, the last counts.
+- No valid document counts as unreadable. Strings of any length are read, and what no variant can hold, such as
+  nesting over 1,000 deep, fails the job with the document's key.
 """
 
 from __future__ import annotations
@@ -23,6 +25,21 @@ _END_MARK = "end-3f9c1b7e"
 _NUMBER_KINDS = "'BIGINT', 'DECIMAL', 'DOUBLE'"
 _ACCEPTED_KINDS = {"string": f"'STRING', {_NUMBER_KINDS}", "boolean": "'BOOLEAN'"}
 
+# The variant parser refuses a string of 20 million UTF-16 units, so a very long one is rewritten as an object that lists
+# its pieces under _PIECES. The pieces together are more than the 128 MB that a variant can hold.
+_PIECES = "pieces_3f9c1b7e"
+_PIECE_CHARS, _MAX_PIECES = 9_000_000, 15
+_CHARACTER = r'(?:[^"\\]|\\u[dD][89abAB]..\\u....|\\u....|\\.)'
+_UP_TO_A_PIECE = f"{_CHARACTER}{{0,{_PIECE_CHARS}}}+"
+_NEXT_LONG_STRING = rf'\G((?:[^"]++|"{_UP_TO_A_PIECE}")*+)"' + f"({_UP_TO_A_PIECE})" * _MAX_PIECES + '"'
+_IN_PIECES = f'$1{{"{_PIECES}":[' + ",".join(f'"${group + 2}"' for group in range(_MAX_PIECES)) + "]}"
+# No limit of the variant parser is reached by a shorter document.
+_LEAST_OVER_LIMIT = 1000
+_STRICT_AND_UNLIMITED = {
+    **dict.fromkeys(("allowSingleQuotes", "allowNonNumericNumbers"), "false"),
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+}
+
 
 def _skeleton(declared: DataType) -> str:
     """The declared objects and arrays, with every value inside them left a variant."""
@@ -42,7 +59,9 @@ def _typed(skeleton: str, declared: DataType) -> str:
         return f"transform({skeleton}, _element -> {_typed('_element', declared.elementType)})"
     ddl = declared.simpleString()
     kind = f"substring_index(schema_of_variant({skeleton}), '(', 1)"
-    return f"if({kind} in ({_ACCEPTED_KINDS.get(ddl, _NUMBER_KINDS)}), try_cast({skeleton} as {ddl}), null)"
+    pieced = f"array_join(try_variant_get({skeleton}, '$.{_PIECES}', 'array<string>'), '')"
+    otherwise = pieced if ddl == "string" else "null"
+    return f"if({kind} in ({_ACCEPTED_KINDS.get(ddl, _NUMBER_KINDS)}), try_cast({skeleton} as {ddl}), {otherwise})"
 
 
 @dataclass(frozen=True)
@@ -108,10 +127,23 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def _parse_wrapped(text: str, key: str) -> Column:
+    """The variant of an array of the document and the end mark. Only what the parser refuses is read again."""
+    wrapped, length = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')), F.octet_length(text)
+    in_pieces = F.regexp_replace(wrapped, _NEXT_LONG_STRING, _IN_PIECES)
+    skipped = F.concat(F.lit('{"skipped":'), wrapped, F.lit(f',"last":"{_END_MARK}"}}'))
+    is_valid = F.from_json(skipped, "last string", _STRICT_AND_UNLIMITED)["last"] == _END_MARK
+    complaint = F.format_string(f"the {text} with {key} %.200s is valid JSON, but too deep or too large to read", key)
+    return F.coalesce(
+        F.try_parse_json(F.when(length > _PIECE_CHARS, in_pieces).otherwise(wrapped)),
+        F.when((length > _LEAST_OVER_LIMIT) & F.col(text).rlike(r"\A\s*\{") & is_valid, F.raise_error(complaint)),
+    )
+
+
 def parse_documents(rows: DataFrame, text: str, schema: StructType) -> tuple[DataFrame, Json]:
     """Parse the column ``text``. Gives the rows to select from and the root of each row's document."""
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = rows.withColumn("_wrapped", F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))))
+    wrapped = rows.withColumn("_wrapped", _parse_wrapped(text, key=rows.columns[0]))
     complete = F.try_variant_get("_wrapped", "$[1]", "string") == _END_MARK
     readable = F.when(complete & Json("_wrapped", schema, "$[0]").is_object(), F.col("_wrapped"))
     return computed_once(wrapped, "_document", readable), Json("_document", schema, "$[0]")

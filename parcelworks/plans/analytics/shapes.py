@@ -21,11 +21,12 @@ def _refuse(constant: str) -> None:
 def _values(body: str, decoder: json.JSONDecoder) -> list[tuple[str, type]]:
     """The path and type of every value below the root of a document; none if it is unreadable."""
     try:
-        root = decoder.decode(body)
-    except (ValueError, RecursionError):
+        root = decoder.decode(body) if body.lstrip().startswith("{") else {}
+    except ValueError:
         return []
-    found = []
-    pending = list(root.items()) if isinstance(root, dict) else []
+    except RecursionError:
+        raise ValueError(f"the document that begins {body[:200]!r} is nested too deeply to profile") from None
+    found, pending = [], list(root.items())
     while pending:
         path, value = pending.pop()
         found.append((path, type(value)))

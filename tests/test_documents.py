@@ -3,6 +3,8 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType
 
 from parcelworks.functions.documents import parse_documents, with_whole
@@ -109,3 +111,29 @@ def test_path_profile_counts_documents_and_values(table):
         ("a[].b", "number", 1, 2),
         ("a[][]", "null", 1, 1),
     ]
+
+
+def test_strings_beyond_the_parsers_limit_are_read_whole_and_as_strictly(spark):
+    endings = [('","ok":true}',), ('","ok":true',), ('","ok":true} trailing',)]
+    long = F.concat(F.lit('{"name":"'), F.repeat(F.lit("x"), 20_100_000), F.lit(r"\"\ud83d\ude42"), "ending")
+    parsed, root = parse_documents(spark.createDataFrame(endings, ["ending"]).withColumn("body", long), "body", SCHEMA)
+    found = parsed.select("ending", root["name"].read().alias("name"), root["ok"].read().alias("ok"))
+    assert set(found.selectExpr("ending", "length(name)", "right(name, 3)", "ok").collect()) == {
+        (*endings[0], 20_100_002, 'x"🙂', True),
+        *((*ending, None, None, None) for ending in endings[1:]),
+    }
+
+
+def test_a_valid_document_that_cannot_be_read_fails_by_name(table):
+    def nested(depth: int, ending: str):
+        return table("track_documents", dict(tracking_id="T7", body='{"a":' + "[" * depth + "]" * depth + ending))
+
+    def names(documents) -> list:
+        parsed, root = parse_documents(documents, "body", SCHEMA)
+        return parsed.select(root["name"].read()).collect()
+
+    assert names(nested(1001, "").union(nested(1001, "} trailing"))) == [(None,)] * 2
+    with pytest.raises(PySparkException, match="tracking_id T7 is valid JSON"):
+        names(nested(1001, "}"))
+    with pytest.raises(PySparkException, match="nested too deeply"):
+        profile_paths(nested(100_000, "}"), "body").collect()
