@@ -1,9 +1,14 @@
 """Computing an intermediate result once, in a way that survives the loss of executors."""
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from parcelworks.storage import scratch_folder
+from parcelworks.operators.partitioning import fits_broadcast
+from parcelworks.storage import remove_own, scratch_folder
+
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -14,7 +19,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _folders[stored] = path
+    return stored
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """``rows`` for reading several times: stored, unless their inputs are small enough to compute them again."""
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
+def discard(*stored: DataFrame) -> None:
+    """Remove the files of results of ``materialize`` that nothing will read again, such as a loop's earlier pass."""
+    for rows in stored:
+        remove_own(rows.sparkSession, [_folders.pop(rows)])
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:

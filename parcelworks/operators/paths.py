@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelworks.operators.joins import join_skewed
-from parcelworks.operators.lineage import materialize_counted, materialize_measured
+from parcelworks.operators.lineage import discard, materialize_counted, materialize_measured
 from parcelworks.session import send_with_tasks
 
 # A graph of up to this many edges, about 12 MB, is sent whole to every task.
@@ -59,7 +59,9 @@ def _extend_by_joins(direct: DataFrame) -> DataFrame:
             .groupBy("origin", "destination")
             .agg(F.min("cost").alias("cost"), F.when(still_best, F.min("hops")).otherwise(hops).alias("hops"))
         )
-        paths, counts = materialize_measured(best, improved=F.count_if(~known))
+        shorter, (paths, counts) = paths, materialize_measured(best, improved=F.count_if(~known))
+        if shorter is not direct:
+            discard(shorter)
         if not counts["improved"]:
             return paths
 

@@ -1,19 +1,15 @@
 """Amounts that flow along weighted links until they die out: the common core of PageRank and of outcome odds."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelworks.errors import JobError
 from parcelworks.operators.joins import join_skewed
-from parcelworks.operators.lineage import materialize, materialize_measured
-from parcelworks.operators.sets import union_all
-from parcelworks.sources.tables import local_table
+from parcelworks.operators.lineage import discard, materialize, materialize_measured
 
-# Up to this many nodes and kinds of flow, the links fit a matrix of 32 MB that is solved directly.
-MAX_MATRIX_SIDE = 2000
-MAX_PASSES = 10_000
+# Storing the flow costs more than a step does, so several steps are taken between two stored passes.
+STEPS_PER_PASS = 12
+MAX_PASSES = 1000
 
 
 def with_shares(links: DataFrame, source: str, weight: str) -> DataFrame:
@@ -22,63 +18,37 @@ def with_shares(links: DataFrame, source: str, weight: str) -> DataFrame:
     return join_skewed(links, totals, [source]).withColumn("share", F.col(weight) / F.col("_leaving")).drop("_leaving")
 
 
-def _solve_directly(links: DataFrame, seeds: DataFrame, nodes: pd.Index, kinds: pd.Index) -> DataFrame:
-    def matrix(entries: DataFrame, columns: pd.Index) -> np.ndarray:
-        row, column, value = (values.to_pandas() for values in entries.toArrow().columns)
-        dense = np.zeros((len(nodes), len(columns)))
-        dense[nodes.get_indexer(row), columns.get_indexer(column)] = value
-        return dense
-
-    step, total = matrix(links.select("target", "node", "share"), nodes), matrix(seeds, kinds)
-    # Each squaring doubles the number of steps that the total covers. Unlike elimination this keeps zeros exact.
-    for _ in range(64):
-        before, total = total, total + step @ total
-        if np.allclose(total, before, rtol=1e-13, atol=0):
-            break
-        step = step @ step
-    reached = zip(*total.nonzero())
-    rows = ({"node": nodes[node], "kind": kinds[kind], "amount": total[node, kind]} for node, kind in reached)
-    return local_table(seeds.sparkSession, rows, seeds.schema)
-
-
-def _solve_by_joins(links: DataFrame, seeds: DataFrame, tolerance: float) -> DataFrame:
-    flow = seeds.withColumn("moving", F.col("amount"))
-    for _ in range(MAX_PASSES):
-        passed_on = F.col("moving") * F.col("share")
-        arrivals = join_skewed(flow.where("moving > 0"), links, ["node"]).select(
-            F.col("target").alias("node"), "kind", passed_on.alias("amount"), passed_on.alias("moving")
-        )
-        summed = (
-            union_all([flow.drop("moving"), arrivals])
-            .groupBy("node", "kind")
-            .agg(F.sum("amount").alias("amount"), F.sum("moving").alias("moving"))
-        )
-        flow, measured = materialize_measured(
-            summed, changing=F.count_if(F.col("moving") > F.col("amount") * tolerance)
-        )
-        if not measured["changing"]:
-            return flow.drop("moving")
-    raise JobError(f"the flow has not died out after {MAX_PASSES} passes")
+def _step(flow: DataFrame, links: DataFrame) -> DataFrame:
+    """Pass on what is ``moving``. Every node also has a link to itself, along which its ``amount`` ``stays``."""
+    passed_on = F.col("moving") * F.col("share")
+    arrivals = join_skewed(flow, links, ["node"]).groupBy(F.col("target").alias("node"), "kind")
+    return arrivals.agg(
+        F.sum(F.when(F.col("stays"), F.col("amount")).otherwise(passed_on)).alias("amount"),
+        F.sum(passed_on).alias("moving"),
+    )
 
 
-def total_flow(
-    links: DataFrame, seeds: DataFrame, tolerance: float = 1e-10, max_matrix_side: int = MAX_MATRIX_SIDE
-) -> DataFrame:
+def total_flow(links: DataFrame, seeds: DataFrame, tolerance: float = 1e-10) -> DataFrame:
     """``node``, ``kind`` and the total ``amount`` of that kind that ever reaches the node, its seed included.
 
     ``seeds`` are (node, kind, amount). ``links`` are (node, target, share), one per pair: whatever reaches the node is
     passed on to the target times the share. Both are read more than once, so they should come from a stored table.
 
-    Hubs and statuses are few however many rows their links were counted from, and hundreds of Spark passes would be
-    wasted on them, so a graph that is checked to be small is solved as a matrix. A larger one is iterated by joins
-    until no amount changes by more than the relative ``tolerance``.
+    Each step is a join and an aggregate. They go on until one changes no amount by more than the relative
+    ``tolerance``, and only the latest stored pass is kept.
     """
     links, seeds = links.toDF("node", "target", "share"), seeds.toDF("node", "kind", "amount")
-    all_nodes = links.select(F.explode(F.array("node", "target"))).union(seeds.select("node"))
-    nodes, kinds = (
-        pd.Index([row[0] for row in values.distinct().take(max_matrix_side + 1)])
-        for values in (all_nodes, seeds.select("kind"))
-    )
-    if max(len(nodes), len(kinds)) <= max_matrix_side:
-        return _solve_directly(links, seeds, nodes, kinds)
-    return _solve_by_joins(materialize(links), seeds, tolerance)
+    reachable = seeds.select("node").union(links.select("target")).distinct()
+    loops = reachable.select("node", "node", F.lit(0.0), F.lit(True))
+    links = materialize(links.withColumn("stays", F.lit(False)).union(loops))
+    stored = materialize(seeds.withColumn("moving", F.col("amount")))
+    for _ in range(MAX_PASSES):
+        flow = stored
+        for _ in range(STEPS_PER_PASS):
+            flow = _step(flow, links)
+        flow, measured = materialize_measured(flow, changing=F.count_if(F.col("moving") > F.col("amount") * tolerance))
+        discard(stored)
+        stored = flow
+        if not measured["changing"]:
+            return flow.drop("moving")
+    raise JobError(f"the flow has not died out after {MAX_PASSES * STEPS_PER_PASS} steps")

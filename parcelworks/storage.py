@@ -115,7 +115,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     with _scratch_lock:
         if shared not in _scratch_roots:
             _scratch_roots[shared] = _new_scratch_root(shared)
-        return f"{_scratch_roots[shared]}/{label}-{uuid.uuid4().hex[:12]}"
+        return own_folder(_scratch_roots[shared], label)
 
 
 def remove_scratch(spark: SparkSession) -> None:

@@ -68,13 +68,12 @@ def test_cheapest_paths_with_ties_and_free_edges(spark, max_broadcast_edges):
     assert rows_of(cheapest_paths(rows, max_broadcast_edges)) == floyd_warshall(edges)
 
 
-@pytest.mark.parametrize("max_matrix_side", [1000, 0])
-def test_total_flow_through_a_loop(spark, max_matrix_side):
+def test_total_flow_through_a_loop(spark):
     links = spark.createDataFrame(
         [("a", "b", 0.1), ("b", "a", 0.01), ("b", "c", 0.5), ("d", "e", 1.0), ("e", "d", 1.0)]
     )
     seeds = spark.createDataFrame([("a", "first", 1.0), ("c", "second", 2.0)])
-    flow = total_flow(links, seeds, tolerance=1e-7, max_matrix_side=max_matrix_side)
+    flow = total_flow(links, seeds, tolerance=1e-7)
     expected = {
         ("a", "first"): 1 / 0.999,
         ("b", "first"): 0.1 / 0.999,
