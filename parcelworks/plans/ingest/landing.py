@@ -15,10 +15,14 @@ from parcelworks.storage import job_folder
 
 
 def judge_documents(landed: DataFrame) -> DataFrame:
-    """Each landed ``body`` with its ``verdict``: as a typed ``document`` if that is ``ok``, else as ``raw_text``."""
+    """Each landed ``body`` with its ``verdict``: as a typed ``document`` if that is ``ok``, else as ``raw_text``.
+
+    Text that came without a tracking id is ``corrupt``, whatever it holds.
+    """
     parsed, document = parse_documents(landed, "body", TRACK_DOCUMENT)
-    usable = document["payload.serviceRequest"].is_object()
-    problems = {"missing": text_or("body", "") == "", "corrupt": ~document.is_object(), "wrong_shape": ~usable}
+    whole = F.col("tracking_id").isNotNull() & document.is_object()
+    usable = whole & document["payload.serviceRequest"].is_object()
+    problems = {"missing": text_or("body", "") == "", "corrupt": ~whole, "wrong_shape": ~usable}
     return with_whole(parsed, "document", document).select(
         "tracking_id",
         first_label(problems, "ok").alias("verdict"),

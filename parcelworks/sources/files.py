@@ -47,15 +47,19 @@ def read_quoted_csv(spark: SparkSession, path: str, schema: StructType, header:
 def read_document_lines(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
     """``tracking_id`` and raw ``body`` from files whose lines hold a URL-encoded id, a tab and the document.
 
-    Documents that contain line breaks need another ``line_end``, such as the ASCII record separator.
+    Documents that contain line breaks need another ``line_end``, such as the ASCII record separator. A line that is not
+    framed like that, as from an error page, is all ``body`` and has a null id. Among plain lines, one that begins with
+    a tab is taken as indented and not as having an empty id.
     """
+    frame = r"\A[A-Za-z0-9._~*%+-]" + ("++" if line_end == "\n" else "*+") + r"\t"
     parts = F.split("value", "\t", 2)
-    lines = spark.read.text(path, lineSep=line_end).where(F.col("value") != "")
-    return lines.select(F.url_decode(F.get(parts, 0)).alias("tracking_id"), F.get(parts, 1).alias("body"))
+    tracking_id = F.when(F.col("value").rlike(frame), F.try_url_decode(F.get(parts, 0)))
+    lines = spark.read.text(path, lineSep=line_end).where(F.col("value") != "").withColumn("tracking_id", tracking_id)
+    return lines.select("tracking_id", F.nvl2("tracking_id", F.get(parts, 1), "value").alias("body"))
 
 
 def read_document_files(spark: SparkSession, path: str) -> DataFrame:
     """``tracking_id`` and raw ``body`` from files named ``<URL-encoded id>.json`` that hold one document each."""
     files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.json", recursiveFileLookup=True)
     name = F.regexp_extract("path", r"([^/]*)\.json$", 1)
-    return files.select(F.url_decode(name).alias("tracking_id"), F.col("content").cast("string").alias("body"))
+    return files.select(F.try_url_decode(name).alias("tracking_id"), F.col("content").cast("string").alias("body"))

@@ -219,3 +219,14 @@ def test_milestones_survive_late_events_reruns_and_a_skipped_day(spark, tmp_path
     deliveries((1, "08-04", "08-11"), (2, "08-06", "08-12"))
     assert by_key(merge(12), "sr_id", "action") == {1: "updated", 2: "kept", 3: "kept"}
     assert rows_of(merge(12)) == [(*row, "kept") for row in rows_of(request_milestones(spark, str(tmp_path)))]
+
+
+def test_landed_text_without_an_id_is_quarantined_whole(spark, tmp_path, out):
+    # The error page is made up for the test.
+    answer = '{"payload":{"serviceRequest":{"status":"Lost"}}}'
+    strays = ['<div style="width:100%">\tSorry', "\t</div>", "100%\tdown", answer]
+    (tmp_path / "landed.txt").write_text("\n".join([f"A%201\t{answer}", "B\t<html>", *strays]))
+    summary = landing.document_landing(spark, str(tmp_path / "landed.txt"), str(out))
+    assert rows_of(summary, "tracking_id", "verdict") == [("A 1", "ok"), ("B", "corrupt"), *[(None, "corrupt")] * 4]
+    quarantine = Path(current_version(spark, str(out / "document_landing")), "part=quarantine")
+    assert {row["raw_text"] for row in stored_rows(quarantine)} == {"<html>", *strays}
