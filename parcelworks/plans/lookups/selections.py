@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks import clock
-from parcelworks.functions.columns import is_true
 from parcelworks.functions.text import contains_any, in_any_case
 from parcelworks.functions.times import in_days_before, moment, on_day
 from parcelworks.plans.reports.pickups import RETURNABLE_FLAGS
@@ -86,10 +85,13 @@ SELECT * FROM shipments WHERE state IN ('pickup_reattempt', 'pickup_out_for_pick
 """
 
 
-def outside_requests(spark: SparkSession, input_dir: str, *, keep_unknown: bool = False) -> DataFrame:
-    """The requests of all clients but the in-house one; those without a client only if asked for."""
-    in_house = F.col("client_id") == IN_HOUSE_CLIENT
-    return read_table(spark, input_dir, "requests").where(~is_true(in_house) if keep_unknown else ~in_house)
+def outside_requests(
+    spark: SparkSession, input_dir: str, *, excluded: Sequence[str] = (IN_HOUSE_CLIENT,), keep_unknown: bool = False
+) -> DataFrame:
+    """The requests of all clients but the excluded ones; those without a client only if asked for."""
+    client = F.col("client_id")
+    allowed = client.isNotNull() & ~client.isin(*excluded)
+    return read_table(spark, input_dir, "requests").where(allowed | client.isNull() if keep_unknown else allowed)
 
 
 OUTSIDE_REQUESTS_SQL = "SELECT * FROM requests WHERE client_id NOT IN ('C0')"
@@ -108,9 +110,12 @@ WHERE lower(status) NOT IN ('shipmentdelivered', 'shipmentrvpcompleted', 'shipme
 """
 
 
-def requests_booked_between(spark: SparkSession, input_dir: str, *, first: datetime, last: datetime) -> DataFrame:
-    """The requests created from one time through another."""
-    return read_table(spark, input_dir, "requests").where(F.col("created_at").between(moment(first), moment(last)))
+def requests_booked_between(
+    spark: SparkSession, input_dir: str, *, first: datetime, last: datetime | None = None
+) -> DataFrame:
+    """The requests created from one time through another, or from the first on if there is no last."""
+    since = read_table(spark, input_dir, "requests").where(F.col("created_at") >= moment(first))
+    return since if last is None else since.where(F.col("created_at") <= moment(last))
 
 
 REQUESTS_BOOKED_BETWEEN_SQL = "SELECT * FROM requests WHERE created_at BETWEEN '2023-08-01' AND '2023-08-21'"
