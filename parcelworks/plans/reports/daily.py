@@ -1,7 +1,7 @@
 """All daily reports from one entry point, with a manifest that lets a stopped run resume."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
@@ -17,6 +17,7 @@ from parcelworks.plans.reports.pickups import STANDARD_POLICY, PickupPolicy, exh
 from parcelworks.plans.reports.promises import WATCHED_TYPES, promise_at_risk
 from parcelworks.plans.reports.pushes import status_push_audit
 from parcelworks.plans.reports.stuck import stuck_requests
+from parcelworks.sinks.snapshots import current_version, publish_details
 from parcelworks.sinks.tables import write_table
 from parcelworks.sources.schemas import ID, TEXT, record
 from parcelworks.sources.tables import check_tables, local_table
@@ -65,11 +66,14 @@ class DailySettings:
         ]
 
 
-def _finish_report(spark: SparkSession, manifest: str, name: str, job: Callable, run_time: datetime) -> dict:
-    """A report's manifest entry, running it first unless the manifest has it. A failed report is not entered."""
-    folder = f"{manifest}/finished/{name}"
-    if storage.is_complete(spark, folder):
-        return storage.completion_details(spark, folder)
+def _finish_report(spark: SparkSession, manifest: str, job: partial, run_time: datetime) -> dict:
+    """A report's manifest entry, running it first unless its last run had the same settings and succeeded."""
+    name, settings = job.func.__name__, repr(sorted(job.keywords.items()))
+    runs = f"{manifest}/runs/{name}"
+    if last_run := current_version(spark, runs):
+        last = storage.completion_details(spark, last_run)
+        if last["settings"] == settings and last["entry"]["outcome"] != "failed":
+            return last["entry"]
     entry = {
         "report": name,
         "row_count": None,
@@ -77,6 +81,8 @@ def _finish_report(spark: SparkSession, manifest: str, name: str, job: Callable,
         "run_stamp": f"{run_time:%Y-%m-%d_%H-%M-%S}",
         "day_label": f"{MONTHS[run_time.month - 1]}-{run_time:%d}",
     }
+    # A run may overwrite an earlier one's files, so until it ends the report counts as failed.
+    publish_details(spark, runs, settings=settings, entry=entry)
     try:
         entry["row_count"] = job().count()
     except Exception:
@@ -84,7 +90,7 @@ def _finish_report(spark: SparkSession, manifest: str, name: str, job: Callable,
         return entry
     if entry["row_count"] or name not in NEVER_EMPTY:
         entry["outcome"] = "written" if entry["row_count"] else "empty"
-        storage.mark_complete(spark, folder, **entry)
+        publish_details(spark, runs, settings=settings, entry=entry)
     return entry
 
 
@@ -99,8 +105,9 @@ def daily_report_run(
 ) -> DataFrame:
     """Run the six daily reports side by side and store their manifest, as a marker per finished report and as a table.
 
-    A restart on the same run date skips the finished reports and tries the failed ones again. A failure does not
-    stop the other reports; it is raised once they are done, unless the caller would rather read the manifest.
+    A restart on the same run date skips the reports that finished with the same settings, and runs the others. A
+    failure does not stop the other reports; it is raised once they are done, unless the caller would rather read the
+    manifest.
     """
     run_time = clock.as_utc(run_time or clock.now())
     check_tables(spark, input_dir, INPUTS)
@@ -108,8 +115,7 @@ def daily_report_run(
     manifest = f"{storage.job_folder(spark, output_dir, 'manifest')}/day={run_time.date()}"
 
     def finish(report: partial) -> dict:
-        job = partial(report, spark, input_dir, output_dir)
-        return _finish_report(spark, manifest, report.func.__name__, job, run_time)
+        return _finish_report(spark, manifest, partial(report, spark, input_dir, output_dir), run_time)
 
     entries = run_together(spark, *(partial(finish, report) for report in settings.reports(run_time.date())))
     failed = [entry["report"] for entry in entries if entry["outcome"] == "failed"]

@@ -38,3 +38,9 @@ def new_version(spark: SparkSession, root: str, **details: Any) -> Iterator[str]
     folder = storage.own_folder(root, f"v{number:08d}")
     yield folder
     storage.mark_complete(spark, folder, **details)
+
+
+def publish_details(spark: SparkSession, root: str, **details: Any) -> None:
+    """Publish a version that holds nothing but ``details``."""
+    with new_version(spark, root, **details):
+        pass

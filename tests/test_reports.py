@@ -1,6 +1,7 @@
 """The reports' boundary cases, and the files that they leave."""
 
 import json
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -15,6 +16,7 @@ from parcelworks.presets import RUN_DATE, RUN_TIME, SETTINGS, YESTERDAY
 from tests.support import at, by_key, csv_files, open_tables, rows_of, stored_rows
 
 AUGUST = billing.Cohort(date(2023, 8, 1), date(2023, 8, 15))
+PUSH = dict(group_id="BBB1", message='{"status":"pickup_done"}', created_at=at("08-21"), day=RUN_DATE)
 
 
 def labelled_blob(sr_id: int, tracking_id: str) -> dict:
@@ -112,6 +114,13 @@ def test_promise_at_risk_judges_the_latest_scan_and_the_first_shipment(spark, st
     assert csv_files(out / "promise_at_risk/csv/day=2023-08-21/client=C1") == [[list(promises.AT_RISK_HEADER.values())]]
 
 
+def test_promise_at_risk_keeps_a_request_with_a_huge_blob(spark, store):
+    due = dict(client_id="C1", sr_type="FA_FORWARD", status="PickupReceived", service_completion_date=at("08-21"))
+    blob = json.dumps({"notes": "x" * 25_000_000, "shipment": {"shipmentId": "R1"}})
+    folder = store(requests=[dict(sr_id=1, **due)], request_blobs=[dict(sr_id=1, body=blob)])
+    assert rows_of(promises.promise_at_risk(spark, folder, client="C1", run_date=RUN_DATE), "shipment_id") == [("R1",)]
+
+
 def test_unrecovered_failures_default_to_yesterday_and_judge_the_last_attempt(spark, store, out, monkeypatch):
     monkeypatch.setattr(clock, "now", lambda: RUN_TIME)
     reason = 'no "slot",\nretry'
@@ -234,6 +243,14 @@ def test_daily_run_goes_on_after_a_failure_and_resumes(spark, dirty_dir, out, mo
         assert rest == ["written", "2023-08-21_20-00-00", "Aug-21"]
 
 
+def test_daily_run_with_other_settings_redoes_the_reports_that_they_change(spark, store, out):
+    folder = store(creation_failures=[failure(1, "T1", "C2", ["T1"])], outbound_messages=[PUSH])
+    for prefix, pushed in (("AAA", 0), ("BBB", 1), ("AAA", 0)):
+        settings = replace(SETTINGS, client="C2", tracking_prefix=prefix)
+        manifest = daily.daily_report_run(spark, folder, str(out), settings=settings, run_time=RUN_TIME)
+        assert by_key(manifest, "report", "row_count")["status_push_audit"] == pushed
+
+
 def test_daily_run_over_empty_tables(spark, store):
     manifest = daily.daily_report_run(spark, store(), settings=SETTINGS, run_time=RUN_TIME, raise_if_failed=False)
     assert rows_of(manifest, "outcome", "row_count") == [("empty", 0)] * 5 + [("failed", 0)]
