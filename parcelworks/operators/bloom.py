@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from parcelworks.operators.partitioning import fits_broadcast
 from parcelworks.sources.schemas import record
 
 WORDS = [f"word_{number}" for number in range(8)]
 FILTER_SCHEMA = record(block=LongType(), **dict.fromkeys(WORDS, LongType()))
+# A filter that is broadcast has at most this many rows (75 MB). It still stops 97% of absent keys at 60 million keys.
+BROADCAST_BLOCKS = 2**20
 
 
 def blocks_for(keys: int, bits_per_key: int) -> int:
@@ -43,3 +46,19 @@ def certainly_absent(rows: DataFrame, key: str, bloom: DataFrame, blocks: int) -
     probes = rows.select(key).dropna().distinct().select(key, _block(key, blocks))
     unset = (F.zeroifnull(word).bitwiseAND(_bit(key, number)) == 0 for number, word in enumerate(WORDS))
     return probes.join(bloom, "block", "left").where(reduce(operator.or_, unset)).select(key)
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` without nearly all of those whose ``keys`` are not in ``wanted``, found without shuffling ``rows``.
+
+    Put this before a join that needs a small part of a wide table; the join still decides. The filter's size is
+    bounded whatever ``wanted`` holds: more keys only let more rows pass. ``wanted`` is computed once more for it, so
+    it should be cheap or stored. Null is a key like any other, and a table too small to be shuffled is left alone.
+    """
+    if fits_broadcast(rows):
+        return rows
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).alias("_bloom_key")
+    bloom = build_filter(wanted.select(key_hash), "_bloom_key", BROADCAST_BLOCKS)
+    is_set = [bloom[word].bitwiseAND(_bit("_bloom_key", number)) != 0 for number, word in enumerate(WORDS)]
+    passes = [bloom["block"] == _block("_bloom_key", BROADCAST_BLOCKS), *is_set]
+    return rows.select("*", key_hash).join(F.broadcast(bloom), passes, "left_semi").drop("_bloom_key")

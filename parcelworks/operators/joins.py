@@ -25,11 +25,17 @@ def join_skewed(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     relies on the join's partitioning. Joining to an aggregate by the same key, or grouping by it afterwards,
     silently turns that off. Adding the key's hash as a second key changes no match, but gives the join a
     partitioning of its own, so both conditions hold. A side that proves small is still broadcast.
+
+    Rows with a null key match nothing, so where a join keeps them they are spread by their first other column.
     """
     for key in keys:
         if rows.schema[key].dataType != other.schema[key].dataType:
             raise TypeError(f"join key {key} has a different type on each side")
-    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, other))
+    key_hash = spread = F.xxhash64(*keys)
+    plain = [name for name, kind in rows.dtypes if name not in keys and kind in ("string", "bigint")]
+    if how in ("left", "left_anti") and plain:
+        spread = F.when(F.col(keys[0]).isNull(), F.xxhash64(plain[0])).otherwise(key_hash)
+    left, right = rows.withColumn("_key_hash", spread), other.withColumn("_key_hash", key_hash)
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 

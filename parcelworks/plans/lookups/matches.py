@@ -7,12 +7,13 @@ from parcelworks.functions.columns import is_true
 from parcelworks.functions.statuses import CLIENT_STATUSES
 from parcelworks.functions.text import text_or
 from parcelworks.operators.joins import join_salted, join_skewed
+from parcelworks.operators.lineage import reusable
 from parcelworks.operators.picks import first_per_key
 from parcelworks.operators.sets import union_all
 from parcelworks.plans.reconcile.downstream import only_in_one, read_tracking_ids
 from parcelworks.plans.reports.promises import hub_progress
-from parcelworks.plans.tracking import resolve_tracking
-from parcelworks.sources.documents import with_booking_labels, with_track_document
+from parcelworks.plans.tracking import join_track_documents, resolve_tracking
+from parcelworks.sources.documents import with_booking_labels
 from parcelworks.sources.schemas import columns_of
 from parcelworks.sources.tables import local_table, read_table, read_tables
 from parcelworks.sources.worklists import read_listed_ids
@@ -156,8 +157,8 @@ FROM requests LEFT JOIN (SELECT DISTINCT ON (merchant_reference_id) * FROM shipm
 def listed_track_statuses(spark: SparkSession, input_dir: str) -> DataFrame:
     """What the tracking service says about each listed id; nulls where it has no readable answer."""
     documents = read_table(spark, input_dir, "track_documents")
-    answers = read_listed_ids(spark, input_dir).join(documents, "tracking_id", "left")
-    return with_track_document(answers).select("tracking_id", "client_id", "status")
+    ids = reusable(read_listed_ids(spark, input_dir))
+    return join_track_documents(ids, documents, ids).select("tracking_id", "client_id", "status")
 
 
 LISTED_TRACK_STATUSES_SQL = f"""

@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from parcelworks import clock
 from parcelworks.errors import check_period
-from parcelworks.functions.columns import nulls_last
+from parcelworks.functions.columns import is_true, nulls_last
+from parcelworks.functions.documents import computed_once
 from parcelworks.functions.statuses import direction
 from parcelworks.functions.times import moment
-from parcelworks.operators.joins import join_salted, join_skewed
+from parcelworks.operators.bloom import narrowed
+from parcelworks.operators.joins import join_salted
+from parcelworks.operators.lineage import reusable
 from parcelworks.operators.picks import distinct_ignoring_case, first_per_key
 from parcelworks.plans.events import MILESTONES, pivot_milestones
+from parcelworks.plans.tracking import join_track_documents
 from parcelworks.sinks.reports import CsvFormat, publish_report
-from parcelworks.sources.documents import with_booking_labels, with_track_document
+from parcelworks.sources.documents import with_booking_labels
 from parcelworks.sources.tables import read_tables
 from parcelworks.storage import edition_path, job_folder
 from parcelworks.vocabulary import DELIVERED, IN_HOUSE_CLIENT, LARGE_FORWARD, LARGE_REVERSE
@@ -87,15 +91,19 @@ class Cohort:
         return edition_path(period=f"{self.first_day}_{self.last_day}")
 
     def bookings(self, requests: DataFrame, blobs: DataFrame) -> DataFrame:
-        """``sr_id``, ``tracking_id`` and ``zone`` of the cohort's requests that have a tracking id."""
+        """``sr_id``, ``tracking_id`` and ``zone`` of the cohort's requests that have a tracking id.
+
+        Only the cohort's blobs are searched, and the result can be read several times.
+        """
         last_second = datetime.combine(self.last_day, time(23, 59, 59))
         chosen = requests.where(
             F.col("created_at").between(moment(self.first_day), moment(last_second))
             & (F.col("client_id") != self.in_house_client)
             & F.col("sr_type").isin(*self.forward_types, *self.reverse_types)
         )
-        labels = with_booking_labels(blobs).select("sr_id", "tracking_id", "zone").dropna(subset="tracking_id")
-        return labels.join(chosen.select("sr_id"), "sr_id")
+        labelled = with_booking_labels(narrowed(blobs, chosen, "sr_id"))
+        labels = computed_once(labelled, "tracking_id", F.col("tracking_id")).dropna(subset="tracking_id")
+        return reusable(labels.select("sr_id", "tracking_id", "zone").join(chosen.select("sr_id"), "sr_id"))
 
 
 def _report_columns(header: Sequence[str], cohort: Cohort, **sources: str) -> list[Column]:
@@ -118,9 +126,10 @@ def billing_rows(
 
     Requests without any event are left out. Of requests that share a tracking id, the earliest to move is billed.
     """
-    moved = cohort.bookings(requests, blobs).join(pivot_milestones(events), "sr_id").drop("sr_id")
+    bookings = cohort.bookings(requests, blobs)
+    moved = bookings.join(pivot_milestones(narrowed(events, bookings, "sr_id")), "sr_id").drop("sr_id")
     billed = first_per_key(moved, ["tracking_id"], nulls_last(*MILESTONES, "zone"))
-    return with_track_document(billed.join(documents, "tracking_id", "left")).select(
+    return join_track_documents(billed, documents, bookings).select(
         _report_columns(
             BILLING_HEADER,
             cohort,
@@ -139,18 +148,20 @@ def billing_rows(
 
 def delivery_times(events: DataFrame) -> DataFrame:
     """Each distinct ``delivered_time`` of each request that has events; null for one that was never delivered."""
-    is_delivery = F.col("status") == DELIVERED
-    delivered = events.where(is_delivery).select("sr_id", F.col("event_time").alias("delivered_time")).distinct()
-    undelivered = events.groupBy("sr_id").agg(F.count_if(is_delivery).alias("deliveries")).where("deliveries = 0")
-    return delivered.unionByName(undelivered.select("sr_id"), allowMissingColumns=True)
+    is_delivery = is_true(F.col("status") == DELIVERED)
+    when = F.when(is_delivery, F.col("event_time")).alias("delivered_time")
+    seen = reusable(events.select("sr_id", when, is_delivery.alias("delivered")).distinct())
+    undelivered = seen.groupBy("sr_id").agg(F.bool_or("delivered").alias("delivered")).where("not delivered")
+    return seen.where("delivered").unionByName(undelivered, allowMissingColumns=True).drop("delivered")
 
 
 def delivery_rows(
     requests: DataFrame, blobs: DataFrame, events: DataFrame, documents: DataFrame, cohort: Cohort
 ) -> DataFrame:
     """One row per tracking id and delivery time, with shipment-level amounts. Rows equal but for case collapse."""
-    tracked = with_track_document(join_skewed(cohort.bookings(requests, blobs), documents, ["tracking_id"], "left"))
-    timed = join_salted(delivery_times(events), tracked, ["sr_id"], like=events.where(F.col("status") == DELIVERED))
+    bookings = cohort.bookings(requests, blobs)
+    tracked = join_track_documents(bookings, documents, bookings)
+    timed = join_salted(delivery_times(narrowed(events, bookings, "sr_id")), tracked, ["sr_id"])
     return distinct_ignoring_case(timed.select(_report_columns(DELIVERY_HEADER, cohort, shipment_value="total_amount")))
 
 

@@ -11,7 +11,9 @@ from parcelworks.functions.columns import is_true
 from parcelworks.functions.statuses import seller_type
 from parcelworks.functions.text import in_any_case, text_or
 from parcelworks.functions.times import clock_text, on_day
+from parcelworks.operators.bloom import narrowed
 from parcelworks.operators.joins import join_skewed
+from parcelworks.operators.lineage import reusable
 from parcelworks.operators.picks import first_per_key, latest_where
 from parcelworks.sinks.reports import CsvFormat, publish_report
 from parcelworks.sources.documents import with_booking
@@ -85,14 +87,15 @@ def at_risk_rows(
         & F.col("sr_type").isin(*request_types)
         & ~in_any_case("status", SETTLED_STATUSES)
     )
-    # The semi join changes no result. Spark moves it below the aggregate when the due requests are few enough to
-    # broadcast, and otherwise aggregates the events before shuffling them.
-    progress = hub_progress(events, hub_origin).join(due, "sr_id", "left_semi")
+    due = reusable(due.select("sr_id", "sr_type", "tier", "updated_at", "service_completion_date"))
+    progress = hub_progress(narrowed(events, due, "sr_id"), hub_origin)
     under_way = due.join(progress, "sr_id", "left").where(F.col("delivery.location").isNull())
-    booked = with_booking(under_way.join(blobs, "sr_id")).where("has_shipment")
+    booked = with_booking(under_way.join(narrowed(blobs, due, "sr_id"), "sr_id")).where("has_shipment")
+    booked = reusable(booked.drop("body", "payment_types"))
 
     by_merchant = shipments.select(F.col("merchant_reference_id").alias("shipment_id"), "id", "tracking_id", "state")
-    shipped = join_skewed(booked, first_per_key(by_merchant, ["shipment_id"], ["id"]), ["shipment_id"], "left")
+    firsts = first_per_key(narrowed(by_merchant, booked, "shipment_id"), ["shipment_id"], ["id"])
+    shipped = join_skewed(booked, firsts, ["shipment_id"], "left")
     return shipped.where(~is_true(F.col("state").isin(*SETTLED_STATES))).select(
         "sr_id",
         "shipment_id",

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelworks.functions.columns import first_label
+from parcelworks.operators.bloom import narrowed
 from parcelworks.operators.joins import join_skewed
-from parcelworks.sources.documents import with_track_history
+from parcelworks.operators.lineage import reusable
+from parcelworks.sources.documents import with_track_document, with_track_history
 
 NOT_FOUND = "not_found"
 BAD_HISTORY = "bad_history"
@@ -18,21 +20,37 @@ PROBLEM_REASONS = {
 }
 
 
+def join_track_documents(rows: DataFrame, documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add the fields of each row's track document, null if it has none. Only the documents of ``ids`` are shuffled.
+
+    ``ids`` has at least the tracking ids of ``rows``, and is cheap to read.
+    """
+    return with_track_document(join_skewed(rows, narrowed(documents, ids, "tracking_id"), ["tracking_id"], "left"))
+
+
+def _with_requests(ids: DataFrame, index: DataFrame) -> DataFrame:
+    ids = reusable(ids)
+    return reusable(ids.join(narrowed(index, ids, "tracking_id"), "tracking_id", "left"))
+
+
+def _histories_of(requests: DataFrame, histories: DataFrame) -> DataFrame:
+    wanted = requests.select("sr_id").dropna()
+    listed = narrowed(histories, wanted, "sr_id").join(wanted.distinct(), "sr_id", "left_semi")
+    problem = first_label({BAD_HISTORY: ~F.col("readable"), SKIPPED: ~F.col("has_status_code")})
+    return with_track_history(listed).drop("body").withColumn("problem", problem)
+
+
 def listed_histories(ids: DataFrame, index: DataFrame, histories: DataFrame) -> DataFrame:
     """The fields of every history that some tracking id leads to, and the ``problem`` that makes it unusable, if any.
 
-    Only these histories are parsed, and each just once, however many ids lead to it.
+    Only these histories are shuffled and parsed, and each just once, however many ids lead to it.
     """
-    wanted = ids.join(index, "tracking_id").select("sr_id").distinct()
-    parsed = with_track_history(histories.join(wanted, "sr_id", "left_semi")).drop("body")
-    return parsed.withColumn(
-        "problem", first_label({BAD_HISTORY: ~F.col("readable"), SKIPPED: ~F.col("has_status_code")})
-    )
+    return _histories_of(_with_requests(ids, index), histories)
 
 
 def resolve_tracking(ids: DataFrame, index: DataFrame, histories: DataFrame) -> DataFrame:
     """One row per tracking id with its ``sr_id``, the fields of its history, and the ``problem`` on the way, if any."""
-    requests = ids.join(index, "tracking_id", "left")
-    resolved = join_skewed(requests, listed_histories(ids, index, histories), ["sr_id"], "left")
+    requests = _with_requests(ids, index)
+    resolved = join_skewed(requests, _histories_of(requests, histories), ["sr_id"], "left")
     missing = first_label({NOT_FOUND: F.col("sr_id").isNull(), BAD_HISTORY: F.col("readable").isNull()})
     return resolved.withColumn("problem", F.coalesce(missing, "problem"))

@@ -3,7 +3,7 @@
 import csv
 import gzip
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -90,6 +90,17 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that all stages of ``action`` write to shuffles, when Spark broadcasts nothing by itself."""
+    context = spark.sparkContext._jsc.sc()
+    first_stage = context.dagScheduler().nextStageId()
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        action()
+    context.listenerBus().waitUntilEmpty()
+    numbers = range(first_stage, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(number).shuffleWriteRecords() for number in numbers)
+
+
 def open_tables(folder: Path | str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each store table in ``folder``."""
     connection = duckdb.connect()
