@@ -54,6 +54,7 @@ def with_track_document(documents: DataFrame) -> DataFrame:
     return _view(
         documents,
         parsed,
+        has_request=request.is_object(),
         request_type=request["serviceRequestType"],
         status=request["status"],
         service_start=request["serviceStartDate"],
