@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,14 +18,18 @@ def _is_job(function: Callable) -> bool:
     return takes_tables and not function.__name__.startswith(("_", "read_"))
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """A module's own public functions of ``(spark, input_dir)``, apart from readers."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: job for name, job in functions if job.__module__ == module.__name__ and _is_job(job)}
+
+
 def all_jobs() -> dict[str, Job]:
-    """The public functions of ``(spark, input_dir)`` in the job packages, apart from readers."""
+    """The jobs of all modules in the job packages."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                if function.__module__ == found.name and _is_job(function):
-                    if name in jobs:
-                        raise ValueError(f"two jobs are named {name}")
-                    jobs[name] = function
+            for name, job in jobs_of(importlib.import_module(found.name)).items():
+                if jobs.setdefault(name, job) is not job:
+                    raise ValueError(f"two jobs are named {name}")
     return jobs

@@ -64,7 +64,8 @@ def convert(value: Any, hint: Any) -> Any:
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = f"--{parameter.name.replace('_', '-')}"
-    required = parameter.default is parameter.empty
+    # A default run id would make next month's repair of the same request look like a rerun, and queue nothing.
+    required = parameter.default is parameter.empty or parameter.name == "run_id"
     hint, first_choice = parameter.annotation, _choices(parameter.annotation)[0]
     if hint is bool:
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
@@ -99,7 +100,7 @@ def _overview(jobs: Mapping[str, Job]) -> str:
 def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="parcelworks",
-        description="Run one job over a parcel carrier's stores.",
+        description="Run one job over a folder of tables.",
         epilog=_overview(jobs),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
@@ -115,9 +116,9 @@ def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run a job and give the exit code. The result of a job that writes nothing itself is stored as a table."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     settings = vars(build_parser(jobs).parse_args(arguments))
     name, input_dir, output_dir, conf = map(settings.pop, ("job", "input_dir", "output_dir", "conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

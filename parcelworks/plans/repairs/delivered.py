@@ -91,5 +91,5 @@ def mark_delivered_commands(
     """Queue a mark-as-delivered command for every listed id, whether or not any store knows it."""
     listed = read_listed_ids(spark, input_dir, id_files, ids)
     commands = build_deliveries(listed, responsible, run_time or clock.now(), run_id)
-    queue_commands(commands, output_dir, MARK_DELIVERED)
+    queue_commands(commands, output_dir, MARK_DELIVERED, run_id=run_id)
     return commands

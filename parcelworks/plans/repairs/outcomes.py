@@ -1,18 +1,25 @@
 """What became of a repair run, judging by the services' replies, and what is left to do."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.functions.columns import first_label, is_true, look_up
+from parcelworks.errors import InputError
+from parcelworks.functions.columns import first_label, is_true, look_up, sort_key
+from parcelworks.functions.text import parse_id
 from parcelworks.operators.joins import join_skewed
 from parcelworks.operators.picks import first_per_key
 from parcelworks.operators.sequences import in_sequence, position
+from parcelworks.plans.services.calls import read_answers
+from parcelworks.plans.services.delivery import reply_log
 from parcelworks.plans.tracking import NOT_FOUND, PROBLEM_REASONS
 from parcelworks.sinks.ledgers import DEFAULT_RUN_ID, append_ledger
+from parcelworks.sinks.outbox import SENDING_ORDER, read_outbox
 from parcelworks.sinks.reports import write_id_list
-from parcelworks.sinks.tables import write_table
+from parcelworks.sinks.tables import append_new, read_stored, write_table
+from parcelworks.sources.documents import with_reply_result
 from parcelworks.sources.tables import read_table
 from parcelworks.sources.worklists import IDS, REPLY, id_lines, parse_replies, read_lines, read_listed_ids
 from parcelworks.storage import edition_path, job_folder
@@ -24,6 +31,36 @@ OUTCOME_REASONS = {
     "rejected": "the service refused the command",
     "bad_response": "the service's reply could not be understood",
 }
+# The kinds of command that are about a request. The others are about a tracking id.
+_ABOUT_REQUESTS = ("rollback", "replay")
+
+
+@dataclass(frozen=True)
+class Sent:
+    """Commands that ``command_delivery`` has sent: the folder with their outbox, their kind and their run."""
+
+    folder: str
+    kind: str
+    run_id: str
+
+    def replies(self, index: DataFrame) -> DataFrame:
+        """Their logged answers, with the columns of ``parse_replies``."""
+        spark = index.sparkSession
+        of_the_run = (F.col("kind") == self.kind) & (F.col("run_id") == self.run_id)
+        commands = read_outbox(spark, self.folder).where(of_the_run)
+        answers = read_answers(spark, reply_log(spark, self.folder)).withColumnRenamed("call_id", "command_id")
+        answered = with_reply_result(answers.join(commands.drop("body"), "command_id"))
+        if self.kind in _ABOUT_REQUESTS:
+            answered = answered.withColumn("sr_id", parse_id("entity_key"))
+        else:
+            answered = join_skewed(answered.withColumnRenamed("entity_key", "tracking_id"), index, ["tracking_id"])
+        return answered.select(sort_key("called_at", *SENDING_ORDER).alias("line_id"), "sr_id", "successful")
+
+
+def _replies(index: DataFrame, input_dir: str, files: Sequence[str] | None, sent: Sent | None) -> DataFrame:
+    if files is not None and sent is not None:
+        raise InputError("give the replies either as files or as sent commands")
+    return sent.replies(index) if sent else parse_replies(read_lines(index.sparkSession, input_dir, REPLY, files))
 
 
 def summarize_replies(replies: DataFrame) -> DataFrame:
@@ -69,16 +106,20 @@ def repair_outcome_ledger(
     *,
     id_files: Sequence[str] | None = None,
     reply_files: Sequence[str] | None = None,
+    sent: Sent | None = None,
     run_id: str = DEFAULT_RUN_ID,
 ) -> DataFrame:
-    """Give every id of a repair run one outcome from the service's replies, and enter it in the ledger."""
-    outcomes = classify_outcomes(
-        read_listed_ids(spark, input_dir, id_files),
-        read_table(spark, input_dir, "tracking_index"),
-        parse_replies(read_lines(spark, input_dir, REPLY, reply_files)),
-    )
+    """Give every id of a repair run one outcome from the service's replies, and enter it in the ledger.
+
+    The replies are lines of a request id and an answer, or those that were logged for commands ``sent``. An id is
+    judged once per run id, in the table as in the ledger; judging later replies takes a new run id.
+    """
+    index = read_table(spark, input_dir, "tracking_index")
+    ids, replies = read_listed_ids(spark, input_dir, id_files), _replies(index, input_dir, reply_files, sent)
     folder = job_folder(spark, output_dir, "repair_outcome_ledger")
-    outcomes = write_table(outcomes, f"{folder}/table/{edition_path(run=run_id)}")
+    judged, table = classify_outcomes(ids, index, replies), f"{folder}/table/{edition_path(run=run_id)}"
+    append_new(judged, table, ["tracking_id"])
+    outcomes = read_stored(spark, table, judged.schema)
     append_ledger(outcomes.withColumn("reason", look_up("outcome", OUTCOME_REASONS)), folder, run_id)
     return outcomes
 
@@ -90,14 +131,13 @@ def repair_resume(
     *,
     id_files: Sequence[str] | None = None,
     reply_files: Sequence[str] | None = None,
+    sent: Sent | None = None,
     run_id: str = DEFAULT_RUN_ID,
 ) -> DataFrame:
     """After a repair run has stopped, list the requests that still lack a successful reply, in their original order."""
-    queue = remaining_work(
-        id_lines(read_lines(spark, input_dir, IDS, id_files)),
-        read_table(spark, input_dir, "tracking_index"),
-        parse_replies(read_lines(spark, input_dir, REPLY, reply_files)),
-    )
+    index = read_table(spark, input_dir, "tracking_index")
+    listed = id_lines(read_lines(spark, input_dir, IDS, id_files))
+    queue = remaining_work(listed, index, _replies(index, input_dir, reply_files, sent))
     folder = job_folder(spark, output_dir, "repair_resume")
     queue = write_table(queue, f"{folder}/table/{edition_path(run=run_id)}")
     write_id_list(queue, f"{folder}/work_list/{edition_path(run=run_id)}", sort_by="send_order")

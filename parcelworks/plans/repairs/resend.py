@@ -14,7 +14,7 @@ from parcelworks.functions.times import SERVICE_OFFSET, moment, offset_text
 from parcelworks.operators.concurrency import run_together
 from parcelworks.sinks.ledgers import DEFAULT_RUN_ID, quarantine_lines
 from parcelworks.sinks.outbox import queue_commands
-from parcelworks.sources.worklists import BACKFILL, LINE_COLUMNS, REPLAY, read_lines
+from parcelworks.sources.worklists import BACKFILL, LINE_IDENTITY, REPLAY, read_lines, with_occurrence
 from parcelworks.storage import job_folder
 from parcelworks.vocabulary import IN_HOUSE_CLIENT
 
@@ -22,7 +22,7 @@ from parcelworks.vocabulary import IN_HOUSE_CLIENT
 ON_CALL = "oncall"
 _FATAL_DEFECTS = ("too_few_fields", "empty_field", "bad_request_id")
 
-# Fields that the event service expects to be present, and that a replayed event leaves null.
+# Fields that an event service usually expects to be present, and that a replayed event leaves null.
 UNUSED_EVENT_FIELDS = (
     "active",
     "referenceIdVersion",
@@ -42,10 +42,8 @@ UNUSED_TRACKING_FIELDS = (
     "active",
     "referenceIdVersion",
     "externalEntityIdentifier",
-    "orchestratorTaskId",
     "location",
     "trackingAttributes",
-    "plannerTaskId",
     "user",
     "note",
     "reason",
@@ -58,13 +56,15 @@ class DispatchEvent:
 
     name: str = "RtdFromFc"
     source: str = "booking"
-    origin_system: str = "Orchestrator"
+    origin_system: str = "booking"
     client: str = IN_HOUSE_CLIENT
     request_type: str = "GROCERY"
     unit_type: str = "HANDOVER_GROUP"
     shipment_type: str = "IncomingShipment"
     tier: str = "Regular"
     version: str = "1.0.0"
+    null_fields: Sequence[str] = UNUSED_EVENT_FIELDS
+    null_tracking_fields: Sequence[str] = UNUSED_TRACKING_FIELDS
 
     def headers(self, message_id: Column) -> Mapping[str, Column | str]:
         return {
@@ -81,7 +81,7 @@ READY_TO_DISPATCH = DispatchEvent()
 
 def _line_identity(run_id: str) -> list[Column | str]:
     """What makes a line's command unique: a line that is repeated in a file is meant to be sent again."""
-    return [run_id, *map(F.col, LINE_COLUMNS)]
+    return [run_id, *map(F.col, LINE_IDENTITY)]
 
 
 def _screen(fields: DataFrame, defects: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
@@ -129,7 +129,7 @@ def _replay_body(event: DispatchEvent, sent_at: Column, identity: Sequence[Colum
         "isInternal": False,
         "eventAttributes": {},
         "uniqueIdHash": fingerprint("scan", *identity),
-        **dict.fromkeys(UNUSED_TRACKING_FIELDS),
+        **dict.fromkeys(event.null_tracking_fields),
     }
     data = {
         "serviceRequestId": sr_id,
@@ -147,7 +147,7 @@ def _replay_body(event: DispatchEvent, sent_at: Column, identity: Sequence[Colum
         "oldEntities": {},
         "identityMappings": [],
         "uniqueIdHash": fingerprint("entity", *identity),
-        **dict.fromkeys(UNUSED_EVENT_FIELDS),
+        **dict.fromkeys(event.null_fields),
     }
     return json_body(
         {
@@ -169,7 +169,7 @@ def build_replays(
     """A dispatch event per usable replay line, and the other lines with their ``reason``."""
     usable, rejected = _screen(REPLAY.split(lines), REPLAY.defects(*_FATAL_DEFECTS))
     identity = _line_identity(run_id)
-    commands = usable.select(*LINE_COLUMNS, *REPLAY.typed()).select(
+    commands = usable.select("line_id", *LINE_IDENTITY, *REPLAY.typed()).select(
         fingerprint(*identity).alias("command_id"),
         "line_id",
         F.lit("POST").alias("method"),
@@ -181,13 +181,13 @@ def build_replays(
     return commands, rejected
 
 
-def queue_backfills(commands: DataFrame, output_dir: str | None, client: str = ON_CALL) -> None:
-    queue_commands(commands, output_dir, BACKFILL.kind, {"X-Client-Id": client})
+def queue_backfills(commands: DataFrame, output_dir: str | None, client: str, run_id: str) -> None:
+    queue_commands(commands, output_dir, BACKFILL.kind, {"X-Client-Id": client}, run_id)
 
 
-def queue_replays(commands: DataFrame, output_dir: str | None, event: DispatchEvent = READY_TO_DISPATCH) -> None:
+def queue_replays(commands: DataFrame, output_dir: str | None, event: DispatchEvent, run_id: str) -> None:
     addressed = commands.withColumn("entity_key", F.col("sr_id").cast("string"))
-    queue_commands(addressed, output_dir, REPLAY.kind, event.headers(F.col("message_id")))
+    queue_commands(addressed, output_dir, REPLAY.kind, event.headers(F.col("message_id")), run_id)
 
 
 def status_backfill_commands(
@@ -201,11 +201,11 @@ def status_backfill_commands(
     run_id: str = DEFAULT_RUN_ID,
 ) -> DataFrame:
     """Queue a status update per line of tracking id, request id, creation date and status; quarantine bad lines."""
-    lines = read_lines(spark, input_dir, BACKFILL, files)
+    lines = with_occurrence(read_lines(spark, input_dir, BACKFILL, files))
     commands, rejected = build_backfills(lines, client, run_time or clock.now(), run_id)
     run_together(
         spark,
-        lambda: queue_backfills(commands, output_dir, client),
+        lambda: queue_backfills(commands, output_dir, client, run_id),
         lambda: quarantine_lines(rejected, job_folder(spark, output_dir, "status_backfill_commands")),
     )
     return commands
@@ -222,11 +222,11 @@ def dispatch_replay_commands(
     run_id: str = DEFAULT_RUN_ID,
 ) -> DataFrame:
     """Queue a ready-to-dispatch event for each line of request id and merchant reference; quarantine bad lines."""
-    lines = read_lines(spark, input_dir, REPLAY, files)
+    lines = with_occurrence(read_lines(spark, input_dir, REPLAY, files))
     commands, rejected = build_replays(lines, event, run_time or clock.now(), run_id)
     run_together(
         spark,
-        lambda: queue_replays(commands, output_dir, event),
+        lambda: queue_replays(commands, output_dir, event, run_id),
         lambda: quarantine_lines(rejected, job_folder(spark, output_dir, "dispatch_replay_commands")),
     )
     return commands

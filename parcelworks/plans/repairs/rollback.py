@@ -5,6 +5,7 @@ snapshots, and ``status_rollback_commands`` tells the workflow service.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,19 +35,18 @@ REJECT_REASONS = {
     "not_stuck": "the latest status is not the stuck one",
     "no_previous": "the entry before the latest has no status",
 }
-VENDOR_COLUMNS = ("vendor_id", "vendor_code", "vendor_name", "vendor_tracking_id")
-# The workflows that a stuck request may be in. A deployment passes the ids that its workflow service knows.
-WORKFLOW_IDS = (
-    "seller_forward",
-    "seller_forward_handover",
-    "seller_reverse",
-    "seller_reverse_handover",
-    "platform_forward",
-    "platform_forward_handover",
-    "platform_reverse",
-    "platform_reverse_handover",
-    "external_reverse",
-)
+DECISION_COLUMNS = ("tracking_id", "sr_id", "outcome", "previous_status")
+SUBMISSION_COLUMNS = ("merchant_reference_id", "vendor_id", "vendor_code", "vendor_name", "vendor_tracking_id")
+
+
+@dataclass(frozen=True)
+class Workflows:
+    """How a deployment's workflow service names things."""
+
+    ids: Sequence[str]
+    """The workflows that a stuck request may be in."""
+    submission_event: str = "submitted"
+    origin_system: str = "shipping"
 
 
 def _judge(histories: DataFrame, stuck_status: str) -> DataFrame:
@@ -64,9 +64,8 @@ def _judge(histories: DataFrame, stuck_status: str) -> DataFrame:
 
 
 def decide_rollbacks(ids: DataFrame, index: DataFrame, histories: DataFrame, stuck_status: str) -> DataFrame:
-    """One row per tracking id with its ``outcome`` and, for a rollback, the ``previous_status`` to go back to."""
-    judged = _judge(resolve_tracking(ids, index, histories), stuck_status)
-    return judged.select("tracking_id", "sr_id", "outcome", "previous_status")
+    """One row per tracking id: its history's fields, its ``outcome`` and, for a rollback, its ``previous_status``."""
+    return _judge(resolve_tracking(ids, index, histories), stuck_status)
 
 
 def rollback_changes(ids: DataFrame, index: DataFrame, histories: DataFrame, stuck_status: str) -> DataFrame:
@@ -90,26 +89,42 @@ def split_events(events: DataFrame, changes: DataFrame, status: str) -> tuple[Da
     return events.where(~has_status).unionByName(spared), removed
 
 
-def build_state_events(
-    changes: DataFrame, stuck_status: str, workflow_ids: Sequence[str], origin_system: str, run_id: str
-) -> DataFrame:
+def publish_rolled_back(
+    requests: DataFrame, events: DataFrame, changes: DataFrame, stuck_status: str, folder: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Publish the changed requests, the kept events and the removed ones together, unless rows have gone missing."""
+    spark = requests.sparkSession
+    to_keep, to_remove = split_events(events, changes, stuck_status)
+    with new_version(spark, folder) as version:
+        updated, kept, removed = run_together(
+            spark,
+            lambda: write_table(apply_status_changes(requests, changes), table_path(version, "requests")),
+            lambda: write_table(to_keep, table_path(version, "tracking_events")),
+            lambda: write_table(to_remove, table_path(version, "removed_events")),
+        )
+        check_count("requests", requests.count(), updated.count())
+        check_count("kept and removed events", events.count(), kept.unionByName(removed).count())
+    return updated, kept, removed
+
+
+def build_state_events(changes: DataFrame, stuck_status: str, workflows: Workflows, run_id: str) -> DataFrame:
     """The command that moves each changed request's workflow from the stuck status to the previous one."""
     sr_id, status = F.col("sr_id"), F.col("previous_status")
     identity = (ROLLBACK, run_id, sr_id)
-    submitted = {name: F.col(name) for name in ("merchant_reference_id", *VENDOR_COLUMNS)}
+    submitted = {name: F.col(name) for name in SUBMISSION_COLUMNS}
     body = {
         "requestId": request_token(5, "request", *identity),
         "srId": sr_id,
         "status": status,
         "name": status,
-        "smIdToStateIdLookup": dict.fromkeys(workflow_ids, stuck_status),
-        "eventMap": {"ShippingSubmitted": {"sr_id": sr_id.cast("string"), **submitted}},
+        "smIdToStateIdLookup": dict.fromkeys(workflows.ids, stuck_status),
+        "eventMap": {workflows.submission_event: {"sr_id": sr_id.cast("string"), **submitted}},
         "trackingData": {
             "status": status,
-            "originSystem": origin_system,
+            "originSystem": workflows.origin_system,
             "uniqueIdHash": fingerprint("scan", *identity),
         },
-        "originSystem": origin_system,
+        "originSystem": workflows.origin_system,
         "suppressError": False,
     }
     return changes.select(
@@ -121,6 +136,11 @@ def build_state_events(
     )
 
 
+def queue_state_events(commands: DataFrame, output_dir: str | None, run_id: str) -> None:
+    addressed = commands.withColumns({"method": F.lit("POST"), "entity_key": F.col("sr_id").cast("string")})
+    queue_commands(addressed, output_dir, ROLLBACK, run_id=run_id)
+
+
 def _inputs(
     spark: SparkSession, input_dir: str, id_files: Sequence[str] | None, ids: Sequence[str] | None
 ) -> list[DataFrame]:
@@ -141,7 +161,7 @@ def status_rollback(
     """Decide which listed ids go back to their previous status; write the change table and a ledger of the rejects."""
     folder = job_folder(spark, output_dir, "status_rollback")
     decisions = decide_rollbacks(*_inputs(spark, input_dir, id_files, ids), stuck_status)
-    decisions = write_table(decisions, f"{folder}/decisions/{edition_path(run=run_id)}")
+    decisions = write_table(decisions.select(*DECISION_COLUMNS), f"{folder}/decisions/{edition_path(run=run_id)}")
     accepted = F.col("outcome") == ROLLBACK
     changes = decisions.where(accepted).select("sr_id", "previous_status").distinct()
     rejects = decisions.where(~accepted).withColumn("reason", look_up("outcome", REJECT_REASONS))
@@ -169,16 +189,8 @@ def status_rollback_apply(
     requests, events = read_tables(spark, input_dir, "requests", "tracking_events")
     changes = rollback_changes(*_inputs(spark, input_dir, id_files, ids), stuck_status)
     changes = materialize(changes.select("sr_id", "previous_status"))
-    to_keep, to_remove = split_events(events, changes, stuck_status)
-    with new_version(spark, job_folder(spark, output_dir, "status_rollback_apply")) as version:
-        updated, kept, removed = run_together(
-            spark,
-            lambda: write_table(apply_status_changes(requests, changes), table_path(version, "requests")),
-            lambda: write_table(to_keep, table_path(version, "tracking_events")),
-            lambda: write_table(to_remove, table_path(version, "removed_events")),
-        )
-        check_count("requests", requests.count(), updated.count())
-        check_count("kept and removed events", events.count(), kept.unionByName(removed).count())
+    folder = job_folder(spark, output_dir, "status_rollback_apply")
+    updated, kept, removed = publish_rolled_back(requests, events, changes, stuck_status, folder)
 
     counts = key_counts(
         "sr_id",
@@ -205,13 +217,11 @@ def status_rollback_commands(
     id_files: Sequence[str] | None = None,
     ids: Sequence[str] | None = None,
     stuck_status: str = SENT_TO_ASSETS,
-    workflow_ids: Sequence[str] = WORKFLOW_IDS,
-    origin_system: str = "shipping",
+    workflows: Workflows,
     run_id: str = DEFAULT_RUN_ID,
 ) -> DataFrame:
     """Queue the state event that tells the workflow service about each rolled-back request."""
     changes = rollback_changes(*_inputs(spark, input_dir, id_files, ids), stuck_status)
-    commands = materialize(build_state_events(changes, stuck_status, workflow_ids, origin_system, run_id))
-    addressed = commands.withColumns({"method": F.lit("POST"), "entity_key": F.col("sr_id").cast("string")})
-    queue_commands(addressed, output_dir, ROLLBACK)
+    commands = materialize(build_state_events(changes, stuck_status, workflows, run_id))
+    queue_state_events(commands, output_dir, run_id)
     return commands

@@ -1,6 +1,7 @@
 """Making a table of calls to a service and keeping a log of the answers."""
 
 import math
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,17 +39,20 @@ def read_answers(spark: SparkSession, log_path: str) -> DataFrame:
 def make_calls(calls: DataFrame, service: client.Service, log_path: str) -> DataFrame:
     """Make every call (``call_id``, ``method``, ``path``, ``headers``, ``body``); return the log with its answer added.
 
-    Each connection is one task. A task that is lost makes its calls again, so a call may reach the service twice.
+    Calls with the same ``queue`` are made one after the other, by ``place``. Each connection is one task.
+    A task that is lost makes its calls again, so a call may reach the service twice.
     """
     spark = calls.sparkSession
     send_with_tasks(client.__name__)
-    calls, count = materialize_counted(calls)
+    calls, count = materialize_counted(service.prepare(calls) if service.prepare else calls)
+    answer_calls = partial(client.answer_calls, replace(service, prepare=None))
     waves = math.ceil(count / max(service.calls_per_second * SECONDS_PER_WAVE, 1))
-    calls = calls.withColumn("wave", F.pmod(F.xxhash64("call_id"), F.lit(waves)))
+    calls = calls.withColumn("wave", F.pmod(F.xxhash64("queue"), F.lit(waves)))
     if waves > 1:
         calls = write_table(calls, scratch_folder(spark, "calls"), partition_by=["wave"])
     for wave in range(waves):
-        shares = calls.where(F.col("wave") == wave).repartition(service.connections, "call_id")
-        answers = shares.mapInArrow(partial(client.answer_calls, service), from_arrow_schema(client.ANSWERS))
+        shares = calls.where(F.col("wave") == wave).repartition(service.connections, "queue")
+        ordered = shares.sortWithinPartitions("queue", "place").drop("place")
+        answers = ordered.mapInArrow(answer_calls, from_arrow_schema(client.ANSWERS))
         answers.withColumn("called_at", moment(clock.now())).write.parquet(log_path, mode="append")
     return read_answers(spark, log_path)

@@ -16,8 +16,11 @@ import pyarrow as pa
 NO_ANSWER = 0
 TIMEOUT_SECONDS = 30
 ANSWERS = pa.schema(
-    [("call_id", pa.string()), ("http_status", pa.int32()), ("body", pa.string()), ("tries", pa.int32())]
+    dict(call_id=pa.string(), http_status=pa.int32(), body=pa.string(), tries=pa.int32(), outcome=pa.string())
 )
+DELIVERED, REJECTED, FAILED = "delivered", "rejected", "failed"
+# Client errors that say nothing about the command itself: no valid token, no permission, timeout and overload.
+_PASSING_ERRORS = (401, 403, 408, 429)
 
 
 def send_http(method: str, url: str, headers: dict[str, str], body: str | None) -> tuple[int, str]:
@@ -49,6 +52,8 @@ class Service:
     secret_variable: str = "PARCELWORKS_SERVICE_SECRET"
     """The executors' environment variable that holds the ``Authorization`` value for getting a token."""
     transport: Callable[[str, str, dict[str, str], str | None], tuple[int, str]] = send_http
+    prepare: Callable | None = None
+    """A last change to the DataFrame of calls before they are made, for example to add headers from another table."""
 
 
 class Connection:
@@ -89,12 +94,29 @@ class Connection:
         return status, text, tries
 
 
+def command_outcome(status: int, text: str | None) -> str:
+    """What an answer means for a command. A success with other text than a JSON object, like an error page, fails."""
+    if status // 100 != 2:
+        return REJECTED if status // 100 == 4 and status not in _PASSING_ERRORS else FAILED
+    try:
+        reply = json.loads(text or "{}")
+    except ValueError:
+        return FAILED
+    if not isinstance(reply, dict):
+        return FAILED
+    return REJECTED if reply.get("isSuccessful") is False else DELIVERED
+
+
 def answer_calls(service: Service, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Make a partition's calls over one connection."""
-    connection = Connection(service)
+    """Make a partition's calls in order over one connection. Once a command has failed, the rest of its queue waits."""
+    connection, stalled = Connection(service), None
     for batch in batches:
         answers = []
         for call in batch.to_pylist():
-            answer = connection.call(call["method"], call["path"], dict(call["headers"]), call["body"])
-            answers.append(dict(zip(ANSWERS.names, (call["call_id"], *answer))))
+            if call["queue"] == stalled:
+                continue
+            status, text, tries = connection.call(call["method"], call["path"], dict(call["headers"]), call["body"])
+            outcome = None if call["method"] == "GET" else command_outcome(status, text)
+            stalled = call["queue"] if outcome == FAILED else None
+            answers.append(dict(zip(ANSWERS.names, (call["call_id"], status, text, tries, outcome))))
         yield pa.RecordBatch.from_pylist(answers, ANSWERS)

@@ -5,11 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.functions.columns import first_label, is_true, look_up
-from parcelworks.plans.services.calls import answered_ok, make_calls, read_answers, url_part
-from parcelworks.plans.services.client import Service
-from parcelworks.sinks.outbox import read_outbox
-from parcelworks.sources.documents import with_reply_result
+from parcelworks.functions.columns import look_up, sort_key
+from parcelworks.plans.services.calls import make_calls, read_answers, url_part
+from parcelworks.plans.services.client import DELIVERED, REJECTED, Service
+from parcelworks.sinks.outbox import SENDING_ORDER, read_outbox
 from parcelworks.storage import job_folder
 
 # Where each kind of command goes; ``%s`` stands for its entity key. A deployment passes its own.
@@ -21,19 +20,18 @@ COMMAND_PATHS = {
     "replay": "/events",
     "mark_delivered": "/shipments/%s/status",
 }
-# Client errors that say nothing about the command itself: no valid token, no permission, timeout and overload.
-_PASSING_ERRORS = (401, 403, 408, 429)
+
+
+def reply_log(spark: SparkSession, output_dir: str) -> str:
+    """Where the answers to the commands in the outbox of ``output_dir`` are kept."""
+    return job_folder(spark, output_dir, "command_replies")
 
 
 def judge_answers(answers: DataFrame) -> DataFrame:
     """Per command, its ``tries`` in all runs, and the ``outcome``, ``http_status`` and ``reply`` of its last call."""
-    refused = F.col("http_status").between(400, 499) & ~F.col("http_status").isin(*_PASSING_ERRORS)
-    declined = answered_ok() & is_true(~F.col("successful"))
-    outcome = first_label({"rejected": refused | declined, "delivered": answered_ok()}, "failed")
-    result = F.struct(outcome.alias("outcome"), "http_status", F.col("body").alias("reply"))
+    result = F.struct("outcome", "http_status", F.col("body").alias("reply"))
     return (
-        with_reply_result(answers)
-        .groupBy(F.col("call_id").alias("command_id"))
+        answers.groupBy(F.col("call_id").alias("command_id"))
         .agg(F.max_by(result, "called_at").alias("last"), F.sum("tries").alias("tries"))
         .select("command_id", "last.*", "tries")
     )
@@ -44,20 +42,24 @@ def deliver(
 ) -> DataFrame:
     """Send the commands that are not settled yet, and return the state of all.
 
-    Each carries its id as ``Idempotency-Key``, by which a service can tell a repeat after a lost task. Commands go out
-    in no particular order.
+    Each carries its id as ``Idempotency-Key``, by which a service can tell a repeat after a lost task. The commands
+    of one kind about one entity go out in the order in which they were queued, and those after a failed one are
+    ``waiting``, so that no retry can overtake a newer status.
     """
-    final = ["delivered"] if resend_rejected else ["delivered", "rejected"]
+    final = [DELIVERED] if resend_rejected else [DELIVERED, REJECTED]
     settled = judge_answers(read_answers(commands.sparkSession, log_path)).where(F.col("outcome").isin(final))
     calls = commands.join(settled, "command_id", "left_anti").select(
         F.col("command_id").alias("call_id"),
+        F.concat_ws("/", "kind", "entity_key").alias("queue"),
+        sort_key(*SENDING_ORDER).alias("place"),
         "method",
         F.printf(look_up("kind", paths), url_part("entity_key")).alias("path"),
         F.map_concat("headers", F.create_map(F.lit("Idempotency-Key"), "command_id")).alias("headers"),
         "body",
     )
     outcomes = judge_answers(make_calls(calls, service, log_path))
-    return commands.select("command_id", "kind", "entity_key").join(outcomes, "command_id", "left")
+    states = commands.select("command_id", "kind", "entity_key").join(outcomes, "command_id", "left")
+    return states.fillna({"outcome": "waiting", "tries": 0})
 
 
 def command_delivery(
@@ -73,4 +75,4 @@ def command_delivery(
     ``input_dir`` is the output folder of the repair jobs. The replies are kept there too, beside the outbox.
     """
     commands = read_outbox(spark, input_dir).where(F.col("kind").isin(*paths))
-    return deliver(commands, service, paths, job_folder(spark, input_dir, "command_replies"), resend_rejected)
+    return deliver(commands, service, paths, reply_log(spark, input_dir), resend_rejected)

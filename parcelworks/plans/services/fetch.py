@@ -47,6 +47,8 @@ def fetch(keys: DataFrame, service: Service, path: str, log_path: str) -> DataFr
     wanted = keys.select(F.col(keys.columns[0]).cast("string").alias("call_id"))
     calls = wanted.join(read_answers(keys.sparkSession, log_path).where(settled), "call_id", "left_anti").withColumns(
         {
+            "queue": F.col("call_id"),
+            "place": F.lit(0),
             "method": F.lit("GET"),
             "path": F.format_string(path, url_part("call_id")),
             "headers": F.create_map(F.lit("Accept"), F.lit("application/json")),

@@ -15,7 +15,7 @@ from parcelworks.plans.lookups import handouts, selections
 from parcelworks.plans.models import bookings, volumes
 from parcelworks.plans.reconcile import downstream
 from parcelworks.plans.reconcile import pushes as push_checks
-from parcelworks.plans.repairs import delivered, resend, returns
+from parcelworks.plans.repairs import delivered, resend, returns, rollback
 from parcelworks.plans.reports import billing, daily, failures, pickups, promises, pushes, stuck
 from parcelworks.streaming import alerts, shipments
 
@@ -26,6 +26,8 @@ MONTH_START = RUN_DATE.replace(day=1)
 SETTINGS = daily.DailySettings(
     client="C1", tracking_prefix="AAA", carriers=(1, 2), shipped_since=datetime(2023, 6, 9, 21)
 )
+# Placeholders for the ids that a workflow service would know.
+WORKFLOWS = rollback.Workflows(ids=tuple(f"workflow_{number}" for number in range(1, 10)))
 
 
 def stuck_requests(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -84,6 +86,10 @@ def return_commands(spark: SparkSession, input_dir: str) -> DataFrame:
     return returns.return_commands(spark, input_dir, run_date=RUN_DATE)
 
 
+def status_rollback_commands(spark: SparkSession, input_dir: str) -> DataFrame:
+    return rollback.status_rollback_commands(spark, input_dir, workflows=WORKFLOWS)
+
+
 def status_backfill_commands(spark: SparkSession, input_dir: str) -> DataFrame:
     return resend.status_backfill_commands(spark, input_dir, run_time=RUN_TIME)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from parcelworks.sinks.tables import append_new, read_stored
 from parcelworks.sources.schemas import TEXT, record
+from parcelworks.sources.worklists import LINE_IDENTITY
 
 # Jobs that record a run use this id unless told otherwise. A new id makes the same input count as new work.
 DEFAULT_RUN_ID = "initial"
@@ -25,6 +26,5 @@ def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_lines(lines: DataFrame, folder: str) -> None:
-    """Set bad input lines aside in the job's quarantine, once each, with their file, raw text and ``reason``."""
-    identity = ["kind", "file_name", "line_id", "line"]
-    append_new(lines.select(*identity, "reason"), f"{folder}/quarantine", identity)
+    """Set bad input lines aside in the job's quarantine with their ``reason``, once for each ``LINE_IDENTITY``."""
+    append_new(lines.select(*LINE_IDENTITY, "line_id", "reason"), f"{folder}/quarantine", LINE_IDENTITY)

@@ -7,27 +7,47 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from parcelworks import clock
+from parcelworks.functions.times import moment
 from parcelworks.sinks.tables import append_new, read_stored
-from parcelworks.sources.schemas import TEXT, record
+from parcelworks.sources.schemas import ID, TEXT, TIME, record
 from parcelworks.storage import job_folder
 
-OUTBOX = record(command_id=TEXT, method=TEXT, entity_key=TEXT, headers=MapType(TEXT, TEXT), body=TEXT, kind=TEXT)
+OUTBOX = record(
+    command_id=TEXT,
+    method=TEXT,
+    entity_key=TEXT,
+    headers=MapType(TEXT, TEXT),
+    body=TEXT,
+    run_id=TEXT,
+    queued_at=TIME,
+    line_id=ID,
+    kind=TEXT,
+)
+# The order in which the commands about one entity are sent.
+SENDING_ORDER = ("queued_at", "line_id", "command_id")
 _CREDENTIAL_HEADER = re.compile(r"auth|token|secret|password|cookie|api.?key", re.IGNORECASE)
 
 
 def queue_commands(
-    commands: DataFrame, output_dir: str | None, kind: str, headers: Mapping[str, Column | str] | None = None
+    commands: DataFrame,
+    output_dir: str | None,
+    kind: str,
+    headers: Mapping[str, Column | str] | None = None,
+    run_id: str | None = None,
 ) -> None:
     """Append the commands that the outbox in ``output_dir`` lacks, judging by ``command_id``.
 
     All repair jobs share the outbox, which is kept by kind. Credentials are added when a command is sent, and
-    headers that look like one are refused here.
+    headers that look like one are refused here. Commands made from a file keep its order through their ``line_id``.
     """
     headers = {"Content-Type": "application/json", **(headers or {})}
     for name in filter(_CREDENTIAL_HEADER.search, headers):
         raise ValueError(f"header {name} looks like a credential and must not be stored")
     header_map = F.create_map(*(F.lit(part) for header in headers.items() for part in header))
-    rows = commands.withColumns({"headers": header_map, "kind": F.lit(kind)}).select(*OUTBOX.names)
+    line_id = F.col("line_id") if "line_id" in commands.columns else F.lit(None).cast(ID)
+    origin = {"run_id": F.lit(run_id).cast(TEXT), "queued_at": moment(clock.now()), "line_id": line_id}
+    rows = commands.withColumns({"headers": header_map, "kind": F.lit(kind), **origin}).select(*OUTBOX.names)
     folder = job_folder(commands.sparkSession, output_dir, "outbox")
     append_new(rows.drop("kind"), f"{folder}/kind={kind}", ["command_id"])
 

@@ -21,6 +21,7 @@ from parcelworks.sources.schemas import ID, TEXT, TIME, record
 from parcelworks.sources.tables import local_table, read_table
 
 LINE_COLUMNS = ("line_id", "kind", "file_name", "line")
+LINE_IDENTITY = ("kind", "file_name", "line", "occurrence")
 _PARSERS = {ID: parse_id, TIME: parse_clock_text, TEXT: F.col}
 
 
@@ -101,6 +102,12 @@ def read_lines(spark: SparkSession, input_dir: str, layout: Layout, files: Seque
     return read_table(spark, input_dir, "input_lines").where(F.col("kind") == layout.kind)
 
 
+def with_occurrence(lines: DataFrame) -> DataFrame:
+    """Number the equal lines of each file. Unlike ``line_id``, the ``LINE_IDENTITY`` stays when lines are added."""
+    same_line = [name for name in LINE_IDENTITY if name != "occurrence"]
+    return in_sequence(lines, same_line, ["line_id"], min_slice_rows=500_000, occurrence=position())
+
+
 def _real_ids(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col("tracking_id").isin("", "tracking_id"))
 

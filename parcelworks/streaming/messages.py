@@ -50,12 +50,13 @@ def count_pushes(audit: DataFrame) -> DataFrame:
 def requested_repairs(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The distinct repairs that work-list lines ask for, and the malformed lines with their ``reason``."""
     inspected = inspect_lines(lines, ["header", "too_few_fields", "empty_field", "bad_request_id"])
-    repairs = inspected.where(F.col("defect").isNull()).select("kind", "arguments").distinct()
-    repairs = repairs.select(
+    repairs = inspected.where(F.col("defect").isNull()).groupBy("kind", "arguments")
+    repairs = repairs.agg(F.min("line_id").alias("line_id")).select(
         fingerprint(F.col("kind"), F.col("arguments")).alias("command_id"),
         "kind",
         "arguments",
         F.substring_index("arguments", ",", 1).alias("entity_key"),
+        "line_id",
     )
     return repairs, inspected.where(F.col("defect") != "header").withColumnRenamed("defect", "reason")
 
@@ -80,12 +81,13 @@ def stream_push_audit(
 
 
 def _queue_as_commands(repairs: DataFrame, output_dir: str | None, responsible: str) -> None:
-    """A repair's arguments are a clean line of its kind. With no place in a file, they alone decide its id."""
-    lines = repairs.selectExpr("0L as line_id", "kind", "'' as file_name", "arguments as line")
-    now, run_id = clock.now(), "stream"
-    queue_commands(build_deliveries(id_lines(lines), responsible, now, run_id), output_dir, MARK_DELIVERED)
-    resend.queue_backfills(resend.build_backfills(lines, resend.ON_CALL, now, run_id)[0], output_dir)
-    resend.queue_replays(resend.build_replays(lines, resend.READY_TO_DISPATCH, now, run_id)[0], output_dir)
+    """A repair's arguments are a clean line of its kind. Whatever file they came in, they alone decide its id."""
+    lines = repairs.selectExpr("line_id", "kind", "'' as file_name", "arguments as line", "1L as occurrence")
+    now, run_id, client, event = clock.now(), "stream", resend.ON_CALL, resend.READY_TO_DISPATCH
+    deliveries = build_deliveries(id_lines(lines), responsible, now, run_id)
+    queue_commands(deliveries, output_dir, MARK_DELIVERED, run_id=run_id)
+    resend.queue_backfills(resend.build_backfills(lines, client, now, run_id)[0], output_dir, client, run_id)
+    resend.queue_replays(resend.build_replays(lines, event, now, run_id)[0], output_dir, event, run_id)
 
 
 def stream_command_outbox(
@@ -106,9 +108,11 @@ def stream_command_outbox(
 
     def queue(batch: DataFrame, batch_id: int) -> None:
         repairs, malformed = requested_repairs(batch)
+        # A line's id never changes once it is in the stream, so it can tell equal lines apart.
+        malformed = malformed.withColumn("occurrence", F.col("line_id"))
         run_together(
             spark,
-            lambda: append_new(repairs, f"{folder}/outbox", ["command_id"]),
+            lambda: append_new(repairs.drop("line_id"), f"{folder}/outbox", ["command_id"]),
             lambda: quarantine_lines(malformed, folder),
         )
         if responsible:

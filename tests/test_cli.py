@@ -61,6 +61,7 @@ def test_options_take_their_parameters_types():
     "arguments",
     [
         ["promise_at_risk"],
+        ["status_rollback", "--ids", "without a run id"],
         ["stuck_requests", "--run-date", "tomorrow"],
         ["exhausted_pickups", "--policy", '{"exempt": []}'],
         ["exhausted_pickups", "--policy", '{"exempt_merchants": "M1"}'],

@@ -28,6 +28,7 @@ WITHOUT_SQL = {
     "hub_volume_forecast",
     "late_delivery_model",
     "return_risk_model",
+    "rollback_run",
     "shard_union",
     "status_outcome_odds",
     "status_rollback_commands",

@@ -4,13 +4,17 @@ import re
 
 import pytest
 
-from parcelworks import clock
+from parcelworks import clock, presets
 from parcelworks.plans.analytics.statuses import last_two_statuses
 from parcelworks.plans.ingest.extract import changed_between
+from parcelworks.plans.lookups import matches
+from parcelworks.plans.reconcile.addresses import address_mismatches
+from parcelworks.plans.reconcile.billing import billing_audit
+from parcelworks.plans.repairs import rollback
 from parcelworks.plans.reports import billing, failures, promises, pushes, stuck
 from parcelworks.presets import MONTH_START, RUN_DATE, YESTERDAY
 from parcelworks.sources.tables import read_table, read_tables
-from tests.support import executed_plan, spark_settings
+from tests.support import at, executed_plan, lines_of, rows_of, rows_shuffled_by, spark_settings
 
 
 @pytest.fixture(autouse=True)
@@ -54,6 +58,53 @@ def test_billing_and_promise_reports_scan_the_events_once_and_stay_in_the_jvm(sp
         assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+@pytest.fixture
+def one_wanted_request(store) -> str:
+    """Request 0 is large, request 1 is due, and both are listed. No job below needs the 3,000 others."""
+    numbers, labelled = range(3000), '{"shipment":{"shipmentId":"R%d"},"attributes":[%s]}'
+    attribute = '{"name":"vendor_tracking_id","type":"string","value":"T%d"}'
+    request = dict(client_id="C1", status="PickupReceived", created_at=at("08-02"), service_completion_date=at("08-21"))
+    return store(
+        requests=[
+            dict(sr_id=0, sr_type="NONFA_FORWARD_LARGE", **request),
+            dict(sr_id=1, sr_type="FA_FORWARD", **request),
+        ],
+        request_blobs=[dict(sr_id=n, body=labelled % (n, attribute % n)) for n in numbers],
+        tracking_events=[dict(event_id=n, sr_id=n, status="InscannedAtDH") for n in numbers],
+        shipments=[dict(id=n, merchant_reference_id=f"R{n}") for n in numbers],
+        tracking_index=[dict(tracking_id=f"T{n}", sr_id=n) for n in numbers],
+        track_documents=[dict(tracking_id=f"T{n}", body="{}") for n in numbers],
+        track_histories=[dict(sr_id=n, body="") for n in numbers],
+        input_lines=lines_of("ids", "T0", "T1"),
+    )
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        presets.billing_report,
+        presets.delivery_report,
+        presets.promise_at_risk,
+        address_mismatches,
+        rollback.status_rollback,
+        presets.status_rollback_commands,
+        matches.listed_requests,
+        matches.listed_track_statuses,
+        billing_audit,
+    ],
+)
+def test_what_is_shuffled_follows_the_cohort_and_not_the_tables(spark, one_wanted_request, job):
+    results = []
+    rows = rows_shuffled_by(spark, lambda: results.extend(rows_of(job(spark, one_wanted_request))))
+    assert rows < 100 and results == rows_of(job(spark, one_wanted_request))
+
+
+def test_delivery_report_scans_large_event_tables_once(spark, dirty_dir):
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        times = billing.delivery_times(read_table(spark, dirty_dir, "tracking_events"))
+        assert not scans_of(executed_plan(times), "tracking_events")
+
+
 def test_daily_reports_read_one_partition_of_tables_kept_by_day(spark, dirty_dir, tmp_path):
     names = ("creation_failures", "outbound_messages")
     for name in names:

@@ -10,7 +10,7 @@ from parcelworks.errors import CountMismatch
 from parcelworks.plans.lookups.fields import rollback_request_ids
 from parcelworks.plans.reconcile.addresses import address_mismatches
 from parcelworks.plans.repairs import delivered, outcomes, resend, returns, rollback, validation
-from parcelworks.presets import RUN_DATE, RUN_TIME
+from parcelworks.presets import RUN_DATE, RUN_TIME, WORKFLOWS
 from parcelworks.sinks.outbox import read_outbox
 from parcelworks.sinks.snapshots import current_version
 from parcelworks.sources.worklists import IDS, read_line_files, read_listed_ids
@@ -88,7 +88,7 @@ def test_snapshots_that_lose_rows_are_not_published(spark, stuck_store, out, mon
 
 def test_rollback_command(spark, stuck_store, out):
     for _ in range(2):
-        (command,) = rollback.status_rollback_commands(spark, stuck_store, str(out)).collect()
+        (command,) = rollback.status_rollback_commands(spark, stuck_store, str(out), workflows=WORKFLOWS).collect()
     facts = dict(
         merchant_reference_id="R1",
         vendor_id="8",
@@ -173,6 +173,16 @@ def test_replay_commands_from_a_file(spark, tmp_path, out):
     assert rejected == [(1, "bad_request_id"), (4, "bad_request_id"), (5, "empty_field"), (6, "too_few_fields")]
 
 
+def test_adding_a_file_that_sorts_earlier_queues_only_its_lines(spark, tmp_path, out):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, lines in (("b.csv", "B,1,,lost\nB,1,,lost\nbad\nbad\n"), ("a.csv", "A,2,,lost\nbad\n")):
+        (inbox / name).write_text(lines)
+        resend.status_backfill_commands(spark, "", str(out), files=[str(inbox)])
+    assert sorted(row["entity_key"] for row in stored_rows(out / "outbox")) == ["A", "B", "B"]
+    assert len(stored_rows(out / "status_backfill_commands/quarantine")) == 3
+
+
 def test_backfill_is_queued_again_only_under_a_new_run_id(spark, store, out):
     folder = store(input_lines=lines_of("backfill", "T,1,,delivered", "T,1,2023-08-01"))
     for run_id, run_time, queued in (("a", RUN_TIME, 1), ("a", at("08-22 01:00"), 1), ("b", RUN_TIME, 2)):

@@ -3,23 +3,29 @@
 import io
 import json
 import urllib.error
+from collections import Counter
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from parcelworks.plans.repairs import runs
 from parcelworks.plans.repairs.delivered import mark_delivered_commands
+from parcelworks.plans.repairs.outcomes import Sent, repair_outcome_ledger, repair_resume
+from parcelworks.plans.repairs.resend import status_backfill_commands
 from parcelworks.plans.services import calls, client
 from parcelworks.plans.services.client import Connection, Service
 from parcelworks.plans.services.delivery import command_delivery
 from parcelworks.plans.services.fetch import document_fetch
+from parcelworks.presets import WORKFLOWS
 from parcelworks.session import send_with_tasks
 from parcelworks.sinks.snapshots import current_version
 from parcelworks.sources.tables import read_table
-from tests.support import by_key, rows_of
+from tests.support import by_key, lines_of, rows_of, stored_rows
 
 HOST = "https://service.invalid"
+STUCK_STEPS = [{"status": "Picked"}, {"status": "SentToAssets"}]
 
 
 def answer_from_script(script: dict, journal: Path, method: str, url: str, headers: dict, body: str | None) -> tuple:
@@ -139,3 +145,68 @@ def test_delivery_in_waves_never_resends_what_is_settled(spark, tmp_path, out, m
     second = command_delivery(spark, str(out), service=scripted(dict.fromkeys(script, (204, "")), tmp_path / "second"))
     assert ("C", "delivered", 3) in rows_of(second, "entity_key", "outcome", "tries")
     assert [call["path"] for call in calls_in(tmp_path / "second")] == ["/shipments/C/status"]
+
+
+def test_an_entitys_commands_go_out_in_line_order_and_wait_behind_an_error_page(spark, store, tmp_path, out):
+    def statuses_sent(journal: Path, label: str) -> list[str]:
+        updates = (json.loads(json.loads(line)["body"])["shipments"] for line in journal.read_text().splitlines())
+        return [update["status"] for update in updates if update["trackingId"] == label]
+
+    statuses = [f"status {number}" for number in range(12)]
+    lines = lines_of("backfill", *(f"{label},1,,{status}" for status in statuses for label in "AB"))
+    status_backfill_commands(spark, store(input_lines=lines[::-1]), str(out))
+    send = partial(command_delivery, spark, str(out), paths={"backfill": "/%s"})
+
+    first = send(service=scripted({"/A": (200, "{}"), "/B": (200, "<html>Sorry</html>")}, tmp_path / "first"))
+    expected = {("A", "delivered"): 12, ("B", "failed"): 1, ("B", "waiting"): 11}
+    assert Counter(rows_of(first, "entity_key", "outcome")) == expected
+    second = send(service=scripted({"/B": (204, "")}, tmp_path / "second"))
+    assert set(rows_of(second, "outcome")) == {("delivered",)}
+    assert statuses_sent(tmp_path / "first", "A") == statuses_sent(tmp_path / "second", "B") == statuses
+
+
+def test_rollback_run_resumes_and_its_replies_feed_the_ledger_jobs(spark, store, tmp_path, out, monkeypatch):
+    stuck = json.dumps({"statusCode": 200, "payload": [{"serviceRequestsTrackData": STUCK_STEPS}]})
+    requests = {"ok": 1, "ok too": 1, "rejected": 2, "bad_response": 3, "bad_history": 4}
+    folder = store(
+        input_lines=lines_of("ids", *requests, "not_found"),
+        tracking_index=[dict(tracking_id=label, sr_id=n) for label, n in requests.items()],
+        track_histories=[dict(sr_id=n, body=stuck) for n in (1, 2, 3)],
+        requests=[dict(sr_id=n, status="SentToAssets") for n in (1, 2, 4)],
+    )
+    script = {"/1": (200, '{"isSuccessful":true}'), "/2": (422, '{"isSuccessful":false}'), "/3": (503, "busy")}
+    run = partial(runs.rollback_run, spark, folder, str(out), workflows=WORKFLOWS, path="/%s", run_id="r1")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(runs, "settle", lambda *tables: 1 / 0)
+        run(service=scripted(script, tmp_path / "first"))
+    for _ in range(2):
+        outcomes = run(service=scripted(script, tmp_path / "later"))
+
+    assert [call["path"] for call in calls_in(tmp_path / "later")] == ["/3", "/3"]
+    assert rows_of(outcomes) == [
+        ("bad_history", 4, "SentToAssets", "bad_history", 0),
+        ("bad_response", 3, None, "bad_response", 4),
+        ("not_found", None, None, "not_found", 0),
+        ("ok", 1, "Picked", "ok", 1),
+        ("ok too", 1, "Picked", "ok", 1),
+        ("rejected", 2, "Picked", "rejected", 1),
+    ]
+    ledger = stored_rows(out / "rollback_run/ledger")
+    assert sorted((row["tracking_id"], row["outcome"]) for row in ledger) == rows_of(outcomes, "tracking_id", "outcome")
+
+    again = dict(id_files=[str(out / "rollback_run/work_list/run=r1")], sent=Sent(str(out), "rollback", "r1"))
+    judged = repair_outcome_ledger(spark, folder, **again)
+    assert by_key(judged, "tracking_id", "outcome") == {"rejected": "rejected", "bad_response": "bad_response"}
+    assert by_key(repair_resume(spark, folder, sent=again["sent"]), "sr_id", "earlier_tries") == {2: 1, 3: 2, 4: 0}
+
+
+def test_a_late_reply_leaves_table_and_ledger_in_step(spark, store, tmp_path, out):
+    folder = store(input_lines=lines_of("ids", "A"), tracking_index=[dict(tracking_id="A", sr_id=1)])
+    mark_delivered_commands(spark, folder, str(out), responsible="OPS", run_id="r1")
+    judge = partial(repair_outcome_ledger, spark, folder, str(out), sent=Sent(str(out), "mark_delivered", "r1"))
+    judge(run_id="early")
+    accepting = scripted({"/shipments/A/status": (200, '{"isSuccessful":true}')}, tmp_path / "journal")
+    command_delivery(spark, str(out), service=accepting)
+    tables = {run_id: judge(run_id=run_id).first().outcome for run_id in ("early", "late")}
+    ledger = {row["run_id"]: row["outcome"] for row in stored_rows(out / "repair_outcome_ledger/ledger")}
+    assert tables == ledger == {"early": "pending", "late": "ok"}
