@@ -1,6 +1,6 @@
 """A Parquet table whose rows can be updated and deleted by key, for streaming jobs to maintain."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from parcelworks import storage
 from parcelworks.errors import JobError
+from parcelworks.operators.bloom import narrowed
 from parcelworks.operators.joins import join_salted
 from parcelworks.operators.partitioning import input_bytes
 from parcelworks.operators.picks import first_per_key
@@ -19,6 +20,12 @@ from parcelworks.sinks.tables import no_rows
 DELETED = "deleted"
 # The whole table is rewritten only once its changes have grown to this share of its size.
 REWRITE_SHARE = 0.25
+# A filter on key columns, which can be applied to each layer before they are laid over one another.
+Sift = Callable[[DataFrame], DataFrame]
+
+
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 class KeyedTable:
@@ -44,9 +51,9 @@ class KeyedTable:
         flagged = StructType(list(self.schema)).add(DELETED, BooleanType())
         return self.spark.read.schema(flagged).parquet(f"{self.path}/{name}")
 
-    def _newest_changes(self, layers: Sequence[str]) -> DataFrame:
+    def _newest_changes(self, layers: Sequence[str], sift: Sift = _all_rows) -> DataFrame:
         changes = union_all(self._layer(name).withColumn("_age", F.lit(age)) for age, name in enumerate(layers))
-        return first_per_key(changes, self.keys, ["_age"]).drop("_age")
+        return first_per_key(sift(changes), self.keys, ["_age"]).drop("_age")
 
     def _publish(self, rows: DataFrame, lies_on: list[str], batch_id: int | None) -> None:
         if DELETED not in rows.columns:
@@ -70,26 +77,28 @@ class KeyedTable:
     def exists(self) -> bool:
         return current_version(self.spark, self.path) is not None
 
-    def read(self) -> DataFrame:
+    def read(self, sift: Sift = _all_rows) -> DataFrame:
         layers, _ = self._state()
         if not layers:
             return no_rows(self.spark, self.schema)
-        rows = self._layer(layers[-1])
+        rows = sift(self._layer(layers[-1]))
         if len(layers) > 1:
-            changes = self._newest_changes(layers[:-1])
+            changes = self._newest_changes(layers[:-1], sift)
             rows = rows.join(changes, self.keys, "left_anti").unionByName(changes)
         return rows.where(~F.col(DELETED)).select(*self.schema.names)
 
     def rows_for(self, touched: DataFrame) -> DataFrame:
-        """The stored rows that agree with some row of ``touched`` in all of its columns.
+        """The stored rows that agree with some row of ``touched`` in all of its columns, which are key columns.
 
-        Where ids rise with time, the range of a batch's ids lets Parquet statistics rule out most stored files.
+        Other stored rows are not shuffled. Where ids rise with time, the range of a batch's ids also lets Parquet
+        statistics rule out most stored files.
         """
         if not self.exists():
             return self.read()
         leading = touched.columns[0]
         in_range = F.col(leading).between(*touched.agg(F.min(leading), F.max(leading)).first())
-        return join_salted(self.read().where(in_range), touched.distinct(), touched.columns, "left_semi")
+        likely = self.read(lambda layer: narrowed(layer.where(in_range), touched, *touched.columns))
+        return join_salted(likely, touched.distinct(), touched.columns, "left_semi")
 
     def apply(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Insert or replace the rows of ``changes``, one per key, and remove those flagged as ``deleted``.

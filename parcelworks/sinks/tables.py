@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelworks import storage
+from parcelworks.operators.bloom import narrowed
 from parcelworks.operators.joins import join_null_safe
 from parcelworks.operators.partitioning import clustered_by
 
@@ -72,12 +73,12 @@ def append_new(
     """Append the rows whose ``keys`` the table lacks, so that a rerun or a restart adds nothing twice.
 
     ``rows`` must be unique by key, and the table must have one writer at a time. ``kept_by`` is a partition column with
-    a handful of values. ``among`` narrows the stored rows that count.
+    a handful of values. ``among`` narrows the stored rows that count. Stored keys that ``rows`` lacks are not shuffled.
     """
     if storage.exists(rows.sparkSession, path):
         stored = read_stored(rows.sparkSession, path, rows.schema)
         known = stored if among is None else stored.where(among)
-        rows = join_null_safe(rows, known.select(*keys), keys, "left_anti")
+        rows = join_null_safe(rows, narrowed(known.select(*keys), rows, *keys), keys, "left_anti")
     rows.write.parquet(path, "append", kept_by)
 
 
@@ -88,6 +89,6 @@ def append_new_by_day(rows: DataFrame, path: str, keys: Sequence[str]) -> list[d
     """
     days = rows.agg(F.collect_set("day")).first()[0]
     known = read_days(rows.sparkSession, path, rows.schema, days).select(*keys)
-    new = join_null_safe(rows.distinct(), known, keys, "left_anti")
+    new = join_null_safe(rows.distinct(), narrowed(known, rows, *keys), keys, "left_anti")
     clustered_by(new, ["day"]).write.parquet(path, "append", "day")
     return days

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from parcelworks import clock, vocabulary
 from parcelworks.functions.columns import is_true
-from parcelworks.functions.times import later_by_more_than, moment, on_day
+from parcelworks.functions.times import later_by_more_than, moment, on_day, span
 from parcelworks.operators.joins import join_salted
+from parcelworks.operators.lineage import discard, materialize, materialize_counted
 from parcelworks.sinks.keyed import DELETED, KeyedTable
 from parcelworks.sources.schemas import FLAG, ID, STORED_ORDER, TEXT, TIME, columns_of, record
 from parcelworks.sources.tables import read_table
@@ -16,6 +17,7 @@ from parcelworks.storage import job_folder
 from parcelworks.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 WAITS = record(sr_id=ID, waiting_since=TIME, resolved_at=TIME)
+REVIEWS = record(sr_id=ID, waiting_since=TIME, resolved_at=TIME, review_at=TIME)
 HUB_SCAN = columns_of("tracking_events", *STORED_ORDER, "location", "event_time")
 WATCH_LIST = record(sr_id=ID, client_id=TEXT, last_scan=HUB_SCAN, repromised=FLAG)
 # The statuses that show that a request has reached its delivery hub or has ended.
@@ -52,10 +54,22 @@ def measure_waits(marks: DataFrame) -> DataFrame:
     return since_start.groupBy("sr_id", "waiting_since").agg(F.min(progress).alias("resolved_at"))
 
 
-def overdue_waits(waits: DataFrame, now: datetime, patience: timedelta) -> DataFrame:
-    """The waits that, as far as was known at ``now``, lasted or have lasted longer than ``patience``."""
+def alert_changes(waits: DataFrame, now: datetime, patience: timedelta) -> DataFrame:
+    """Each wait as far as was known at ``now``, as a deletion unless it lasted or has lasted beyond ``patience``."""
     known = waits.withColumn("resolved_at", F.when(F.col("resolved_at") <= moment(now), F.col("resolved_at")))
-    return known.where(later_by_more_than(F.coalesce("resolved_at", moment(now)), "waiting_since", patience))
+    overdue = later_by_more_than(F.coalesce("resolved_at", moment(now)), "waiting_since", patience)
+    return known.withColumn(DELETED, ~overdue)
+
+
+def review_changes(waits: DataFrame, now: datetime, patience: timedelta) -> DataFrame:
+    """Each wait with the time ``review_at`` at which the clock alone changes its alert, or as a deletion if never."""
+    deadline, resolved_at = F.col("waiting_since") + span(patience), F.col("resolved_at")
+    review_at = (
+        F.when(resolved_at <= deadline, None)
+        .when(deadline >= moment(now), deadline)
+        .when(resolved_at > moment(now), resolved_at)
+    )
+    return waits.withColumn("review_at", review_at).withColumn(DELETED, F.col("review_at").isNull())
 
 
 def update_watch_list(watched: DataFrame, events: DataFrame) -> DataFrame:
@@ -82,28 +96,36 @@ def stream_stuck_alerts(
 ) -> DataFrame:
     """Keep an alert for each request without progress within ``patience`` of being sent to shipping.
 
-    The waits are held against the clock, or ``run_time``, after every batch and when none arrives, so a request
-    that falls silent is still noticed.
+    A batch judges only the requests that it touches. Waits that time alone can change are kept with that time, and
+    judged again once the clock, or ``run_time``, passes it, so a request that falls silent is still noticed.
     """
     folder = job_folder(spark, output_dir, "stream_stuck_alerts")
     events = read_stream(spark, input_dir, "tracking_events", pace).dropna(subset="status")
     new_marks = events.select("sr_id", "created_at", (F.col("status") == vocabulary.SENT_TO_SHIPPING).alias("sent"))
     marks = KeyedTable(spark, f"{folder}/marks", new_marks.schema, new_marks.columns)
-    waits, alerts = (KeyedTable(spark, f"{folder}/{name}", WAITS, ["sr_id"]) for name in ("waits", "alerts"))
+    reviews = KeyedTable(spark, f"{folder}/reviews", REVIEWS, ["sr_id"])
+    alerts = KeyedTable(spark, f"{folder}/alerts", WAITS, ["sr_id"])
+
+    def judge(waits: DataFrame, now: datetime) -> None:
+        alerts.apply(alert_changes(waits, now, patience))
+        reviews.apply(review_changes(waits, now, patience))
 
-    def update_alerts() -> None:
-        alerts.replace(alerts.read(), overdue_waits(waits.read(), run_time or clock.now(), patience))
+    def review_due() -> None:
+        now = run_time or clock.now()
+        due, count = materialize_counted(reviews.read().where(F.col("review_at") <= moment(now)))
+        if count:
+            judge(due, now)
+        discard(due)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        lasting = lasting_marks(marks.rows_for(batch.select("sr_id")).unionByName(batch)).persist()
-        try:
-            marks.apply(lasting, batch_id)
-            waits.apply(measure_waits(lasting), batch_id)
-        finally:
-            lasting.unpersist()
-        update_alerts()
-
-    run_stream(new_marks, folder, pace, update, when_idle=update_alerts)
+        review_due()
+        lasting = materialize(lasting_marks(marks.rows_for(batch.select("sr_id")).unionByName(batch)))
+        waits = materialize(measure_waits(lasting))
+        marks.apply(lasting, batch_id)
+        judge(waits, run_time or clock.now())
+        discard(lasting, waits)
+
+    run_stream(new_marks, folder, pace, update, when_idle=review_due)
     return alerts.read()
 
 

@@ -12,7 +12,7 @@ from parcelworks.operators.joins import join_salted
 from parcelworks.operators.picks import latest_where
 from parcelworks.operators.sets import union_all
 from parcelworks.sinks.keyed import KeyedTable
-from parcelworks.sinks.tables import append_new, append_new_by_day, read_days, read_stored
+from parcelworks.sinks.tables import append_new_by_day, read_days, read_stored
 from parcelworks.sources.schemas import ID, TEXT, TIME, record
 from parcelworks.storage import job_folder
 from parcelworks.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
@@ -49,10 +49,10 @@ def current_statuses(events: DataFrame) -> DataFrame:
 def stream_event_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Land every tracking event exactly once: accepted ones in a table kept by day, the others in a quarantine.
+    """Land every tracking event exactly once: accepted ones in one table, the others in a quarantine.
 
-    The landed tables are themselves the memory of what was seen. Copies of an event share their day, so accepted
-    events are checked only against the ids of their own days.
+    The landed tables are themselves the memory of what was seen. Both are kept by day, and copies of an event share
+    their day, so a batch is checked only against the ids of its own days.
     """
     folder = job_folder(spark, output_dir, "stream_event_ingest")
     events = route_events(read_stream(spark, input_dir, "tracking_events", pace))
@@ -62,7 +62,7 @@ def stream_event_ingest(
         run_together(
             spark,
             lambda: append_new_by_day(batch.where(accepted), f"{folder}/accepted", ["event_id"]),
-            lambda: append_new(batch.where(~accepted).distinct(), f"{folder}/quarantine", ["event_id"], "route"),
+            lambda: append_new_by_day(batch.where(~accepted), f"{folder}/quarantine", ["event_id"]),
         )
 
     run_stream(events, folder, pace, land)

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -10,9 +10,10 @@ from parcelworks import clock
 from parcelworks.functions.columns import is_true
 from parcelworks.functions.times import moment, span, time_cell
 from parcelworks.operators.joins import join_salted
+from parcelworks.operators.lineage import discard, materialize, materialize_counted
 from parcelworks.operators.sets import union_all
 from parcelworks.plans.reports.pickups import STANDARD_POLICY, PickupPolicy
-from parcelworks.sinks.keyed import KeyedTable
+from parcelworks.sinks.keyed import DELETED, KeyedTable
 from parcelworks.sources.schemas import ID, TEXT, TIME, record
 from parcelworks.sources.tables import read_table
 from parcelworks.storage import job_folder
@@ -48,8 +49,8 @@ def merge_sightings(sightings: DataFrame) -> DataFrame:
     )
 
 
-def never_sighted(shipments: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The shipments without a trip in the hand-over time after their creation.
+def with_sighted(shipments: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Add whether each shipment was ``sighted`` on a trip in the hand-over time after its creation.
 
     That time covers the end of one cell and the start of the next. So it holds a trip exactly if the first cell's last
     sighting or the next cell's first one falls in it, and no shipment is ever paired with its id's trips one by one.
@@ -61,7 +62,7 @@ def never_sighted(shipments: DataFrame, sightings: DataFrame) -> DataFrame:
     created_at = F.col("created_at")
     sighted = (F.col("last_seen") >= created_at) | (F.col("first_seen") <= created_at + span(HANDOVER_TIME))
     compared = join_salted(probes, own_cell.join(next_cell, key, "full"), key, "left")
-    return compared.where(~is_true(sighted)).select(*shipments.columns)
+    return compared.select(*shipments.columns, is_true(sighted).alias("sighted"))
 
 
 def stream_pickup_exhaustion(
@@ -96,25 +97,45 @@ def stream_missing_downstream(
     run_time: datetime | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep a table of the shipments that the route store has not seen in time; return those whose time is up."""
+    """Keep the table ``unmatched`` of the shipments whose hand-over time is up and that the route store has not seen.
+
+    Younger ones wait in a table of their own until the clock, or ``run_time``, passes their time, also when nothing
+    arrives. A batch judges only its new shipments and those that its trips may match.
+    """
     folder = job_folder(spark, output_dir, "stream_missing_downstream")
     shipments = read_stream(spark, input_dir, "shipments", pace).withColumnRenamed("id", "shipment_id")
     routes = read_stream(spark, input_dir, "route_events", pace).dropna(subset="left_at")
     cell = time_cell("left_at", HANDOVER_TIME)
     trips = routes.select("tracking_id", cell, "left_at", "left_at").toDF(*SIGHTINGS.names)
     sightings = KeyedTable(spark, f"{folder}/sightings", SIGHTINGS, ["tracking_id", "cell"])
-    unmatched = KeyedTable(spark, f"{folder}/unmatched", UNMATCHED, ["shipment_id"])
+    waiting, unmatched = (
+        KeyedTable(spark, f"{folder}/{name}", UNMATCHED, ["tracking_id", "shipment_id"])
+        for name in ("waiting", "unmatched")
+    )
+
+    def time_is_up() -> Column:
+        return F.col("created_at") <= moment((run_time or clock.now()) - HANDOVER_TIME)
+
+    def publish_due() -> None:
+        due, count = materialize_counted(waiting.read().where(time_is_up()))
+        if count:
+            unmatched.apply(due)
+            waiting.apply(due.withColumn(DELETED, F.lit(True)))
+        discard(due)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         seen = batch.where(F.col("shipment_id").isNull()).select(*SIGHTINGS.names)
         created = batch.where(F.col("shipment_id").isNotNull()).select(*UNMATCHED.names)
         sightings.apply(merge_sightings(sightings.rows_for(seen.select(*sightings.keys)).unionByName(seen)), batch_id)
-        waiting = unmatched.read()
-        candidates = waiting.unionByName(created)
-        still_unmatched = never_sighted(candidates, sightings.rows_for(candidates.select("tracking_id")))
-        unmatched.replace(waiting, still_unmatched, batch_id)
-
-    run_stream(
-        union_all([shipments.select(*UNMATCHED.names), trips]).dropna(subset="tracking_id"), folder, pace, update
-    )
-    return unmatched.read().where(F.col("created_at") <= moment((run_time or clock.now()) - HANDOVER_TIME))
+        earlier = (table.rows_for(seen.select("tracking_id")) for table in (waiting, unmatched))
+        touched = materialize(union_all([created, *earlier]).distinct())
+        judged = materialize(with_sighted(touched, sightings.rows_for(touched.select("tracking_id"))))
+        is_due = time_is_up()
+        unmatched.apply(judged.where(is_due | F.col("sighted")).withColumnRenamed("sighted", DELETED))
+        waiting.apply(judged.withColumn(DELETED, F.col("sighted") | is_due))
+        discard(touched, judged)
+        publish_due()
+
+    rows = union_all([shipments.select(*UNMATCHED.names), trips]).dropna(subset="tracking_id")
+    run_stream(rows, folder, pace, update, when_idle=publish_due)
+    return unmatched.read()

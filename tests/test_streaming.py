@@ -2,6 +2,7 @@
 
 import os
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from parcelworks.catalog import all_jobs
 from parcelworks.crosscheck import plain_sql
 from parcelworks.presets import RUN_DATE, RUN_TIME
+from parcelworks.sinks.keyed import KeyedTable
 from parcelworks.sinks.outbox import read_outbox
 from parcelworks.sources.schemas import TABLES
 from parcelworks.streaming import runner
@@ -20,8 +22,17 @@ from parcelworks.streaming.events import stream_latest_status
 from parcelworks.streaming.failures import stream_retry_bursts
 from parcelworks.streaming.messages import stream_command_outbox
 from parcelworks.streaming.runner import Pace
-from parcelworks.streaming.shipments import stream_missing_downstream
-from tests.support import add_file, assert_matches_sql, at, lines_of, open_tables, rows_of, stored_rows
+from parcelworks.streaming.shipments import UNMATCHED, stream_missing_downstream
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    at,
+    lines_of,
+    open_tables,
+    rows_of,
+    rows_shuffled_by,
+    stored_rows,
+)
 
 # Each job's streamed tables and its settings.
 STREAMS = {
@@ -120,6 +131,41 @@ def test_handover_time_includes_both_ends(spark, store):
     assert rows_of(unmatched, "tracking_id") == [("early",), ("late",)]
 
 
+def test_stored_unmatched_shipments_are_only_those_whose_time_is_up(spark, store, out):
+    def stored_at(time: str) -> list[tuple]:
+        stream_missing_downstream(spark, folder, str(out), run_time=at(time))
+        table = KeyedTable(spark, str(out / "stream_missing_downstream/unmatched"), UNMATCHED, ["shipment_id"])
+        return rows_of(table.read(), "tracking_id")
+
+    days = {"old": "08-01", "young": "08-03"}
+    folder = store(shipments=[dict(id=n, tracking_id=name, created_at=at(days[name])) for n, name in enumerate(days)])
+    assert stored_at("08-05 23:59") == [("old",)]
+    assert stored_at("08-06 00:00") == [("old",), ("young",)]
+    add_file(Path(folder), "route_events", [dict(tracking_id="old", left_at=at("08-02"))])
+    assert stored_at("08-06 00:00") == [("young",)]
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_event_ingest", "stream_stuck_alerts", "stream_missing_downstream", "stream_command_outbox"]
+)
+def test_a_tiny_batch_does_not_shuffle_the_stored_state(spark, store, out, name):
+    def rows(numbers) -> dict[str, list[dict]]:
+        stuck = dict(status="SentToShipping", created_at=at("08-01"))
+        return dict(
+            tracking_events=[dict(event_id=n, sr_id=n, **stuck) for n in numbers],
+            shipments=[dict(id=n, tracking_id=f"T{n}", created_at=at("08-01")) for n in numbers],
+            route_events=[dict(tracking_id=f"T{n}", left_at=at("07-01")) for n in numbers],
+            input_lines=[lines_of("replay", f"{n},R" if n % 2 else "bad", first_id=n)[0] for n in numbers],
+        )
+
+    folder, (_, settings) = store(**rows(range(1, 3000))), STREAMS[name]
+    run = partial(all_jobs()[name], spark, folder, str(out), **settings)
+    before = run().count()
+    for table, late in rows([0, 9999]).items():
+        add_file(Path(folder), table, late)
+    assert rows_shuffled_by(spark, run) < 200 and before < run().count() <= before + 2
+
+
 def test_work_list_that_arrives_twice_is_queued_and_quarantined_once(spark, tmp_path, out):
     for _ in range(2):
         add_file(tmp_path, "input_lines", lines_of("replay", "sr_id,ref", "7,R", "7,R,urgent", "5.00E+09,R"))
