@@ -3,6 +3,8 @@
 Nothing else in the library depends on this package. ``corpus`` states how all of its operators treat odd rows.
 """
 
+from parcelworks import errors
 from parcelworks.session import send_with_tasks
 
 send_with_tasks(__name__)
+send_with_tasks(errors.__name__)
