@@ -26,6 +26,8 @@ TILE_BYTES = 4 * 2**20
 
 
 def _links_in_tile(comparison: Comparison, tile: pa.Table) -> pa.Table:
+    # Which links are reported depends on the order, and a task that is run again must report the same ones.
+    tile = tile.sort_by("text_key")
     keys, is_probe = tile["text_key"].to_numpy(), tile["is_probe"].to_numpy()
     is_near, groups = comparison(tile), keys.copy()
     ones, others = [], []

@@ -79,32 +79,38 @@ def _hash_suffixes(depth: int, rows: pa.RecordBatch) -> Records:
     }
 
 
+def _any_in_run(flags: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    return np.logical_or.reduceat(flags, np.flatnonzero(heads)).repeat(run_lengths(heads))
+
+
 def _judge(stretches: Records) -> tuple[np.ndarray, np.ndarray]:
     """The verdicts as far as these stretches show them, and one stretch that can speak for each trigger."""
     order = np.lexsort([stretches[name] for name in ("start", "text_key", "id_key", "content", "trigger")])
     ordered = buckets.take(stretches, order)
     new_trigger = run_heads(ordered["trigger"])
     new_content = new_trigger | run_heads(ordered["content"])
-    places = np.cumsum(new_content | run_heads(ordered["id_key"], ordered["text_key"], ordered["start"]))
-    repeats = (places > places[new_content].repeat(run_lengths(new_content))) | (ordered["verdict"] == _REPEAT)
-    rivals = (new_content & ~new_trigger) | (ordered["verdict"] == _CONTESTED)
-    contested = np.logical_or.reduceat(rivals, np.flatnonzero(new_trigger)).repeat(run_lengths(new_trigger))
+    # Repeated rows bring the very same stretch several times. One of those gets the verdict.
+    new_place = new_content | run_heads(ordered["id_key"], ordered["text_key"], ordered["start"])
+    repeats = ~new_content | _any_in_run(ordered["verdict"] == _REPEAT, new_place)
+    contested = _any_in_run((new_content & ~new_trigger) | (ordered["verdict"] == _CONTESTED), new_trigger)
     verdicts = np.empty(len(order), np.int8)
-    verdicts[order] = np.select([repeats, contested], [_REPEAT, _CONTESTED], _ALONE)
+    verdicts[order] = np.select([new_place & repeats, new_place & contested], [_REPEAT, _CONTESTED], _ALONE)
     return verdicts, order[new_trigger]
 
 
 def _deal(
     hash_rows: Callable[[pa.RecordBatch], Records], chunk_bytes: int, n_buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Send one stretch per trigger and chunk to the trigger's bucket. The others have a verdict, and are scattered."""
+    """Send one stretch per trigger and chunk to the trigger's bucket. Others with a verdict are scattered."""
     for chunk in (batch[part] for batch in batches for part in text_slices(batch["bytes"], chunk_bytes)):
         stretches = buckets.concatenate([hash_rows(chunk[part]) for part in text_slices(chunk["bytes"])])
         stretches["verdict"] = np.full(len(stretches["start"]), _ALONE, np.int8)
         stretches["verdict"], speakers = _judge(stretches)
         routes = mix(stretches["id_key"] ^ stretches["text_key"] ^ (np.arange(len(stretches["start"])) >> 10))
         routes[speakers] = stretches["trigger"][speakers] >> np.uint64(32)
-        yield buckets.pack(stretches, routes % np.uint64(n_buckets), _STRETCHES)
+        sent = stretches["verdict"] != _ALONE
+        sent[speakers] = True
+        yield buckets.pack(buckets.take(stretches, sent), routes[sent] % np.uint64(n_buckets), _STRETCHES)
 
 
 def _judge_bucket(rows: pa.Table) -> pa.Table:
@@ -114,7 +120,9 @@ def _judge_bucket(rows: pa.Table) -> pa.Table:
 
 
 def _judged(rows: DataFrame, hash_rows: Callable, chunk_bytes: int, n_buckets: int) -> DataFrame:
-    dealt = rows.mapInArrow(partial(_deal, hash_rows, chunk_bytes, n_buckets), buckets.packed_schema(_STRETCHES))
+    # Where a stretch goes depends on its chunk, so a task that is run again must form the same chunks.
+    ordered = rows.sortWithinPartitions(*KEY, "start")
+    dealt = ordered.mapInArrow(partial(_deal, hash_rows, chunk_bytes, n_buckets), buckets.packed_schema(_STRETCHES))
     return dealt.groupBy("bucket").applyInArrow(_judge_bucket, _schema(_JUDGED))
 
 
