@@ -25,8 +25,8 @@ _END_MARK = "end-3f9c1b7e"
 _NUMBER_KINDS = "'BIGINT', 'DECIMAL', 'DOUBLE'"
 _ACCEPTED_KINDS = {"string": f"'STRING', {_NUMBER_KINDS}", "boolean": "'BOOLEAN'"}
 
-# The variant parser refuses a string of 20 million UTF-16 units, so a very long one is rewritten as an object that lists
-# its pieces under _PIECES. The pieces together are more than the 128 MB that a variant can hold.
+# The variant parser refuses a string of 20 million UTF-16 units, so a very long one is rewritten as an object that
+# lists its pieces under _PIECES. The pieces together are more than the 128 MB that a variant can hold.
 _PIECES = "pieces_3f9c1b7e"
 _PIECE_CHARS, _MAX_PIECES = 9_000_000, 15
 _CHARACTER = r'(?:[^"\\]|\\u[dD][89abAB]..\\u....|\\u....|\\.)'

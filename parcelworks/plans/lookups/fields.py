@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.functions.payloads import json_body, request_token
-from parcelworks.functions.statuses import CLIENT_STATUSES, client_status, direction, seller_type
+from parcelworks.functions.statuses import client_status, direction, seller_type
 from parcelworks.functions.text import text_or
 from parcelworks.functions.times import clock_text, epoch_millis, offset_text, span
 from parcelworks.operators.joins import join_salted
@@ -123,12 +123,25 @@ def client_facing_events(spark: SparkSession, input_dir: str) -> DataFrame:
     return typed.select("event_id", "sr_id", client_status("status", "direction").alias("status"))
 
 
-CLIENT_FACING_EVENTS_SQL = f"""
+CLIENT_FACING_EVENTS_SQL = """
 SELECT event_id, sr_id,
     CASE
         WHEN e.status = 'OutForPickupEvent' AND NOT forward THEN 'out_for_pickup'
         WHEN e.status = 'InScanAtHub' AND NOT forward THEN 'return_received'
-        ELSE coalesce((MAP {CLIENT_STATUSES})[e.status], 'Created')
+        ELSE coalesce((MAP {
+            'OutForPickupEvent': 'pickup_out_for_pickup', 'PickupRescheduledEvent': 'pickup_reattempt',
+            'PickupReceived': 'shipment_pickup_complete', 'PickupCancelled': 'pickup_cancelled',
+            'InScanAtHub': 'received', 'InscannedAtDH': 'received_at_dh',
+            'ShipmentOutForDelivery': 'shipment_out_for_delivery',
+            'ShipmentUndeliveredAttempted': 'shipment_undelivered_attempted',
+            'ShipmentDelivered': 'shipment_delivered', 'ShipmentLost': 'shipment_lost',
+            'ShipmentRtoConfirmed': 'shipment_rto_confirmed', 'ShipmentRtoCompleted': 'shipment_rto_completed',
+            'RtoCancelled': 'shipment_rto_cancelled', 'PickupCancel': 'pickup_cancelled',
+            'NotPickedAttemptedEvent': 'pickup_not_picked_attempted',
+            'NotPickedNotAttemptedEvent': 'pickup_not_picked_unattempted', 'PickedComplete': 'pickup_done',
+            'ReturnOutForDelivery': 'return_out_for_delivery',
+            'ReturnUndeliveredAttempted': 'return_undelivered_attempted', 'ShipmentRvpCompleted': 'return_delivered'
+        })[e.status], 'Created')
     END AS status
 FROM tracking_events e JOIN (
     SELECT sr_id, coalesce(sr_type, '') IN (

@@ -32,10 +32,16 @@ def unmapped_statuses(spark: SparkSession, input_dir: str) -> DataFrame:
     return counts.join(mapped, "status", "left_anti")
 
 
-UNMAPPED_STATUSES_SQL = f"""
+UNMAPPED_STATUSES_SQL = """
 SELECT status, count(*) AS row_count
 FROM tracking_events
-WHERE coalesce(status, '') NOT IN {tuple(CLIENT_STATUSES)}
+WHERE coalesce(status, '') NOT IN (
+    'OutForPickupEvent', 'PickupRescheduledEvent', 'PickupReceived', 'PickupCancelled', 'InScanAtHub',
+    'InscannedAtDH', 'ShipmentOutForDelivery', 'ShipmentUndeliveredAttempted', 'ShipmentDelivered', 'ShipmentLost',
+    'ShipmentRtoConfirmed', 'ShipmentRtoCompleted', 'RtoCancelled', 'PickupCancel', 'NotPickedAttemptedEvent',
+    'NotPickedNotAttemptedEvent', 'PickedComplete', 'ReturnOutForDelivery', 'ReturnUndeliveredAttempted',
+    'ShipmentRvpCompleted'
+)
 GROUP BY status
 """
 

@@ -1,10 +1,36 @@
 """Boundary cases of the audits and analyses, worked out by hand."""
 
+import json
 from datetime import date
+from decimal import Decimal
 
+from parcelworks import presets
+from parcelworks.plans.analytics.amounts import billing_rollup
+from parcelworks.plans.analytics.statuses import status_intervals
+from parcelworks.plans.analytics.timeline import parcel_timeline
+from parcelworks.plans.network.dwell import hub_dwell_and_peak
 from parcelworks.plans.network.loops import missorted_parcels
 from parcelworks.plans.reconcile.billing import billing_audit
-from tests.support import at, rows_of
+from parcelworks.plans.reconcile.pushes import stale_pushes
+from parcelworks.plans.reconcile.statuses import history_event_diff, status_drift
+from tests.support import at, by_key, rows_of
+
+
+def history(sr_id: int, *statuses: str) -> dict:
+    steps = [{"status": status} for status in statuses]
+    return dict(sr_id=sr_id, body=json.dumps({"payload": [{"serviceRequestsTrackData": steps}]}))
+
+
+def changes(*rows: tuple[int, str | None, str]) -> list[dict]:
+    """History rows of (shipment, state, time), with rising ids."""
+    return [
+        dict(history_id=n, shipment_id=shipment, new_status=state, created_at=at(time))
+        for n, (shipment, state, time) in enumerate(rows)
+    ]
+
+
+def push(label: str, status: str, time: str) -> dict:
+    return dict(group_id=label, message=json.dumps({"status": status}), created_at=at(time), day=at(time).date())
 
 
 def test_billing_verdicts_in_their_order(spark, store):
@@ -48,3 +74,116 @@ def test_loops_begin_at_the_first_hub_that_a_parcel_comes_back_to(spark, store):
         ("round", ["MH1", "MH2", "MH3", "MH4", "MH2", "MH1"], 4, 2, "MH2", 3 * 3600),
         ("spot", ["MH1"], 1, 1, "MH1", None),
     ]
+
+
+def test_drift_names_the_odd_one_only_when_all_three_speak(spark, store):
+    views = [("A", "a", "A"), ("B", "a", "A"), ("A", "B", "a"), ("a", "A", "A "), ("A", "B", "C"), (None, "A", "B")]
+    folder = store(
+        requests=[dict(sr_id=n, status=view[0]) for n, view in enumerate(views)],
+        tracking_events=[
+            dict(sr_id=n, event_id=3 * n + later, status=status, created_at=at("08-01"))
+            for n, view in enumerate(views)
+            for later, status in enumerate(["earlier", view[1], None])
+        ],
+        track_histories=[history(n, "earlier", view[2]) for n, view in enumerate(views)],
+    )
+    expected = {1: "request", 2: "event", 3: "history", 4: "unclear", 5: "unclear"}
+    assert by_key(status_drift(spark, folder), "sr_id", "odd_one") == expected
+
+
+def test_resent_scans_count_once_against_the_history(spark, store):
+    scans = [(1, "A", None), (1, "A", None), (1, "B", "MH1"), (1, "B", "MH2"), (2, "A", None), (3, "A", None)]
+    folder = store(
+        tracking_events=[dict(event_id=n, sr_id=s[0], status=s[1], location=s[2]) for n, s in enumerate(scans)],
+        track_histories=[history(1, "B", "A", "B", "A", "C"), history(2)],
+    )
+    assert rows_of(history_event_diff(spark, folder)) == [(1, "A", 2, 1), (1, "C", 1, 0), (2, "A", 0, 1)]
+
+
+def test_a_push_is_late_only_beyond_the_hour_and_missing_only_an_hour_before_the_run(spark, store):
+    times = ["08-01 10:00", "08-01 10:00", "08-21 18:59:59.9", "08-21 19:00"]
+    folder = store(
+        shipments=[dict(id=n, tracking_id=f"T{n}") for n in range(4)],
+        status_history=changes(*((n, "delivered", time) for n, time in enumerate(times))),
+        outbound_messages=[
+            push("T0", "shipment_delivered", "08-01 11:00"),
+            push("T1", "shipment_delivered", "08-01 11:00:00.1"),
+            push("T2", "SHIPMENT_DELIVERED", "08-21 19:00"),
+        ],
+    )
+    assert by_key(presets.push_gaps(spark, folder), "tracking_id", "gap") == {"T1": "late", "T2": "missing"}
+
+
+def test_a_push_is_held_against_the_last_change_at_or_before_it(spark, store):
+    folder = store(
+        shipments=[dict(id=1, tracking_id="T")],
+        status_history=changes((1, "dispatched", "08-02"), (1, "delivered", "08-02"), (1, None, "08-03")),
+        outbound_messages=[
+            push("T", "shipment_dispatched", "08-01"),
+            push("T", "shipment_dispatched", "08-02"),
+            push("T", "SHIPMENT_DELIVERED", "08-04"),
+        ],
+    )
+    assert rows_of(stale_pushes(spark, folder)) == [("T", at("08-02"), "shipment_dispatched", "delivered", at("08-02"))]
+
+
+def test_periods_merge_neighbours_and_keep_those_of_no_length(spark, store):
+    log = [("a", "08-01"), (None, "08-02"), ("a", "08-03"), ("b", "08-04"), ("a", "08-04")]
+    assert rows_of(status_intervals(spark, store(status_history=changes(*((1, *row) for row in log))))) == [
+        (1, 1, "a", at("08-01"), at("08-04"), 2),
+        (1, 2, "b", at("08-04"), at("08-04"), 1),
+        (1, 3, "a", at("08-04"), None, 1),
+    ]
+
+
+def test_a_parcel_that_leaves_as_another_arrives_adds_nothing_to_the_peak(spark, store):
+    stays = {"A": ("01:00", "03:00"), "B": ("03:00", "05:00"), "C": ("04:00", "04:30")}
+    arrivals = [
+        dict(tracking_id=label, to_hub="H", left_at=at("08-01"), arrived_at=at(f"08-01 {came}"))
+        for label, (came, _) in stays.items()
+    ]
+    departures = [dict(tracking_id=label, from_hub="H", left_at=at(f"08-01 {stays[label][1]}")) for label in stays]
+    dwell = hub_dwell_and_peak(spark, store(route_events=arrivals + departures))
+    assert rows_of(dwell) == [("H", 3, 1.5, 2, at("08-01 04:00"))]
+
+
+def test_on_time_includes_the_promised_instant_and_the_week_has_seven_days(spark, store):
+    promises = [("08-01", None), ("08-07", None), ("08-08", None), ("08-08", "pickupcancel"), ("08-21", None)]
+    folder = store(
+        requests=[dict(sr_id=n, service_completion_date=at(day), status=s) for n, (day, s) in enumerate(promises)],
+        tracking_events=[
+            dict(sr_id=n, status="ShipmentDelivered", event_time=at(time))
+            for n, time in enumerate(["08-01", "08-07 00:00:00.000001"])
+        ],
+    )
+    assert [row[1:] for row in rows_of(presets.promise_adherence(spark, folder))] == [
+        (date(2023, 8, 1), 1, 1, 0, 0, 1.0),
+        (date(2023, 8, 7), 1, 0, 1, 0, 0.5),
+        (date(2023, 8, 8), 1, 0, 0, 1, 0.0),
+    ]
+
+
+def test_subtotals_tell_a_null_group_from_a_rolled_up_one(spark, store):
+    def delivered(label: str, **shipment) -> dict:
+        request = {"status": "ShipmentDelivered", "clientId": "C1", "serviceRequestData": {"shipment": shipment}}
+        return dict(tracking_id=label, body=json.dumps({"payload": {"serviceRequest": request}}))
+
+    bulky = dict(shipmentWeight={"value": 1}, shipmentDimension={"volumetricWeight": {"value": 2.5}})
+    paid = dict(shipmentWeight={"value": 4}, payment={"totalAmount": {"value": 0.1}})
+    totals = (2, Decimal("0.10"), None, 6.5)
+    assert rows_of(billing_rollup(spark, store(track_documents=[delivered("A", **bulky), delivered("B", **paid)]))) == [
+        (0, None, None, None, *totals),
+        *((depth, "C1", None, None, *totals) for depth in (1, 2, 3)),
+    ]
+
+
+def test_simultaneous_entries_go_by_store_and_then_detail_with_nulls_last(spark, store):
+    folder = store(
+        shipments=[dict(id=n, tracking_id="T") for n in (1, 2)],
+        status_history=changes((1, None, "08-02"), (1, "lost", "08-02"), (2, "lost", "08-02"), (2, "Z", "08-02")),
+        route_events=[dict(tracking_id="T", from_hub="MH1", left_at=time) for time in (at("08-02"), None)],
+        creation_failures=[dict(id=1, tracking_id="T", reason="no slot", created_at=at("08-03"))],
+    )
+    entries = [("route", "MH1"), ("shipping", "Z"), ("shipping", "lost"), ("shipping", None), ("failure", "no slot")]
+    timeline = rows_of(parcel_timeline(spark, folder, ids=["T"]), "step_no", "store", "detail")
+    assert timeline == [(n, *entry) for n, entry in enumerate(entries, 1)]
