@@ -13,11 +13,12 @@ that, which gives simple rules:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 # Parsed after the document as the second element of an array: it arrives only if nothing trails the document.
 _END_MARK = "end-3f9c1b7e"
@@ -33,6 +34,7 @@ _CHARACTER = r'(?:[^"\\]|\\u[dD][89abAB]..\\u....|\\u....|\\.)'
 _UP_TO_A_PIECE = f"{_CHARACTER}{{0,{_PIECE_CHARS}}}+"
 _NEXT_LONG_STRING = rf'\G((?:[^"]++|"{_UP_TO_A_PIECE}")*+)"' + f"({_UP_TO_A_PIECE})" * _MAX_PIECES + '"'
 _IN_PIECES = f'$1{{"{_PIECES}":[' + ",".join(f'"${group + 2}"' for group in range(_MAX_PIECES)) + "]}"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 # No limit of the variant parser is reached by a shorter document.
 _LEAST_OVER_LIMIT = 1000
 _STRICT_AND_UNLIMITED = {
@@ -127,9 +129,27 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def _parse_wrapped(text: str, key: str) -> Column:
+def _leaves(declared: DataType, name: str = "") -> Iterator[tuple[str, DataType]]:
+    if isinstance(declared, StructType):
+        for field in declared:
+            yield from _leaves(field.dataType, field.name)
+    elif isinstance(declared, ArrayType):
+        yield from _leaves(declared.elementType, name)
+    else:
+        yield name, declared
+
+
+def _with_numbers_quoted(text: str, schema: StructType) -> Column:
+    """The document with quotes around a number that follows a text field's name. A variant would make 1.10 into 1.1."""
+    other_names = {name for name, declared in _leaves(schema) if declared != StringType()}
+    names = "|".join(sorted({name for name, _ in _leaves(schema)} - other_names))
+    return F.regexp_replace(text, rf'("(?:{names})"\s*+:[\s\[]*+)({_NUMBER})', '$1"$2"') if names else F.col(text)
+
+
+def _parse_wrapped(text: str, schema: StructType, key: str) -> Column:
     """The variant of an array of the document and the end mark. Only what the parser refuses is read again."""
-    wrapped, length = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')), F.octet_length(text)
+    wrapped = F.concat(F.lit("["), _with_numbers_quoted(text, schema), F.lit(f',"{_END_MARK}"]'))
+    length = F.octet_length(text)
     in_pieces = F.regexp_replace(wrapped, _NEXT_LONG_STRING, _IN_PIECES)
     skipped = F.concat(F.lit('{"skipped":'), wrapped, F.lit(f',"last":"{_END_MARK}"}}'))
     is_valid = F.from_json(skipped, "last string", _STRICT_AND_UNLIMITED)["last"] == _END_MARK
@@ -143,7 +163,7 @@ def _parse_wrapped(text: str, key: str) -> Column:
 def parse_documents(rows: DataFrame, text: str, schema: StructType) -> tuple[DataFrame, Json]:
     """Parse the column ``text``. Gives the rows to select from and the root of each row's document."""
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = rows.withColumn("_wrapped", _parse_wrapped(text, key=rows.columns[0]))
+    wrapped = rows.withColumn("_wrapped", _parse_wrapped(text, schema, key=rows.columns[0]))
     complete = F.try_variant_get("_wrapped", "$[1]", "string") == _END_MARK
     readable = F.when(complete & Json("_wrapped", schema, "$[0]").is_object(), F.col("_wrapped"))
     return computed_once(wrapped, "_document", readable), Json("_document", schema, "$[0]")

@@ -113,6 +113,12 @@ def test_path_profile_counts_documents_and_values(table):
     ]
 
 
+def test_a_number_where_text_is_declared_keeps_every_digit(read):
+    numbers = ["1.10", "1" * 40, "-0", "5.00E+09"]
+    bodies = [f'{{"name" : {number}, "note": "\\"name\\":2"}}' for number in [*numbers, "01", "1."]]
+    assert read(bodies, lambda root: root["name"].read()) == [*numbers, None, None]
+
+
 def test_strings_beyond_the_parsers_limit_are_read_whole_and_as_strictly(spark):
     endings = [('","ok":true}',), ('","ok":true',), ('","ok":true} trailing',)]
     long = F.concat(F.lit('{"name":"'), F.repeat(F.lit("x"), 20_100_000), F.lit(r"\"\ud83d\ude42"), "ending")
