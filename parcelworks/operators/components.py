@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelworks.operators.joins import join_salted
-from parcelworks.operators.lineage import materialize, materialize_counted, materialize_measured
+from parcelworks.operators.lineage import discard, materialize, materialize_counted, materialize_measured
 from parcelworks.operators.sets import union_all
 from parcelworks.session import send_with_tasks
 
@@ -51,10 +51,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     send_with_tasks(__name__)
     edges = edges.toDF("one", "other")
-    merges = []
+    merges, superseded = [], []
     for seed in itertools.count():
         undirected = edges.where("one != other").selectExpr("least(one, other) as one", "greatest(one, other) as other")
         edges, remaining = materialize_counted(undirected.distinct())
+        discard(*superseded)
+        superseded = [edges]
         if not remaining:
             break
         offers = edges.mapInArrow(partial(_offer_leaders, seed), "node long, leader long, rank long")
@@ -64,7 +66,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for leaders in reversed(merges):
-        components = materialize(_relabel(leaders, "component", components))
+        coarser, components = components, materialize(_relabel(leaders, "component", components))
+        discard(leaders, coarser)
     return components
 
 

@@ -28,6 +28,8 @@ MAX_SLICES = 50_000
 SLICES_PER_PARTITION = 16
 DRAWS_PER_SLICE = 8
 MIN_SLICE_ROWS = 4_000
+# A cut need not be a row, so its texts are shortened to this length, which bounds the cuts in bytes too.
+CUT_TEXT_CHARS = 100
 
 
 @dataclass(frozen=True)
@@ -124,7 +126,9 @@ def next_row(*fields: str) -> Measure:
 def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], slice_rows: int) -> DataFrame:
     """The sorted ``_cuts`` of every group that is larger than a slice, from a sample drawn by hash."""
     drawn = rows.where(F.pmod(F.xxhash64(*keys, *order), F.lit(math.ceil(slice_rows / DRAWS_PER_SLICE))) == 0)
-    draws = drawn.groupBy(*keys).agg(F.sort_array(F.collect_set(sort_key(*order))).alias("_draws"))
+    kinds = [kind for _, kind in rows.select(*order).dtypes]
+    short = [F.left(part, F.lit(CUT_TEXT_CHARS)) if kind == "string" else part for part, kind in zip(order, kinds)]
+    draws = drawn.groupBy(*keys).agg(F.sort_array(F.collect_set(sort_key(*short))).alias("_draws"))
     cuts = f"filter(_draws, (draw, number) -> number > 0 and number % {DRAWS_PER_SLICE} = 0) as _cuts"
     return draws.where(F.size("_draws") > DRAWS_PER_SLICE).selectExpr(*keys, cuts)
 
