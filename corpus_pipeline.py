@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from parcelworks import storage
 from parcelworks.llm import decontamination, jobs, minhash, pii
 from parcelworks.llm.corpus import read_corpus_table
-from parcelworks.operators.lineage import materialize
+from parcelworks.operators.lineage import discard, materialize
 from parcelworks.session import build_session
 
 
@@ -56,8 +56,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` of the folder ``sf_dir``."""
     docs = jobs.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        if number:
+            discard(earlier)
     return docs
 
 
