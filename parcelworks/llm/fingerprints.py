@@ -7,7 +7,7 @@ sample of one walk with shared randomness, so it covers the whole text and is co
 """
 
 import itertools
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -38,22 +38,22 @@ def _sampling_steps() -> tuple[np.ndarray, np.ndarray]:
     return steps[order], order % BITS
 
 
-def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _symbols(columns: Sequence[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
     """Texts as a ragged array of characters folded to 1..255. Each is followed by a 0, which no walk leaves."""
-    offsets = offsets_of(pc.utf8_length(texts).to_numpy() + 1)
-    symbols = np.empty(offsets[-1], np.uint8)
-    for part in text_slices(texts):
-        codes, ends = flat_code_points(texts[part])
-        symbols[offsets[part.start] : offsets[part.stop]] = np.insert((codes % 255 + 1).astype(np.uint8), ends[1:], 0)
+    offsets = offsets_of(np.concatenate([pc.utf8_length(texts) for texts in columns]) + 1)
+    symbols, end = np.empty(offsets[-1], np.uint8), 0
+    for codes, ends in (flat_code_points(texts[part]) for texts in columns for part in text_slices(texts)):
+        folded = np.insert((codes % 255 + 1).astype(np.uint8), ends[1:], 0)
+        symbols[end : (end := end + len(folded))] = folded
     return symbols, offsets
 
 
-def embed(texts: pa.Array) -> np.ndarray:
-    """A row of 64-bit words for each text. All walks of all texts take each step together."""
-    symbols, offsets = _symbols(texts)
+def embed(*columns: pa.Array) -> np.ndarray:
+    """A row of 64-bit words for each text of each column in turn. All walks of all texts take each step together."""
+    symbols, offsets = _symbols(columns)
     longest_first = np.argsort(-np.diff(offsets))
     places = np.tile(offsets[longest_first], (WALKS, 1))
-    bits = np.zeros((BITS, len(texts)), np.uint8)
+    bits = np.zeros((BITS, len(longest_first)), np.uint8)
     sampling_steps, sampled_bits = _sampling_steps()
     draw = 0
     for first in itertools.count(0, _STEPS_AT_ONCE):
@@ -75,25 +75,17 @@ def embed(texts: pa.Array) -> np.ndarray:
     return np.packbits(bits, axis=0).T[np.argsort(longest_first)].copy().view(">i8").astype(np.int64)
 
 
-def _embed_columns(*columns: pa.Array) -> pa.Array:
-    texts = pa.chunked_array(columns).dictionary_encode()
-    words = embed(texts.chunk(0).dictionary)[np.column_stack([chunk.indices.to_numpy() for chunk in texts.chunks])]
-    each = list_array(np.arange(0, words.size + 1, BITS // 64), words.ravel())
-    return list_array(np.arange(0, len(each) + 1, len(columns)), each)
+def _as_lists(words: np.ndarray) -> pa.Array:
+    return list_array(np.arange(0, words.size + 1, BITS // 64), words.ravel())
 
 
-def fingerprints(*texts: ColumnOrName) -> Column:
-    """An array of the fingerprints of several text columns. A text that a batch has twice is walked once.
+def fingerprint(text: ColumnOrName = "text") -> Column:
+    """An array of 64-bit words that depends on nothing but the whole text. That of a null or empty text is all zeros.
 
-    A fingerprint is an array of 64-bit words and depends on nothing but its whole text. That of a null or empty text
-    is all zeros. Time grows with the length of the longest text of a batch: about ten seconds per million characters.
+    Each row is embedded on its own, so repeated rows, ties, other columns and empty tables need no rule. A batch takes
+    about ten seconds for every million characters of its longest text.
     """
-    return F.arrow_udf(_embed_columns, "array<array<long>>")(*map(whole_text, texts))
-
-
-def fingerprint(text: ColumnOrName = "text") -> Column:
-    """The fingerprint of one text column; see ``fingerprints``."""
-    return fingerprints(text)[0]
+    return F.arrow_udf(lambda texts: _as_lists(embed(texts)), "array<long>")(whole_text(text))
 
 
 def as_hex(words: ColumnOrName) -> Column:
@@ -137,18 +129,22 @@ def edit_distance(one: str, other: str, limit: int) -> int | None:
     return None
 
 
-def verified_edits(
-    texts: tuple[ColumnOrName, ColumnOrName], prints: tuple[ColumnOrName, ColumnOrName], max_edits: int = 8
-) -> Column:
-    """The edit distance of two texts in one row, if their fingerprints share a band and it is at most ``max_edits``."""
+def compare(one: ColumnOrName, other: ColumnOrName, max_edits: int = 8) -> Column:
+    """For two texts in a row, a struct of the fingerprints ``one`` and ``other`` and of their verified ``edits``.
+
+    That is the edit distance if the fingerprints share a band and it is at most ``max_edits``, and otherwise null.
+    """
 
-    # Spark's own function takes quadratic time even when it is given a threshold.
-    def distances(ones: pa.Array, others: pa.Array) -> pa.Array:
-        pairs = zip(ones.tolist(), others.tolist(), strict=True)
-        return pa.array([None if a is None else edit_distance(a, b, max_edits) for a, b in pairs], pa.int32())
+    def compare_batch(ones: pa.Array, others: pa.Array) -> pa.Array:
+        first, second = np.split(embed(ones, others), 2)
+        share_a_band = (first.view(np.int32) == second.view(np.int32)).any(axis=1)
+        pairs = zip(ones, others, share_a_band, strict=True)
+        edits = [edit_distance(a.as_py(), b.as_py(), max_edits) if banded else None for a, b, banded in pairs]
+        fields = [_as_lists(first), _as_lists(second), pa.array(edits, pa.int32())]
+        return pa.StructArray.from_arrays(fields, ["one", "other", "edits"])
 
-    share_a_band = F.arrays_overlap(*map(bands, prints))
-    return F.arrow_udf(distances, "int")(*(F.when(share_a_band, whole_text(text)) for text in texts))
+    kind = "struct<one: array<long>, other: array<long>, edits: int>"
+    return F.arrow_udf(compare_batch, kind)(whole_text(one), whole_text(other))
 
 
 def _edit_distance_test(max_edits: int, tile: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:

@@ -52,14 +52,13 @@ def test_edit_distance_matches_the_full_table(one, other, limit):
 def test_columns_on_odd_and_long_texts(spark, rng):
     texts = [*AWKWARD_TEXTS, prose(rng, 40_000)]
     docs = documents(spark, enumerate(texts), clashing=True).withColumn("longer", F.concat("text", F.lit("!")))
-    printed = docs.withColumn("prints", fingerprints.fingerprints("text", "longer", "text"))
-    own, longer, again = (F.col("prints")[n] for n in range(3))
-    edits = fingerprints.verified_edits(("text", "longer"), (own, longer))
-    compared = printed.select("doc_id", fingerprints.as_hex(own), fingerprints.likeness(own, again), edits)
+    pair, own = fingerprints.compare("text", "longer"), fingerprints.fingerprint()
+    printed = docs.select("doc_id", pair.alias("pair"), own.alias("own"))
+    compared = printed.select("doc_id", fingerprints.as_hex("own"), fingerprints.likeness("own", "pair.one"), "pair")
     rows = sorted(compared.collect())
     expected = embed(pa.array([text or "" for text in texts])).astype(">i8")
     assert [row[1:3] for row in rows] == [(words.tobytes().hex(), 1.0) for words in expected]
-    assert rows[0][1] == rows[1][1] == "0" * 256 and rows[-1][3] == 1
+    assert rows[0][1] == rows[1][1] == "0" * 256 and rows[-1].pair.edits == 1
 
 
 def test_banding_finds_close_texts_and_verification_rejects_the_rest(spark, rng):
