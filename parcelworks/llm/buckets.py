@@ -9,22 +9,35 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from parcelworks.llm.arrays import flat_bytes, run_heads
 
 Records = dict[str, np.ndarray]
 # The name and NumPy type of each column of some records.
 Layout = Mapping[str, str]
+# Less than this share of a full bucket is not worth a task.
+_LEAST_FILL = 1 / 64
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def bucket_count(spark: SparkSession, total: int | None, per_bucket: int) -> int:
-    """Enough buckets that each gets ``per_bucket`` of ``total`` at most, so that their size never grows."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil((total or 0) / per_bucket))
+    """Enough buckets that each gets ``per_bucket`` of ``total`` at most, and equally many for every task."""
+    needed = (total or 1) / per_bucket
+    tasks = min(_shuffle_partitions(spark), math.ceil(needed / _LEAST_FILL))
+    return tasks * math.ceil(needed / tasks)
+
+
+def deal(rows: DataFrame, n_buckets: int) -> DataFrame:
+    """Shuffle rows by ``bucket``. Tasks take turns, since by hash some would get several buckets and others none."""
+    return rows.repartitionById(min(n_buckets, _shuffle_partitions(rows.sparkSession)), "bucket")
 
 
 def packed_schema(layout: Layout) -> str:
-    return ", ".join(["bucket long", *(f"{name} binary" for name in layout)])
+    return ", ".join(["bucket int", *(f"{name} binary" for name in layout)])
 
 
 def take(records: Records, chosen: np.ndarray) -> Records:
@@ -39,7 +52,7 @@ def pack(records: Records, buckets: np.ndarray, layout: Layout) -> pa.RecordBatc
     """One row for each bucket that has records. They keep their order, in which repeated values compress well."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     starts = np.flatnonzero(run_heads(buckets[order]))
-    columns = {"bucket": pa.array(buckets[order[starts]].astype(np.int64))}
+    columns = {"bucket": pa.array(buckets[order[starts]].astype(np.int32))}
     for name, kind in layout.items():
         values = records[name].astype(kind, copy=False)[order]
         offsets = pa.array(np.append(starts, len(order)) * values.itemsize, pa.int32()).buffers()[1]

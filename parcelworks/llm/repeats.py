@@ -122,8 +122,8 @@ def _judge_bucket(rows: pa.Table) -> pa.Table:
 def _judged(rows: DataFrame, hash_rows: Callable, chunk_bytes: int, n_buckets: int) -> DataFrame:
     # Where a stretch goes depends on its chunk, so a task that is run again must form the same chunks.
     ordered = rows.sortWithinPartitions(*KEY, "start")
-    dealt = ordered.mapInArrow(partial(_deal, hash_rows, chunk_bytes, n_buckets), buckets.packed_schema(_STRETCHES))
-    return dealt.groupBy("bucket").applyInArrow(_judge_bucket, _schema(_JUDGED))
+    packed = ordered.mapInArrow(partial(_deal, hash_rows, chunk_bytes, n_buckets), buckets.packed_schema(_STRETCHES))
+    return buckets.deal(packed, n_buckets).groupBy("bucket").applyInArrow(_judge_bucket, _schema(_JUDGED))
 
 
 def _repeats_in_shard(depth: int, shard: pa.Table) -> pa.Table:
@@ -138,11 +138,17 @@ def _repeats_in_shard(depth: int, shard: pa.Table) -> pa.Table:
     return pa.table(_located(rows, offsets, owners, later[heads]) | {"count": run_lengths(heads).astype(np.int16)})
 
 
+def _over_whole(expression: str) -> str:
+    """``expression`` with the column ``bytes`` as ``whole``. Inside a lambda, the column is copied at every use."""
+    return f"transform(array(bytes), whole -> {expression})[0]"
+
+
 def _cut_stretches(texts: DataFrame, places: DataFrame, depth: int) -> DataFrame:
     wanted = places.groupBy(*KEY).agg(F.collect_set(F.struct("start", "count", "trigger")).alias("places"))
-    found = join_skewed(texts, wanted, KEY).select(*texts.columns, F.inline("places"))
+    stretch = f"struct(at.start, at.trigger, substring(whole, at.start + 1, at.count + {depth - 1}))"
+    stretches = F.inline(F.expr(_over_whole(f"transform(places, at -> {stretch})")))
     # Every join of the texts takes all of their columns, so that the joins share one shuffle.
-    return found.withColumn("bytes", F.expr(f"substring(bytes, start + 1, count + {depth - 1})")).drop("count")
+    return join_skewed(texts, wanted, KEY).select("doc_id", *KEY, stretches.alias("start", "trigger", "bytes"))
 
 
 def _repeated_suffixes(texts: DataFrame, depth: int, shard_stretches: int) -> DataFrame:
@@ -162,8 +168,9 @@ def _repeated_suffixes(texts: DataFrame, depth: int, shard_stretches: int) -> Da
         for how in ("left_anti", "left_semi")
     )
 
-    shard = F.pmod("trigger", F.lit(buckets.bucket_count(spark, contest["stretches"], shard_stretches)))
-    shards = usual.withColumn("shard", shard).drop("trigger").groupBy("shard")
+    n_shards = buckets.bucket_count(spark, contest["stretches"], shard_stretches)
+    sharded = usual.withColumn("bucket", F.pmod("trigger", F.lit(n_shards))).drop("trigger")
+    shards = buckets.deal(sharded, n_shards).groupBy("bucket")
     from_shards = shards.applyInArrow(lambda rows: _repeats_in_shard(depth, rows), _schema(_FINDINGS))
     n_buckets = buckets.bucket_count(spark, contest["suffixes"] * depth // 4, BUCKET_BYTES)
     from_crowds = _judged(in_crowds, partial(_hash_suffixes, depth), CHUNK_BYTES // 8, n_buckets)
@@ -196,11 +203,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, *, shard_stretches: in
     )
     bounds = {name: F.coalesce(name, F.array().cast("array<int>")) for name in ("starts", "ends")}
     pieces = """zip_with(array_prepend(ends, 0), array_append(starts, length(bytes)),
-        (start, end) -> cast(substring(bytes, start + 1, end - start) as string))"""
+        (start, end) -> cast(substring(whole, start + 1, end - start) as string))"""
     cut = join_skewed(texts, runs, KEY, "left").withColumns(bounds)
     return cut.selectExpr(
         "doc_id",
         "cast(length(bytes) as long) as n_bytes",
         "zip_with(starts, ends, (start, end) -> named_struct('start', start, 'end', end)) as removed",
-        f"cast(array_join({pieces}, '') as binary) as kept",
+        f"cast(array_join({_over_whole(pieces)}, '') as binary) as kept",
     ).withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))

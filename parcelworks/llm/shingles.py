@@ -110,11 +110,11 @@ def tfidf_vectors(texts: DataFrame, length: int = 5, min_shared: float = 0.0) ->
     n_buckets = min(buckets.bucket_count(texts.sparkSession, n_bytes, BUCKET_BYTES), _MAX_BUCKETS)
     weighing = _Weighing(length, min_shared, n_texts, n_buckets)
 
-    placed = texts.select(F.pmod("text_key", F.lit(n_buckets)).alias("bucket"), "text_key", "text")
-    dealt = placed.mapInArrow(_first_copies, "bucket long, text_key long, text string").repartition("bucket")
-    by_bucket = dealt.dropDuplicates(["bucket", "text_key"]).groupBy("bucket")
-    questions = by_bucket.applyInArrow(lambda rows: weighing.ask(rows), buckets.packed_schema(_COUNTS))
-    answers = questions.groupBy("bucket").applyInArrow(_answer, buckets.packed_schema(_COUNTS))
+    placed = texts.select(F.pmod("text_key", F.lit(n_buckets)).cast("int").alias("bucket"), "text_key", "text")
+    dealt = buckets.deal(placed.mapInArrow(_first_copies, "bucket int, text_key long, text string"), n_buckets)
+    by_bucket, packed = dealt.dropDuplicates(["bucket", "text_key"]).groupBy("bucket"), buckets.packed_schema(_COUNTS)
+    questions = buckets.deal(by_bucket.applyInArrow(lambda rows: weighing.ask(rows), packed), n_buckets)
+    answers = buckets.deal(questions.groupBy("bucket").applyInArrow(_answer, packed), n_buckets)
     return by_bucket.cogroup(answers.groupBy("bucket")).applyInArrow(
         lambda rows, answer_rows: weighing.weigh(rows, answer_rows),
         "text_key long, shingles array<long>, weights array<double>, own_weight double",
