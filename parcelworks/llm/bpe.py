@@ -34,9 +34,10 @@ from parcelworks.llm.vocabularies import NO_RANK, PairTable
 from parcelworks.llm.words import distinct_chunks
 
 # Bytes of text that share one index.
-INDEX_BYTES = 32 * 2**20
+INDEX_BYTES = 16 * 2**20
 _DECODED_BYTES = 2**20
 _CHUNKS_AT_ONCE = 20_000
+_PAIRS_AT_ONCE = 2**18
 
 
 class _PairIndex:
@@ -78,7 +79,8 @@ def merge_by_index(symbols: np.ndarray, offsets: np.ndarray, pairs: PairTable) -
         ranks, result[places] = pairs.look_up(symbols[places], symbols[after[places]])
         index.file(places, ranks)
 
-    file_pairs(np.flatnonzero(after >= 0))
+    for start in range(0, len(symbols), _PAIRS_AT_ONCE):
+        file_pairs(start + np.flatnonzero(after[start : start + _PAIRS_AT_ONCE] >= 0).astype(np.int32))
     for places in index.drain():
         overlapping = after[places[:-1]] == places[1:]
         if overlapping.any():
@@ -217,10 +219,10 @@ def encode_and_decode(docs: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
     """``doc_id``, ``token_ids`` and their ``decoded`` text for each row: ``encode`` and ``decode`` in a single pass."""
 
     def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = vocabulary.encode(batch["text"])
-            for part in text_slices(batch["text"], _DECODED_BYTES):
-                columns = [batch["doc_id"][part], ids[part], vocabulary.decode(ids[part])]
+        for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], INDEX_BYTES)):
+            ids = vocabulary.encode(rows["text"])
+            for part in text_slices(rows["text"], _DECODED_BYTES):
+                columns = [rows["doc_id"][part], ids[part], vocabulary.decode(ids[part])]
                 yield pa.record_batch(columns, ["doc_id", "token_ids", "decoded"])
 
     texts = keyed_texts(docs).select("doc_id", "text")

@@ -20,7 +20,7 @@ from parcelworks.functions.columns import ColumnOrName
 from parcelworks.llm.arrays import flat_code_points, list_array, mix, offsets_of, text_slices
 from parcelworks.llm.corpus import keyed_texts, whole_text
 from parcelworks.llm.linking import document_classes, verified_groups
-from parcelworks.operators.lineage import materialize
+from parcelworks.operators.lineage import discard, materialize
 
 WALKS = 8
 BITS_PER_WALK = 128
@@ -165,13 +165,10 @@ def edit_duplicates(docs: DataFrame, max_edits: int = 8) -> DataFrame:
     ignored, and an empty table gives an empty result.
     """
     texts = keyed_texts(docs)
-    distinct = texts.select("text_key", "text").dropDuplicates(["text_key"]).withColumn("words", fingerprint())
-    items = distinct.select(
-        "text_key",
-        "text",
-        bands("words").alias("bands"),
-        F.lit(0).alias("oddness"),
-        (F.octet_length("text") + 64).alias("bytes"),
+    distinct = materialize(texts.select("text_key", "text").dropDuplicates(["text_key"]))
+    sketches = distinct.withColumn("words", fingerprint()).select(
+        "text_key", bands("words").alias("bands"), F.lit(0).alias("oddness"), F.expr("octet_length(text) + 64 as bytes")
     )
-    groups = verified_groups(materialize(items), partial(_edit_distance_test, max_edits))
+    groups = verified_groups(distinct, materialize(sketches), partial(_edit_distance_test, max_edits))
+    discard(distinct)
     return document_classes(texts.drop("text"), groups)

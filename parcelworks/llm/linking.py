@@ -64,22 +64,25 @@ def _verify(
     return filled.applyInArrow(lambda tile: _links_in_tile(comparison, tile), "pivot long, text_key long")
 
 
-def verified_groups(items: DataFrame, comparison: Comparison, tile_bytes: int = TILE_BYTES) -> DataFrame:
+def verified_groups(
+    items: DataFrame, sketches: DataFrame, comparison: Comparison, tile_bytes: int = TILE_BYTES
+) -> DataFrame:
     """``text_key`` and ``component`` of every item that is a near duplicate of another.
 
-    ``items`` is a stored table with a row per ``text_key``: its ``bands`` (hashes), its ``oddness`` (the least odd item
-    of a bucket is its pivot), the positive number of ``bytes`` in its row, and whatever ``comparison`` reads.
+    Both tables are stored and have a row per ``text_key``. ``items`` holds what ``comparison`` reads. ``sketches``
+    holds the ``bands`` (hashes), the ``oddness`` (the least odd item of a bucket is its pivot) and the positive number
+    of ``bytes`` in the item.
     """
-    banded = items.select("text_key", "bytes", "oddness", F.explode("bands").alias("band"))
+    banded = sketches.select("text_key", "bytes", "oddness", F.explode("bands").alias("band"))
     pivots = banded.groupBy("band").agg(F.min_by("text_key", F.struct("oddness", "text_key")).alias("pivot"))
-    circles = join_skewed(banded.drop("oddness"), pivots, ["band"]).drop("band").distinct()
-    circles = materialize(circles)
-    members, details = circles.where("text_key != pivot"), items.drop("bands", "oddness", "bytes")
+    circles = materialize(join_skewed(banded.drop("oddness"), pivots, ["band"]).drop("band").distinct())
+    centres, members = circles.where("text_key = pivot"), circles.where("text_key != pivot")
 
-    links = materialize(_verify(circles.where("text_key = pivot"), members, details, comparison, tile_bytes))
+    # Another tile costs only another copy of the pivot here, so these are small and spread a large group well.
+    links = materialize(_verify(centres, members, items, comparison, tile_bytes // 16))
     strays, any_strays = materialize_counted(members.join(links, ["pivot", "text_key"], "left_anti"))
     if any_strays:
-        links = links.unionByName(_verify(strays, members, details, comparison, tile_bytes))
+        links = links.unionByName(_verify(strays, members, items, comparison, tile_bytes))
     return connected_components(links).toDF("text_key", "component")
 
 

@@ -17,11 +17,12 @@ from parcelworks.llm.arrays import combine, list_array, mix, offsets_of, ragged_
 from parcelworks.llm.corpus import keyed_texts, one_row_of_each
 from parcelworks.llm.linking import TILE_BYTES, document_classes, verified_groups
 from parcelworks.llm.shingles import tfidf_vectors
-from parcelworks.operators.lineage import materialize
+from parcelworks.operators.lineage import discard, materialize
 
 # Sums of weights depend on their order in the last digits, which must not decide a tie with the threshold.
 _ROUNDING = 1e-9
 _SHINGLES_AT_ONCE = 512
+_SKETCHES = "text_key long, bands array<long>, oddness double, bytes long"
 
 
 class WeightedSampler:
@@ -54,18 +55,25 @@ class WeightedSampler:
         return np.array(picks)[np.argmin(costs, axis=0), np.arange(len(self._factors))]
 
 
-def _with_bands(bands: int, band_samples: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(bands: int, band_samples: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sampler, numbers = WeightedSampler(bands * band_samples), np.arange(bands, dtype=np.uint64)
     for vectors in batches:
-        hashes = np.empty((len(vectors), bands), np.uint64)
+        hashes, own_shares = np.empty((len(vectors), bands), np.uint64), np.empty(len(vectors))
         for row, (key, shingles, weights, own_weight) in enumerate(zip(*vectors.columns, strict=True)):
             # All of a text's unshared shingles are sampled as one, which leaves every similarity as it is.
             shingles = np.append(shingles.values.to_numpy(), key.as_py())
             weights = np.append(weights.values.to_numpy(), own_weight.as_py())
             samples = sampler.sample(shingles[weights > 0], weights[weights > 0])
             hashes[row] = combine(numbers, *samples.reshape(band_samples, bands))
-        offsets = np.arange(len(vectors) + 1) * bands
-        yield vectors.append_column("bands", list_array(offsets, hashes.ravel().view(np.int64)))
+            own_shares[row] = weights[-1] / weights.sum()
+        yield pa.record_batch(
+            {
+                "text_key": vectors["text_key"],
+                "bands": list_array(np.arange(len(vectors) + 1) * bands, hashes.ravel().view(np.int64)),
+                "oddness": own_shares,
+                "bytes": 16 * (vectors["shingles"].value_lengths().to_numpy().astype(np.int64) + 4),
+            }
+        )
 
 
 def _weighted_jaccard_test(threshold: float, tile: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:
@@ -111,11 +119,10 @@ def near_duplicates(
         raise InputError("the threshold must be above 0 and at most 1")
     texts, threshold = keyed_texts(docs), threshold - _ROUNDING
     # A text's similarity to any other is at most the share of its weight that is not its own.
-    vectors = tfidf_vectors(texts, shingle_words, min_shared=threshold)
-    with_bands = partial(_with_bands, bands, band_samples)
-    banded = vectors.mapInArrow(with_bands, f"{vectors.schema.toDDL()}, bands array<long>")
-    items = banded.selectExpr("*", "own_weight / size(shingles) as oddness", "16L * (size(shingles) + 4) as bytes")
-    groups = verified_groups(materialize(items), partial(_weighted_jaccard_test, threshold), tile_bytes)
+    vectors = materialize(tfidf_vectors(texts, shingle_words, min_shared=threshold))
+    sketches = materialize(vectors.mapInArrow(partial(_sketch, bands, band_samples), _SKETCHES))
+    groups = verified_groups(vectors, sketches, partial(_weighted_jaccard_test, threshold), tile_bytes)
+    discard(vectors, sketches)
     return document_classes(texts.drop("text"), groups)
 
 

@@ -71,11 +71,11 @@ def distinct_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     Gives the distinct chunks, and the texts as a ragged array of chunk numbers.
     """
     data, offsets = flat_bytes(texts)
-    spaces = np.flatnonzero(data == ord(" "))
-    one, two, three = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
+    is_cut = np.append(data == ord(" "), True)
+    is_cut[1:] &= data > ord(" ")
     # Beyond ASCII, every white space character begins with the byte C2, E1, E2 or E3. Leaving out a cut is harmless.
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[(one > ord(" ")) & (two != 0xC2) & ((three < 0xE1) | (three > 0xE3))]] = True
+    is_cut[2:] &= data[:-1] != 0xC2
+    is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
