@@ -13,6 +13,7 @@ from parcelworks.llm import jobs, prefix_free
 from parcelworks.llm.arrays import flat_bytes
 from parcelworks.llm.repeats import remove_repeats
 from tests.llm.support import documents, prose
+from tests.support import executed_plan, spark_settings
 
 
 def direct_removal(texts: list[str | None], length: int) -> list[tuple[list[tuple[int, int]], bytes]]:
@@ -85,6 +86,12 @@ def test_null_and_repeated_ids_and_clashing_columns(spark, rng):
     assert sorted(text[:-1] for doc_id, text in kept if doc_id == 7) == ["", other]
 
 
+def test_the_texts_are_shuffled_once_for_all_joins(spark, corpus_dir):
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(jobs.repeated_passages(spark, corpus_dir))
+    assert len(re.findall(r"FileScan parquet \[doc_id#[0-9]+L,text#", plan)) == 1
+
+
 def test_empty_table_and_bad_length(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
     with pytest.raises(InputError):
