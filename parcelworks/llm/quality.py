@@ -6,6 +6,7 @@ n-grams. That gives every text a vector of length 1, on which a pattern weighs t
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from parcelworks.functions.columns import ColumnOrName
 from parcelworks.llm.arrays import combine, run_heads, text_slices
 from parcelworks.llm.corpus import whole_text
-from parcelworks.llm.training import Sample, SampleBound, labelled_sample
+from parcelworks.llm.training import Sample, SampleBound, fit_in_task, labelled_sample
 from parcelworks.llm.words import split_words
 
 _DITTO = np.uint64(1)
@@ -78,8 +79,8 @@ class QualityModel:
         return F.arrow_udf(lambda texts: self.score_texts(texts), "double")(whole_text(text))
 
 
-def fit_ftrl(sample: Sample, settings: FtrlSettings = FtrlSettings()) -> QualityModel:
-    """Take the texts one at a time, each time playing the weights that minimize the regularized losses so far."""
+def fit_ftrl(settings: FtrlSettings, sample: Sample) -> tuple[np.ndarray, np.ndarray, float]:
+    """The columns, weights and intercept. Each text meets the weights that minimize the regularized losses so far."""
     intercept, examples = 2**settings.hash_bits, []
     for part in text_slices(sample.texts):
         rows, columns, values = _vectors(sample.texts[part], settings)
@@ -102,7 +103,7 @@ def fit_ftrl(sample: Sample, settings: FtrlSettings = FtrlSettings()) -> Quality
 
     weights = leader(np.arange(intercept + 1))
     used = np.flatnonzero(weights[:intercept])
-    return QualityModel(settings, used.astype(np.int32), weights[used].astype(np.float32), float(weights[intercept]))
+    return used.astype(np.int32), weights[used].astype(np.float32), float(weights[intercept])
 
 
 def train_quality(
@@ -112,4 +113,5 @@ def train_quality(
 
     ``labelled_sample`` says what becomes of null, repeated and conflicting labels. Without any, every text scores 0.5.
     """
-    return fit_ftrl(labelled_sample(docs, labels, "quality", bound), settings)
+    sample = labelled_sample(docs, labels, "quality", bound)
+    return QualityModel(settings, *fit_in_task(sample, partial(fit_ftrl, settings)))

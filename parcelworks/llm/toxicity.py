@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from parcelworks.functions.columns import ColumnOrName
 from parcelworks.llm.arrays import list_array, map_slices, mix, offsets_of, run_heads, text_slices
 from parcelworks.llm.corpus import whole_text
-from parcelworks.llm.training import Sample, SampleBound, labelled_sample
+from parcelworks.llm.training import Sample, SampleBound, fit_in_task, labelled_sample
 from parcelworks.llm.words import Words, split_words
 
 SENTENCE_ENDS = ".!?\n。！？"
@@ -159,11 +159,11 @@ def _telling_features(sample: Sample) -> tuple[np.ndarray, np.ndarray]:
     return vocabulary.to_numpy()[eligible[best]], strength[best]
 
 
-def fit_noisy_or(sample: Sample) -> ToxicityModel:
-    """Maximize the likelihood of the document labels, less an L1 penalty, by projected Adam."""
+def fit_noisy_or(sample: Sample) -> tuple[np.ndarray, np.ndarray, float]:
+    """The features, weights and leak that maximize the labels' likelihood less an L1 penalty, by projected Adam."""
     prior = (sample.weights @ sample.labels + 0.5) / (len(sample.labels) + 1)
     if len(set(sample.labels)) < 2:
-        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), prior)
+        return np.empty(0, np.uint64), np.empty(0), float(prior)
     features, strength = _telling_features(sample)
     found = _evidence(sample.texts, pd.Index(features))
     costs, prices = sample.weights * np.where(sample.labels, TOXIC_WEIGHT, 1), SPARSITY / strength
@@ -182,7 +182,7 @@ def fit_noisy_or(sample: Sample) -> ToxicityModel:
         parameters -= LEARNING_RATE * min(1, 4 - 4 * step / STEPS) * momentum / (np.sqrt(scale) + 1e-8)
         parameters[:-1] = parameters[:-1].clip(min=0)
     used, leak_odds = parameters[:-1] > 0, np.expm1(np.exp(parameters[-1])) / TOXIC_WEIGHT
-    return ToxicityModel(features[used], parameters[:-1][used], float(leak_odds / (1 + leak_odds)))
+    return features[used], parameters[:-1][used], float(leak_odds / (1 + leak_odds))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> ToxicityModel:
@@ -191,4 +191,4 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, bound: SampleBound = Samp
     ``labelled_sample`` says what becomes of null, repeated and conflicting labels. Unless both classes occur, every
     text gets the same score: about the share of toxic labels, or 0.5 without any labels.
     """
-    return fit_noisy_or(labelled_sample(docs, labels, "toxic", bound))
+    return ToxicityModel(*fit_in_task(labelled_sample(docs, labels, "toxic", bound), fit_noisy_or))

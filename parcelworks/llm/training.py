@@ -1,5 +1,7 @@
 """Choosing the labelled texts that a classifier is fitted on. Scoring always covers the whole corpus."""
 
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,17 +31,23 @@ class Sample:
     weights: np.ndarray
     """What restores the proportion of the classes. The mean is 1."""
 
+    @classmethod
+    def of(cls, rows: pa.Table) -> "Sample":
+        """From all rows of ``labelled_sample``."""
+        rows = rows.sort_by("text_key")
+        return cls(rows["text"].combine_chunks(), rows["label"].to_numpy(), rows["weight"].to_numpy())
+
 
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound = SampleBound()) -> Sample:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound = SampleBound()) -> DataFrame:
     """A repeatable sample of the texts for which the column ``label`` of ``labels`` (by ``doc_id``) is 0 or 1.
 
-    Copies of a text count once. Labels that disagree are settled by majority, and a tie gives 1. Labels that are null
-    or name no document are ignored.
+    A row holds ``text_key``, ``text``, ``label`` and ``weight``. Copies of a text count once. Labels that disagree are
+    settled by majority, and a tie gives 1. Labels that are null or name no document are ignored.
     """
     texts = keyed_texts(docs)
     votes = labels.where(F.col(label).isin(0, 1)).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
@@ -56,10 +64,23 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: Sampl
         candidates = labelled.where((F.col("label") == value) & (F.col("bytes") <= bound.max_bytes // 2))
         first = candidates.orderBy("text_key").limit(bound.max_texts // 2).toArrow()
         chosen.append(first.filter(np.cumsum(first["bytes"].to_numpy()) <= bound.max_bytes // 2))
-    keys = docs.sparkSession.createDataFrame(pa.concat_tables(chosen).combine_chunks(), labelled.schema)
-    found = texts.join(F.broadcast(keys), "text_key").select("text_key", "text", "label").dropDuplicates(["text_key"])
-    rows = found.toArrow().sort_by("text_key")
-
-    classes = rows["label"].to_numpy()
+    keys = pa.concat_tables(chosen)
+    classes = keys["label"].to_numpy()
     weights = np.array([totals["negative"], totals["positive"]])[classes] / np.bincount(classes)[classes]
-    return Sample(rows["text"].combine_chunks(), classes, weights * len(weights) / max(weights.sum(), 1))
+    weights *= len(weights) / max(weights.sum(), 1)
+    weighted = pa.table({"text_key": keys["text_key"].to_numpy(), "label": classes, "weight": weights})
+    found = texts.join(F.broadcast(docs.sparkSession.createDataFrame(weighted)), "text_key")
+    return found.select("text_key", "text", "label", "weight").dropDuplicates(["text_key"])
+
+
+def fit_in_task(sample: DataFrame, fit: Callable[[Sample], tuple]) -> tuple:
+    """The arrays and numbers that ``fit`` makes of a bounded sample. It runs in a task, so no text is collected."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is not None:
+            texts = Sample.of(pa.Table.from_batches([first, *batches]))
+            yield pa.record_batch({"parameters": [pickle.dumps(fit(texts))]})
+
+    fitted = sample.repartition(1).mapInArrow(run, "parameters binary").collect()
+    no_texts = Sample(pa.array([], pa.string()), np.empty(0, int), np.empty(0))
+    return pickle.loads(fitted[0].parameters) if fitted else fit(no_texts)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from parcelworks.llm import jobs
 from parcelworks.llm.quality import train_quality
 from parcelworks.llm.toxicity import train_toxicity
-from parcelworks.llm.training import SampleBound, in_fold, labelled_sample
+from parcelworks.llm.training import Sample, SampleBound, in_fold, labelled_sample
 from tests.llm.support import AWKWARD_TEXTS, documents, prose, with_clashing_columns
 
 TRAINERS = [train_toxicity, train_quality]
@@ -90,13 +90,14 @@ def test_empty_table(spark, train):
 def test_copies_count_once_and_conflicts_go_by_majority(spark):
     docs = documents(spark, enumerate(["a", "a", "a", "b", "c", None]))
     labels = labels_of(spark, [(0, 1), (1, 0), (2, 0), (3, 0), (3, 1), (4, None), (5, 0), (99, 1)])
-    sample = labelled_sample(docs, labels, "toxic")
+    sample = Sample.of(labelled_sample(docs, labels, "toxic").toArrow())
     assert sorted(zip(sample.texts.tolist(), sample.labels, strict=True)) == [("", 0), ("a", 0), ("b", 1)]
 
 
 @pytest.mark.parametrize("bound", [SampleBound(max_texts=20), SampleBound(max_bytes=200)])
 def test_the_sample_is_bounded_and_weighted_back(spark, bound):
     docs = documents(spark, ((n, f"text {n:05}") for n in range(100)))
-    sample = labelled_sample(docs, labels_of(spark, ((n, int(n < 20)) for n in range(100))), "toxic", bound)
+    labels = labels_of(spark, ((n, int(n < 20)) for n in range(100)))
+    sample = Sample.of(labelled_sample(docs, labels, "toxic", bound).toArrow())
     assert np.bincount(sample.labels).tolist() == [10, 10]
     assert np.average(sample.labels, weights=sample.weights) == pytest.approx(0.2)
