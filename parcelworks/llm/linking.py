@@ -1,12 +1,14 @@
 """From shared bands to verified groups of near duplicates, without listing the pairs of a bucket.
 
 Every bucket has a *pivot*, and a pivot's *circle* is the members of all of its buckets. Members are first compared
-with their pivot alone, which settles a group of near copies of any size in linear time. Only the *strays*, which
-fail that test, are then compared with the rest of their circle. So any two texts that share a band are either
-compared or already connected. Comparisons run in tiles of bounded size, which report just enough links to connect
-what they found.
+with their pivot alone, which settles a group of near copies of any size in linear time. The *strays* of a circle are
+the members that the links of all circles together leave outside its largest component. They are compared with the
+rest of their circle in growing waves, and a stray that an earlier wave has connected is one no more. So any two texts
+that share a band are either compared or already connected. Comparisons run in tiles of bounded size, which report
+just enough links to connect what they found.
 """
 
+import itertools
 from collections.abc import Callable
 
 import numpy as np
@@ -17,33 +19,34 @@ from pyspark.sql import functions as F
 from parcelworks.llm.corpus import KEY
 from parcelworks.operators.components import connected_components
 from parcelworks.operators.joins import join_skewed
-from parcelworks.operators.lineage import materialize, materialize_counted
+from parcelworks.operators.lineage import discard, materialize, materialize_counted, materialize_measured
 
 # Given the items of a tile, a test of which of several rows are near duplicates of one row.
 Comparison = Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]
 # The usual size of either side of a tile.
 TILE_BYTES = 4 * 2**20
+# About this many strays of a circle are compared in the first wave, and this many times more in each later one.
+FIRST_WAVE, WAVE_GROWTH = 64, 16
 
 
 def _links_in_tile(comparison: Comparison, tile: pa.Table) -> pa.Table:
     # Which links are reported depends on the order, and a task that is run again must report the same ones.
     tile = tile.sort_by("text_key")
-    keys, is_probe = tile["text_key"].to_numpy(), tile["is_probe"].to_numpy()
-    is_near, groups = comparison(tile), keys.copy()
-    ones, others = [], []
+    groups, is_probe = tile["component"].to_numpy().copy(), tile["is_probe"].to_numpy()
+    is_near, ones, others = comparison(tile), [], []
     for probe in np.flatnonzero(is_probe):
         unconnected = np.flatnonzero(~is_probe & (groups != groups[probe]))
         found = np.unique(groups[unconnected[is_near(probe, unconnected)]])
         ones.append(np.full(len(found), groups[probe]))
         others.append(found)
         groups[np.isin(groups, found)] = groups[probe]
-    return pa.table({"pivot": np.concatenate(ones), "text_key": np.concatenate(others)})
+    return pa.table({"one": np.concatenate(ones), "other": np.concatenate(others)})
 
 
 def _verify(
     probes: DataFrame, members: DataFrame, items: DataFrame, comparison: Comparison, tile_bytes: int
 ) -> DataFrame:
-    """Links that connect each of ``probes`` with its near duplicates among the ``members`` of the same circle."""
+    """Links between the components of ``probes`` and of their near duplicates among the same circle's ``members``."""
     seats = probes.withColumn("is_probe", F.lit(True)).unionByName(members.withColumn("is_probe", F.lit(False)))
     blocks = (
         F.expr(f"least(count_if({side}), ceil(sum(if({side}, bytes, 0)) / {tile_bytes})) as {name}")
@@ -55,13 +58,35 @@ def _verify(
     )
     tiles = tiles.selectExpr(
         "text_key",
+        "component",
         "is_probe",
         "pivot",
         "if(is_probe, pmod(text_key, probe_blocks), opposite) as probe_block",
         "if(is_probe, opposite, pmod(text_key, member_blocks)) as member_block",
     )
     filled = join_skewed(tiles, items, ["text_key"]).groupBy("pivot", "probe_block", "member_block")
-    return filled.applyInArrow(lambda tile: _links_in_tile(comparison, tile), "pivot long, text_key long")
+    return filled.applyInArrow(lambda tile: _links_in_tile(comparison, tile), "one long, other long")
+
+
+def _groups(links: DataFrame) -> DataFrame:
+    return connected_components(links).toDF("text_key", "component")
+
+
+def _with_components(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Set each row's ``component``. A text outside ``groups`` is its own."""
+    grouped = join_skewed(rows.drop("component"), groups, ["text_key"], "left")
+    return grouped.withColumn("component", F.coalesce("component", "text_key"))
+
+
+def _strays(members: DataFrame, wave: int) -> DataFrame:
+    """The members outside the largest component of their circle, and whether each ``is_due`` in this wave."""
+    sizes = members.groupBy("pivot", "component").agg(F.count("*").alias("size"))
+    circles = sizes.groupBy("pivot").agg(
+        F.max_by("component", F.struct("size", "component")).alias("largest"),
+        F.ceil((F.sum("size") - F.max("size")) / (FIRST_WAVE * WAVE_GROWTH**wave)).alias("one_in"),
+    )
+    strays = join_skewed(members, circles.where("one_in > 0"), ["pivot"]).where("component != largest")
+    return strays.select(*members.columns, F.expr(f"xxhash64(text_key, {wave}) % one_in = 0 as is_due"))
 
 
 def verified_groups(
@@ -76,14 +101,25 @@ def verified_groups(
     banded = sketches.select("text_key", "bytes", "oddness", F.explode("bands").alias("band"))
     pivots = banded.groupBy("band").agg(F.min_by("text_key", F.struct("oddness", "text_key")).alias("pivot"))
     circles = materialize(join_skewed(banded.drop("oddness"), pivots, ["band"]).drop("band").distinct())
+    circles = circles.withColumn("component", F.col("text_key"))
     centres, members = circles.where("text_key = pivot"), circles.where("text_key != pivot")
 
     # Another tile costs only another copy of the pivot here, so these are small and spread a large group well.
-    links = materialize(_verify(centres, members, items, comparison, tile_bytes // 16))
-    strays, any_strays = materialize_counted(members.join(links, ["pivot", "text_key"], "left_anti"))
-    if any_strays:
-        links = links.unionByName(_verify(strays, members, items, comparison, tile_bytes))
-    return connected_components(links).toDF("text_key", "component")
+    groups = _groups(materialize(_verify(centres, members, items, comparison, tile_bytes // 16)))
+    superseded = []
+    for wave in itertools.count():
+        members = materialize(_with_components(members, groups))
+        discard(*superseded)
+        strays, counts = materialize_measured(_strays(members, wave), all=F.count("*"), due=F.count_if("is_due"))
+        probes = strays.where("is_due").drop("is_due")
+        if counts["due"]:
+            links, any_links = materialize_counted(_verify(probes, members, items, comparison, tile_bytes))
+            groups = _groups(groups.union(links)) if any_links else groups
+        if counts["due"] == counts["all"]:
+            discard(members, strays)
+            return groups
+        # A probe has met its whole circle, so no later wave needs it.
+        superseded, members = [members, strays], members.join(probes, ["pivot", "text_key"], "left_anti")
 
 
 def document_classes(documents: DataFrame, groups: DataFrame) -> DataFrame:
@@ -91,8 +127,7 @@ def document_classes(documents: DataFrame, groups: DataFrame) -> DataFrame:
 
     ``class_id`` is the id of the class's first document, which ``is_representative``; ``class_size`` counts rows.
     """
-    grouped = join_skewed(documents, groups, ["text_key"], "left")
-    grouped = grouped.withColumn("component", F.coalesce("component", "text_key"))
+    grouped = _with_components(documents, groups)
     classes = grouped.groupBy("component").agg(
         F.min(F.struct(*KEY, "doc_id")).alias("first"), F.count("*").alias("class_size")
     )
