@@ -77,9 +77,9 @@ def _training_tables(spark: SparkSession, input_dir: str, hold_out: tuple[int, i
     return read_documents(spark, input_dir), read_corpus_table(spark, input_dir, "labels").where(~in_fold(*hold_out))
 
 
-def _predictions(docs: DataFrame, score: Column, hold_out: tuple[int, int], threshold: float) -> DataFrame:
-    scored = on_all_cores(docs).select("doc_id", in_fold(*hold_out).alias("held_out"), score.alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+def _prediction(score: Column, hold_out: tuple[int, int], threshold: float) -> list[Column]:
+    predicted = (score >= threshold).cast("int")
+    return [in_fold(*hold_out).alias("held_out"), score.alias("score"), predicted.alias("predicted")]
 
 
 def fit_toxicity(spark: SparkSession, corpus_dir: str) -> ToxicityModel:
@@ -88,15 +88,22 @@ def fit_toxicity(spark: SparkSession, corpus_dir: str) -> ToxicityModel:
 
 
 def toxicity_scores(spark: SparkSession, input_dir: str, *, threshold: float = TOXIC_FROM) -> DataFrame:
-    """The chance that each document is toxic, and whether its label was held out of the training."""
-    score = fit_toxicity(spark, input_dir).score()
-    return _predictions(read_documents(spark, input_dir), score, TOXICITY_HOLD_OUT, threshold)
+    """The chance that each document is toxic, and whether its label was held out of the training.
+
+    ``offending_sentences`` lists their code points as ``start:end``, joined by commas.
+    """
+    model = fit_toxicity(spark, input_dir)
+    assessed = on_all_cores(read_documents(spark, input_dir)).select("doc_id", model.assess().alias("found"))
+    places = F.transform("found.sentences", lambda sentence: F.concat_ws(":", sentence["start"], sentence["end"]))
+    prediction = _prediction(F.col("found.score"), TOXICITY_HOLD_OUT, threshold)
+    return assessed.select("doc_id", *prediction, F.array_join(places, ",").alias("offending_sentences"))
 
 
 def quality_scores(spark: SparkSession, input_dir: str, *, threshold: float = GOOD_FROM) -> DataFrame:
     """The chance that each document is of good quality, and whether its label was held out of the training."""
     docs, labels = _training_tables(spark, input_dir, QUALITY_HOLD_OUT)
-    return _predictions(docs, train_quality(docs, labels).score(), QUALITY_HOLD_OUT, threshold)
+    scored = on_all_cores(docs).select("doc_id", train_quality(docs, labels).score().alias("score"))
+    return scored.select("doc_id", *_prediction(F.col("score"), QUALITY_HOLD_OUT, threshold))
 
 
 def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ from parcelworks.llm.training import Sample, SampleBound, fit_in_task, labelled_
 from parcelworks.llm.words import Words, split_words
 
 SENTENCE_ENDS = ".!?\n。！？"
+# The score from which a sentence is reported as offending.
+OFFENDS_FROM = 0.5
 # A word also counts by its beginnings of these lengths, which carry over to inflections that were never labelled.
 STEM_LENGTHS = range(3, 11)
 # The features that are fitted: the most telling of those that toxic texts have MIN_LIFT times as often as others.
@@ -94,29 +96,36 @@ class ToxicityModel:
     leak: float
     """The score of a text in which nothing offends, an empty one too."""
 
-    def score_texts(self, texts: pa.Array) -> pa.Array:
+    def assess_texts(self, texts: pa.Array, min_score: float = OFFENDS_FROM) -> pa.StructArray:
         found = _evidence(texts, pd.Index(self.features))
-        hazards = np.bincount(found.owners, _hazards(found.logits(self.weights)), len(texts))
-        return pa.array(1 - (1 - self.leak) * np.exp(-hazards))
-
-    def locate_in_texts(self, texts: pa.Array, min_score: float) -> pa.Array:
-        found = _evidence(texts, pd.Index(self.features))
-        scores = -np.expm1(-_hazards(found.logits(self.weights)))
-        offsets = offsets_of(np.bincount(found.owners[scores >= min_score], minlength=len(texts)))
+        hazards = _hazards(found.logits(self.weights))
+        noisy_or = 1 - (1 - self.leak) * np.exp(-np.bincount(found.owners, hazards, len(texts)))
+        scores, worst = -np.expm1(-hazards), np.zeros(len(texts))
+        np.maximum.at(worst, found.owners, scores)
+        offends = scores >= np.where(noisy_or >= min_score, worst.clip(max=min_score), min_score)[found.owners]
+        offsets = offsets_of(np.bincount(found.owners[offends], minlength=len(texts)))
         sentences = pa.StructArray.from_arrays([found.starts, found.ends, scores], ["start", "end", "score"])
-        return list_array(offsets, sentences.filter(scores >= min_score))
+        offending = list_array(offsets, sentences.filter(offends))
+        return pa.StructArray.from_arrays([pa.array(noisy_or), offending], ["score", "sentences"])
+
+    def assess(self, text: ColumnOrName = "text", min_score: float = OFFENDS_FROM) -> Column:
+        """A struct of the text's ``score`` and its offending ``sentences``, from one reading of it."""
+        kind = "struct<score: double, sentences: array<struct<start: long, end: long, score: double>>>"
+        return F.arrow_udf(lambda texts: self.assess_texts(texts, min_score), kind)(whole_text(text))
 
     def score(self, text: ColumnOrName = "text") -> Column:
         """The chance that the whole text is toxic. A null or empty text scores ``leak``.
 
         Each row is scored on its own, so repeated rows, ties, other columns and empty tables need no rule.
         """
-        return F.arrow_udf(lambda texts: self.score_texts(texts), "double")(whole_text(text))
+        return self.assess(text)["score"]
 
-    def offending_sentences(self, text: ColumnOrName = "text", min_score: float = 0.5) -> Column:
-        """The sentences that reach ``min_score``: an array of code points ``start`` up to ``end``, and ``score``."""
-        kind = "array<struct<start: long, end: long, score: double>>"
-        return F.arrow_udf(lambda texts: self.locate_in_texts(texts, min_score), kind)(whole_text(text))
+    def offending_sentences(self, text: ColumnOrName = "text", min_score: float = OFFENDS_FROM) -> Column:
+        """The sentences that reach ``min_score``: an array of code points ``start`` up to ``end``, and ``score``.
+
+        A text that reaches it only by several milder sentences together gives the worst of them.
+        """
+        return self.assess(text, min_score)["sentences"]
 
 
 def _features_by_text(texts: pa.Array) -> np.ndarray:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from parcelworks.llm import jobs
 from parcelworks.llm.quality import train_quality
-from parcelworks.llm.toxicity import train_toxicity
+from parcelworks.llm.toxicity import OFFENDS_FROM, SENTENCE_ENDS, train_toxicity
 from parcelworks.llm.training import Sample, SampleBound, in_fold, labelled_sample
 from tests.llm.support import AWKWARD_TEXTS, documents, prose, with_clashing_columns
 
@@ -59,6 +59,16 @@ def test_document_labels_teach_which_sentence_offends(spark, rng):
     assert rows[1][2] == rows[3][2] < 0.1 and rows[2][2] > 0.7
 
 
+def test_the_job_lists_whole_sentences_of_the_documents_that_it_rejects(spark, corpus_dir, corpus):
+    rows = jobs.toxicity_scores(spark, corpus_dir).collect()
+    assert any(row.predicted for row in rows) and all(row.offending_sentences for row in rows if row.predicted)
+    for row in (row for row in rows if row.offending_sentences):
+        assert row.score >= OFFENDS_FROM
+        for place in row.offending_sentences.split(","):
+            sentence = corpus[row.doc_id][slice(*map(int, place.split(":")))]
+            assert sentence and set(sentence).isdisjoint(SENTENCE_ENDS)
+
+
 def test_stutter_is_recognized_in_words_never_seen(spark, rng):
     def stutter() -> str:
         return " ".join(word for word in prose(rng, 8).split() for _ in range(9))
