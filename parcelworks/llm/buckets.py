@@ -2,22 +2,29 @@
 
 A corpus has a shingle for every word and a phrase for every two dozen bytes. As rows of their own they would weigh
 several times the text, so a task sends all that it has for one bucket as a single row of packed columns.
+
+Buckets multiply as the corpus grows, until a task has hardly one record for each. The records then change tasks on the
+way: a sender packs for whole ranges of buckets, and a *relay* repacks what many senders have for one range. With ten
+million buckets, either makes about 3,000 rows.
 """
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
-from parcelworks.llm.arrays import flat_bytes, run_heads
+from parcelworks.llm.arrays import flat_bytes, mix, run_heads
 
 Records = dict[str, np.ndarray]
 # The name and NumPy type of each column of some records.
 Layout = Mapping[str, str]
 # Less than this share of a full bucket is not worth a task.
 _LEAST_FILL = 1 / 64
+# With more buckets than this, rows get so short that their overhead costs about as much as a second shuffle.
+MAX_FAN_OUT = 2**15
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:
@@ -36,7 +43,7 @@ def deal(rows: DataFrame, n_buckets: int) -> DataFrame:
     return rows.repartitionById(min(n_buckets, _shuffle_partitions(rows.sparkSession)), "bucket")
 
 
-def packed_schema(layout: Layout) -> str:
+def _packed_schema(layout: Layout) -> str:
     return ", ".join(["bucket int", *(f"{name} binary" for name in layout)])
 
 
@@ -48,7 +55,7 @@ def concatenate(parts: Sequence[Records]) -> Records:
     return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
 
-def pack(records: Records, buckets: np.ndarray, layout: Layout) -> pa.RecordBatch:
+def _pack(records: Records, buckets: np.ndarray, layout: Layout) -> pa.RecordBatch:
     """One row for each bucket that has records. They keep their order, in which repeated values compress well."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     starts = np.flatnonzero(run_heads(buckets[order]))
@@ -63,3 +70,43 @@ def pack(records: Records, buckets: np.ndarray, layout: Layout) -> pa.RecordBatc
 def unpack(rows: pa.Table, layout: Layout) -> Records:
     """All records of some packed rows."""
     return {name: flat_bytes(rows[name].combine_chunks())[0].view(kind) for name, kind in layout.items()}
+
+
+@dataclass(frozen=True)
+class Route:
+    """How records of one layout get to their buckets: directly if ``span`` is 1, or else by way of relays."""
+
+    layout: Layout
+    n_buckets: int
+    span: int
+    """The number of buckets in a range. It has as many relays, so each handles about one bucket's worth."""
+
+    @classmethod
+    def to(cls, n_buckets: int, layout: Layout) -> "Route":
+        return cls(layout, n_buckets, 1 if n_buckets <= MAX_FAN_OUT else math.ceil(math.sqrt(n_buckets)))
+
+    @property
+    def _sent_layout(self) -> Layout:
+        return self.layout if self.span == 1 else {**self.layout, "place_in_range": "<u2"}
+
+    @property
+    def schema(self) -> str:
+        """That of the rows which ``pack`` makes."""
+        return _packed_schema(self._sent_layout)
+
+    def pack(self, records: Records, buckets: np.ndarray) -> pa.RecordBatch:
+        """Rows for ``deliver``. The records decide which relay of each range they take, so a retry takes the same."""
+        buckets = buckets.astype(np.int64)
+        places, relay = buckets % self.span, int(mix(buckets.sum(keepdims=True))[0]) % self.span
+        return _pack(records | {"place_in_range": places}, buckets - places + relay, self._sent_layout)
+
+    def _repack(self, rows: pa.Table) -> pa.Table:
+        records, first = unpack(rows, self._sent_layout), rows["bucket"][0].as_py() // self.span * self.span
+        return pa.table(_pack(records, first + records["place_in_range"].astype(np.int64), self.layout))
+
+    def deliver(self, packed: DataFrame) -> GroupedData:
+        """Shuffle packed rows into a group per bucket, which ``unpack`` reads with the layout."""
+        if self.span > 1:
+            relays = deal(packed, self.n_buckets).groupBy("bucket")
+            packed = relays.applyInArrow(lambda rows: self._repack(rows), _packed_schema(self.layout))
+        return deal(packed, self.n_buckets).groupBy("bucket")

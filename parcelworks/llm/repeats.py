@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from parcelworks.errors import InputError
 from parcelworks.llm import buckets, prefix_free
 from parcelworks.llm.arrays import flat_bytes, mix, ragged_places, run_heads, run_lengths, span_hasher, text_slices
-from parcelworks.llm.buckets import Records
+from parcelworks.llm.buckets import Records, Route
 from parcelworks.llm.corpus import KEY, keyed_texts
 from parcelworks.operators.joins import join_skewed
 from parcelworks.operators.lineage import materialize_measured
@@ -99,18 +99,18 @@ def _judge(stretches: Records) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _deal(
-    hash_rows: Callable[[pa.RecordBatch], Records], chunk_bytes: int, n_buckets: int, batches: Iterator[pa.RecordBatch]
+    hash_rows: Callable[[pa.RecordBatch], Records], chunk_bytes: int, route: Route, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Send one stretch per trigger and chunk to the trigger's bucket. Others with a verdict are scattered."""
     for chunk in (batch[part] for batch in batches for part in text_slices(batch["bytes"], chunk_bytes)):
         stretches = buckets.concatenate([hash_rows(chunk[part]) for part in text_slices(chunk["bytes"])])
         stretches["verdict"] = np.full(len(stretches["start"]), _ALONE, np.int8)
         stretches["verdict"], speakers = _judge(stretches)
-        routes = mix(stretches["id_key"] ^ stretches["text_key"] ^ (np.arange(len(stretches["start"])) >> 10))
-        routes[speakers] = stretches["trigger"][speakers] >> np.uint64(32)
+        targets = mix(stretches["id_key"] ^ stretches["text_key"] ^ (np.arange(len(stretches["start"])) >> 10))
+        targets[speakers] = stretches["trigger"][speakers] >> np.uint64(32)
         sent = stretches["verdict"] != _ALONE
         sent[speakers] = True
-        yield buckets.pack(buckets.take(stretches, sent), routes[sent] % np.uint64(n_buckets), _STRETCHES)
+        yield route.pack(buckets.take(stretches, sent), targets[sent] % np.uint64(route.n_buckets))
 
 
 def _judge_bucket(rows: pa.Table) -> pa.Table:
@@ -121,9 +121,9 @@ def _judge_bucket(rows: pa.Table) -> pa.Table:
 
 def _judged(rows: DataFrame, hash_rows: Callable, chunk_bytes: int, n_buckets: int) -> DataFrame:
     # Where a stretch goes depends on its chunk, so a task that is run again must form the same chunks.
-    ordered = rows.sortWithinPartitions(*KEY, "start")
-    packed = ordered.mapInArrow(partial(_deal, hash_rows, chunk_bytes, n_buckets), buckets.packed_schema(_STRETCHES))
-    return buckets.deal(packed, n_buckets).groupBy("bucket").applyInArrow(_judge_bucket, _schema(_JUDGED))
+    ordered, route = rows.sortWithinPartitions(*KEY, "start"), Route.to(n_buckets, _STRETCHES)
+    packed = ordered.mapInArrow(partial(_deal, hash_rows, chunk_bytes, route), route.schema)
+    return route.deliver(packed).applyInArrow(_judge_bucket, _schema(_JUDGED))
 
 
 def _repeats_in_shard(depth: int, shard: pa.Table) -> pa.Table:

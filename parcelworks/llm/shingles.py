@@ -48,13 +48,13 @@ def _local_bits(counts: buckets.Records) -> np.ndarray:
     return counts["high_bits"].astype(np.uint64) << np.uint64(32) | counts["low_bits"]
 
 
-def _answer(rows: pa.Table) -> pa.Table:
+def _answer(route: buckets.Route, rows: pa.Table) -> pa.Table:
     asked = buckets.unpack(rows, _COUNTS)
     shingles, _ = pd.factorize(_local_bits(asked))
     asked["texts"] = np.bincount(shingles, asked["texts"])[shingles]
     shared = buckets.take(asked, asked["texts"] > 1)
     answers = shared | {"sender": np.full(len(shared["sender"]), rows["bucket"][0].as_py())}
-    return pa.table(buckets.pack(answers, shared["sender"], _COUNTS))
+    return pa.table(route.pack(answers, shared["sender"]))
 
 
 @dataclass(frozen=True)
@@ -62,10 +62,10 @@ class _Weighing:
     length: int
     min_shared: float
     n_texts: int
-    n_buckets: int
+    route: buckets.Route
 
     def _address(self, shingles: np.ndarray) -> np.ndarray:
-        return shingles % np.uint64(self.n_buckets << _ADDRESS_BITS)
+        return shingles % np.uint64(self.route.n_buckets << _ADDRESS_BITS)
 
     def ask(self, rows: pa.Table) -> pa.Table:
         texts = rows["text"].combine_chunks()
@@ -73,7 +73,7 @@ class _Weighing:
         addresses, counts = np.unique(self._address(shingles), return_counts=True)
         sender = np.broadcast_to(rows["bucket"][0].as_py(), len(counts))
         questions = {"low_bits": addresses, "high_bits": addresses >> np.uint64(32), "sender": sender, "texts": counts}
-        return pa.table(buckets.pack(questions, addresses >> np.uint64(_ADDRESS_BITS), _COUNTS))
+        return pa.table(self.route.pack(questions, addresses >> np.uint64(_ADDRESS_BITS)))
 
     def weigh(self, rows: pa.Table, answer_rows: pa.Table) -> pa.Table:
         answers = buckets.unpack(answer_rows, _COUNTS)
@@ -108,14 +108,15 @@ def tfidf_vectors(texts: DataFrame, length: int = 5, min_shared: float = 0.0) ->
     sizes = texts.select("text_key", F.octet_length("text").alias("bytes")).distinct()
     n_texts, n_bytes = sizes.agg(F.count("*"), F.sum("bytes")).first()
     n_buckets = min(buckets.bucket_count(texts.sparkSession, n_bytes, BUCKET_BYTES), _MAX_BUCKETS)
-    weighing = _Weighing(length, min_shared, n_texts, n_buckets)
+    route = buckets.Route.to(n_buckets, _COUNTS)
+    weighing = _Weighing(length, min_shared, n_texts, route)
 
     placed = texts.select(F.pmod("text_key", F.lit(n_buckets)).cast("int").alias("bucket"), "text_key", "text")
     dealt = buckets.deal(placed.mapInArrow(_first_copies, "bucket int, text_key long, text string"), n_buckets)
-    by_bucket, packed = dealt.dropDuplicates(["bucket", "text_key"]).groupBy("bucket"), buckets.packed_schema(_COUNTS)
-    questions = buckets.deal(by_bucket.applyInArrow(lambda rows: weighing.ask(rows), packed), n_buckets)
-    answers = buckets.deal(questions.groupBy("bucket").applyInArrow(_answer, packed), n_buckets)
-    return by_bucket.cogroup(answers.groupBy("bucket")).applyInArrow(
+    by_bucket = dealt.dropDuplicates(["bucket", "text_key"]).groupBy("bucket")
+    questions = route.deliver(by_bucket.applyInArrow(lambda rows: weighing.ask(rows), route.schema))
+    answers = route.deliver(questions.applyInArrow(lambda rows: _answer(route, rows), route.schema))
+    return by_bucket.cogroup(answers).applyInArrow(
         lambda rows, answer_rows: weighing.weigh(rows, answer_rows),
         "text_key long, shingles array<long>, weights array<double>, own_weight double",
     )
