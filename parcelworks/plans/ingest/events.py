@@ -9,9 +9,11 @@ from parcelworks import clock, storage
 from parcelworks.errors import check_count
 from parcelworks.functions.columns import first_label
 from parcelworks.functions.times import moment
+from parcelworks.operators.lineage import materialize
 from parcelworks.plans.events import MILESTONES, pivot_milestones
-from parcelworks.sinks.snapshots import current_version, new_version
-from parcelworks.sinks.tables import read_stored, write_table
+from parcelworks.sinks.keyed import KeyedTable
+from parcelworks.sinks.snapshots import current_version, new_version, publish_details
+from parcelworks.sinks.tables import write_table
 from parcelworks.sources.schemas import STORED_ORDER, TABLES
 from parcelworks.sources.tables import read_table, table_path
 
@@ -55,20 +57,23 @@ def milestone_upsert(
     """Merge the events stored since the run date began into the table of each request's earliest milestones.
 
     The first run builds the table from the earlier events. Later runs go back to the date of the run before them, so
-    neither the rest of that day nor a skipped day is lost.
+    neither the rest of that day nor a skipped day is lost. Only the requests that have new events are merged, and only
+    those that change are written. The result is the whole table, with the ``action`` that this run took on each row.
     """
     run_date = run_date or clock.today()
     root = storage.job_folder(spark, output_dir, "milestone_upsert")
     events = read_table(spark, input_dir, "tracking_events")
     history = pivot_milestones(events.where(F.col("created_at") < moment(run_date)))
+    table, progress = KeyedTable(spark, f"{root}/milestones", history.schema, ["sr_id"]), f"{root}/progress"
 
-    def publish(milestones: DataFrame) -> DataFrame:
-        with new_version(spark, root, complete_before=run_date) as version:
-            return write_table(milestones, table_path(version, "milestones"))
-
-    if current_version(spark, root) is None:
-        publish(history)
-    previous = current_version(spark, root)
-    since = min(run_date, date.fromisoformat(storage.completion_details(spark, previous)["complete_before"]))
-    stored = read_stored(spark, table_path(previous, "milestones"), history.schema)
-    return publish(merge_milestones(stored, events.where(F.col("created_at") >= moment(since))))
+    # Progress is recorded after the rows, so a run that stops in between only leaves them to be merged again.
+    if current_version(spark, progress) is None:
+        table.apply(history)
+        publish_details(spark, progress, complete_before=run_date)
+    complete_before = storage.completion_details(spark, current_version(spark, progress))["complete_before"]
+    new_events = events.where(F.col("created_at") >= moment(min(run_date, date.fromisoformat(complete_before))))
+    touched = table.rows_for(materialize(new_events.select("sr_id").distinct()))
+    changes = materialize(merge_milestones(touched, new_events).where(F.col("action") != "kept"))
+    table.apply(changes)
+    publish_details(spark, progress, complete_before=run_date)
+    return table.read().join(changes.select("sr_id", "action"), "sr_id", "left").fillna({"action": "kept"})

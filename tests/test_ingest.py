@@ -221,6 +221,24 @@ def test_milestones_survive_late_events_reruns_and_a_skipped_day(spark, tmp_path
     assert rows_of(merge(12)) == [(*row, "kept") for row in rows_of(request_milestones(spark, str(tmp_path)))]
 
 
+def test_a_merge_writes_only_changed_milestones_and_survives_a_stop(spark, tmp_path, out, monkeypatch):
+    def delivered(sr_id: int, time: str, day: str) -> dict:
+        return dict(sr_id=sr_id, status="ShipmentDelivered", event_time=at(time), created_at=at(day))
+
+    def merge(day: int):
+        return events.milestone_upsert(spark, str(tmp_path), str(out), run_date=date(2023, 8, day))
+
+    add_file(tmp_path, "tracking_events", [delivered(n, "08-05", "08-05") for n in range(50)])
+    merge(10)
+    add_file(tmp_path, "tracking_events", [delivered(1, "08-04", "08-11"), delivered(2, "08-06", "08-11")])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(events, "publish_details", lambda *arguments, **details: 1 / 0)
+        merge(11)
+    written = stored_rows(Path(current_version(spark, str(out / "milestone_upsert/milestones"))))
+    assert [row["sr_id"] for row in written] == [1]
+    assert rows_of(merge(12)) == [(*row, "kept") for row in rows_of(request_milestones(spark, str(tmp_path)))]
+
+
 def test_landed_text_without_an_id_is_quarantined_whole(spark, tmp_path, out):
     # The error page is made up for the test.
     answer = '{"payload":{"serviceRequest":{"status":"Lost"}}}'
