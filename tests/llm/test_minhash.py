@@ -12,11 +12,16 @@ from parcelworks.llm.shingles import tfidf_vectors
 from tests.llm.support import documents, plain_words, prose, smallest_connected, substituted
 
 
-def direct_vectors(texts) -> dict[str, dict[tuple, float]]:
+def direct_uses(texts) -> dict[str, Counter]:
     uses = {}
     for text in set(texts):
         words = plain_words(text)
         uses[text] = Counter(tuple(words[n : n + 5]) for n in range(max(len(words) - 4, bool(words))))
+    return uses
+
+
+def direct_vectors(texts) -> dict[str, dict[tuple, float]]:
+    uses = direct_uses(texts)
     having = Counter(itertools.chain.from_iterable(uses.values()))
     rarity = {shingle: 1 + math.log((1 + len(uses)) / (1 + count)) for shingle, count in having.items()}
     return {text: {shingle: n * rarity[shingle] for shingle, n in counts.items()} for text, counts in uses.items()}
@@ -29,12 +34,13 @@ def weighted_jaccard(one: dict, other: dict) -> float:
 
 def direct_classes(texts: dict[int, str]) -> dict[int, int]:
     """Compare all pairs of documents that have a shingle or their whole text in common."""
-    vectors, holders = direct_vectors(texts.values()), defaultdict(list)
+    vectors, uses, holders = direct_vectors(texts.values()), direct_uses(texts.values()), defaultdict(list)
     for doc_id, text in texts.items():
         for key in [text, *vectors[text]]:
             holders[key].append(doc_id)
     pairs = {pair for ids in holders.values() for pair in itertools.combinations(ids, 2)}
     alike = [(a, b) for a, b in pairs if weighted_jaccard(vectors[texts[a]], vectors[texts[b]]) >= 0.8]
+    alike += [(a, b) for a, b in pairs if weighted_jaccard(uses[texts[a]], uses[texts[b]]) >= 0.8]
     return smallest_connected(list(texts), alike)
 
 
@@ -76,6 +82,24 @@ def test_no_link_is_lost_in_chains_and_loose_crowds(spark, rng, tile_bytes):
     assert {row.doc_id: row.class_id for row in found.collect()} == direct_classes(texts)
 
 
+@pytest.mark.parametrize("n_copies", [3, 400])
+def test_near_copies_are_found_whatever_the_size_of_their_group(spark, rng, n_copies):
+    # Made-up edits: four new words leave a Jaccard similarity of 0.81 to the original, and five leave 0.77.
+    original, places = prose(rng, 200), range(5, 195, 5)
+    near = [substituted(original, rng.sample(places, 4), rng) for _ in range(n_copies)]
+    far = [substituted(original, rng.sample(places, 5), rng) for _ in range(20)]
+    texts = [original, *near, *far, *(prose(rng, 30) for _ in range(20))]
+    found = [row.class_id for row in sorted(near_duplicates(documents(spark, enumerate(texts))).collect())]
+    assert found == [0] * (1 + n_copies) + list(range(1 + n_copies, len(texts)))
+
+
+def test_copies_that_differ_only_in_common_boilerplate_are_linked(spark, rng):
+    article, footer = prose(rng, 100), prose(rng, 50)
+    texts = [article, f"{article} {footer}", *(f"{prose(rng, 20)} {footer}" for _ in range(100))]
+    found = [row.class_id for row in sorted(near_duplicates(documents(spark, enumerate(texts))).collect())]
+    assert found == [0, 0, *range(2, len(texts))]
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     docs = documents(spark, enumerate(["la " * 8, "la " * 9, "do " * 7, "do " * 8]))
     assert [row.class_id for row in sorted(near_duplicates(docs).collect())] == [0, 0, 2, 3]
