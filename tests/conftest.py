@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            # Counting shuffled rows needs every stage. Past this many, Spark forgets skipped ones, however recent.
+            "spark.ui.retainedStages": "1000000",
             # A zone with daylight saving and an odd offset shows any result that wrongly depends on it.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "4g",
