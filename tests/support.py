@@ -90,15 +90,24 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def rows_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
-    """The rows that all stages of ``action`` write to shuffles, when Spark broadcasts nothing by itself."""
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
     first_stage = context.dagScheduler().nextStageId()
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         action()
     context.listenerBus().waitUntilEmpty()
     numbers = range(first_stage, context.dagScheduler().nextStageId())
-    return sum(context.statusStore().lastStageAttempt(number).shuffleWriteRecords() for number in numbers)
+    return [context.statusStore().lastStageAttempt(number) for number in numbers]
+
+
+def rows_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that all stages of ``action`` write to shuffles, when Spark broadcasts nothing by itself."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def bytes_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The bytes that all stages of ``action`` read from files."""
+    return sum(stage.inputBytes() for stage in _stages_of(spark, action))
 
 
 def open_tables(folder: Path | str) -> duckdb.DuckDBPyConnection:

@@ -17,7 +17,7 @@ from parcelworks.presets import RUN_DATE
 from parcelworks.sinks.snapshots import current_version
 from parcelworks.sources.relational import DatabaseTable
 from parcelworks.sources.tables import read_table
-from tests.support import add_file, arrow_table, at, by_key, rows_of, stored_rows
+from tests.support import add_file, arrow_table, at, by_key, bytes_read_by, rows_of, stored_rows
 
 
 def test_extracts_adjoin_and_only_a_finished_one_moves_the_start(spark, store, out, monkeypatch):
@@ -248,3 +248,34 @@ def test_landed_text_without_an_id_is_quarantined_whole(spark, tmp_path, out):
     assert rows_of(summary, "tracking_id", "verdict") == [("A 1", "ok"), ("B", "corrupt"), *[(None, "corrupt")] * 4]
     quarantine = Path(current_version(spark, str(out / "document_landing")), "part=quarantine")
     assert {row["raw_text"] for row in stored_rows(quarantine)} == {"<html>", *strays}
+
+
+def test_landed_text_is_read_once(spark, store, tmp_path, out):
+    answer = json.dumps({"payload": {"serviceRequest": {"status": "Lost"}}, "padding": "x" * 10_000})
+    landed = tmp_path / "landed.txt"
+    landed.write_text("".join(f"T{n}\t{answer}\n" for n in range(200)))
+    expected = store(tracking_index=[dict(tracking_id=f"T{n}") for n in range(201)]) + "/tracking_index.parquet"
+    read = bytes_read_by(spark, lambda: landing.document_landing(spark, str(landed), str(out), expected_ids=expected))
+    assert 1 <= read / landed.stat().st_size < 1.5
+
+
+@pytest.mark.parametrize(
+    "lines, asked, verdicts",
+    [
+        ([], [], []),
+        ([], ["A", "A", None], [("A", "missing")]),
+        (["A\t{}", "A\t{}"], ["A", "A"], [("A", "wrong_shape")] * 2),
+        (["A\t", "no id"], ["", "A", None], [("", "missing"), ("A", "missing"), (None, "corrupt")]),
+        (['A\t{"payload":{"serviceRequest":{}}}'], ["a"], [("A", "ok"), ("a", "missing")]),
+    ],
+)
+def test_an_id_without_an_answer_is_quarantined_once(spark, store, tmp_path, out, lines, asked, verdicts):
+    # The damaged answers are made up for the test.
+    (tmp_path / "landed.txt").write_text("\n".join(lines))
+    expected = store(tracking_index=[dict(tracking_id=label) for label in asked]) + "/tracking_index.parquet"
+    summary = landing.document_landing(spark, str(tmp_path / "landed.txt"), str(out), expected_ids=expected)
+    assert rows_of(summary, "tracking_id", "verdict") == verdicts
+    version = Path(current_version(spark, str(out / "document_landing")))
+    assert all((row["part"] == "accepted") == (row["verdict"] == "ok") for row in stored_rows(version))
+    schemas = [pq.read_schema(path) for path in version.glob("*/*.parquet")]
+    assert all(schema == schemas[0] for schema in schemas)
