@@ -1,6 +1,6 @@
 """Disagreements about a request's status between the request store, its events and the tracking service."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelworks.functions.columns import first_label
@@ -8,6 +8,7 @@ from parcelworks.operators.joins import join_skewed
 from parcelworks.operators.lineage import materialize
 from parcelworks.operators.picks import latest_per_key
 from parcelworks.operators.sets import union_all
+from parcelworks.operators.slices import slice_hot_groups
 from parcelworks.sources.documents import with_track_history
 from parcelworks.sources.schemas import STORED_ORDER
 from parcelworks.sources.tables import read_for_parsing, read_table, read_tables
@@ -34,19 +35,43 @@ def find_drift(requests: DataFrame, events: DataFrame, histories: DataFrame) ->
     return opinions.where((request != event) | (request != history) | (event != history)).withColumn("odd_one", odd_one)
 
 
+def _count_per_slice(lists: DataFrame, scans: DataFrame) -> DataFrame:
+    """The entries and the distinct scans of each status in each slice of a request, from one shuffle and one sort."""
+    # A list travels as one row, and then unfolds into about as many as its request has scans. That doubles the rows.
+    partitions = 2 * int(scans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = (
+        union_all([scans, lists])
+        .repartition(partitions, "sr_id", "_slice")
+        .withColumn("listed", F.isnotnull("statuses"))
+        .withColumn("status", F.explode(F.coalesce("statuses", F.array("status"))))
+        .dropna(subset="status")
+    )
+    # Equal scans share a rank and all entries share the last one, so a status's last row knows both counts.
+    in_order = Window.partitionBy("sr_id", "_slice", "status").orderBy("listed", "location", "event_time")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = {
+        "history_count": F.count_if("listed").over(so_far),
+        "event_count": F.dense_rank().over(in_order) - F.col("listed").cast("int"),
+    }
+    counted = rows.withColumns({**counts, "next_status": F.lead("status").over(in_order)})
+    return counted.where("next_status is null").select("sr_id", "_slice", "status", *counts)
+
+
 def diff_histories(histories: DataFrame, events: DataFrame) -> DataFrame:
     """Per request with a status list, the statuses that the list and the distinct scans hold in different numbers."""
     lists = materialize(with_track_history(histories).select("sr_id", "statuses")).dropna(subset="statuses")
-    entries = lists.select("sr_id", F.explode("statuses").alias("status"), F.lit(True).alias("listed"))
-    scans = events.select("sr_id", "status", "location", "event_time").distinct().withColumn("listed", F.lit(False))
-    differing = (
-        union_all([entries, scans])
-        .dropna(subset="status")
+    scans = events.select("sr_id", "status", "location", "event_time").dropna(subset="status")
+    counts = _count_per_slice(lists, slice_hot_groups(scans, ["sr_id"]))
+    # The counts of a request that was not cut are final, so those that agree go no further.
+    unsettled = counts.where("history_count != event_count or _slice is not null")
+    return (
+        join_skewed(unsettled, lists, ["sr_id"], "left_semi")
+        # Only slices have anything to add up, so a partial aggregate before this shuffle would just take memory.
+        .repartition("sr_id", "status")
         .groupBy("sr_id", "status")
-        .agg(F.count_if("listed").alias("history_count"), F.count_if(~F.col("listed")).alias("event_count"))
+        .agg(F.sum("history_count").alias("history_count"), F.sum("event_count").alias("event_count"))
         .where("history_count != event_count")
     )
-    return join_skewed(differing, lists, ["sr_id"], "left_semi")
 
 
 def status_drift(spark: SparkSession, input_dir: str) -> DataFrame:

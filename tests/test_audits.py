@@ -100,6 +100,36 @@ def test_resent_scans_count_once_against_the_history(spark, store):
     assert rows_of(history_event_diff(spark, folder)) == [(1, "A", 2, 1), (1, "C", 1, 0), (2, "A", 0, 1)]
 
 
+def test_history_diff_with_nulls_repeated_lists_and_no_rows(spark, store):
+    scans = [
+        (1, "A", None, None),
+        (1, "A", None, at("08-01")),
+        (1, "A", "MH1", None),
+        (1, None, "MH1", None),
+        (2, "", None, None),
+        (3, "A", None, None),
+        (None, "A", None, None),
+    ]
+    folder = store(
+        tracking_events=[dict(zip(("sr_id", "status", "location", "event_time"), scan)) for scan in scans * 2],
+        track_histories=[*[history(1, "A", None)] * 2, history(2, "a"), dict(sr_id=3), history(None, "B")],
+    )
+    assert rows_of(history_event_diff(spark, folder)) == [(1, "A", 2, 3), (2, "", 0, 1), (2, "a", 1, 0)]
+    assert rows_of(history_event_diff(spark, store())) == []
+
+
+def test_history_diff_of_hot_requests_counts_all_their_scans(spark, store):
+    def scans(sr_id: int, status: str, count: int) -> list[dict]:
+        return [dict(sr_id=sr_id, status=status, location=f"MH{n}") for n in range(count)]
+
+    hot = scans(1, "A", 3000) * 2 + scans(1, "B", 3) + scans(1, "C", 1) * 6000
+    folder = store(
+        tracking_events=hot + scans(2, "A", 6000) + scans(3, "A", 2),
+        track_histories=[history(1, "A", "B", "B", "B", "C", "D"), history(3, "A")],
+    )
+    assert rows_of(history_event_diff(spark, folder)) == [(1, "A", 1, 3000), (1, "D", 1, 0), (3, "A", 1, 2)]
+
+
 def test_a_push_is_late_only_beyond_the_hour_and_missing_only_an_hour_before_the_run(spark, store):
     times = ["08-01 10:00", "08-01 10:00", "08-21 18:59:59.9", "08-21 19:00"]
     folder = store(

@@ -15,6 +15,7 @@ from parcelworks.operators.joins import join_salted, join_skewed
 from parcelworks.operators.partitioning import clustered_by
 from parcelworks.operators.picks import first_per_key, latest_per_key
 from parcelworks.operators.quantiles import with_first_position
+from parcelworks.operators.slices import SLICES_PER_PARTITION, slice_hot_groups
 from tests.support import executed_plan, rows_of, spark_settings
 
 
@@ -166,3 +167,21 @@ def test_bloom_filter_never_loses_a_key_and_rarely_invents_one(spark):
     bloom = build_filter(spark.range(20_000), "id", blocks)
     lowest, count = certainly_absent(spark.range(40_000), "id", bloom, blocks).agg(F.min("id"), F.count("*")).first()
     assert lowest >= 20_000 and count >= 19_900
+
+
+def test_slices_stay_small_for_hot_keys_null_keys_and_much_copied_rows(spark):
+    hot = [(key, n) for key in ("hot", None) for n in range(5000)]
+    plain = [(f"key{n % 100}", n) for n in range(5000)]
+    rows = spark.createDataFrame((hot + plain) * 2 + [("copied", 0)] * 10_000, "key string, n long")
+    sliced = slice_hot_groups(rows, ["key"])
+    slice_rows = rows.count() / int(spark.conf.get("spark.sql.shuffle.partitions")) / SLICES_PER_PARTITION
+    assert max(row["count"] for row in sliced.groupBy("key", "_slice").count().collect()) < 1.25 * slice_rows
+    assert {row.key for row in sliced.where("_slice is null").collect()} == {key for key, _ in plain}
+    assert rows_of(sliced.distinct(), "key", "n") == rows_of(rows.distinct())
+
+
+def test_small_groups_stay_whole_however_many_partitions_there_are(spark):
+    rows = spark.range(20_000).select(F.greatest("id", F.lit(10_000)).alias("key"), "id")
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "50000"}):
+        sliced = slice_hot_groups(rows, ["key"])
+    assert {row.key for row in sliced.where("_slice is not null").collect()} == {10_000}

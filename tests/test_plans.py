@@ -1,5 +1,6 @@
 """What the jobs read and shuffle, as their physical plans show it."""
 
+import json
 import re
 
 import pytest
@@ -10,6 +11,7 @@ from parcelworks.plans.ingest.extract import changed_between
 from parcelworks.plans.lookups import matches
 from parcelworks.plans.reconcile.addresses import address_mismatches
 from parcelworks.plans.reconcile.billing import billing_audit
+from parcelworks.plans.reconcile.statuses import history_event_diff
 from parcelworks.plans.repairs import rollback
 from parcelworks.plans.reports import billing, failures, promises, pushes, stuck
 from parcelworks.presets import MONTH_START, RUN_DATE, YESTERDAY
@@ -123,3 +125,11 @@ def test_daily_reports_read_one_partition_of_tables_kept_by_day(spark, dirty_dir
 def test_last_two_events_are_chosen_before_the_shuffle(spark, dirty_dir):
     plan = executed_plan(last_two_statuses(read_table(spark, dirty_dir, "tracking_events")))
     assert re.search(r"WindowGroupLimit .* 2, Partial", plan)
+
+
+def test_history_diff_shuffles_each_scan_once_and_each_list_whole(spark, store):
+    steps = [{"status": f"S{n}"} for n in range(20)]
+    body = json.dumps({"payload": [{"serviceRequestsTrackData": steps}]})
+    events = [dict(sr_id=n, **step) for n in range(100) for step in steps]
+    folder = store(tracking_events=events, track_histories=[dict(sr_id=n, body=body) for n in range(100)])
+    assert rows_shuffled_by(spark, lambda: history_event_diff(spark, folder).collect()) < 1.25 * len(events)
