Shuffle the events only once in previous_status

Symptom: previous_status shuffled all events to remove copies, read that shuffle twice, and shuffled most of them again for the last two events and the counts, which it then joined.
Evidence: On 0.05 GB it wrote 120 MB of shuffle (60 for the copies, 49 for the last two, 11 for the counts) and read 181 MB, at 395 CPU s a GB. A task held up to 67 MB.
Fix: Remove copies, count and pick the last two in one shuffle and sort by request, then merge two rows per request without a join. Hot requests are found beforehand and cut into slices. The rollback previews use the same helper.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 635 -> 164 s, shuffle 1.28 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.56 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 570 -> 268 MB; at 6 GB of input CPU 1106 -> 431 s, shuffle 8.44 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 3.37 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 570 -> 369 MB; with hot keys, at 1 GB of input CPU 244 -> 182 s, shuffle 1.18 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.56 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 570 -> 268 MB.

@@ -8,28 +8,42 @@ from pyspark.sql import functions as F
 from parcelworks.functions.statuses import client_status, direction
 from parcelworks.functions.times import later_by_more_than
 from parcelworks.operators.sequences import group_sum, in_sequence, max_before, next_row, position, previous_row
+from parcelworks.operators.slices import slice_hot_groups
 from parcelworks.plans.events import status_steps
 from parcelworks.sources.schemas import STORED_ORDER
 from parcelworks.sources.tables import read_table
 
 
 def _distinct_statuses(events: DataFrame) -> DataFrame:
-    return events.select("sr_id", *STORED_ORDER, "status").distinct()
+    """Each event once, with its ``_slice``. Unlike ``distinct()``, this leaves a slice together and newest first."""
+    sliced = slice_hot_groups(events.select("sr_id", *STORED_ORDER, "status"), ["sr_id"])
+    newest_first = Window.partitionBy("sr_id", "_slice").orderBy(*map(F.desc, STORED_ORDER), F.desc("status"))
+    first_copy = F.row_number().over(newest_first) == F.rank().over(newest_first)
+    return sliced.withColumn("first_copy", first_copy).where("first_copy").drop("first_copy")
 
 
-def last_two_statuses(events: DataFrame) -> DataFrame:
-    """The status and time of each request's last and second-last stored event.
+def _last_two(events: DataFrame, *keys: str) -> DataFrame:
+    """Each group's two newest events with their ``age``. The newest carries the whole group's ``event_count``."""
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, STORED_ORDER))
+    total = F.sum("event_count").over(newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    aged = events.withColumns({"age": F.row_number().over(newest_first), "event_count": total})
+    return aged.where("age <= 2").withColumn("event_count", F.when(F.col("age") == 1, F.col("event_count")))
 
-    Spark applies a limit on ``row_number`` before the shuffle too, so a hot request costs two rows per task.
+
+def last_two_statuses(events: DataFrame, *, counted: bool = False) -> DataFrame:
+    """The status and time of each request's last and second-last stored event; if ``counted``, its ``event_count`` too.
+
+    The events are shuffled once. After that a request costs two rows, and a hot one two per slice.
     """
-    newest_first = Window.partitionBy("sr_id").orderBy(*map(F.desc, STORED_ORDER))
-    last_two = _distinct_statuses(events).withColumn("age", F.row_number().over(newest_first)).where("age <= 2")
+    per_slice = _last_two(_distinct_statuses(events).withColumn("event_count", F.lit(1)), "sr_id", "_slice")
     fields = [
         F.max(F.when(F.col("age") == age, F.col(source))).alias(f"{role}_{suffix}")
         for age, role in ((1, "current"), (2, "previous"))
         for source, suffix in (("status", "status"), ("created_at", "at"))
     ]
-    return last_two.groupBy("sr_id").agg(*fields)
+    if counted:
+        fields.append(F.sum("event_count").alias("event_count"))
+    return _last_two(per_slice, "sr_id").groupBy("sr_id").agg(*fields)
 
 
 def state_periods(history: DataFrame) -> DataFrame:
@@ -96,8 +110,7 @@ def normalized_status(spark: SparkSession, input_dir: str) -> DataFrame:
 def previous_status(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every request's current and previous status from its event history, and its number of distinct events."""
     events = read_table(spark, input_dir, "tracking_events")
-    counts = _distinct_statuses(events).groupBy("sr_id").agg(F.count("*").alias("event_count"))
-    return last_two_statuses(events).join(counts, "sr_id")
+    return last_two_statuses(events.where("sr_id is not null"), counted=True)
 
 
 def status_intervals(spark: SparkSession, input_dir: str) -> DataFrame:

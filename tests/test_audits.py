@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from parcelworks import presets
 from parcelworks.plans.analytics.amounts import billing_rollup
-from parcelworks.plans.analytics.statuses import status_intervals
+from parcelworks.plans.analytics.statuses import previous_status, status_intervals
 from parcelworks.plans.analytics.timeline import parcel_timeline
 from parcelworks.plans.network.dwell import hub_dwell_and_peak
 from parcelworks.plans.network.loops import missorted_parcels
@@ -130,6 +130,37 @@ def test_history_diff_of_hot_requests_counts_all_their_scans(spark, store):
     assert rows_of(history_event_diff(spark, folder)) == [(1, "A", 1, 3000), (1, "D", 1, 0), (3, "A", 1, 2)]
 
 
+def stored_events(*rows: tuple) -> list[dict]:
+    return [dict(zip(("sr_id", "event_id", "created_at", "status"), row)) for row in rows]
+
+
+def test_previous_status_with_nulls_repeated_ids_and_no_rows(spark, store):
+    first, second, third = at("08-01"), at("08-02"), at("08-03")
+    events = stored_events(
+        *[(1, 9, first, "A"), (1, 2, second, "B"), (1, 3, second, None)],
+        *[(2, 4, None, "A"), (2, None, first, "B")],
+        *[(3, 5, first, "A"), (3, 5, first, None), (3, 5, second, "A"), (3, 5, third, "A")],
+        (4, 6, first, "A"),
+        (None, 7, first, "A"),
+    )
+    assert rows_of(previous_status(spark, store(tracking_events=events * 2))) == [
+        (1, None, second, "B", second, 3),
+        (2, "B", first, "A", None, 2),
+        (3, "A", third, "A", second, 4),
+        (4, "A", first, None, None, 1),
+    ]
+    assert rows_of(previous_status(spark, store())) == []
+
+
+def test_previous_status_of_hot_requests_counts_all_their_events(spark, store):
+    time = at("08-01")
+    events = stored_events(*[(1, n, time, f"S{n}") for n in range(5000)] * 2, *[(2, 5000, time, "A")] * 6000)
+    assert rows_of(previous_status(spark, store(tracking_events=events))) == [
+        (1, "S4999", time, "S4998", time, 5000),
+        (2, "A", time, None, None, 1),
+    ]
+
+
 def test_a_push_is_late_only_beyond_the_hour_and_missing_only_an_hour_before_the_run(spark, store):
     times = ["08-01 10:00", "08-01 10:00", "08-21 18:59:59.9", "08-21 19:00"]
     folder = store(

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from parcelworks import clock, presets
-from parcelworks.plans.analytics.statuses import last_two_statuses
+from parcelworks.plans.analytics.statuses import last_two_statuses, previous_status
 from parcelworks.plans.ingest.extract import changed_between
 from parcelworks.plans.lookups import matches
 from parcelworks.plans.reconcile.addresses import address_mismatches
@@ -133,3 +133,10 @@ def test_history_diff_shuffles_each_scan_once_and_each_list_whole(spark, store):
     events = [dict(sr_id=n, **step) for n in range(100) for step in steps]
     folder = store(tracking_events=events, track_histories=[dict(sr_id=n, body=body) for n in range(100)])
     assert rows_shuffled_by(spark, lambda: history_event_diff(spark, folder).collect()) < 1.25 * len(events)
+
+
+def test_previous_status_shuffles_each_event_once(spark, store):
+    events = [dict(event_id=n, sr_id=n % 100, status="A", created_at=at("08-01")) for n in range(2000)]
+    folder = store(tracking_events=events)
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert rows_shuffled_by(spark, lambda: previous_status(spark, folder).collect()) < 1.25 * len(events)
